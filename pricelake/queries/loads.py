@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.clock import utc_now
 from pricelake.operators.merge import upsert_action
 from pricelake.operators.metrics import published_figures
-from pricelake.operators.regions import latest_state_statistics
+from pricelake.operators.regions import latest_state_statistics, state_statistics
 from pricelake.operators.selection import recent_priced
 from pricelake.plans import daily, stages
 from pricelake.plans.runs import Run
@@ -115,9 +115,9 @@ def strict_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_state_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry bronze's corrections into a published state table; returns it with each row's fate."""
     lake = _lake_with(spark, data_dir, "bronze_prices", "silver_prices")
-    stages.refresh_state_analytics(lake, utc_now())
+    lake.state_analytics.upsert(state_statistics(lake.silver.read()))
     corrected_at = stages.load_silver(lake, Run()).started_at
-    stages.refresh_state_analytics(lake, corrected_at)
+    lake.state_analytics.upsert(state_statistics(lake.silver.read()), corrected_at)
     action = upsert_action("computed_timestamp", corrected_at)
     return lake.state_analytics.read().select(*STATE_COLUMNS, action.alias("action"))
 
