@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pricelake.operators import previews
 from pricelake.operators.profiling import fuel_statistics
-from pricelake.storage.scratch import materialize
+from pricelake.storage.scratch import write_reports
 
 
 def inspect_layers(
@@ -18,4 +18,4 @@ def inspect_layers(
         "gold_preview": previews.gold_preview(states),
         "layer_counts": previews.layer_counts(bronze, silver, states),
     }
-    return {name: materialize(rows, f"{output_folder}/{name}") for name, rows in reports.items()}
+    return write_reports(reports, output_folder)

@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""A Spark session with the settings that suit this library's jobs, and help in using it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_PARALLEL_ACTIONS = 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +34,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that none leaves the cluster idle.
+
+    All of them end before this returns, also when one fails. They stay in the caller's job group.
+    """
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send a module's code along with the tasks that use it, so executors need no install."""
+    cloudpickle.register_pickle_by_value(module)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.items import with_outcome
 from pricelake.schemas import CITY_LIST, DEFAULT_COUNTRY, RESPONSES
-from pricelake.sources.http import Transport, ask_all, http_get
+from pricelake.session import ship_with_tasks
+from pricelake.sources import http
 from pricelake.storage.scratch import materialize
 
 # The (state, city) pairs that are asked for when no list is given.
@@ -63,7 +64,7 @@ class LiveService:
     host: str | None = None
     timeout: float = 30.0
     connections: int = 8
-    transport: Transport = http_get
+    transport: http.Transport = http.http_get
 
     def __post_init__(self):
         if not self.access_key:
@@ -83,8 +84,9 @@ class LiveService:
 
     def responses(self, requests: DataFrame) -> DataFrame:
         """Ask now and write the answers down, so that reading them twice does not ask twice."""
+        ship_with_tasks(http)
         ask = partial(
-            ask_all,
+            http.ask_all,
             base_url=self.base_url.rstrip("/"),
             headers={
                 KEY_HEADER: self.access_key,

@@ -5,11 +5,14 @@ Results read lazily from these folders, so they are left for the cluster's reten
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.session import side_by_side
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,6 +49,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each report to a new folder of its name below `folder`, and read them all back."""
+    spark = next(iter(reports.values())).sparkSession
+    writes = [partial(materialize, rows, f"{folder}/{name}") for name, rows in reports.items()]
+    return dict(zip(reports, side_by_side(spark, *writes)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the length of a block that reads them repeatedly."""

@@ -9,6 +9,8 @@ from pricelake.queries import (
     ingest_sql,
     loads,
     loads_sql,
+    models,
+    models_sql,
     monitoring,
     monitoring_sql,
     streams,
@@ -66,6 +68,10 @@ STATEMENTS = {
     monitoring.payload_schema_drift: monitoring_sql.DOCUMENT_MEMBERS,
     monitoring.stage_run_summary: monitoring_sql.STAGE_SUMMARY,
     monitoring.unfinished_runs: monitoring_sql.UNFINISHED_RUNS,
+    models.label_encode: models_sql.LABEL_CODES,
+    models.feature_matrix: models_sql.FEATURE_MATRIX,
+    models.encode_new_prices: models_sql.ENCODED_QUOTES,
+    models.future_grid: models_sql.FUTURE_GRID,
     streams.stream_bronze_ingest: streams_sql.INGESTED_BRONZE,
     streams.stream_incremental_refresh: streams_sql.REFRESHED_SILVER,
     streams.stream_state_analytics: analytics_sql.STATE_STATISTICS,
