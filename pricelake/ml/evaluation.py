@@ -45,8 +45,8 @@ def feature_importance(model: PriceModel) -> DataFrame:
     count as much as the first. These come from the node table of the saved model instead.
     """
     spark, folder = model.spark, scratch_folder(model.spark, "trees")
-    model.regressor.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("nodeData.*")
+    model.ensemble.save(folder)
+    nodes = spark.read.parquet(f"{folder}/stages/*/data").select("nodeData.*")
     node_rows = F.col("impurityStats")[0]
     splits = (
         nodes.where(F.col("leftChild") >= 0)

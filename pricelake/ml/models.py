@@ -2,15 +2,11 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +20,23 @@ from pricelake.ml.cells import (
 )
 from pricelake.ml.features import SEED, Encoding
 from pricelake.operators.selection import priced
+from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
 from pricelake.storage.scratch import materialize
 
 MIN_BOOSTED_LEAF = 20
 
-Regressor = RandomForestRegressionModel | GBTRegressionModel
+_TREES_PER_PART = 25
 
 
 def _tree_params(max_depth: int, min_leaf: int, training_rows: int) -> dict:
     return {
         "labelCol": "mean",
         "weightCol": "rows",
-        "predictionCol": "predicted_price",
         "maxDepth": max_depth,
         "maxBins": 128,
         # A cell weighs as much as its rows; half a row of slack absorbs rounding.
         "minWeightFractionPerNode": min((min_leaf - 0.5) / training_rows, 0.49),
-        "seed": SEED,
     }
 
 
@@ -52,14 +47,22 @@ class Forest(NamedTuple):
     max_depth: int = 10
     min_split: int = 2
 
-    def estimator(self, training_rows: int) -> RandomForestRegressor:
-        """MLlib limits a split's children rather than its parent, so each needs half the rows."""
-        return RandomForestRegressor(
-            numTrees=self.n_trees,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            **_tree_params(self.max_depth, (self.min_split + 1) // 2, training_rows),
-        )
+    def estimators(self, training_rows: int) -> list[RandomForestRegressor]:
+        """The forest in parts, which are independent and so can be grown side by side.
+
+        MLlib limits a split's children rather than its parent, so each needs half the rows.
+        """
+        return [
+            RandomForestRegressor(
+                numTrees=min(_TREES_PER_PART, self.n_trees - first_tree),
+                featureSubsetStrategy="all",
+                cacheNodeIds=True,
+                seed=SEED + first_tree,
+                predictionCol=f"trees_from_{first_tree}",
+                **_tree_params(self.max_depth, (self.min_split + 1) // 2, training_rows),
+            )
+            for first_tree in range(0, self.n_trees, _TREES_PER_PART)
+        ]
 
 
 class Boosting(NamedTuple):
@@ -69,31 +72,44 @@ class Boosting(NamedTuple):
     max_depth: int = 10
     learning_rate: float = 0.1
 
-    def estimator(self, training_rows: int) -> GBTRegressor:
-        """Frequent checkpoints keep the lineage, which every pass must serialise, short."""
-        return GBTRegressor(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            lossType="squared",
-            checkpointInterval=2,
-            **_tree_params(self.max_depth, MIN_BOOSTED_LEAF, training_rows),
-        )
+    def estimators(self, training_rows: int) -> list[GBTRegressor]:
+        """One part, since every round builds on the one before."""
+        return [
+            GBTRegressor(
+                maxIter=self.n_trees,
+                stepSize=self.learning_rate,
+                lossType="squared",
+                # Every pass serialises the lineage, so it pays to keep that short.
+                checkpointInterval=2,
+                seed=SEED,
+                **_tree_params(self.max_depth, MIN_BOOSTED_LEAF, training_rows),
+            )
+        ]
 
 
 Setting = Forest | Boosting
 
 
-def fit_cells(cells: DataFrame, setting: Setting) -> Regressor:
-    """Train on cells with their `rows` and `mean`."""
+def fit_cells(cells: DataFrame, setting: Setting) -> PipelineModel:
+    """Train on cells with their `rows` and `mean`; each stage is one part of the ensemble."""
     ready, training_rows = checkpoint_cells(cells)
-    return setting.estimator(training_rows).fit(ready)
+    fits = [partial(estimator.fit, ready) for estimator in setting.estimators(training_rows)]
+    return PipelineModel(side_by_side(cells.sparkSession, *fits))
+
+
+def predict_cells(cells: DataFrame, ensemble: PipelineModel) -> DataFrame:
+    """Add `predicted_price`: the mean of the ensemble's parts, weighted by their trees."""
+    trees = {part.getPredictionCol(): part.getNumTrees for part in ensemble.stages}
+    mean = sum(F.col(name) * count for name, count in trees.items()) / sum(trees.values())
+    scored = ensemble.transform(with_vector(cells))
+    return scored.select(*cells.columns, mean.alias("predicted_price"))
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A fitted ensemble with the encoding and city bins that it was trained under."""
 
-    regressor: Regressor
+    ensemble: PipelineModel
     encoding: Encoding
     city_bins: CityBins
 
@@ -110,7 +126,7 @@ class PriceModel:
     def load(cls, spark: SparkSession, folder: str) -> "PriceModel":
         """The model saved in `folder`."""
         return cls(
-            PipelineModel.load(f"{folder}/regressor").stages[0],
+            PipelineModel.load(f"{folder}/ensemble"),
             Encoding.load(spark, f"{folder}/encoding"),
             CityBins(**json.loads(Folder(spark, folder).read_text("city_bins.json"))),
         )
@@ -122,7 +138,7 @@ class PriceModel:
 
     def save(self, folder: str) -> None:
         """Keep everything that scoring needs in a new folder."""
-        PipelineModel([self.regressor]).save(f"{folder}/regressor")
+        self.ensemble.save(f"{folder}/ensemble")
         self.encoding.save(f"{folder}/encoding")
         Folder(self.spark, folder).write_text("city_bins.json", json.dumps(asdict(self.city_bins)))
 
@@ -133,6 +149,6 @@ class PriceModel:
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `predicted_price` to rows of features, walking the trees once per cell."""
         binned = self.city_bins.assign(encoded)
-        cells = with_vector(binned.select(*MODEL_INPUTS).dropna().distinct())
-        scored = materialize(self.regressor.transform(cells).drop("features"))
+        cells = binned.select(*MODEL_INPUTS).dropna().distinct()
+        scored = materialize(predict_cells(cells, self.ensemble))
         return binned.join(scored, list(MODEL_INPUTS), "left")

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.ml import trials
-from pricelake.ml.cells import CITY_BINS, MODEL_INPUTS, CityBins, mean_price, with_vector
+from pricelake.ml.cells import CITY_BINS, MODEL_INPUTS, CityBins, mean_price
 from pricelake.ml.features import SEED, Encoding, random_draw
-from pricelake.ml.models import MIN_BOOSTED_LEAF, Boosting, Forest, PriceModel, Setting, fit_cells
+from pricelake.ml.models import (
+    MIN_BOOSTED_LEAF,
+    Boosting,
+    Forest,
+    PriceModel,
+    Setting,
+    fit_cells,
+    predict_cells,
+)
 from pricelake.operators.selection import priced
 from pricelake.schemas import DOUBLE, INT, struct_of
 from pricelake.session import ship_with_tasks, side_by_side
@@ -126,9 +134,9 @@ def _misfits_by_fit(cells: DataFrame, grid: Sequence[Setting], folds: Sequence[i
 
     def misfit(number: int, fold: int) -> float:
         own = cells.where(F.col("fold") == fold)
-        regressor = fit_cells(own.where(F.col("rows") > 0), grid[number])
+        ensemble = fit_cells(own.where(F.col("rows") > 0), grid[number])
         squares = F.col("held_rows") * F.pow(F.col("held_mean") - F.col("predicted_price"), 2)
-        return regressor.transform(with_vector(own)).agg(F.sum(squares)).first()[0]
+        return predict_cells(own, ensemble).agg(F.sum(squares)).first()[0]
 
     pairs = list(product(range(len(grid)), folds))
     fits = [partial(misfit, *pair) for pair in pairs]
