@@ -15,6 +15,8 @@ from pricelake.sources.service import PriceService, city_list, history_requests,
 from pricelake.storage.lake import Lake
 from pricelake.storage.tables import KeyedTable, Version
 
+ADOPTABLE = ("bronze_prices", "silver_prices", "etl_run_log")
+
 
 def adopt(lake: Lake, inputs: Inputs, *tables: str) -> Lake:
     """Start the lake's tables from the named input tables; those that exist stay as they are.

@@ -14,7 +14,8 @@ from pricelake.operators.quotes import latest_quotes, parse_quotes
 from pricelake.operators.regions import national_figures, state_statistics
 from pricelake.operators.selection import day_literal, on_latest_day
 from pricelake.operators.trends import price_trends
-from pricelake.plans.runs import Attempt, Run, audited
+from pricelake.plans.runs import Attempt, Run, audited, first_started_at
+from pricelake.session import side_by_side
 from pricelake.storage.lake import Lake
 from pricelake.storage.scratch import cached
 from pricelake.storage.tables import LogTable
@@ -118,14 +119,18 @@ def refresh_trends(lake: Lake, written_at: datetime, as_of: date | None = None)
 def load_gold(lake: Lake, run: Run, *, rebuild: bool = False) -> Attempt:
     """Bring state statistics and trends up to date; the audit row counts the rows of both."""
     with audited(lake, run, "gold") as attempt:
-        refresh_state_analytics(lake, attempt.started_at, rebuild=rebuild)
-        refresh_trends(lake, attempt.started_at, run.run_date)
+        side_by_side(
+            lake.spark,
+            lambda: refresh_state_analytics(lake, attempt.started_at, rebuild=rebuild),
+            lambda: refresh_trends(lake, attempt.started_at, run.run_date),
+        )
+        # An earlier attempt may have stored one table before it failed on the other.
+        since = time_literal(first_started_at(lake, run, "gold") or attempt.started_at)
         states, trends = (
             table.read().select("computed_timestamp")
             for table in (lake.state_analytics, lake.price_trends)
         )
-        written = F.col("computed_timestamp") == time_literal(attempt.started_at)
-        attempt.processed = states.union(trends).where(written).count()
+        attempt.processed = states.union(trends).where(F.col("computed_timestamp") >= since).count()
     return attempt
 
 
