@@ -1,16 +1,16 @@
 """What a write to a keyed table consists of: fitting rows to its rules, and the keyed merge."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.functions.clock import time_literal
-from pricelake.schemas import Overwrite, TableSpec
+from pricelake.schemas import TableSpec
 
 
 def exceeds(max_lengths: Mapping[str, int]) -> Column:
@@ -29,51 +29,54 @@ def fit_schema(
     )
 
 
-def conform(rows: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
-    """Fit rows to a table, so that the job fails on a missing value, long text or repeated key.
-
-    The checks ride along with the write. The window for repeated keys needs the same shuffle and
-    sort as the merge that follows, so it adds none.
-    """
-    defaults = {name: F.lit(value) for name, value in spec.defaults.items()}
-    defaults.update(dict.fromkeys(spec.stamps, time_literal(written_at)))
+def _refuse(rows: DataFrame, problem: Column, spec: TableSpec) -> DataFrame:
+    """Fail the job that reads these rows, naming the key, wherever `problem` is not null."""
+    message = F.concat_ws(": ", F.lit(spec.name), problem, F.struct(*spec.key).cast("string"))
+    return rows.where(F.assert_true(problem.isNull(), message).isNull())
 
-    same_key = Window.partitionBy(*spec.key).orderBy(*spec.key)
-    problem = F.when(F.row_number().over(same_key) > 1, "the key is repeated")
-    for name in (*spec.key, *spec.required):
-        problem = problem.when(F.isnull(name), f"{name} is required")
-    for name, limit in spec.max_lengths.items():
-        problem = problem.when(F.length(name) > limit, f"{name} is longer than {limit}")
 
-    message = F.concat_ws(": ", F.lit(spec.name), "_problem", F.to_json(F.struct(*spec.key)))
-    return (
-        fit_schema(rows, spec.schema, defaults)
-        .withColumn("_problem", problem)
-        .where(F.assert_true(F.isnull("_problem"), message).isNull())
-        .drop("_problem")
-    )
+def conform(rows: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
+    """Fit rows to a table and stamp them. A missing value or over-long text fails the write."""
+    stamped = rows.withColumns(dict.fromkeys(spec.stamps, time_literal(written_at)))
+    defaults = {name: F.lit(value) for name, value in spec.defaults.items()}
+    problems = [F.when(F.isnull(name), f"{name} is required") for name in spec.key + spec.required]
+    problems += [
+        F.when(F.length(name) > limit, f"{name} is longer than {limit}")
+        for name, limit in spec.max_lengths.items()
+    ]
+    return _refuse(fit_schema(stamped, spec.schema, defaults), F.coalesce(*problems), spec)
 
 
-def merge(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], on_conflict: Sequence[Overwrite]
-) -> DataFrame:
+def merge(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Upsert `incoming` into `stored`: insert new keys, update shared ones, delete nothing.
 
-    A shared key changes only the columns that `on_conflict` names, and an incoming null is a
-    value like any other. Both sides hold each key once, so the join has no hot key.
+    A shared key changes only the columns that the table's `on_conflict` names, and an incoming
+    null is a value like any other. A key that comes in twice fails the write.
+
+    The sides are paired by an aggregate rather than a join, so that a table split by day can be
+    partitioned by ranges of day and key. That one shuffle spreads a large day over many tasks and
+    leaves the rows in the order in which they are written; a join would need a second.
     """
-    others = [name for name in stored.columns if name not in key]
-    paired = stored.select(*key, F.struct(*others).alias("stored")).join(
-        incoming.select(*key, F.struct(*others).alias("incoming")), list(key), "full"
+    key = spec.storage_order
+    others = [name for name in spec.schema.names if name not in key]
+    both = stored.select(*key, F.struct(*others).alias("stored")).unionByName(
+        incoming.select(*key, F.struct(*others).alias("incoming")), allowMissingColumns=True
+    )
+    if spec.day_column:
+        both = both.repartitionByRange(*key)
+    paired = both.groupBy(*key).agg(
+        F.first("stored", ignorenulls=True).alias("stored"),
+        F.first("incoming", ignorenulls=True).alias("incoming"),
+        F.count("incoming").alias("arrivals"),
     )
-    conditions = {name: rule.when for rule in on_conflict for name in rule.columns}
+    conditions = {name: rule.when for rule in spec.on_conflict for name in rule.columns}
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         updates = f"incoming IS NOT NULL AND ({conditions.get(name, 'false')})"
-        takes_incoming = F.expr(f"stored IS NULL OR ({updates})")
-        return F.when(takes_incoming, F.col(f"incoming.{name}")).otherwise(F.col(f"stored.{name}"))
+        return f"if(stored IS NULL OR ({updates}), incoming.{name}, stored.{name}) AS {name}"
 
-    return paired.select([name if name in key else merged(name).alias(name) for name in stored.columns])
+    unique = _refuse(paired, F.when(F.col("arrivals") > 1, "the key is repeated"), spec)
+    return unique.selectExpr(*key, *map(merged, others))
 
 
 def upsert_action(stamp_column: str, written_at: datetime) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.json_values import ANY_OBJECT, json_type, with_json_object
 from pricelake.operators.quotes import flatten_quotes
-from pricelake.operators.selection import day_literal, latest_day, on_days, priced
+from pricelake.operators.selection import day_literal, distinct_days, latest_day, on_days, priced
 from pricelake.schemas import PRICE_KEY, QUOTE_AMOUNTS, SERIES_KEY
 
 
@@ -81,8 +81,7 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     Bronze usually covers far fewer days than silver, whose other days are counted without a join.
     """
-    days = [row[0] for row in bronze.select("applicable_on").distinct().collect()]
-    in_bronze = on_days("applicable_on", days)
+    in_bronze = on_days("applicable_on", distinct_days(bronze))
     amounts = F.struct(*QUOTE_AMOUNTS)
     quoted = flatten_quotes(bronze).select(*PRICE_KEY, amounts.alias("quoted"))
     stored = silver.select(*PRICE_KEY, amounts.alias("stored"))

@@ -24,6 +24,12 @@ def latest_day(rows: DataFrame, column: str = "applicable_on") -> date | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def distinct_days(rows: DataFrame, column: str = "applicable_on") -> list[date]:
+    """The dates that occur, oldest first. The calendar bounds their number, not the table."""
+    days = rows.select(F.col(column).cast("date")).dropna().distinct()
+    return sorted(row[0] for row in days.collect())
+
+
 def on_days(column: str, days: Iterable[date]) -> Column:
     """True where the date in `column` is one of `days`."""
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in days)

@@ -1,13 +1,14 @@
 """Whole loads: the daily run, the first load, catching up day by day, and rebuilding."""
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.clock import time_literal
 from pricelake.operators.run_log import MAX_ATTEMPTS
-from pricelake.operators.selection import day_literal
+from pricelake.operators.selection import distinct_days
 from pricelake.plans.runs import Run, resume
 from pricelake.plans.stages import load_bronze, load_gold, load_silver, publish_metrics
 from pricelake.sources.inputs import Inputs
@@ -91,9 +92,9 @@ def load_archive(lake: Lake, run: Run, responses: DataFrame) -> None:
 
 def replay_days(lake: Lake, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> None:
     """One run per day on which responses were fetched, oldest first; finished runs are skipped."""
-    fetched_on = F.col("fetched_at").cast("date")
-    for (day,) in sorted(responses.select(fetched_on).distinct().collect()):
-        delivery = responses.where(fetched_on == day_literal(day))
+    for day in distinct_days(responses, "fetched_at"):
+        first, last = (time_literal(datetime.combine(day, at)) for at in (time.min, time.max))
+        delivery = responses.where(F.col("fetched_at").between(first, last))
         load_delivery(lake, Run(f"daily-{day}", day), delivery, max_attempts=max_attempts)
 
 

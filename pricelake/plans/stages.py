@@ -70,12 +70,14 @@ def _screen_quotes(
 def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = False) -> Attempt:
     """Flatten bronze into silver; a stored row takes only the new price and change.
 
-    Only days that bronze has written since the last load are read, as the others would change
+    Only documents that were written since the last load are parsed, as the others would change
     nothing. With `strict`, one faulty quote fails the stage and silver stays as it was. With
     `rebuild`, all of bronze is read and replaces silver.
     """
     with audited(lake, run, "silver") as attempt:
-        documents, sources = lake.bronze.changes_for(None if rebuild else lake.silver)
+        documents, since, sources = lake.bronze.changes_for(None if rebuild else lake.silver)
+        if since:
+            documents = documents.where(F.col("ingestion_timestamp") >= time_literal(since))
         with cached(parse_quotes(documents.drop("first_delivery"))) as quotes:
             days = _screen_quotes(lake, run, quotes, attempt, strict)
             if rebuild:
@@ -106,14 +108,16 @@ def refresh_state_analytics(lake: Lake, written_at: datetime, *, rebuild: bool =
     A published row is never withdrawn: a group that has lost all its prices keeps its numbers.
     """
     table = lake.state_analytics
-    prices, sources = lake.silver.changes_for(None if rebuild else table)
+    prices, _, sources = lake.silver.changes_for(None if rebuild else table)
     write = table.replace if rebuild else table.upsert
     write(state_statistics(prices), written_at, sources=sources)
 
 
 def refresh_trends(lake: Lake, written_at: datetime, as_of: date | None = None) -> None:
     """Replace the trend snapshot, so that series which no longer qualify disappear."""
-    lake.price_trends.replace(price_trends(lake.silver.read(), as_of), written_at)
+    version = lake.silver.version()
+    trends = price_trends(lake.silver.read(version=version), as_of or version.last_day)
+    lake.price_trends.replace(trends, written_at)
 
 
 def load_gold(lake: Lake, run: Run, *, rebuild: bool = False) -> Attempt:

@@ -1,7 +1,7 @@
 """Declared layouts of the input tables and of the lake's own tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -52,7 +52,11 @@ class Overwrite:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table: its columns, what a valid row is, and what an upsert may change."""
+    """A keyed table: its columns, what a valid row is, and what an upsert may change.
+
+    `defaults` fill omitted columns, and `stamps` are set to the time of the write. A table with a
+    `day_column`, which is part of its key, is stored in a folder per day.
+    """
 
     name: str
     schema: T.StructType
@@ -64,6 +68,11 @@ class TableSpec:
     on_conflict: tuple[Overwrite, ...] = ()
     day_column: str | None = None
 
+    @property
+    def storage_order(self) -> list[str]:
+        """The key with the day first: the order of the rows on disk."""
+        return sorted(self.key, key=lambda name: name != self.day_column)
+
 
 _PLACE_TYPES = dict.fromkeys(PLACE, TEXT)
 _DOCUMENT_TYPES = dict(
@@ -144,6 +153,11 @@ STATE_ANALYTICS = TableSpec(
     on_conflict=(Overwrite((*STATE_MEASURES, "computed_timestamp")),),
 )
 
+# The same table when a stream keeps it: each update then restates the whole row, name included.
+RUNNING_STATE_ANALYTICS = replace(
+    STATE_ANALYTICS, on_conflict=(*STATE_ANALYTICS.on_conflict, Overwrite(("state_name",)))
+)
+
 PRICE_TRENDS = TableSpec(
     name="price_trends",
     schema=struct_of(

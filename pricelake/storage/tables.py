@@ -7,9 +7,11 @@ DataFrame read earlier keeps seeing the rows that it started with. A table has o
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from pricelake.functions.clock import utc_now
 from pricelake.operators.merge import conform, fit_schema, merge
-from pricelake.operators.selection import on_days
-from pricelake.schemas import Overwrite, TableSpec
+from pricelake.operators.selection import distinct_days, on_days
+from pricelake.schemas import TableSpec
 from pricelake.storage.files import Folder
 
 _WHOLE_TABLE = "all"
@@ -33,15 +35,33 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class Version:
     """The contents of a keyed table after one write.
 
-    `folders` maps each day, or the whole of a table without days, to the folder with its rows.
-    Other days come from the `adopted` files. `sources` holds the version of each upstream table
-    that these rows reflect.
+    `folders` maps each day, or the whole of a table without days, to the folder with its rows, or
+    to None while they are still in the `adopted` files. `sources` holds the version of each
+    upstream table that the rows reflect, and `written_at` the stamp of the rows last written.
     """
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, str | None] = field(default_factory=dict)
     adopted: str | None = None
     sources: dict[str, int] = field(default_factory=dict)
+    written_at: str | None = None
+
+    @property
+    def last_day(self) -> date | None:
+        """The newest day of a table that is split by day."""
+        return max(map(date.fromisoformat, self.folders), default=None)
+
+
+class Changes(NamedTuple):
+    """What a table has to catch up on.
+
+    `rows` are all rows of the days written; those that were themselves written carry a stamp of
+    `since` or later, unless `since` is None. Writing with `sources` records the catching up.
+    """
+
+    rows: DataFrame
+    since: datetime | None
+    sources: dict[str, int]
 
 
 class KeyedTable:
@@ -63,46 +83,49 @@ class KeyedTable:
         self, days: Collection[date] | None = None, version: Version | None = None
     ) -> DataFrame:
         """All rows, or those of some days. A table that does not exist yet reads as empty."""
-        version = version or self.version()
-        schema, day_column = self.spec.schema, self.spec.day_column
-        wanted = version.folders if days is None else {str(day) for day in days}
-        paths = [f"{self.folder.path}/{name}" for day, name in version.folders.items() if day in wanted]
-        if paths:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/data")
-            rows = reader.parquet(*paths).select(schema.names)
-        else:
-            rows = empty_frame(self.spark, schema)
-        if version.adopted:
-            adopted = self.spark.read.schema(schema).parquet(version.adopted).select(schema.names)
-            if days is not None:
-                adopted = adopted.where(on_days(day_column, days))
-            rewritten = [date.fromisoformat(day) for day in version.folders]
-            rows = rows.unionByName(adopted.where(~on_days(day_column, rewritten)))
-        return rows
-
-    def changes_for(self, target: "KeyedTable | None") -> tuple[DataFrame, dict[str, int]]:
-        """The rows of every day written since `target` last caught up; without a target, all rows.
-
-        Also returns the `sources` with which the target's next write records that it has.
-        """
+        version, schema = version or self.version(), self.spec.schema
+        folders = version.folders
+        if days is not None:
+            folders = {day: folders[day] for day in map(str, days) if day in folders}
+        own = [f"{self.folder.path}/{name}" for name in folders.values() if name]
+        adopted_days = [date.fromisoformat(day) for day, name in folders.items() if not name]
+
+        parts = []
+        if own:
+            parts.append(self.spark.read.schema(schema).load(own, "parquet", basePath=self._data))
+        if adopted_days:
+            adopted = self.spark.read.schema(schema).parquet(version.adopted)
+            parts.append(adopted.where(on_days(self.spec.day_column, adopted_days)))
+        if not parts:
+            return empty_frame(self.spark, schema)
+        return reduce(DataFrame.union, (part.select(schema.names) for part in parts))
+
+    def changes_for(self, target: "KeyedTable | None") -> Changes:
+        """What was written here since `target` last caught up; without a target, everything."""
         current = self.version()
         seen = self.version(target.version().sources.get(self.spec.name, 0) if target else 0)
-        days = None
-        if seen.number and current.adopted in (seen.adopted, None):
-            changed = current.folders.items() - seen.folders.items()
-            days = [date.fromisoformat(day) for day, _ in changed]
-        return self.read(days, current), {self.spec.name: current.number}
+        changed = current.folders.items() - seen.folders.items()
+        since = None
+        if seen.number:
+            stamps = (self.version(n + 1).written_at for n in range(seen.number, current.number))
+            since = min((datetime.fromisoformat(stamp) for stamp in stamps if stamp), default=None)
+        rows = self.read([date.fromisoformat(day) for day, _ in changed], current)
+        return Changes(rows, since, {self.spec.name: current.number})
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists, empty or holding the Parquet files at `adopt`.
 
-        Adopted files are taken on trust and read where they lie; they are never written to.
+        Adopted files are taken on trust and read where they lie. They are never written to, and
+        must not change until all their days have been written here, or `rewrite` has run.
         """
         if adopt and not self.spec.day_column:
             raise ValueError(f"{self.spec.name} is not split by day; load it with replace()")
         _declare(self.folder, self.spec.schema)
-        if self._latest_number() == 0:
-            self.commit(Version(1, adopted=adopt and Folder(self.spark, adopt).path))
+        if self._latest_number():
+            return
+        path = adopt and Folder(self.spark, adopt).path
+        days = self._days_of(self.spark.read.schema(self.spec.schema).parquet(path)) if path else []
+        self.commit(Version(1, dict.fromkeys(map(str, days)), path))
 
     def upsert(
         self,
@@ -111,26 +134,11 @@ class KeyedTable:
         *,
         days: Collection[date] | None = None,
         sources: Mapping[str, int] | None = None,
-        on_conflict: Sequence[Overwrite] | None = None,
     ) -> None:
         """Merge `rows` in by key. Passing the `days` that they cover saves a pass over them."""
-        spec, current = self.spec, self.version()
-        if spec.day_column and days is None:
-            day = F.col(spec.day_column).cast("date")
-            days = [row[0] for row in rows.select(day).dropna().distinct().collect()]
-        incoming = conform(rows, spec, written_at or utc_now())
-        merged = merge(self.read(days, current), incoming, spec.key, on_conflict or spec.on_conflict)
-        written = self._write(merged)
-        if spec.day_column and not written.keys() <= {str(day) for day in days}:
-            raise ValueError(f"rows for {spec.name} lie outside the days given")
-        self.commit(
-            replace(
-                current,
-                number=current.number + 1,
-                folders={**current.folders, **written},
-                sources={**current.sources, **(sources or {})},
-            )
-        )
+        if self.spec.day_column and days is None:
+            days = self._days_of(rows)
+        self._merge_into(self.version(), rows, written_at or utc_now(), days, sources or {})
 
     def replace(
         self,
@@ -140,25 +148,30 @@ class KeyedTable:
         sources: Mapping[str, int] | None = None,
     ) -> None:
         """Make `rows` the whole table; no rows empty it."""
-        number = self._latest_number()
-        written = self._write(conform(rows, self.spec, written_at or utc_now()))
-        self.commit(Version(number + 1, written, sources=dict(sources or {})))
+        emptied = Version(self._latest_number())
+        self._merge_into(emptied, rows, written_at or utc_now(), None, sources or {})
 
     def rewrite(self) -> None:
         """Store all rows afresh in the table's own layout, letting go of any adopted files."""
         current = self.version()
-        written = self._write(self.read(version=current))
-        self.commit(Version(current.number + 1, written, sources=current.sources))
+        order = self.spec.storage_order
+        rows = self.read(version=current).repartitionByRange(*order).sortWithinPartitions(*order)
+        self.commit(Version(current.number + 1, self._write(rows), sources=current.sources))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes, which may be expired once no job is using them."""
-        in_use = set(self.version().folders.values())
-        return [f"{self.folder.path}/{name}" for name in self._folders_of("*") if name not in in_use]
+        written = self.folder.glob("data/*/*=*" if self.spec.day_column else "data/*")
+        unused = set(written) - set(self.version().folders.values())
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def commit(self, version: Version) -> None:
         """Make a version visible. This fails if another writer took its number first."""
         self.folder.write_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
 
+    @property
+    def _data(self) -> str:
+        return f"{self.folder.path}/data"
+
     def _latest_number(self) -> int:
         """Versions count up without gaps, so a few probes find the last without listing them."""
         number, step = 0, 1
@@ -169,24 +182,38 @@ class KeyedTable:
                 step //= 2
         return number
 
-    def _folders_of(self, write_id: str) -> list[str]:
-        days = "*/" if self.spec.day_column else ""
-        return self.folder.glob(f"data/{days}write_id={write_id}")
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return distinct_days(rows, self.spec.day_column)
+
+    def _merge_into(
+        self,
+        base: Version,
+        rows: DataFrame,
+        written_at: datetime,
+        days: Collection[date] | None,
+        sources: Mapping[str, int],
+    ) -> None:
+        incoming = conform(rows, self.spec, written_at)
+        written = self._write(merge(self.read(days, base), incoming, self.spec))
+        if days is not None and not written.keys() <= set(map(str, days)):
+            raise ValueError(f"rows for {self.spec.name} lie outside the days given")
+        self.commit(
+            Version(
+                number=base.number + 1,
+                folders={**base.folders, **written},
+                adopted=base.adopted,
+                sources={**base.sources, **sources},
+                written_at=written_at.isoformat(),
+            )
+        )
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to folders that no version names yet, and return those by day."""
-        write_id, day_column = f"w{uuid.uuid4().hex}", self.spec.day_column
+        name, day_column = f"data/write_id=w{uuid.uuid4().hex}", self.spec.day_column
+        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=day_column)
         if not day_column:
-            name = f"data/write_id={write_id}"
-            rows.write.parquet(f"{self.folder.path}/{name}")
             return {_WHOLE_TABLE: name}
-        # Rebalancing gives a small day one file and spreads a large one over many tasks.
-        by_day = rows.hint("rebalance", day_column).withColumn("write_id", F.lit(write_id))
-        by_day.write.parquet(f"{self.folder.path}/data", "append", [day_column, "write_id"])
-        return {
-            name.split("/")[1].removeprefix(f"{day_column}="): name
-            for name in self._folders_of(write_id)
-        }
+        return {day.rpartition("=")[2]: day for day in self.folder.glob(f"{name}/{day_column}=*")}
 
 
 def _version_file(number: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.operators.regions import state_statistics
 from pricelake.plans import stages
 from pricelake.plans.runs import Run, resume
-from pricelake.schemas import STATE_MEASURES, Overwrite
+from pricelake.schemas import RUNNING_STATE_ANALYTICS
 from pricelake.storage.lake import Lake
 from pricelake.streaming.sink import start_stream
 
@@ -46,9 +46,8 @@ def track_state_statistics(
 
     The stream's state is a few exact sums per state, day and fuel, whatever the number of cities.
     """
-    running_totals = [Overwrite(("state_name", *STATE_MEASURES, "computed_timestamp"))]
 
     def write_batch(lake: Lake, _: Run, changed: DataFrame) -> None:
-        lake.state_analytics.upsert(changed, on_conflict=running_totals)
+        lake.table(RUNNING_STATE_ANALYTICS).upsert(changed)
 
     return start_stream(state_statistics(prices), lake, "state_statistics", write_batch, every)

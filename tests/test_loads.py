@@ -70,6 +70,15 @@ def test_corrections_apply_but_nothing_published_is_withdrawn(lake):
     assert lake.metrics.read().select("run_name").distinct().count() == 2
 
 
+def test_silver_parses_only_the_documents_written_since_its_last_load(spark, lake):
+    load(lake, WEEK)
+    for number, city in enumerate("bc", start=2):
+        stages.load_bronze(lake, Run(), responses(spark, [response(number, item(0, lpg=1), city=city)]))
+    assert stages.load_silver(lake, Run()).processed == 2
+    assert stages.load_silver(lake, Run()).processed == 0
+    assert lake.silver.read().count() == 12
+
+
 def test_a_finished_run_is_not_repeated(lake):
     run = Run()
     load(lake, WEEK, run=run)

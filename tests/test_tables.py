@@ -22,8 +22,8 @@ def test_a_missing_table_reads_as_empty_with_its_schema(lake):
 def test_upsert_changes_only_amounts_and_deletes_nothing(spark, lake):
     old = [price("a", 0, 1, city_name=None, currency="INR"), price("b", 0, 2), price("c", 1, 3)]
     new = [price("a", 0, None, change=5, city_name="New", currency="USD"), price("d", 0, 4)]
-    lake.silver.upsert(prices(spark, old).drop("processed_timestamp"), minute(1))
-    lake.silver.upsert(prices(spark, new).drop("processed_timestamp"), minute(2))
+    lake.silver.upsert(prices(spark, old), minute(1))
+    lake.silver.upsert(prices(spark, new), minute(2))
 
     action = upsert_action("processed_timestamp", minute(2))
     columns = ["city_id", "retail_price", "price_change", "city_name", "currency"]
@@ -42,18 +42,18 @@ def test_upsert_writes_only_its_days_and_leaves_every_file(spark, lake):
 
     after = parquet_files(lake.root)
     assert files.items() <= after.items()
-    assert [path.parts[-3] for path in after.keys() - files] == [f"applicable_on={day(1)}"]
+    assert [path.parts[-2] for path in after.keys() - files] == [f"applicable_on={day(1)}"]
     assert values(snapshot, "retail_price") == [(1,), (1,), (1,)]
     (unused,) = lake.silver.unused_folders()
     assert str(day(1)) in unused
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark, lake):
-    lake.bronze.upsert(documents(spark, [document("a", 0, "{}")]))
+    lake.bronze.upsert(documents(spark, [document("a", 0, "{}")]), minute(6))
     omitted = documents(spark, [document("b", 0, "{}")]).drop("country_id", "ingestion_timestamp")
     lake.bronze.upsert(omitted, minute(7))
     assert values(lake.bronze.read(), "city_id", "country_id", "ingestion_timestamp") == [
-        ("a", None, None),
+        ("a", None, minute(6)),
         ("b", "india", minute(7)),
     ]
 
@@ -116,7 +116,7 @@ def test_adopted_files_are_read_in_place_until_their_day_is_written(spark, lake,
 def test_a_date_filter_never_opens_the_files_of_other_days(spark, lake):
     lake.silver.upsert(prices(spark, [price("a", on, on) for on in (0, 9, 10, 40)]))
     for path in parquet_files(lake.root):
-        if path.parts[-3] < f"applicable_on={day(10)}":
+        if path.parts[-2] < f"applicable_on={day(10)}":
             path.write_bytes(b"unreadable on purpose")
     recent = recent_priced(lake.silver.read(), as_of=day(40))
     assert values(recent, "retail_price") == [(10,), (40,)]
