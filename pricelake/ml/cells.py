@@ -8,6 +8,7 @@ cities there are.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -58,16 +59,24 @@ def with_vector(cells: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(cells)
 
 
-def checkpoint_cells(cells: DataFrame) -> tuple[DataFrame, int]:
-    """Cells ready for many passes, in a repeatable order, and the number of rows behind them.
+class TrainingSize(NamedTuple):
+    """How much there is to train on."""
+
+    cells: int
+    rows: int
+    city_bins: int
+
+
+def checkpoint_cells(cells: DataFrame) -> tuple[DataFrame, TrainingSize]:
+    """Cells ready for many passes, in a repeatable order and spread according to their number.
 
     After the checkpoint a lost executor costs a few cells to reload, not another scan of prices.
     """
     shared_folder(cells.sparkSession)
     with cached(cells):
-        cell_count, row_count = cells.agg(F.count("*"), F.sum("rows")).first()
-        if not cell_count:
+        size = TrainingSize(*cells.agg(F.count("*"), F.sum("rows"), F.max("city_bin") + 1).first())
+        if not size.cells:
             raise ValueError("there are no priced rows to train on")
-        spread = cells.repartition(1 + cell_count // _CELLS_PER_PARTITION, *MODEL_INPUTS)
+        spread = cells.repartition(1 + size.cells // _CELLS_PER_PARTITION, *MODEL_INPUTS)
         ordered = with_vector(spread.sortWithinPartitions(*MODEL_INPUTS))
-        return ordered.select("features", "rows", "mean").checkpoint(), row_count
+        return ordered.select("features", "rows", "mean").checkpoint(), size

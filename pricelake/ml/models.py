@@ -14,6 +14,7 @@ from pricelake.ml.cells import (
     CITY_BINS,
     MODEL_INPUTS,
     CityBins,
+    TrainingSize,
     checkpoint_cells,
     to_cells,
     with_vector,
@@ -26,17 +27,20 @@ from pricelake.storage.scratch import materialize
 
 MIN_BOOSTED_LEAF = 20
 
+_DAY_BINS = 128
 _TREES_PER_PART = 25
+# From fewer cells MLlib may draw an empty sample, and that tree would predict a price of zero.
+_MIN_CELLS_TO_RESAMPLE = 25
 
 
-def _tree_params(max_depth: int, min_leaf: int, training_rows: int) -> dict:
+def _tree_params(max_depth: int, min_leaf: int, size: TrainingSize) -> dict:
     return {
         "labelCol": "mean",
         "weightCol": "rows",
         "maxDepth": max_depth,
-        "maxBins": 128,
+        "maxBins": max(_DAY_BINS, size.city_bins),
         # A cell weighs as much as its rows; half a row of slack absorbs rounding.
-        "minWeightFractionPerNode": min((min_leaf - 0.5) / training_rows, 0.49),
+        "minWeightFractionPerNode": min((min_leaf - 0.5) / size.rows, 0.49),
     }
 
 
@@ -47,7 +51,7 @@ class Forest(NamedTuple):
     max_depth: int = 10
     min_split: int = 2
 
-    def estimators(self, training_rows: int) -> list[RandomForestRegressor]:
+    def estimators(self, size: TrainingSize) -> list[RandomForestRegressor]:
         """The forest in parts, which are independent and so can be grown side by side.
 
         MLlib limits a split's children rather than its parent, so each needs half the rows.
@@ -56,10 +60,11 @@ class Forest(NamedTuple):
             RandomForestRegressor(
                 numTrees=min(_TREES_PER_PART, self.n_trees - first_tree),
                 featureSubsetStrategy="all",
+                bootstrap=size.cells >= _MIN_CELLS_TO_RESAMPLE,
                 cacheNodeIds=True,
                 seed=SEED + first_tree,
                 predictionCol=f"trees_from_{first_tree}",
-                **_tree_params(self.max_depth, (self.min_split + 1) // 2, training_rows),
+                **_tree_params(self.max_depth, (self.min_split + 1) // 2, size),
             )
             for first_tree in range(0, self.n_trees, _TREES_PER_PART)
         ]
@@ -72,7 +77,7 @@ class Boosting(NamedTuple):
     max_depth: int = 10
     learning_rate: float = 0.1
 
-    def estimators(self, training_rows: int) -> list[GBTRegressor]:
+    def estimators(self, size: TrainingSize) -> list[GBTRegressor]:
         """One part, since every round builds on the one before."""
         return [
             GBTRegressor(
@@ -82,7 +87,7 @@ class Boosting(NamedTuple):
                 # Every pass serialises the lineage, so it pays to keep that short.
                 checkpointInterval=2,
                 seed=SEED,
-                **_tree_params(self.max_depth, MIN_BOOSTED_LEAF, training_rows),
+                **_tree_params(self.max_depth, MIN_BOOSTED_LEAF, size),
             )
         ]
 
@@ -92,8 +97,8 @@ Setting = Forest | Boosting
 
 def fit_cells(cells: DataFrame, setting: Setting) -> PipelineModel:
     """Train on cells with their `rows` and `mean`; each stage is one part of the ensemble."""
-    ready, training_rows = checkpoint_cells(cells)
-    fits = [partial(estimator.fit, ready) for estimator in setting.estimators(training_rows)]
+    ready, size = checkpoint_cells(cells)
+    fits = [partial(estimator.fit, ready) for estimator in setting.estimators(size)]
     return PipelineModel(side_by_side(cells.sparkSession, *fits))
 
 

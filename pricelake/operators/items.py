@@ -41,9 +41,9 @@ def with_outcome(responses: DataFrame, layout: str = "struct<>") -> DataFrame:
 def parse_items(responses: DataFrame) -> DataFrame:
     """One row per item, and one per failed response; copies of a response count once.
 
-    `reason` is null for an item that can be loaded and otherwise says why not. `raw_data` is the
-    item as JSON, or the body of a failed response, whose `item_index` is -1. `fuel` is the item's
-    member of that name, still parsed, and `delivery` sorts items in the order of their delivery.
+    `item` is the parsed document, and `delivery` sorts items in the order of their delivery.
+    `reason` is null for an item that can be loaded. Otherwise it says why not, and `raw_text` has
+    the item, or the body of a failed response, whose `item_index` is -1.
     """
     parsed = with_outcome(responses.dropDuplicates(["response_id"]), _HISTORY_BODY)
     failed = F.isnull("payload")
@@ -72,27 +72,33 @@ def parse_items(responses: DataFrame) -> DataFrame:
         .when(exceeds(PLACE_LENGTHS), "too_long")
         .when(F.isnull("applicable_on"), "bad_date")
     )
-    return items.select(
+    raw_text = F.when(F.isnotnull("reason"), F.coalesce(F.to_json("item"), "failed_body"))
+    return items.withColumn("reason", reason).select(
         "response_id",
         "item_index",
         "endpoint",
         *PLACE,
         "applicable_on",
-        F.coalesce(F.to_json("item"), "failed_body").alias("raw_data"),
-        F.try_variant_get("item", "$.fuel", "variant").alias("fuel"),
+        "item",
         F.struct("fetched_at", "response_id", "item_index").alias("delivery"),
-        reason.alias("reason"),
+        "reason",
+        raw_text.alias("raw_text"),
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The parsed items or quotes that can be loaded."""
-    return checked.where(F.isnull("reason")).drop("reason")
+    return checked.where(F.isnull("reason")).drop("reason", "raw_text")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The parsed items or quotes that cannot, with the text that they came in as `raw_text`."""
-    return checked.where(F.isnotnull("reason")).withColumnRenamed("raw_data", "raw_text")
+    """The parsed items or quotes that cannot."""
+    return checked.where(F.isnotnull("reason"))
+
+
+def with_raw_data(items: DataFrame) -> DataFrame:
+    """Write each `item` out as JSON text. This costs more than parsing did, so it is done last."""
+    return items.withColumn("raw_data", F.to_json("item")).drop("item")
 
 
 def resolve_deliveries(
@@ -107,8 +113,8 @@ def resolve_deliveries(
     return (
         versions.groupBy(*key)
         .agg(
-            F.min(F.struct(delivery.alias("first_delivery"), *first)).alias("first"),
-            F.max(F.struct(delivery.alias("last_delivery"), *last)).alias("last"),
+            F.min_by(F.struct(delivery.alias("first_delivery"), *first), delivery).alias("first"),
+            F.max_by(F.struct(delivery.alias("last_delivery"), *last), delivery).alias("last"),
         )
         .select(*key, "first.*", "last.*")
     )
@@ -116,4 +122,4 @@ def resolve_deliveries(
 
 def latest_documents(items: DataFrame) -> DataFrame:
     """Bronze rows from accepted items: the last document, under the names first delivered."""
-    return resolve_deliveries(items, DOCUMENT_KEY, first=PLACE_DETAILS, last=["raw_data"])
+    return with_raw_data(resolve_deliveries(items, DOCUMENT_KEY, PLACE_DETAILS, ["item"]))

@@ -3,11 +3,11 @@
 Fuel names are open-ended: every member of a document's `fuel` object is a quote.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.json_values import to_price, with_json_object
-from pricelake.operators.items import accepted, resolve_deliveries
+from pricelake.operators.items import accepted, parse_items, resolve_deliveries
 from pricelake.operators.merge import exceeds
 from pricelake.schemas import (
     PLACE_DETAILS,
@@ -31,30 +31,23 @@ _QUOTE_FIELDS = ", ".join(f"{member}: string" for member in _QUOTE_MEMBERS.value
 _QUOTES_BY_FUEL = f"map<string, struct<{_QUOTE_FIELDS}>>"
 
 
-def with_fuel(documents: DataFrame) -> DataFrame:
-    """Add `fuel`, that member of `raw_data` as a variant, unless the rows already carry it."""
-    if "fuel" in documents.columns:
-        return documents
-    parsed = with_json_object(documents, "fuel", F.col("raw_data"), "struct<fuel: variant>")
+def with_fuel(bronze: DataFrame) -> DataFrame:
+    """Add `fuel`, that member of `raw_data` as a variant; it is null only if there is none."""
+    parsed = with_json_object(bronze, "fuel", F.col("raw_data"), "struct<fuel: variant>")
     return parsed.withColumn("fuel", F.col("fuel.fuel"))
 
 
-def parse_quotes(documents: DataFrame) -> DataFrame:
-    """One row per quote of bronze rows or items, and one per `fuel` that is not an object.
-
-    `reason` is null for a quote that can be loaded and otherwise says why not. The document's
-    columns are carried along, but its `raw_data` only where there is a reason.
-    """
-    listed = with_fuel(documents).select(
-        *documents.drop("fuel").columns,
-        F.isnotnull("fuel").alias("_has_fuel"),
-        F.try_variant_get("fuel", "$", _QUOTES_BY_FUEL).alias("_quotes"),
+def _explode_quotes(documents: DataFrame, raw_text: Column) -> DataFrame:
+    listed = documents.withColumns(
+        {
+            "_has_fuel": F.isnotnull("fuel"),
+            "_quotes": F.try_variant_get("fuel", "$", _QUOTES_BY_FUEL),
+        }
     )
     # Filtering after an outer explode keeps the optimizer from copying the parse into a filter.
     quotes = listed.select("*", F.explode_outer("_quotes").alias("fuel_type", "_quote")).where(
         F.isnotnull("fuel_type") | (F.col("_has_fuel") & F.isnull("_quotes"))
     )
-
     texts = {name: F.col("_quote")[member] for name, member in _QUOTE_MEMBERS.items()}
     amounts = {name: to_price(texts[name]) for name in QUOTE_AMOUNTS}
     bad_price, bad_change = (texts[name].isNotNull() & F.isnull(name) for name in QUOTE_AMOUNTS)
@@ -66,11 +59,27 @@ def parse_quotes(documents: DataFrame) -> DataFrame:
     return (
         quotes.withColumns({**texts, **amounts})
         .withColumn("reason", reason)
-        .withColumn("raw_data", F.when(F.isnotnull("reason"), F.col("raw_data")))
-        .drop("_has_fuel", "_quotes", "_quote")
+        .withColumn("raw_text", F.when(F.isnotnull("reason"), raw_text))
+        .drop("fuel", "_has_fuel", "_quotes", "_quote")
     )
 
 
+def parse_quotes(bronze: DataFrame) -> DataFrame:
+    """One row per quote of the bronze rows, and one per `fuel` member that is not an object.
+
+    `reason` is null for a quote that can be loaded. Otherwise it says why not, and `raw_text` has
+    the whole document. The bronze row's other columns are carried along.
+    """
+    return _explode_quotes(with_fuel(bronze), F.col("raw_data")).drop("raw_data")
+
+
+def parse_delivered_quotes(responses: DataFrame) -> DataFrame:
+    """Like `parse_quotes`, for every loadable item of the responses and with its `delivery`."""
+    items = accepted(parse_items(responses))
+    documents = items.withColumn("fuel", F.try_variant_get("item", "$.fuel", "variant"))
+    return _explode_quotes(documents, F.to_json("item")).drop("item", "endpoint")
+
+
 def flatten_quotes(bronze: DataFrame) -> DataFrame:
     """The loadable quotes of bronze rows, in the columns of the flat layer."""
     return accepted(parse_quotes(bronze)).select(*PRICE_COLUMNS)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.items import accepted, parse_items
-from pricelake.operators.quotes import parse_quotes
+from pricelake.operators.items import accepted
+from pricelake.operators.quotes import parse_delivered_quotes
 from pricelake.schemas import PRICE_KEY
 
 
@@ -39,7 +39,7 @@ def price_revisions(responses: DataFrame, slice_length: str = "10 minutes") -> D
     A city that is polled all day has any number of versions. They are compared within slices of
     time first and the slices then joined, so no task sorts more than one slice of a key.
     """
-    versions = accepted(parse_quotes(accepted(parse_items(responses))))
+    versions = accepted(parse_delivered_quotes(responses))
     single_versions = versions.select(
         *PRICE_KEY,
         F.window("delivery.fetched_at", slice_length)["start"].alias("slice"),

@@ -10,7 +10,7 @@ from pricelake.functions.clock import time_literal, utc_now
 from pricelake.operators.items import accepted, latest_documents, parse_items, rejected
 from pricelake.operators.metrics import national_metrics, size_metrics
 from pricelake.operators.previews import layer_counts
-from pricelake.operators.quotes import latest_quotes, parse_quotes
+from pricelake.operators.quotes import latest_quotes, parse_delivered_quotes, parse_quotes
 from pricelake.operators.regions import national_figures, state_statistics
 from pricelake.operators.selection import day_literal, on_latest_day
 from pricelake.operators.trends import price_trends
@@ -45,14 +45,12 @@ def _tally(checked: DataFrame, attempt: Attempt) -> list[date]:
 
 def load_bronze(lake: Lake, run: Run, responses: DataFrame) -> Attempt:
     """Upsert the items of `responses` into bronze, and quarantine what cannot be loaded."""
-    with (
-        audited(lake, run, "bronze") as attempt,
-        cached(parse_items(responses).drop("fuel")) as items,
-    ):
+    with audited(lake, run, "bronze") as attempt, cached(parse_items(responses)) as items:
         days = _tally(items, attempt)
         if attempt.rejected:
             quarantine(lake.item_rejects, run, items)
-        lake.bronze.upsert(latest_documents(accepted(items)), attempt.started_at, days=days)
+        with cached(latest_documents(accepted(items))) as documents:
+            lake.bronze.upsert(documents, attempt.started_at, days=days)
     return attempt
 
 
@@ -78,7 +76,8 @@ def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = F
         documents, since, sources = lake.bronze.changes_for(None if rebuild else lake.silver)
         if since:
             documents = documents.where(F.col("ingestion_timestamp") >= time_literal(since))
-        with cached(parse_quotes(documents.drop("first_delivery"))) as quotes:
+        # New documents crowd into the files of a few days; parsing costs more than spreading them.
+        with cached(parse_quotes(documents.drop("first_delivery").hint("rebalance"))) as quotes:
             days = _screen_quotes(lake, run, quotes, attempt, strict)
             if rebuild:
                 lake.silver.replace(accepted(quotes), attempt.started_at, sources=sources)
@@ -95,7 +94,7 @@ def load_silver_from_responses(lake: Lake, run: Run, responses: DataFrame) -> At
     """
     with (
         audited(lake, run, "silver") as attempt,
-        cached(parse_quotes(accepted(parse_items(responses)))) as quotes,
+        cached(parse_delivered_quotes(responses)) as quotes,
     ):
         days = _screen_quotes(lake, run, quotes, attempt)
         lake.silver.upsert(latest_quotes(accepted(quotes)), attempt.started_at, days=days)

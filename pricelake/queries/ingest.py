@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators.items import accepted, parse_items
+from pricelake.operators.items import accepted, parse_items, with_raw_data
 from pricelake.operators.quotes import flatten_quotes, parse_quotes
 from pricelake.plans.runs import Run
 from pricelake.plans.stages import quarantine
@@ -27,7 +27,7 @@ def fetch_today(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable day of every saved response, with that day's whole document."""
-    items = accepted(parse_items(Inputs(spark, data_dir).history_responses))
+    items = with_raw_data(accepted(parse_items(Inputs(spark, data_dir).history_responses)))
     return items.select("response_id", "item_index", *PLACE, "applicable_on", "raw_data")
 
 

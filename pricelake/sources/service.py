@@ -132,7 +132,8 @@ def fetch(service: PriceService, requests: DataFrame) -> DataFrame:
     `outcome` is no_answer, http_error, bad_body or ok, and only an ok answer keeps its `body`.
     """
     requests = requests.distinct()
-    answers = with_outcome(service.responses(requests))
+    # Bodies compress so well that their files look small enough to broadcast when they are not.
+    answers = with_outcome(service.responses(requests)).hint("merge")
     return requests.join(answers, "endpoint", "left").select(
         *requests.columns,
         "response_id",

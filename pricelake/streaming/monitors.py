@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.items import accepted, parse_items, resolve_deliveries, with_outcome
-from pricelake.operators.quotes import parse_quotes
+from pricelake.operators.items import accepted, resolve_deliveries, with_outcome
+from pricelake.operators.quotes import parse_delivered_quotes
 from pricelake.operators.trends import current_prices
 from pricelake.plans.runs import Run
 from pricelake.schemas import BOARD_QUOTES, FETCH_HEALTH, PRICE_BOARD, PRICE_KEY, SERIES_KEY
@@ -24,7 +24,7 @@ def track_current_prices(
     """
 
     def write_batch(lake: Lake, _: Run, batch: DataFrame) -> None:
-        quotes = accepted(parse_quotes(accepted(parse_items(batch))))
+        quotes = accepted(parse_delivered_quotes(batch))
         holding = lake.table(BOARD_QUOTES)
         with cached(resolve_deliveries(quotes, PRICE_KEY, [], ["retail_price"])) as delivered:
             holding.upsert(delivered)

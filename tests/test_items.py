@@ -6,6 +6,7 @@ from pricelake.operators.items import (
     parse_items,
     rejected,
     with_outcome,
+    with_raw_data,
 )
 from tests.builders import day, item, response, responses, values
 
@@ -93,7 +94,7 @@ def test_texts_and_unknown_members_are_kept(spark):
         '{"cityId": "old", "cityId": " A ", "cityName": 12, "stateId": "", "stateName": [true],'
         f' "history": [{json.dumps(element, indent=2)}]}}'
     )
-    row = accepted(parse_items(responses(spark, [response(1, body=body)]))).drop("fuel").first()
+    row = with_raw_data(accepted(parse_items(responses(spark, [response(1, body=body)])))).first()
     assert (row.city_id, row.city_name, row.state_id, row.state_name) == (" A ", "12", "", "[true]")
     assert json.loads(row.raw_data) == element
 

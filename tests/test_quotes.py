@@ -68,7 +68,7 @@ def test_a_fuel_member_that_is_no_object_is_one_fault(spark):
     faulty = ['{"fuel": null}', '{"fuel": [{"a": 1}]}', '{"fuel": "{}"}', '{"fuel": {}, "fuel": 1}']
     harmless = ["{}", '{"fuel": {}}', '{"Fuel": 1}', '[{"fuel": 1}]', '{"fuel": 1} x', "", "null"]
     bronze = documents(spark, [document("a", n, text) for n, text in enumerate(faulty + harmless)])
-    assert values(parse_quotes(bronze), "raw_data", "fuel_type", "reason") == [
+    assert values(parse_quotes(bronze), "raw_text", "fuel_type", "reason") == [
         (text, None, "fuel_not_object") for text in sorted(faulty)
     ]
 
