@@ -18,9 +18,13 @@ from pricelake.ml.features import FEATURES, Encoding
 from pricelake.storage.scratch import cached, shared_folder
 
 MODEL_INPUTS = ("city_bin", *FEATURES[1:])
-CITY_BINS = 32
+# The inputs that identify a cell; the others follow from the day.
+CELL_KEY = ("city_bin", "fuel_encoded", "days_since_start")
 
-_CELLS_PER_PARTITION = 50_000
+FINE_CITY_BINS = 255
+COARSE_CITY_BINS = 32
+
+_CELLS_PER_PARTITION = 25_000
 
 
 @dataclass(frozen=True)
@@ -28,10 +32,10 @@ class CityBins:
     """`bins` ranges of consecutive city codes, equally wide; few cities get a bin each."""
 
     city_count: int
-    bins: int = CITY_BINS
+    bins: int
 
     @classmethod
-    def of(cls, encoding: Encoding, bins: int = CITY_BINS) -> "CityBins":
+    def of(cls, encoding: Encoding, bins: int = FINE_CITY_BINS) -> "CityBins":
         """Bins for the cities that an encoding knows."""
         return cls(encoding.cities.count(), bins)
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.ml.cells import (
-    CITY_BINS,
+    CELL_KEY,
+    COARSE_CITY_BINS,
+    FINE_CITY_BINS,
     MODEL_INPUTS,
     CityBins,
     TrainingSize,
@@ -29,6 +31,7 @@ MIN_BOOSTED_LEAF = 20
 
 _DAY_BINS = 128
 _TREES_PER_PART = 25
+_MAX_LEAVES = 1_000_000
 # From fewer cells MLlib may draw an empty sample, and that tree would predict a price of zero.
 _MIN_CELLS_TO_RESAMPLE = 25
 
@@ -71,7 +74,10 @@ class Forest(NamedTuple):
 
 
 class Boosting(NamedTuple):
-    """Gradient-boosted trees under squared error, with at least 20 rows in a leaf."""
+    """Gradient-boosted trees under squared error, with at least 20 rows in a leaf.
+
+    The first tree counts in full, and each later one corrects `learning_rate` of the residual.
+    """
 
     n_trees: int = 200
     max_depth: int = 10
@@ -82,7 +88,8 @@ class Boosting(NamedTuple):
         return [
             GBTRegressor(
                 maxIter=self.n_trees,
-                stepSize=self.learning_rate,
+                # MLlib fits the gradient of the squared error, which is twice the residual.
+                stepSize=self.learning_rate / 2,
                 lossType="squared",
                 # Every pass serialises the lineage, so it pays to keep that short.
                 checkpointInterval=2,
@@ -95,6 +102,12 @@ class Boosting(NamedTuple):
 Setting = Forest | Boosting
 
 
+def affordable_bins(setting: Setting) -> int:
+    """Fine city bins, unless the trees are so deep that only the number of cells limits their size."""
+    leaves = setting.n_trees * 2**setting.max_depth
+    return FINE_CITY_BINS if leaves <= _MAX_LEAVES else COARSE_CITY_BINS
+
+
 def fit_cells(cells: DataFrame, setting: Setting) -> PipelineModel:
     """Train on cells with their `rows` and `mean`; each stage is one part of the ensemble."""
     ready, size = checkpoint_cells(cells)
@@ -120,10 +133,10 @@ class PriceModel:
 
     @classmethod
     def fit(
-        cls, prices: DataFrame, encoding: Encoding, setting: Setting, city_bins: int = CITY_BINS
+        cls, prices: DataFrame, encoding: Encoding, setting: Setting, city_bins: int | None = None
     ) -> "PriceModel":
         """Train on all priced rows of `prices`. More `city_bins` tell more cities apart."""
-        bins = CityBins.of(encoding, city_bins)
+        bins = CityBins.of(encoding, city_bins or affordable_bins(setting))
         cells = to_cells(bins.assign(encoding.encode(priced(prices))))
         return cls(fit_cells(cells, setting), encoding, bins)
 
@@ -155,5 +168,7 @@ class PriceModel:
         """Add `predicted_price` to rows of features, walking the trees once per cell."""
         binned = self.city_bins.assign(encoded)
         cells = binned.select(*MODEL_INPUTS).dropna().distinct()
-        scored = materialize(predict_cells(cells, self.ensemble))
-        return binned.join(scored, list(MODEL_INPUTS), "left")
+        # Cells are tiny and slow to score, so left alone Spark would give them too few tasks.
+        spread = cells.repartition(self.spark.sparkContext.defaultParallelism, *CELL_KEY)
+        scored = predict_cells(spread, self.ensemble).select(*CELL_KEY, "predicted_price")
+        return binned.join(materialize(scored), list(CELL_KEY), "left")

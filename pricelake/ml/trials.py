@@ -88,8 +88,7 @@ def boosted_predictions(cells: FoldCells, settings: Mapping[int, tuple], min_lea
     for rounds in range(1, most_rounds + 1):
         for reached, mean, _ in cells.grow(cells.rows, cells.mean - predicted, depth, min_leaf):
             step[reached] = mean
-        # As in MLlib, the first tree counts in full and the gradient is twice the residual.
-        predicted = predicted + step * (1 if rounds == 1 else 2 * rate)
+        predicted = predicted + step * (1 if rounds == 1 else rate)
         for number, (n_trees, _, _) in settings.items():
             if n_trees == rounds:
                 yield number, predicted

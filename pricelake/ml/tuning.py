@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.ml import trials
-from pricelake.ml.cells import CITY_BINS, MODEL_INPUTS, CityBins, mean_price
+from pricelake.ml.cells import COARSE_CITY_BINS, MODEL_INPUTS, CityBins, mean_price
 from pricelake.ml.features import SEED, Encoding, random_draw
 from pricelake.ml.models import (
     MIN_BOOSTED_LEAF,
@@ -195,10 +195,14 @@ def tune(
     encoding: Encoding,
     grid: Sequence[Setting],
     folds: int = FOLDS,
-    city_bins: int = CITY_BINS,
+    search_bins: int = COARSE_CITY_BINS,
 ) -> Search:
-    """Cross-validate `grid` on the training rows, and refit the best setting on all of them."""
-    binned = CityBins.of(encoding, city_bins).assign(encoding.encode(priced(training)))
+    """Cross-validate `grid` on the training rows, and refit the best setting on all of them.
+
+    The search takes time in proportion to its `search_bins`, so it bins cities more coarsely than
+    the refit does.
+    """
+    binned = CityBins.of(encoding, search_bins).assign(encoding.encode(priced(training)))
     scores = cross_validate(binned, grid, folds)
     best = max(scores, key=scores.get)
-    return Search(scores, best, PriceModel.fit(training, encoding, best, city_bins))
+    return Search(scores, best, PriceModel.fit(training, encoding, best))

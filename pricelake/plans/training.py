@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pricelake.ml import evaluation, forecast
-from pricelake.ml.cells import CITY_BINS
 from pricelake.ml.features import Encoding, in_split, with_split
 from pricelake.ml.models import Boosting, Forest, PriceModel
 from pricelake.ml.tuning import BOOSTING_GRID, FOREST_GRID, tune
@@ -44,7 +43,6 @@ def train_and_forecast(
     output_folder: str,
     forest_grid: Sequence[Forest] = FOREST_GRID,
     boosting_grid: Sequence[Boosting] = BOOSTING_GRID,
-    city_bins: int = CITY_BINS,
 ) -> dict[str, DataFrame]:
     """Profile the prices, tune and score both models, and forecast with the boosted one.
 
@@ -53,7 +51,7 @@ def train_and_forecast(
     """
     prices = prices.select(*TRAINING_COLUMNS)
     encoding, rows = Encoding.learn(prices), with_split(prices)
-    search = partial(tune, in_split(rows, "train"), encoding, city_bins=city_bins)
+    search = partial(tune, in_split(rows, "train"), encoding)
     forest, boosted = side_by_side(
         prices.sparkSession, partial(search, forest_grid), partial(search, boosting_grid)
     )

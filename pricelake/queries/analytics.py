@@ -9,7 +9,7 @@ from pricelake.sources.inputs import Inputs
 from pricelake.storage.scratch import cached, scratch_folder
 
 
-def state_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, range and deviation of each fuel's price in each state on each day."""
     return regions.state_statistics(Inputs(spark, data_dir).silver)
 
@@ -27,7 +27,7 @@ def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national figures of every day, with the change since the day before."""
-    return regions.national_history(state_statistics(spark, data_dir))
+    return regions.national_history(state_analytics(spark, data_dir))
 
 
 def state_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twelve state statistics by state name and fuel."""
-    return previews.gold_preview(state_statistics(spark, data_dir))
+    return previews.gold_preview(state_analytics(spark, data_dir))
 
 
 def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +123,11 @@ def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All state statistics, numbered in date order."""
-    return previews.gold_extract(state_statistics(spark, data_dir))
+    return previews.gold_extract(state_analytics(spark, data_dir))
 
 
 def layer_showcase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inspection job, which writes all previews; returns the size of each layer."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "showcase")
-    with cached(state_statistics(spark, data_dir)) as states:
+    with cached(state_analytics(spark, data_dir)) as states:
         return inspect_layers(inputs.bronze, inputs.silver, states, folder)["layer_counts"]

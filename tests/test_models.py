@@ -54,6 +54,7 @@ def test_training_on_cells_equals_training_on_rows(history, encoding, boosted):
         predictionCol="predicted_price",
         maxIter=SMALL_BOOSTING.n_trees,
         maxDepth=SMALL_BOOSTING.max_depth,
+        stepSize=SMALL_BOOSTING.learning_rate / 2,
         minInstancesPerNode=20,
     ).fit(with_vector(binned))
     assert to_cells(binned).count() < rows.count()

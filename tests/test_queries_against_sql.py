@@ -38,7 +38,7 @@ STATEMENTS = {
     loads.replace_trends: loads_sql.REPLACED_TRENDS,
     loads.rebuild_from_bronze: loads_sql.STATES_FROM_BRONZE,
     loads.scan_recent_priced: loads_sql.RECENT_PRICED,
-    analytics.state_statistics: analytics_sql.STATE_STATISTICS,
+    analytics.state_analytics: analytics_sql.STATE_STATISTICS,
     analytics.latest_snapshot: analytics_sql.LATEST_STATE_STATISTICS,
     analytics.national_summary: analytics_sql.NATIONAL_SUMMARY,
     analytics.national_daily_history: analytics_sql.NATIONAL_HISTORY,
