@@ -7,6 +7,7 @@ aggregate, and the thousands of passes of training run over bins x fuels x days
 cities there are.
 """
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,20 +30,37 @@ _CELLS_PER_PARTITION = 25_000
 
 @dataclass(frozen=True)
 class CityBins:
-    """`bins` ranges of consecutive city codes, equally wide; few cities get a bin each."""
+    """Equally wide ranges of city codes, each known by its first city; few cities get one each.
 
-    city_count: int
-    bins: int
+    Codes follow the order of the ids, so a row finds its bin by comparing ids. The prices need no
+    join with the code table, which would shuffle them all once that table is large.
+    """
+
+    first_cities: tuple[str, ...]
 
     @classmethod
     def of(cls, encoding: Encoding, bins: int = FINE_CITY_BINS) -> "CityBins":
-        """Bins for the cities that an encoding knows."""
-        return cls(encoding.cities.count(), bins)
+        """At most `bins` bins for the cities that an encoding knows."""
+        count = encoding.cities.count()
+        codes = sorted({number * count // bins for number in range(bins)})
+        firsts = encoding.cities.where(F.col("city_encoded").isin(codes)).collect()
+        return cls(tuple(sorted(row.city_id for row in firsts)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `city_bin`, by binary search among the first cities."""
+        firsts = F.from_json(F.lit(json.dumps(self.first_cities)), "array<string>")
+        steps = [2**power for power in range(len(self.first_cities).bit_length(), -1, -1)]
+
+        def advance(found: Column, step: Column) -> Column:
+            reached = F.get(firsts, found + step) <= F.col("city_id")
+            return F.when(reached, found + step).otherwise(found)
+
+        return rows.withColumn("city_bin", F.aggregate(F.lit(steps), F.lit(0), advance))
+
 
-    def assign(self, encoded: DataFrame) -> DataFrame:
-        """Add each row's `city_bin`."""
-        share = f"bigint(city_encoded) * {self.bins} div {max(self.city_count, self.bins)}"
-        return encoded.withColumn("city_bin", F.expr(share).cast("int"))
+def with_model_inputs(prices: DataFrame, encoding: Encoding, bins: CityBins) -> DataFrame:
+    """Add the features as the models take them, with the city's bin in place of its code."""
+    return bins.assign(encoding.encode_fuel_and_day(prices))
 
 
 def mean_price(total: Column, rows: Column) -> Column:

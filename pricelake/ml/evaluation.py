@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.ml.features import FEATURES, Encoding
@@ -41,7 +41,7 @@ def error_scores(pairs: DataFrame) -> DataFrame:
 def feature_importance(model: PriceModel) -> DataFrame:
     """Per feature, its number of splits and its share of the squared error that splits removed.
 
-    MLlib's own importances give every tree the same weight, so late rounds that fit noise would
+    MLlib's own importances give every tree the same weight, so late trees that fit noise would
     count as much as the first. These come from the node table of the saved model instead.
     """
     spark, folder = model.spark, scratch_folder(model.spark, "trees")
@@ -80,15 +80,16 @@ def backtest(
     rows = priced(prices).select(*PRICE_KEY, "retail_price")
     past = rows.where(~in_test)
     scored = PriceModel.fit(past, encoding, setting).predict(rows.where(in_test))
-    errors = {
-        name: F.abs(F.col("retail_price") - F.col(prediction)).cast("double")
-        for name, prediction in (("baseline_mae", "current_price"), ("model_mae", "predicted_price"))
-    }
+
+    def mean_error(prediction: str) -> Column:
+        return F.avg(F.abs(F.col("retail_price") - F.col(prediction)).cast("double"))
+
     return (
         scored.join(current_prices(past), list(SERIES_KEY))
         .groupBy("fuel_type")
         .agg(
             F.count("*").alias("test_rows"),
-            *[F.avg(error).alias(name) for name, error in errors.items()],
+            mean_error("current_price").alias("baseline_mae"),
+            mean_error("predicted_price").alias("model_mae"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.operators.ordering import number_rows
 from pricelake.operators.selection import day_literal, priced
 from pricelake.operators.trends import HORIZON_DAYS
-from pricelake.schemas import PRICE_KEY, SERIES_KEY
+from pricelake.schemas import PRICE_KEY
 from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
 
@@ -78,7 +78,8 @@ class Encoding:
 
     def code_table(self) -> DataFrame:
         """Both code tables as rows of `feature`, `label` and `code`."""
-        cities, fuels = self.cities.select(F.lit("city"), "*"), self.fuels.select(F.lit("fuel"), "*")
+        cities = self.cities.select(F.lit("city"), "*")
+        fuels = self.fuels.select(F.lit("fuel"), "*")
         return cities.union(fuels).toDF("feature", "label", "code")
 
     def calendar(self, day: str) -> dict[str, Column]:
@@ -91,11 +92,15 @@ class Encoding:
             "days_since_start": F.datediff(day, day_literal(self.first_day)),
         }
 
+    def encode_fuel_and_day(self, prices: DataFrame) -> DataFrame:
+        """Add every feature but the city's code."""
+        coded = prices.join(self.fuels, "fuel_type", "left")
+        return coded.withColumns(self.calendar("applicable_on"))
+
     def encode(self, prices: DataFrame) -> DataFrame:
         """Add the features. A city or fuel that history lacks has no code and is `unseen`."""
-        coded = prices.join(self.cities, "city_id", "left").join(self.fuels, "fuel_type", "left")
-        unseen = F.isnull("city_encoded") | F.isnull("fuel_encoded")
-        return coded.withColumns({**self.calendar("applicable_on"), "unseen": unseen})
+        coded = self.encode_fuel_and_day(prices.join(self.cities, "city_id", "left"))
+        return coded.withColumn("unseen", F.isnull("city_encoded") | F.isnull("fuel_encoded"))
 
     def future_grid(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """Features of every city and fuel, seen together or not, on each day after history ends.
@@ -117,7 +122,7 @@ class Encoding:
             series.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
             .withColumn("forecast_date", F.date_add(day_literal(self.last_day), "ahead"))
             .withColumns(self.calendar("forecast_date"))
-            .select(*SERIES_KEY, "forecast_date", *FEATURES)
+            .drop("ahead")
         )
 
 

@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.ml.models import PriceModel
+from pricelake.ml.cells import CELL_KEY
+from pricelake.ml.models import PriceModel, predict_cells
 from pricelake.operators.selection import of_fuels
 from pricelake.operators.trends import HORIZON_DAYS, current_prices
 from pricelake.schemas import SERIES_KEY
@@ -18,31 +19,36 @@ from pricelake.storage.scratch import materialize
 REPORT_FUELS = ("petrol", "diesel")
 
 
-def daily_forecast(model: PriceModel, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The predicted price of every fuel in every city on each day after history ends."""
-    scored = model.score(model.encoding.future_grid(horizon_days))
-    return scored.select(*SERIES_KEY, "forecast_date", "predicted_price")
-
+def _forecast_by_bin(model: PriceModel, horizon_days: int) -> DataFrame:
+    """Cities of one bin share their forecast, so the trees are walked for its first city only."""
+    cities, bins = model.encoding.cities, model.city_bins
+    firsts = bins.assign(cities.where(F.col("city_id").isin(*bins.first_cities)))
+    grid = replace(model.encoding, cities=firsts).future_grid(horizon_days)
+    return predict_cells(grid, model.ensemble)
 
-def mean_forecast(model: PriceModel, series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Add `predicted_avg`, the mean of the daily forecast, to rows of city and fuel.
 
-    Cities of one bin share their forecast, so the days are laid out for one city of each.
-    """
-    cities = model.city_bins.assign(model.encoding.cities)
-    one_per_bin = replace(model.encoding, cities=cities.dropDuplicates(["city_bin"]))
-    means = (
-        model.score(one_per_bin.future_grid(horizon_days))
-        .groupBy("city_bin", "fuel_type")
-        .agg(F.avg("predicted_price").alias("predicted_avg"))
-    )
+def daily_forecast(model: PriceModel, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The predicted price of every fuel in every city on each day after history ends."""
+    cells = _forecast_by_bin(model, horizon_days).select(*CELL_KEY, "predicted_price")
+    binned = replace(model.encoding, cities=model.city_bins.assign(model.encoding.cities))
     return (
-        series.join(cities, "city_id")
-        .join(materialize(means), ["city_bin", "fuel_type"])
-        .select(*series.columns, "predicted_avg")
+        binned.future_grid(horizon_days)
+        .join(materialize(cells), list(CELL_KEY), "left")
+        .select(*SERIES_KEY, "forecast_date", "predicted_price")
     )
 
 
+def mean_forecast(
+    model: PriceModel, series: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Add `predicted_avg`, the mean of the daily forecast, to rows of city and fuel."""
+    key = ["city_bin", "fuel_type"]
+    mean = F.avg("predicted_price").alias("predicted_avg")
+    means = materialize(_forecast_by_bin(model, horizon_days).groupBy(key).agg(mean))
+    predicted = model.city_bins.assign(series).join(means, key, "left")
+    return predicted.select(*series.columns, "predicted_avg")
+
+
 def with_change(comparison: DataFrame) -> DataFrame:
     """Add how far `predicted_avg` lies from `current_price`; the percentage of zero is null."""
     difference = F.col("predicted_avg") - F.col("current_price")

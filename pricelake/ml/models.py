@@ -1,7 +1,7 @@
 """The two tree models of a price, trained by MLlib."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from pricelake.ml.cells import (
     TrainingSize,
     checkpoint_cells,
     to_cells,
+    with_model_inputs,
     with_vector,
 )
 from pricelake.ml.features import SEED, Encoding
@@ -84,7 +85,7 @@ class Boosting(NamedTuple):
     learning_rate: float = 0.1
 
     def estimators(self, size: TrainingSize) -> list[GBTRegressor]:
-        """One part, since every round builds on the one before."""
+        """One part, since every tree builds on the one before."""
         return [
             GBTRegressor(
                 maxIter=self.n_trees,
@@ -103,7 +104,7 @@ Setting = Forest | Boosting
 
 
 def affordable_bins(setting: Setting) -> int:
-    """Fine city bins, unless the trees are so deep that only the number of cells limits their size."""
+    """Fine city bins, unless the trees are so deep that only the cells limit their size."""
     leaves = setting.n_trees * 2**setting.max_depth
     return FINE_CITY_BINS if leaves <= _MAX_LEAVES else COARSE_CITY_BINS
 
@@ -137,7 +138,7 @@ class PriceModel:
     ) -> "PriceModel":
         """Train on all priced rows of `prices`. More `city_bins` tell more cities apart."""
         bins = CityBins.of(encoding, city_bins or affordable_bins(setting))
-        cells = to_cells(bins.assign(encoding.encode(priced(prices))))
+        cells = to_cells(with_model_inputs(priced(prices), encoding, bins))
         return cls(fit_cells(cells, setting), encoding, bins)
 
     @classmethod
@@ -146,7 +147,7 @@ class PriceModel:
         return cls(
             PipelineModel.load(f"{folder}/ensemble"),
             Encoding.load(spark, f"{folder}/encoding"),
-            CityBins(**json.loads(Folder(spark, folder).read_text("city_bins.json"))),
+            CityBins(tuple(json.loads(Folder(spark, folder).read_text("city_bins.json")))),
         )
 
     @property
@@ -158,17 +159,18 @@ class PriceModel:
         """Keep everything that scoring needs in a new folder."""
         self.ensemble.save(f"{folder}/ensemble")
         self.encoding.save(f"{folder}/encoding")
-        Folder(self.spark, folder).write_text("city_bins.json", json.dumps(asdict(self.city_bins)))
+        first_cities = json.dumps(self.city_bins.first_cities)
+        Folder(self.spark, folder).write_text("city_bins.json", first_cities)
 
     def predict(self, prices: DataFrame) -> DataFrame:
-        """Add `predicted_price` to price rows; it is null for a city or fuel without a code."""
-        return self.score(self.encoding.encode(prices)).select(*prices.columns, "predicted_price")
+        """Add `predicted_price` to price rows, walking the trees once per cell and not per row.
 
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Add `predicted_price` to rows of features, walking the trees once per cell."""
-        binned = self.city_bins.assign(encoded)
-        cells = binned.select(*MODEL_INPUTS).dropna().distinct()
+        It is null for a fuel without a code. A new city is priced like its neighbours by id.
+        """
+        rows = with_model_inputs(prices, self.encoding, self.city_bins)
+        cells = rows.select(*MODEL_INPUTS).where(F.isnotnull("fuel_encoded")).distinct()
         # Cells are tiny and slow to score, so left alone Spark would give them too few tasks.
         spread = cells.repartition(self.spark.sparkContext.defaultParallelism, *CELL_KEY)
         scored = predict_cells(spread, self.ensemble).select(*CELL_KEY, "predicted_price")
-        return binned.join(materialize(scored), list(CELL_KEY), "left")
+        predicted = rows.join(materialize(scored), list(CELL_KEY), "left")
+        return predicted.select(*prices.columns, "predicted_price")

@@ -1,20 +1,30 @@
 """Scoring many settings from one growth of trees, inside a Spark task.
 
 MLlib runs a Spark job for every level of every tree, which comes to over 100,000 jobs for the
-boosting grid alone. A trial follows the same rules on the cells of one fold, and keeps only the
-error on the held-out rows, which travel through the trees without weight. It makes no model.
+boosting grid alone. A trial follows the same rules on the cells of one fold and keeps only the
+predictions; held-out cells travel through the trees without weight. It makes no model.
 """
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+Settings = Mapping[int, tuple]
 Predictions = Iterator[tuple[int, np.ndarray]]
 
 _NO_GAIN = 1e-9
 
 
+class Level(NamedTuple):
+    """The cells that reach one depth of a tree, and the mean and row count of each one's node."""
+
+    cells: np.ndarray
+    mean: np.ndarray
+    rows: np.ndarray
+
+
 class FoldCells:
     """A fold's cells, each input replaced by its slot in one histogram over all inputs."""
 
@@ -26,69 +36,79 @@ class FoldCells:
         self.rows = rows.to_numpy(float)
         self.mean = mean.to_numpy(float)
 
-    def _running_sums(self, places: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
-        size = nodes * len(self.input_of_slot)
-        histogram = np.bincount(places, np.tile(values, len(self.slots)), size)
-        return histogram.reshape(nodes, -1).cumsum(axis=1)
-
     def grow(
         self, weight: np.ndarray, target: np.ndarray, max_depth: int, min_leaf: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Grow a tree. For each depth, yield the cells that reach it and their node's mean and rows."""
-        cells = np.arange(len(weight))
-        node, slots = np.zeros_like(cells), self.slots
+    ) -> Iterator[Level]:
+        """Grow one tree, level by level from the root down to `max_depth`."""
+        cells, slots = np.arange(len(weight)), self.slots
+        node = np.zeros_like(cells)
         for depth in range(max_depth + 1):
             rows = np.bincount(node, weight)
             mean = (np.bincount(node, weight * target) / rows)[node]
-            yield cells, mean, rows[node]
-            if depth == max_depth or not len(cells):
-                continue
-
-            # Every input's slots hold the whole node, whose deviations from its mean sum to zero.
-            places = (slots + node * len(self.input_of_slot)).ravel()
-            left = self._running_sums(places, weight, len(rows)) - np.outer(rows, self.input_of_slot)
-            right = rows[:, None] - left
-            excess = self._running_sums(places, weight * (target - mean), len(rows))
-            allowed = np.minimum(left, right) >= min_leaf
-            gain = np.divide(excess**2, left * right, out=np.zeros_like(left), where=allowed)
-            cut, splits = gain.argmax(axis=1), gain.max(axis=1) > _NO_GAIN
-
-            goes_on = np.flatnonzero(splits[node])
-            cells, node, weight, target = (a[goes_on] for a in (cells, node, weight, target))
-            goes_right = slots[self.input_of_slot[cut][node], goes_on] > cut[node]
-            node, slots = 2 * (np.cumsum(splits) - 1)[node] + goes_right, slots.take(goes_on, axis=1)
-
-
-def forest_predictions(cells: FoldCells, settings: Mapping[int, tuple], seed: int) -> Predictions:
+            yield Level(cells, mean, rows[node])
+            if depth < max_depth and len(cells):
+                places = slots + node * len(self.input_of_slot)
+                cut, splits = self._best_cuts(places, weight, target - mean, rows, min_leaf)
+                kept = np.flatnonzero(splits[node])
+                cells, node, weight, target = cells[kept], node[kept], weight[kept], target[kept]
+                goes_right = slots[self.input_of_slot[cut][node], kept] > cut[node]
+                node = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+                slots = slots.take(kept, axis=1)
+
+    def _best_cuts(
+        self,
+        places: np.ndarray,
+        weight: np.ndarray,
+        deviation: np.ndarray,
+        rows: np.ndarray,
+        min_leaf: int,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the slot after which a cut removes the most variance, and if it removes any."""
+
+        def running_sums(values: np.ndarray) -> np.ndarray:
+            size = len(rows) * len(self.input_of_slot)
+            histogram = np.bincount(places.ravel(), np.tile(values, len(places)), size)
+            return histogram.reshape(len(rows), -1).cumsum(axis=1)
+
+        # Each input's slots hold the whole node, so its rows recur while its deviations cancel.
+        left = running_sums(weight) - np.outer(rows, self.input_of_slot)
+        right = rows[:, None] - left
+        excess = running_sums(weight * deviation)
+        allowed = np.minimum(left, right) >= min_leaf
+        gain = np.divide(excess**2, left * right, out=np.zeros_like(left), where=allowed)
+        return gain.argmax(axis=1), gain.max(axis=1) > _NO_GAIN
+
+
+def forest_predictions(fold: FoldCells, settings: Settings, seed: int) -> Predictions:
     """Predictions of each (trees, depth, split limit), all cut from the largest forest."""
     most_trees, greatest_depth, _ = np.max(list(settings.values()), axis=0)
-    sums = {(depth, limit): np.zeros_like(cells.mean) for _, depth, limit in settings.values()}
+    sums = {(depth, limit): np.zeros_like(fold.mean) for _, depth, limit in settings.values()}
     random = np.random.default_rng(seed)
     for trees in range(1, most_trees + 1):
-        sample = cells.rows * random.poisson(size=len(cells.rows))
-        levels = cells.grow(sample if sample.any() else cells.rows, cells.mean, greatest_depth, 1)
-        parent_rows = np.full_like(cells.mean, np.inf)
-        pruned = {limit: np.zeros_like(cells.mean) for _, limit in sums}
-        for depth, (reached, mean, rows) in enumerate(levels):
+        sample = fold.rows * random.poisson(size=len(fold.rows))
+        levels = fold.grow(sample if sample.any() else fold.rows, fold.mean, greatest_depth, 1)
+        parent_rows = np.full_like(fold.mean, np.inf)
+        pruned = {limit: np.zeros_like(fold.mean) for _, limit in sums}
+        for depth, level in enumerate(levels):
             for limit, predicted in pruned.items():
-                kept = parent_rows[reached] >= limit
-                predicted[reached[kept]] = mean[kept]
+                was_split = parent_rows[level.cells] >= limit
+                predicted[level.cells[was_split]] = level.mean[was_split]
                 if (depth, limit) in sums:
                     sums[depth, limit] += predicted
-            parent_rows[reached] = rows
+            parent_rows[level.cells] = level.rows
         for number, (n_trees, depth, limit) in settings.items():
             if n_trees == trees:
                 yield number, sums[depth, limit] / trees
 
 
-def boosted_predictions(cells: FoldCells, settings: Mapping[int, tuple], min_leaf: int) -> Predictions:
-    """Predictions of (rounds, depth, rate) settings that differ only in their rounds."""
-    most_rounds, depth, rate = max(settings.values())
-    predicted, step = np.zeros_like(cells.mean), np.zeros_like(cells.mean)
-    for rounds in range(1, most_rounds + 1):
-        for reached, mean, _ in cells.grow(cells.rows, cells.mean - predicted, depth, min_leaf):
-            step[reached] = mean
-        predicted = predicted + step * (1 if rounds == 1 else rate)
+def boosted_predictions(fold: FoldCells, settings: Settings, min_leaf: int) -> Predictions:
+    """Predictions of (trees, depth, rate) settings that differ only in their number of trees."""
+    most_trees, depth, rate = max(settings.values())
+    predicted, correction = np.zeros_like(fold.mean), np.zeros_like(fold.mean)
+    for trees in range(1, most_trees + 1):
+        for level in fold.grow(fold.rows, fold.mean - predicted, depth, min_leaf):
+            correction[level.cells] = level.mean
+        predicted = predicted + correction * (1 if trees == 1 else rate)
         for number, (n_trees, _, _) in settings.items():
-            if n_trees == rounds:
+            if n_trees == trees:
                 yield number, predicted

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.ml import trials
-from pricelake.ml.cells import COARSE_CITY_BINS, MODEL_INPUTS, CityBins, mean_price
+from pricelake.ml.cells import (
+    COARSE_CITY_BINS,
+    MODEL_INPUTS,
+    CityBins,
+    mean_price,
+    with_model_inputs,
+)
 from pricelake.ml.features import SEED, Encoding, random_draw
 from pricelake.ml.models import (
     MIN_BOOSTED_LEAF,
@@ -60,16 +66,18 @@ class Search:
         return self.model.spark.createDataFrame(rows, schema)
 
 
-def fold_cells(binned: DataFrame, folds: int, seed: int) -> DataFrame:
+def fold_cells(binned: DataFrame, folds: int) -> DataFrame:
     """The cells as each `fold` sees them.
 
     `rows` and `mean` describe the other folds, to train on; `held_rows`, `held_mean` and
     `held_squares` describe the fold's own rows, to score on.
     """
     price = F.col("retail_price")
-    home = F.floor(random_draw("fold", seed) * folds).alias("home")
+    home = F.floor(random_draw("fold", SEED) * folds).alias("home")
     totals = binned.groupBy(*MODEL_INPUTS, home).agg(
-        F.count("*").alias("count"), F.sum(price).alias("total"), F.sum(price * price).alias("squares")
+        F.count("*").alias("count"),
+        F.sum(price).alias("total"),
+        F.sum(price * price).alias("squares"),
     )
     held = F.col("home") == F.col("fold")
 
@@ -144,10 +152,11 @@ def _misfits_by_fit(cells: DataFrame, grid: Sequence[Setting], folds: Sequence[i
 
 
 def cross_validate(
-    binned: DataFrame,
+    training: DataFrame,
+    encoding: Encoding,
     grid: Sequence[Setting],
     folds: int = FOLDS,
-    seed: int = SEED,
+    city_bins: int = COARSE_CITY_BINS,
     max_cells_per_trial: int = MAX_CELLS_PER_TRIAL,
 ) -> dict[Setting, float]:
     """Each setting's R-squared on held-out rows, averaged over folds that all settings share.
@@ -155,7 +164,8 @@ def cross_validate(
     A fold's squared error is the scatter of its rows around their cells' means, which no model
     can explain, plus the misfit between those means and the model's predictions.
     """
-    cells = materialize(fold_cells(binned, folds, seed))
+    binned = with_model_inputs(priced(training), encoding, CityBins.of(encoding, city_bins))
+    cells = materialize(fold_cells(binned, folds))
     held_rows, held_mean, squares = F.col("held_rows"), F.col("held_mean"), F.sum("held_squares")
     summaries = (
         cells.groupBy("fold")
@@ -202,7 +212,6 @@ def tune(
     The search takes time in proportion to its `search_bins`, so it bins cities more coarsely than
     the refit does.
     """
-    binned = CityBins.of(encoding, search_bins).assign(encoding.encode(priced(training)))
-    scores = cross_validate(binned, grid, folds)
+    scores = cross_validate(training, encoding, grid, folds, search_bins)
     best = max(scores, key=scores.get)
     return Search(scores, best, PriceModel.fit(training, encoding, best))

@@ -123,3 +123,10 @@ def resolve_deliveries(
 def latest_documents(items: DataFrame) -> DataFrame:
     """Bronze rows from accepted items: the last document, under the names first delivered."""
     return with_raw_data(resolve_deliveries(items, DOCUMENT_KEY, PLACE_DETAILS, ["item"]))
+
+
+def one_per_day(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with each city and day once; if adopted files repeat one, the newest counts."""
+    others = bronze.drop(*DOCUMENT_KEY, "ingestion_timestamp").columns
+    newest = F.max(F.struct("ingestion_timestamp", *others)).alias("newest")
+    return bronze.groupBy(*DOCUMENT_KEY).agg(newest).select(*DOCUMENT_KEY, "newest.*")

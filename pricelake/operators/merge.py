@@ -65,8 +65,8 @@ def merge(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.day_column:
         both = both.repartitionByRange(*key)
     paired = both.groupBy(*key).agg(
-        F.first("stored", ignorenulls=True).alias("stored"),
-        F.first("incoming", ignorenulls=True).alias("incoming"),
+        F.max("stored").alias("stored"),
+        F.max("incoming").alias("incoming"),
         F.count("incoming").alias("arrivals"),
     )
     conditions = {name: rule.when for rule in spec.on_conflict for name in rule.columns}

@@ -18,9 +18,8 @@ def bronze_preview(bronze: DataFrame, limit: int = 10) -> DataFrame:
     """The newest raw records with their petrol price; only those shown are parsed."""
     newest = first_rows(bronze, [F.desc("applicable_on"), "city_id"], limit)
     petrol = to_price(F.try_variant_get("fuel", "$.petrol.retailPrice", "string"))
-    return with_fuel(newest).select(
-        "row_no", "city_id", "city_name", "state_name", "applicable_on", petrol.alias("petrol_price")
-    )
+    shown = ["row_no", "city_id", "city_name", "state_name", "applicable_on"]
+    return with_fuel(newest).select(*shown, petrol.alias("petrol_price"))
 
 
 def silver_preview(prices: DataFrame, limit: int = 12) -> DataFrame:

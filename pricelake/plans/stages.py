@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.clock import time_literal, utc_now
-from pricelake.operators.items import accepted, latest_documents, parse_items, rejected
+from pricelake.operators.items import accepted, latest_documents, one_per_day, parse_items, rejected
 from pricelake.operators.metrics import national_metrics, size_metrics
 from pricelake.operators.previews import layer_counts
 from pricelake.operators.quotes import latest_quotes, parse_delivered_quotes, parse_quotes
@@ -76,8 +76,8 @@ def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = F
         documents, since, sources = lake.bronze.changes_for(None if rebuild else lake.silver)
         if since:
             documents = documents.where(F.col("ingestion_timestamp") >= time_literal(since))
-        # New documents crowd into the files of a few days; parsing costs more than spreading them.
-        with cached(parse_quotes(documents.drop("first_delivery").hint("rebalance"))) as quotes:
+        # The shuffle by key also spreads the parsing, which would crowd into a few days' files.
+        with cached(parse_quotes(one_per_day(documents.drop("first_delivery")))) as quotes:
             days = _screen_quotes(lake, run, quotes, attempt, strict)
             if rebuild:
                 lake.silver.replace(accepted(quotes), attempt.started_at, sources=sources)

@@ -29,7 +29,10 @@ def score_models(
 
 
 def compare_models(
-    prices: DataFrame, output_folder: str, forest: Forest = Forest(), boosting: Boosting = Boosting()
+    prices: DataFrame,
+    output_folder: str,
+    forest: Forest = Forest(),
+    boosting: Boosting = Boosting(),
 ) -> dict[str, DataFrame]:
     """Fit one setting of each model on a random 80% of the prices and score both on the rest."""
     encoding, rows = Encoding.learn(prices), with_split(prices)

@@ -111,7 +111,9 @@ def delivered_documents(responses: str) -> str:
 
 
 def _from_stored(*columns: str) -> str:
-    return ", ".join(f"if(old.city_id IS NULL, new.{name}, old.{name}) AS {name}" for name in columns)
+    return ", ".join(
+        f"if(old.city_id IS NULL, new.{name}, old.{name}) AS {name}" for name in columns
+    )
 
 
 def merged_bronze(responses: str) -> str:

@@ -10,7 +10,7 @@ from pricelake.ml.features import FEATURES, Encoding, in_split, with_split
 from pricelake.ml.models import Boosting, Forest, PriceModel, Setting
 from pricelake.operators.quotes import flatten_quotes
 from pricelake.plans import training
-from pricelake.schemas import PRICE_KEY
+from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.sources.inputs import Inputs
 from pricelake.storage.scratch import scratch_folder
 
@@ -56,7 +56,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every city and fuel on each of the next 365 days."""
-    return Encoding.learn(Inputs(spark, data_dir).silver).future_grid()
+    grid = Encoding.learn(Inputs(spark, data_dir).silver).future_grid()
+    return grid.select(*SERIES_KEY, "forecast_date", *FEATURES)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The tables that the streams end with, stated in DuckDB SQL."""
 
 from pricelake.queries import common_sql as sql
+from pricelake.schemas import PLACE_DETAILS, QUOTE_TERMS
 
 _FIRST_DELIVERED = ", ".join(
-    f"first({name} ORDER BY delivery) AS {name}"
-    for name in ("city_name", "state_id", "state_name", "change_interval", "retail_unit", "currency")
+    f"first({name} ORDER BY delivery) AS {name}" for name in (*PLACE_DETAILS, *QUOTE_TERMS)
 )
 
 _HOLDING_QUOTES = f"""(

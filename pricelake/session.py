@@ -3,10 +3,13 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 MAX_PARALLEL_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
@@ -18,6 +21,8 @@ DEFAULT_SETTINGS = {
     # JSON compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Boosting runs thousands of small stages, and each allocates a whole block for its task code.
+    "spark.broadcast.blockSize": "512k",
     # No stream here ever drops late rows, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +41,7 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that none leaves the cluster idle.
 
     All of them end before this returns, also when one fails. They stay in the caller's job group.

@@ -74,7 +74,7 @@ class LiveService:
 
     @classmethod
     def from_environment(cls, spark: SparkSession) -> "LiveService":
-        """Configured by PRICE_SERVICE_URL, PRICE_SERVICE_KEY and, optionally, PRICE_SERVICE_HOST."""
+        """Set up by PRICE_SERVICE_URL, PRICE_SERVICE_KEY and, optionally, PRICE_SERVICE_HOST."""
         return cls(
             spark,
             base_url=os.environ.get("PRICE_SERVICE_URL", ""),

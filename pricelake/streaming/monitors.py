@@ -41,7 +41,9 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     Responses are classified first, so that only ids and not bodies are shuffled and remembered.
     """
     outcome = F.when(F.isnull("http_status"), "timeout").otherwise(F.col("outcome"))
-    classified = with_outcome(responses).select("response_id", "fetched_at", outcome.alias("outcome"))
+    classified = with_outcome(responses).select(
+        "response_id", "fetched_at", outcome.alias("outcome")
+    )
     counts = {
         "good_responses": "ok",
         "timeouts": "timeout",
@@ -59,7 +61,9 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def track_fetch_health(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def track_fetch_health(
+    responses: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Keep `fetch_health` current. Every id is remembered, since a copy may come at any time."""
 
     def write_batch(lake: Lake, _: Run, changed: DataFrame) -> None:

@@ -35,13 +35,15 @@ def test_the_grid_includes_pairs_never_seen_together(spark):
 
 def test_a_fifth_is_held_out_overall_and_of_each_fuel_and_day(spark, data_root):
     split = models.train_test_split(spark, str(data_root / "sf0.01"))
-    shares = split.groupingSets([[], ["fuel_type"], ["applicable_on"]], "fuel_type", "applicable_on")
-    for *_, rows, tested in shares.agg(F.count("*"), F.count_if(F.col("split") == "test")).collect():
-        assert abs(tested - 0.2 * rows) <= 2 * sqrt(rows)
+    for group in ([], ["fuel_type"], ["applicable_on"]):
+        shares = split.groupBy(group).agg(F.count("*"), F.count_if(F.col("split") == "test"))
+        for *_, rows, tested in shares.collect():
+            assert abs(tested - 0.2 * rows) <= 2 * sqrt(rows)
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = [price(city, on, 1) for city in "abc" for on in range(40)]
     split = values(with_split(prices(spark, rows)), *PRICE_KEY, "split")
-    assert values(with_split(prices(spark, rows[::-1]).repartition(7)), *PRICE_KEY, "split") == split
+    shuffled = prices(spark, rows[::-1]).repartition(7)
+    assert values(with_split(shuffled), *PRICE_KEY, "split") == split
     assert values(with_split(prices(spark, rows), seed=1), *PRICE_KEY, "split") != split

@@ -10,7 +10,18 @@ from pricelake.queries import ingest, loads, loads_sql
 from pricelake.schemas import PRICE_COLUMNS, STATE_COLUMNS
 from pricelake.sources.service import DEFAULT_CITIES, LiveService
 from pricelake.storage.lake import Lake
-from tests.builders import day, item, price, prices, response, responses, values
+from tests.builders import (
+    day,
+    document,
+    documents,
+    item,
+    minute,
+    price,
+    prices,
+    response,
+    responses,
+    values,
+)
 from tests.sql_comparison import run_sql
 
 WEEK = response(1, *[item(on, petrol=100 + on, diesel=90) for on in range(5)], stateName="North")
@@ -73,12 +84,22 @@ def test_corrections_apply_but_nothing_published_is_withdrawn(lake):
 def test_silver_parses_only_the_documents_written_since_its_last_load(spark, lake):
     load(lake, WEEK)
     for number, city in enumerate("bc", start=2):
-        stages.load_bronze(lake, Run(), responses(spark, [response(number, item(0, lpg=1), city=city)]))
+        answer = response(number, item(0, lpg=1), city=city)
+        stages.load_bronze(lake, Run(), responses(spark, [answer]))
     assert stages.load_silver(lake, Run()).processed == 2
     assert stages.load_silver(lake, Run()).processed == 0
     assert lake.silver.read().count() == 12
 
 
+def test_of_a_document_that_adopted_files_repeat_the_newest_counts(spark, lake, tmp_path):
+    stamps = {1: None, 2: minute(9), 3: minute(5)}
+    rows = [document("a", 0, item(0, lpg=n), ingestion_timestamp=at) for n, at in stamps.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "export"))
+    lake.bronze.create(adopt=str(tmp_path / "export"))
+    stages.load_silver(lake, Run())
+    assert values(lake.silver.read(), "retail_price") == [(2,)]
+
+
 def test_a_finished_run_is_not_repeated(lake):
     run = Run()
     load(lake, WEEK, run=run)
@@ -107,8 +128,8 @@ def test_a_restart_resumes_and_ends_like_an_undisturbed_run(spark, lake, tmp_pat
         ("gold", 1, "success", 12),
     ]
     for name, columns in [("silver", PRICE_COLUMNS), ("state_analytics", STATE_COLUMNS)]:
-        resumed, undisturbed = (values(each.tables()[name].read(), *columns) for each in (lake, calm))
-        assert resumed == undisturbed
+        resumed, undisturbed = lake.tables()[name].read(), calm.tables()[name].read()
+        assert values(resumed, *columns) == values(undisturbed, *columns)
 
 
 def test_a_strict_load_is_all_or_nothing_and_is_retried_at_most_twice(lake):

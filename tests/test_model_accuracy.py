@@ -38,7 +38,8 @@ def test_both_models_clearly_beat_each_fuels_mean_on_held_out_rows(sample, model
 def test_most_forecasts_stay_near_the_prices_seen(sample, models):
     medians = sample.groupBy(*SERIES_KEY).agg(F.median("retail_price").alias("median")).dropna()
     near = F.abs(F.col("predicted_avg") - F.col("median")) <= 0.25 * F.col("median")
-    (share,) = forecast.mean_forecast(models["boosted"], medians).agg(F.avg(near.cast("int"))).first()
+    forecasts = forecast.mean_forecast(models["boosted"], medians)
+    (share,) = forecasts.agg(F.avg(near.cast("int"))).first()
     assert share >= 0.8
 
 

@@ -46,6 +46,18 @@ def predictions(scored):
     return [row[-1] for row in values(scored, *PRICE_KEY, "predicted_price")]
 
 
+@pytest.mark.parametrize("bins", [1, 7, 32, 255])
+def test_city_bins_are_even_ranges_of_the_codes(spark, bins):
+    cities = ["", "A", "a ", 'é"', "￿", "𝔵", *map(str, range(94))]
+    encoding = Encoding.learn(prices(spark, [price(city, 0, 1) for city in cities]))
+    binned = CityBins.of(encoding, bins).assign(encoding.cities)
+    assigned = [number for _, number in values(binned, "city_encoded", "city_bin")]
+    sizes = np.bincount(assigned)
+    assert assigned == sorted(assigned)
+    assert len(sizes) == min(bins, len(cities))
+    assert sizes.max() - sizes.min() <= 1
+
+
 def test_training_on_cells_equals_training_on_rows(history, encoding, boosted):
     rows = in_split(with_split(history), "train")
     binned = boosted.city_bins.assign(encoding.encode(rows))
@@ -69,9 +81,9 @@ def test_held_out_prices_do_not_reach_the_model(history, encoding, boosted):
     assert predictions(again.predict(history)) == predictions(boosted.predict(history))
 
 
-def test_a_saved_model_predicts_the_same_and_nothing_for_unseen_cities(spark, boosted, tmp_path):
+def test_a_saved_model_predicts_the_same_and_nothing_for_a_new_fuel(spark, boosted, tmp_path):
     boosted.save(str(tmp_path / "model"))
-    rows = prices(spark, [price("city-3", 99, None), price("newtown", 0, 1)])
+    rows = prices(spark, [price("city-3", 99, None), price("city-4", 0, 1, "biogas")])
     known, unseen = predictions(PriceModel.load(spark, str(tmp_path / "model")).predict(rows))
     assert [known, unseen] == predictions(boosted.predict(rows))
     assert (known, unseen) == (pytest.approx(110, abs=5), None)
@@ -88,14 +100,14 @@ def test_a_single_price_is_its_own_prediction(spark):
     for setting in (Forest(30), Boosting(2)):
         model = PriceModel.fit(single, Encoding.learn(single), setting)
         assert predictions(model.predict(single)) == [5]
-    assert set(values(evaluation.feature_importance(model), "split_count", "gain_share")) == {(0, 0)}
+    importance = evaluation.feature_importance(model)
+    assert set(values(importance, "split_count", "gain_share")) == {(0, 0)}
 
 
 def test_trials_score_boosting_as_distributed_fits_do(history, encoding):
-    binned = CityBins.of(encoding).assign(encoding.encode(with_split(history)))
     grid = [Boosting(2, 3, 0.1), Boosting(6, 3, 0.1), Boosting(4, 6, 0.3), Forest(25, 6, 2)]
-    by_trial = cross_validate(binned, grid, folds=2)
-    by_fit = cross_validate(binned, grid, folds=2, max_cells_per_trial=0)
+    by_trial = cross_validate(history, encoding, grid, folds=2)
+    by_fit = cross_validate(history, encoding, grid, folds=2, max_cells_per_trial=0)
     for setting in grid:
         # Two forests draw different samples, so they agree only roughly.
         tolerance = 0.2 if isinstance(setting, Forest) else 1e-6
@@ -114,7 +126,9 @@ def plain_tree(inputs, weight, target, depth, min_split):
     if depth and cuts and weight.sum() >= min_split:
         left = min(cuts, key=lambda left: round(squared_error(left) + squared_error(~left), 7))
         for part in (left, ~left):
-            predicted[part] = plain_tree(inputs[part], weight[part], target[part], depth - 1, min_split)
+            predicted[part] = plain_tree(
+                inputs[part], weight[part], target[part], depth - 1, min_split
+            )
     return predicted
 
 
@@ -141,8 +155,7 @@ def test_the_best_setting_is_refitted(history, encoding):
 @pytest.mark.parametrize("grid", [FOREST_GRID, BOOSTING_GRID], ids=["forest", "boosting"])
 def test_the_full_grids_explain_the_sample_prices(spark, data_root, grid):
     sample = Inputs(spark, str(data_root / "sf0.001")).silver
-    encoding = Encoding.learn(sample)
-    scores = cross_validate(CityBins.of(encoding).assign(encoding.encode(with_split(sample))), grid)
+    scores = cross_validate(sample, Encoding.learn(sample), grid)
     assert len(scores) == 27
     assert all(0.95 < score <= 1 for score in scores.values())
 
@@ -207,7 +220,7 @@ def test_the_model_job_delivers_every_report(history, tmp_path):
 
     assert {path.name for path in (tmp_path / "out").iterdir()} == {*reports, "model"}
     # Knowing only the fuel would be off by 5 on average.
-    assert [(r.mae < 2, r.r2 > 0.999) for r in reports["model_scores"].collect()] == [(True, True)] * 2
+    assert reports["model_scores"].where("mae < 2 AND r2 > 0.999").count() == 2
     report = reports["report"].collect()
     assert len(report) == 10
     assert all(abs(row.predicted_avg / float(row.current_price) - 1) < 0.05 for row in report)

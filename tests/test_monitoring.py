@@ -78,7 +78,8 @@ def test_in_reconciling_null_equals_only_null(spark):
 
 def test_members_are_inventoried_three_levels_deep(spark):
     texts = [
-        '{"x": 1, "x": "1", "fuel": {"a": {"p": 1e3, "t": {"deep": 1}}, "b": {"p": null}, "c": []}}',
+        '{"x": 1, "x": "1",'
+        ' "fuel": {"a": {"p": 1e3, "t": {"deep": 1}}, "b": {"p": null}, "c": []}}',
         '{"x": "", "fuel": false}',
         '[{"x": 1}]',
     ]

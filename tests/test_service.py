@@ -84,8 +84,9 @@ def test_live_requests_carry_key_and_host_and_go_on_past_failures(spark, tmp_pat
         ("slow", None, "http_error"),
         ("são x", 200, "ok"),
     ]
+    headers = {KEY_HEADER: KEY, HOST_HEADER: "prices.example"}
     assert json.loads(fetched.where("outcome = 'ok'").first().body) == {
-        f"{URL}/history/india/n/s%C3%A3o%20x": [{KEY_HEADER: KEY, HOST_HEADER: "prices.example"}, 30]
+        f"{URL}/history/india/n/s%C3%A3o%20x": [headers, 30]
     }
     assert len(calls.read_text().splitlines()) == 3
 

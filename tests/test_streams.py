@@ -80,7 +80,7 @@ def test_layer_refresh(spark, lake, data_dir, deliver_roughly):
 
 
 def test_state_statistics(lake, data_dir, deliver_roughly):
-    deliver_roughly(layers.track_state_statistics, "silver_prices", schemas.STATE_ANALYTICS)
+    deliver_roughly(layers.track_state_statistics, "silver_prices", schemas.RUNNING_STATE_ANALYTICS)
     states = lake.state_analytics.read().select(*schemas.STATE_COLUMNS)
     assert_matches_sql(states, analytics_sql.STATE_STATISTICS, data_dir)
 

@@ -28,7 +28,7 @@ def test_trends_of_hand_checked_series(spark):
 
 
 def test_the_slope_per_second_is_rounded_twice(spark):
-    rows = [row for step in (427, 428) for row in series(str(step), [step * n / 100 for n in range(5)])]
+    rows = [price(str(step), on, step * on / 100) for step in (427, 428) for on in range(5)]
     slopes = values(trends.price_trends(prices(spark, rows)), "city_id", "price_trend_slope")
     assert slopes == [("427", 0), ("428", money(0.0001))]
 
