@@ -67,6 +67,24 @@ def feature_importance(model: PriceModel) -> DataFrame:
     )
 
 
+def error_on_new_days(model: PriceModel, prices: DataFrame) -> DataFrame:
+    """Per day after the model's history and fuel, how far off it is: the sign to train again.
+
+    `bias` is positive where it predicts too much. Both errors are null for a fuel it never saw.
+    """
+    is_new = F.col("applicable_on") > day_literal(model.encoding.last_day)
+    error = F.col("predicted_price") - F.col("retail_price")
+    return (
+        model.predict(priced(prices).where(is_new))
+        .groupBy("applicable_on", "fuel_type")
+        .agg(
+            F.count("*").alias("price_count"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+        )
+    )
+
+
 def backtest(
     prices: DataFrame, setting: Setting = Boosting(), test_days: int = BACKTEST_DAYS
 ) -> DataFrame:

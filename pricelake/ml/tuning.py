@@ -8,7 +8,7 @@ from itertools import product
 from statistics import fmean
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -97,6 +97,18 @@ def fold_cells(binned: DataFrame, folds: int) -> DataFrame:
     )
 
 
+def _fold_summaries(cells: DataFrame) -> list[Row]:
+    """Each fold with rows to train and to score on: its `cells`, `scatter` and `variation`."""
+    rows, mean, squares = F.col("held_rows"), F.col("held_mean"), F.sum("held_squares")
+    summaries = cells.groupBy("fold").agg(
+        F.count("*").alias("cells"),
+        ((F.sum("rows") > 0) & (F.sum(rows) > 0)).alias("usable"),
+        F.greatest(squares - F.sum(rows * mean**2), F.lit(0.0)).alias("scatter"),
+        (squares - F.try_divide(F.sum(rows * mean) ** 2, F.sum(rows))).alias("variation"),
+    )
+    return summaries.where("usable").collect()
+
+
 def _shared_growths(grid: Sequence[Setting]) -> list[partial]:
     """The growths of trees that between them yield the predictions of every setting in the grid."""
     forests, boosted = {}, defaultdict(dict)
@@ -115,23 +127,24 @@ def _shared_growths(grid: Sequence[Setting]) -> list[partial]:
 def _misfits_by_trial(cells: DataFrame, grid: Sequence[Setting], folds: Sequence[int]) -> Misfits:
     """One task per fold and growth of trees."""
     ship_with_tasks(trials)
-    growths, inputs, fold_cells_of = _shared_growths(grid), list(MODEL_INPUTS), trials.FoldCells
+    plan, inputs = list(product(_shared_growths(grid), folds)), list(MODEL_INPUTS)
 
-    def run_trial(key: tuple, fold: pd.DataFrame) -> pd.DataFrame:
-        growth, fold_number = key
+    def run_trial(fold: pd.DataFrame) -> pd.DataFrame:
+        grow, fold_number = plan[fold["trial"].iloc[0]]
         fold = fold.sort_values(inputs)
-        predictions = growths[growth](fold_cells_of(fold[inputs], fold["rows"], fold["mean"]))
+        predictions = grow(trials.FoldCells(fold[inputs], fold["rows"], fold["mean"]))
         return pd.DataFrame(
             (number, fold_number, (fold["held_rows"] * (fold["held_mean"] - predicted) ** 2).sum())
             for number, predicted in predictions
         )
 
-    growth = F.explode(F.lit(list(range(len(growths)))))
+    first_trial = F.array_position(F.lit(list(folds)), F.col("fold")).cast("int") - 1
+    own_trials = F.sequence(first_trial, F.lit(len(plan) - 1), F.lit(len(folds)))
     results = (
         cells.where(F.col("fold").isin(folds))
-        .withColumn("growth", growth)
-        .repartition(4 * len(growths) * len(folds), "growth", "fold")
-        .groupBy("growth", "fold")
+        .withColumn("trial", F.explode(own_trials))
+        .repartitionById(len(plan), "trial")
+        .groupBy("trial")
         .applyInPandas(run_trial, "setting int, fold int, misfit double")
     )
     return {(row.setting, row.fold): row.misfit for row in results.collect()}
@@ -166,20 +179,7 @@ def cross_validate(
     """
     binned = with_model_inputs(priced(training), encoding, CityBins.of(encoding, city_bins))
     cells = materialize(fold_cells(binned, folds))
-    held_rows, held_mean, squares = F.col("held_rows"), F.col("held_mean"), F.sum("held_squares")
-    summaries = (
-        cells.groupBy("fold")
-        .agg(
-            F.count("*").alias("cells"),
-            ((F.sum("rows") > 0) & (F.sum(held_rows) > 0)).alias("usable"),
-            (squares - F.sum(held_rows * held_mean**2)).alias("scatter"),
-            (squares - F.try_divide(F.sum(held_rows * held_mean) ** 2, F.sum(held_rows))).alias(
-                "variation"
-            ),
-        )
-        .where("usable")
-        .collect()
-    )
+    summaries = _fold_summaries(cells)
     if not summaries:
         raise ValueError("there are too few priced rows to cross-validate")
 
@@ -188,7 +188,7 @@ def cross_validate(
     misfits = search(cells, grid, [fold.fold for fold in summaries])
     return {
         setting: fmean(
-            r_squared(max(fold.scatter, 0) + misfits[number, fold.fold], fold.variation)
+            r_squared(fold.scatter + misfits[number, fold.fold], fold.variation)
             for fold in summaries
         )
         for number, setting in enumerate(grid)

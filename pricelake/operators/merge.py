@@ -36,7 +36,12 @@ def _refuse(rows: DataFrame, problem: Column, spec: TableSpec) -> DataFrame:
 
 
 def conform(rows: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
-    """Fit rows to a table and stamp them. A missing value or over-long text fails the write."""
+    """Fit rows to a table and stamp them; a missing, mistyped or long value fails the write."""
+    for name, kind in rows.dtypes:
+        wanted = spec.schema[name].dataType.simpleString() if name in spec.schema.names else kind
+        if kind != wanted:
+            lost = F.isnotnull(name) & F.col(name).try_cast(wanted).isNull()
+            rows = _refuse(rows, F.when(lost, f"{name} does not fit {wanted}"), spec)
     stamped = rows.withColumns(dict.fromkeys(spec.stamps, time_literal(written_at)))
     defaults = {name: F.lit(value) for name, value in spec.defaults.items()}
     problems = [F.when(F.isnull(name), f"{name} is required") for name in spec.key + spec.required]

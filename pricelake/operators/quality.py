@@ -57,6 +57,42 @@ def series_gaps(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(prices: DataFrame, factor: int = 3) -> DataFrame:
+    """Prices more than `factor` times above, or below, both their neighbours in the series.
+
+    A fuel's box plot also flags every day of a city that is simply dear. This finds the one-day
+    slips, such as a zero or a misplaced decimal point, that bend trends and models.
+    """
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy("applicable_on")
+    price, before, after = F.col("retail_price"), F.col("previous_price"), F.col("next_price")
+    high = (price > before * factor) & (price > after * factor)
+    low = (price * factor < before) & (price * factor < after)
+    return (
+        _with_previous_price(prices)
+        .withColumn("next_price", F.lead(price).over(by_day))
+        .where((before > 0) & (after > 0) & (high | low))
+        .select(*PRICE_KEY, before, price, after)
+    )
+
+
+def identity_changes(prices: DataFrame) -> DataFrame:
+    """For cities seen under several names or states, each of those and when it was in use.
+
+    Rows without a name say nothing about a renaming and are left out.
+    """
+    identities = (
+        prices.where(F.isnotnull("city_name"))
+        .groupBy("city_id", "city_name", "state_id")
+        .agg(
+            F.min("applicable_on").alias("first_seen"),
+            F.max("applicable_on").alias("last_seen"),
+            F.count("*").alias("row_count"),
+        )
+    )
+    counted = identities.withColumn("identities", F.count("*").over(Window.partitionBy("city_id")))
+    return counted.where(F.col("identities") > 1).drop("identities")
+
+
 def city_freshness(cities: DataFrame, prices: DataFrame) -> DataFrame:
     """Whether each listed city is current, stale or never loaded, matched by city id alone."""
     city_days = priced(prices).select("city_id", "applicable_on").distinct()

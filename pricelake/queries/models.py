@@ -97,6 +97,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(Inputs(spark, data_dir).silver)
 
 
+def score_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error, by day and fuel, of a forest trained on silver against bronze's newer prices."""
+    inputs = Inputs(spark, data_dir)
+    model = PriceModel.fit(inputs.silver, Encoding.learn(inputs.silver), Forest())
+    return evaluation.error_on_new_days(model, flatten_quotes(inputs.bronze))
+
+
 def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's price of every fuel in every city on each of the next 365 days."""
     return forecast.daily_forecast(_fit(Inputs(spark, data_dir).silver, Boosting()))

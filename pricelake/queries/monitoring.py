@@ -27,6 +27,16 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_gaps(Inputs(spark, data_dir).silver)
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day slips: prices more than three times above or below both their neighbours."""
+    return quality.price_spikes(Inputs(spark, data_dir).silver)
+
+
+def city_identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that were renamed or changed state, which shifts state figures and splits charts."""
+    return quality.identity_changes(Inputs(spark, data_dir).silver)
+
+
 def tracked_city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked cities are current, which lag and which were never loaded."""
     inputs = Inputs(spark, data_dir)

@@ -60,6 +60,27 @@ ASOF JOIN {sql.PRICED} AS later
 WHERE missing_days > 0
 """
 
+PRICE_SPIKES = f"""
+SELECT city_id, applicable_on, fuel_type, lag(retail_price) OVER series AS previous_price,
+    retail_price, lead(retail_price) OVER series AS next_price
+FROM {sql.PRICED}
+WINDOW series AS (PARTITION BY city_id, fuel_type ORDER BY applicable_on)
+QUALIFY previous_price > 0 AND next_price > 0
+    AND (retail_price > 3 * greatest(previous_price, next_price)
+         OR 3 * retail_price < least(previous_price, next_price))
+"""
+
+CITY_IDENTITIES = """
+SELECT city_id, city_name, state_id, min(applicable_on) AS first_seen,
+    max(applicable_on) AS last_seen, count(*) AS row_count
+FROM silver_prices
+WHERE city_name IS NOT NULL AND city_id IN (
+    SELECT city_id FROM silver_prices WHERE city_name IS NOT NULL
+    GROUP BY city_id HAVING count(DISTINCT (city_name, state_id)) > 1
+)
+GROUP BY city_id, city_name, state_id
+"""
+
 CITY_FRESHNESS = f"""
 SELECT listed.state_id, city_id, max(applicable_on) AS last_priced_on,
     count(DISTINCT applicable_on)::INT AS priced_days,

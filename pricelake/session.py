@@ -12,17 +12,20 @@ T = TypeVar("T")
 
 MAX_PARALLEL_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Boosting runs thousands of small stages, and each allocates a whole block for its task code.
+    "spark.broadcast.blockSize": "512k",
+}
+
+# These give way to whatever the cluster or the caller has configured.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits hot join keys and oversized days, and sizes the output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Boosting runs thousands of small stages, and each allocates a whole block for its task code.
-    "spark.broadcast.blockSize": "512k",
     # No stream here ever drops late rows, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +41,10 @@ def build_session(
     builder = SparkSession.builder.appName("pricelake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _SQL_DEFAULTS[name])
+    return spark
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -25,12 +25,11 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._fs.isFile(self._child(""))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match `pattern`, sorted."""
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(
-            match.getPath().toString().removeprefix(f"{self.path}/") for match in matches
-        )
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders directly below `name`, sorted."""
+        entries = self._fs.listStatus(self._child(name)) if self.exists(name) else []
+        folders = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return [f"{name}/{folder}" for folder in sorted(folders)]
 
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""

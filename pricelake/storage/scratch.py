@@ -3,6 +3,7 @@
 Results read lazily from these folders, so they are left for the cluster's retention to clear.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,8 @@ from pricelake.session import side_by_side
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also becomes Spark's checkpoint folder.
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", purpose, path)
+    return path
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from pricelake.functions.clock import utc_now
@@ -91,9 +91,10 @@ class KeyedTable:
 
         parts = []
         if own:
-            parts.append(self.spark.read.schema(schema).load(own, "parquet", basePath=self._data))
+            reader = self._reader().option("basePath", f"{self.folder.path}/data")
+            parts.append(reader.parquet(*own))
         if adopted_days:
-            adopted = self.spark.read.schema(schema).parquet(version.adopted)
+            adopted = self._reader().parquet(version.adopted)
             parts.append(adopted.where(on_days(self.spec.day_column, adopted_days)))
         if not parts:
             return empty_frame(self.spark, schema)
@@ -122,9 +123,12 @@ class KeyedTable:
         _declare(self.folder, self.spec.schema)
         if self._latest_number():
             return
-        path = adopt and Folder(self.spark, adopt).path
-        days = self._days_of(self.spark.read.schema(self.spec.schema).parquet(path)) if path else []
-        self.commit(Version(1, dict.fromkeys(map(str, days)), path))
+        if adopt:
+            path = Folder(self.spark, adopt).path
+            days = distinct_days(self._reader().parquet(path), self.spec.day_column)
+            self.commit(Version(1, dict.fromkeys(map(str, days)), adopted=path))
+        else:
+            self.commit(Version(1))
 
     def upsert(
         self,
@@ -136,7 +140,7 @@ class KeyedTable:
     ) -> None:
         """Merge `rows` in by key. Passing the `days` that they cover saves a pass over them."""
         if self.spec.day_column and days is None:
-            days = self._days_of(rows)
+            days = distinct_days(rows, self.spec.day_column)
         self._merge_into(self.version(), rows, written_at or utc_now(), days, sources or {})
 
     def replace(
@@ -159,7 +163,9 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes, which may be expired once no job is using them."""
-        written = self.folder.glob("data/*/*=*" if self.spec.day_column else "data/*")
+        written = self.folder.subfolders("data")
+        if self.spec.day_column:
+            written = [day for write in written for day in self.folder.subfolders(write)]
         unused = set(written) - set(self.version().folders.values())
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
@@ -167,9 +173,8 @@ class KeyedTable:
         """Make a version visible. This fails if another writer took its number first."""
         self.folder.write_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
 
-    @property
-    def _data(self) -> str:
-        return f"{self.folder.path}/data"
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.spec.schema)
 
     def _latest_number(self) -> int:
         """Versions count up without gaps, so a few probes find the last without listing them."""
@@ -181,9 +186,6 @@ class KeyedTable:
                 step //= 2
         return number
 
-    def _days_of(self, rows: DataFrame) -> list[date]:
-        return distinct_days(rows, self.spec.day_column)
-
     def _merge_into(
         self,
         base: Version,
@@ -212,7 +214,7 @@ class KeyedTable:
         rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=day_column)
         if not day_column:
             return {_WHOLE_TABLE: name}
-        return {day.rpartition("=")[2]: day for day in self.folder.glob(f"{name}/{day_column}=*")}
+        return {day.rpartition("=")[2]: day for day in self.folder.subfolders(name)}
 
 
 def _version_file(number: int) -> str:

@@ -178,6 +178,15 @@ def test_importance_counts_every_split_and_puts_the_fuel_first_by_gain(boosted):
     assert max(rows, key=lambda row: row.gain_share).feature == "fuel_encoded"
 
 
+def test_only_days_after_the_history_count_as_new(spark):
+    known = prices(spark, [price("a", on, 10) for on in range(3)])
+    model = PriceModel.fit(known, Encoding.learn(known), Forest(2))
+    later = [price("a", 2, 99), price("a", 3, 14), price("b", 3, 8), price("c", 3, None)]
+    later.append(price("a", 3, 1, "biogas"))
+    errors = evaluation.error_on_new_days(model, prices(spark, later))
+    assert values(errors) == [(day(3), "biogas", 1, None, None), (day(3), "petrol", 2, 3, -1)]
+
+
 def test_the_backtest_scores_only_series_with_a_past(spark):
     rows = [price("a", on, 10 if on < 6 else 13) for on in range(20)]
     rows += [price("new", 19, 500), price("a", 19, 500, "biogas")]

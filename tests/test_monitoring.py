@@ -55,6 +55,21 @@ def test_only_daily_changes_after_a_priced_day_are_checked(spark):
     ]
 
 
+def test_a_spike_stands_out_on_both_sides_while_a_step_does_not(spark):
+    amounts = [900, 90, 901, None, 91, 0, 92, 400, 401]
+    spikes = quality.price_spikes(prices(spark, [price("a", *at) for at in enumerate(amounts)]))
+    assert values(spikes, "retail_price") == [(0,), (90,), (901,)]
+
+
+def test_a_missing_name_is_no_renaming(spark):
+    names = {"a": ["Old", "Old", "New"], "b": ["Same", None, "Same"]}
+    rows = [price(city, on, 1, city_name=names[city][on]) for city in names for on in range(3)]
+    assert values(quality.identity_changes(prices(spark, rows))) == [
+        ("a", "New", "north", day(2), day(2), 1),
+        ("a", "Old", "north", day(0), day(1), 2),
+    ]
+
+
 def test_freshness_follows_a_city_into_another_state(spark):
     rows = [price("a", 3, 1), price("a", 3, 1, "lpg"), price("b", 1, 1), price("c", 3, None)]
     listed = city_list(spark, [("old", "a"), ("north", "b"), ("north", "c"), (None, "a")])

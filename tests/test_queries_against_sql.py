@@ -64,6 +64,8 @@ STATEMENTS = {
     monitoring.layer_reconciliation: monitoring_sql.LAYER_DIFFERENCES,
     monitoring.reported_change_audit: monitoring_sql.MISREPORTED_CHANGES,
     monitoring.series_gaps: monitoring_sql.SERIES_GAPS,
+    monitoring.price_spikes: monitoring_sql.PRICE_SPIKES,
+    monitoring.city_identity_changes: monitoring_sql.CITY_IDENTITIES,
     monitoring.tracked_city_freshness: monitoring_sql.CITY_FRESHNESS,
     monitoring.payload_schema_drift: monitoring_sql.DOCUMENT_MEMBERS,
     monitoring.stage_run_summary: monitoring_sql.STAGE_SUMMARY,

@@ -2,12 +2,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators.merge import upsert_action
 from pricelake.operators.selection import recent_priced
 from pricelake.storage.tables import Version
-from tests.builders import day, document, documents, minute, price, prices, values
+from tests.builders import day, document, documents, minute, money, price, prices, values
 
 
 def parquet_files(folder):
@@ -76,6 +77,15 @@ def test_a_broken_rule_fails_the_write_and_leaves_the_table(spark, lake, rows, c
     assert values(lake.silver.read(), "city_id", "retail_price") == [("a", 1)]
 
 
+@pytest.mark.parametrize("text", ["N/A", "100000000"])
+def test_values_are_cast_to_the_declared_types_or_refused(spark, lake, text):
+    row = prices(spark, [price("a", 0, 1)]).withColumn("applicable_on", F.lit("2024-01-03"))
+    lake.silver.upsert(row.withColumn("retail_price", F.lit("2.505")))
+    with pytest.raises(PySparkException, match="retail_price does not fit"):
+        lake.silver.upsert(row.withColumn("retail_price", F.lit(text)))
+    assert values(lake.silver.read(), "applicable_on", "retail_price") == [(day(2), money(2.51))]
+
+
 def test_wrong_days_are_refused_rather_than_losing_stored_rows(spark, lake):
     lake.silver.upsert(prices(spark, [price("a", 0, 1)]))
     with pytest.raises(ValueError, match="outside the days"):
