@@ -8,7 +8,7 @@ A response body looks like this, and each element of `history` is an item:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.json_values import to_iso_date, with_json_object
@@ -38,10 +38,20 @@ def with_outcome(responses: DataFrame, layout: str = "struct<>") -> DataFrame:
     )
 
 
+def _item_texts(body: Column) -> Column:
+    """The items of a good body as text, close to how they were delivered.
+
+    This reader passes fractions through doubles. For a body with more digits than those hold it
+    gives null, and the items are written out from their exact parsed form instead.
+    """
+    texts = F.from_json(body, "history array<string>")["history"]
+    return F.when(~body.rlike("[0-9.]{17}"), texts)
+
+
 def parse_items(responses: DataFrame) -> DataFrame:
     """One row per item, and one per failed response; copies of a response count once.
 
-    `item` is the parsed document, and `delivery` sorts items in the order of their delivery.
+    `item` is the parsed document and `raw_data` its text; `delivery` sorts in delivery order.
     `reason` is null for an item that can be loaded. Otherwise it says why not, and `raw_text` has
     the item, or the body of a failed response, whose `item_index` is -1.
     """
@@ -55,6 +65,7 @@ def parse_items(responses: DataFrame) -> DataFrame:
         F.when(failed, F.col("body")).alias("failed_body"),
         *[F.col("payload")[member].alias(name) for name, member in _PLACE_MEMBERS.items()],
         F.col("payload.history").alias("history"),
+        F.when(~failed, _item_texts(F.col("body"))).alias("texts"),
     )
     items = (
         headers.select("*", F.posexplode_outer("history").alias("position", "item"))
@@ -80,6 +91,7 @@ def parse_items(responses: DataFrame) -> DataFrame:
         *PLACE,
         "applicable_on",
         "item",
+        F.coalesce(F.get("texts", "position"), F.to_json("item")).alias("raw_data"),
         F.struct("fetched_at", "response_id", "item_index").alias("delivery"),
         "reason",
         raw_text.alias("raw_text"),
@@ -96,11 +108,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason"))
 
 
-def with_raw_data(items: DataFrame) -> DataFrame:
-    """Write each `item` out as JSON text. This costs more than parsing did, so it is done last."""
-    return items.withColumn("raw_data", F.to_json("item")).drop("item")
-
-
 def resolve_deliveries(
     versions: DataFrame, key: Sequence[str], first: Sequence[str], last: Sequence[str]
 ) -> DataFrame:
@@ -122,7 +129,7 @@ def resolve_deliveries(
 
 def latest_documents(items: DataFrame) -> DataFrame:
     """Bronze rows from accepted items: the last document, under the names first delivered."""
-    return with_raw_data(resolve_deliveries(items, DOCUMENT_KEY, PLACE_DETAILS, ["item"]))
+    return resolve_deliveries(items, DOCUMENT_KEY, first=PLACE_DETAILS, last=["raw_data"])
 
 
 def one_per_day(bronze: DataFrame) -> DataFrame:

@@ -75,9 +75,9 @@ def parse_quotes(bronze: DataFrame) -> DataFrame:
 
 def parse_delivered_quotes(responses: DataFrame) -> DataFrame:
     """Like `parse_quotes`, for every loadable item of the responses and with its `delivery`."""
-    items = accepted(parse_items(responses))
+    items = accepted(parse_items(responses)).drop("endpoint", "raw_data")
     documents = items.withColumn("fuel", F.try_variant_get("item", "$.fuel", "variant"))
-    return _explode_quotes(documents, F.to_json("item")).drop("item", "endpoint")
+    return _explode_quotes(documents, F.to_json("item")).drop("item")
 
 
 def flatten_quotes(bronze: DataFrame) -> DataFrame:

@@ -45,12 +45,14 @@ def _tally(checked: DataFrame, attempt: Attempt) -> list[date]:
 
 def load_bronze(lake: Lake, run: Run, responses: DataFrame) -> Attempt:
     """Upsert the items of `responses` into bronze, and quarantine what cannot be loaded."""
-    with audited(lake, run, "bronze") as attempt, cached(parse_items(responses)) as items:
+    with (
+        audited(lake, run, "bronze") as attempt,
+        cached(parse_items(responses).drop("item")) as items,
+    ):
         days = _tally(items, attempt)
         if attempt.rejected:
             quarantine(lake.item_rejects, run, items)
-        with cached(latest_documents(accepted(items))) as documents:
-            lake.bronze.upsert(documents, attempt.started_at, days=days)
+        lake.bronze.upsert(latest_documents(accepted(items)), attempt.started_at, days=days)
     return attempt
 
 

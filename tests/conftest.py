@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The tests run thousands of tiny jobs; these settings cut the fixed cost of each.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # Far from UTC and off the full hour, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -6,7 +6,6 @@ from pricelake.operators.items import (
     parse_items,
     rejected,
     with_outcome,
-    with_raw_data,
 )
 from tests.builders import day, item, response, responses, values
 
@@ -94,11 +93,19 @@ def test_texts_and_unknown_members_are_kept(spark):
         '{"cityId": "old", "cityId": " A ", "cityName": 12, "stateId": "", "stateName": [true],'
         f' "history": [{json.dumps(element, indent=2)}]}}'
     )
-    row = with_raw_data(accepted(parse_items(responses(spark, [response(1, body=body)])))).first()
+    row = accepted(parse_items(responses(spark, [response(1, body=body)]))).drop("item").first()
     assert (row.city_id, row.city_name, row.state_id, row.state_name) == (" A ", "12", "", "[true]")
     assert json.loads(row.raw_data) == element
 
 
+def test_numbers_keep_all_their_digits(spark):
+    numbers = ["0.0", "12345678901234567890123", "1.00499999999999999999"]
+    texts = [f'{{"applicableOn":"2024-01-01","n":{number}}}' for number in numbers]
+    bodies = [f'{{"cityId": "a", "stateId": "b", "history": [{text}]}}' for text in texts]
+    items = parse_items(responses(spark, [response(n, body=body) for n, body in enumerate(bodies)]))
+    assert values(items, "response_id", "raw_data") == list(enumerate(texts))
+
+
 def test_delivery_order_is_time_then_response_then_position(spark):
     answers = [
         response(9, item(0, petrol=1), at=0, cityName=None),

@@ -6,7 +6,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from pricelake.operators.items import accepted, parse_items, with_raw_data
+from pricelake.operators.items import accepted, parse_items
 from pricelake.operators.quotes import parse_delivered_quotes, parse_quotes
 from tests.builders import response, responses, values
 
@@ -92,5 +92,5 @@ def test_quotes_of_random_responses(spark):
     columns += ["retail_price", "price_change", "currency"]
     assert len(expected) > 1000
     assert values(accepted(parse_delivered_quotes(answers)), *columns) == expected
-    stored = with_raw_data(accepted(parse_items(answers)))
+    stored = accepted(parse_items(answers))
     assert values(accepted(parse_quotes(stored)), *columns) == expected
