@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.plans.daily import adopt
-from pricelake.schemas import FETCH_HEALTH, PLACE, PRICE_BOARD, PRICE_COLUMNS, STATE_COLUMNS
+from pricelake.schemas import PLACE, PRICE_COLUMNS, STATE_COLUMNS
 from pricelake.sources.inputs import Inputs
 from pricelake.storage.lake import Lake
 from pricelake.streaming import layers, monitors
@@ -36,11 +36,11 @@ def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into the board of latest prices, and return it."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     monitors.track_current_prices(inputs.stream("history_responses"), lake).awaitTermination()
-    return lake.table(PRICE_BOARD).read()
+    return lake.price_board.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into hourly counts of good and failed answers, and return those."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     monitors.track_fetch_health(inputs.stream("history_responses"), lake).awaitTermination()
-    return lake.table(FETCH_HEALTH).read()
+    return lake.fetch_health.read()

@@ -17,6 +17,9 @@ class Lake:
         self.silver = self.table(schemas.SILVER)
         self.state_analytics = self.table(schemas.STATE_ANALYTICS)
         self.price_trends = self.table(schemas.PRICE_TRENDS)
+        self.price_board = self.table(schemas.PRICE_BOARD)
+        self.board_quotes = self.table(schemas.BOARD_QUOTES)
+        self.fetch_health = self.table(schemas.FETCH_HEALTH)
         self.responses = LogTable(spark, f"{self.root}/responses", schemas.RESPONSES)
         self.item_rejects = LogTable(spark, f"{self.root}/item_rejects", schemas.ITEM_REJECTS)
         self.quote_rejects = LogTable(spark, f"{self.root}/quote_rejects", schemas.QUOTE_REJECTS)
@@ -33,7 +36,7 @@ class Lake:
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
 
     def tables(self) -> dict[str, KeyedTable | LogTable]:
-        """The layers and logs by name."""
+        """The layers, the streams' tables and the logs, by name."""
         return {
             name: table
             for name, table in vars(self).items()

@@ -6,14 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.items import accepted, resolve_deliveries, with_outcome
 from pricelake.operators.quotes import parse_delivered_quotes
+from pricelake.operators.selection import recent_priced
 from pricelake.operators.trends import current_prices
 from pricelake.plans.runs import Run
-from pricelake.schemas import BOARD_QUOTES, FETCH_HEALTH, PRICE_BOARD, PRICE_KEY, SERIES_KEY
+from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.storage.lake import Lake
-from pricelake.storage.scratch import cached
+from pricelake.storage.scratch import cached, materialize
+from pricelake.storage.tables import KeyedTable
 from pricelake.streaming.sink import start_stream
 
 
+def _board_rows(quotes: KeyedTable, series: DataFrame) -> DataFrame:
+    """The current price of each series. Only the few without a recent one need all of history."""
+    key, version = list(SERIES_KEY), quotes.version()
+    history = quotes.read(version=version)
+    recent = recent_priced(history, version.last_day).join(series, key, "left_semi")
+    settled = materialize(current_prices(recent))
+    unsettled = materialize(series.join(settled, key, "left_anti"))
+    return settled.unionByName(current_prices(history.join(unsettled, key, "left_semi")))
+
+
 def track_current_prices(
     responses: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
@@ -25,12 +37,10 @@ def track_current_prices(
 
     def write_batch(lake: Lake, _: Run, batch: DataFrame) -> None:
         quotes = accepted(parse_delivered_quotes(batch))
-        holding = lake.table(BOARD_QUOTES)
         with cached(resolve_deliveries(quotes, PRICE_KEY, [], ["retail_price"])) as delivered:
-            holding.upsert(delivered)
+            lake.board_quotes.upsert(delivered)
             series = delivered.select(*SERIES_KEY).distinct()
-            history = holding.read().join(series, list(SERIES_KEY), "left_semi")
-            lake.table(PRICE_BOARD).upsert(current_prices(history))
+            lake.price_board.upsert(_board_rows(lake.board_quotes, series))
 
     return start_stream(responses, lake, "price_board", write_batch, every)
 
@@ -67,6 +77,6 @@ def track_fetch_health(
     """Keep `fetch_health` current. Every id is remembered, since a copy may come at any time."""
 
     def write_batch(lake: Lake, _: Run, changed: DataFrame) -> None:
-        lake.table(FETCH_HEALTH).upsert(changed)
+        lake.fetch_health.upsert(changed)
 
     return start_stream(hourly_health(responses), lake, "fetch_health", write_batch, every)

@@ -87,22 +87,23 @@ def test_state_statistics(lake, data_dir, deliver_roughly):
 
 def test_price_board(lake, data_dir, deliver_roughly):
     deliver_roughly(monitors.track_current_prices, "history_responses", schemas.BOARD_QUOTES)
-    assert_matches_sql(lake.table(schemas.PRICE_BOARD).read(), streams_sql.PRICE_BOARD, data_dir)
+    assert_matches_sql(lake.price_board.read(), streams_sql.PRICE_BOARD, data_dir)
 
 
 def test_fetch_health(lake, data_dir, deliver_roughly):
     deliver_roughly(monitors.track_fetch_health, "history_responses", schemas.FETCH_HEALTH)
-    assert_matches_sql(lake.table(schemas.FETCH_HEALTH).read(), streams_sql.HOURLY_HEALTH, data_dir)
+    assert_matches_sql(lake.fetch_health.read(), streams_sql.HOURLY_HEALTH, data_dir)
 
 
 def test_the_board_follows_corrections_and_withdrawals(spark, lake, deliver):
     steps = [
-        (response(5, item(0, petrol=0), item(1, petrol=11)), (day(1), 11)),
+        (response(5, item(-99, petrol=7), item(0, petrol=0), item(1, petrol=11)), (day(1), 11)),
         (response(1, item(1, petrol=99)), (day(1), 11)),
         (response(6, item(1, petrol=None)), (day(0), 0)),
-        (response(7, item(0, petrol=None)), (None, None)),
+        (response(7, item(0, petrol=None)), (day(-99), 7)),
+        (response(8, item(-99, petrol=None)), (None, None)),
     ]
     for answer, expected in steps:
         deliver(monitors.track_current_prices, "history_responses", responses(spark, [answer]))
-        board = lake.table(schemas.PRICE_BOARD).read()
+        board = lake.price_board.read()
         assert values(board, "price_date", "current_price") == [expected]
