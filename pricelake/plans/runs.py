@@ -17,7 +17,7 @@ from pricelake.operators.run_log import FAILED, MAX_ATTEMPTS, SUCCESS
 from pricelake.storage.lake import Lake
 
 # The workflow and task names under which stages appear in the audit log.
-WORKFLOW = "fuel_price_etl"
+WORKFLOW = "daily_prices"
 TASKS = {
     "bronze": "extract_to_bronze",
     "silver": "transform_to_silver",

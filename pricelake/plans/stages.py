@@ -157,7 +157,7 @@ def publish_metrics(lake: Lake, run: Run) -> bool:
     """
     try:
         latest = on_latest_day(lake.state_analytics.read(), "report_date")
-        _append_metrics(lake, run, "fuel_etl", national_metrics(national_figures(latest)))
+        _append_metrics(lake, run, "national", national_metrics(national_figures(latest)))
     except Exception:
         log.exception("could not publish the metrics of run %s", run.run_id)
         return False
@@ -167,4 +167,4 @@ def publish_metrics(lake: Lake, run: Run) -> bool:
 def publish_sizes(lake: Lake, run: Run) -> None:
     """Append the size of each layer to the metrics, once per run."""
     counts = layer_counts(lake.bronze.read(), lake.silver.read(), lake.state_analytics.read())
-    _append_metrics(lake, run, "etl_quality", size_metrics(counts))
+    _append_metrics(lake, run, "sizes", size_metrics(counts))

@@ -58,8 +58,8 @@ def test_a_run_fills_every_layer_and_accounts_for_every_row(lake):
     assert "N/A" in lake.quote_rejects.read().first().raw_text
     metrics = {row.metric: row for row in lake.metrics.read().collect()}
     published = metrics["petrol_national_avg"]
-    assert (len(metrics), published.value, published.run_name) == (12, 104, "fuel_etl_first")
-    assert published.tags["pipeline"] == "fuel_price_etl"
+    assert (len(metrics), published.value, published.run_name) == (12, 104, "national_first")
+    assert published.tags["pipeline"] == "daily_prices"
 
 
 def test_corrections_apply_but_nothing_published_is_withdrawn(lake):

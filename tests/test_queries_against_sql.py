@@ -17,6 +17,7 @@ from pricelake.queries import (
     streams_sql,
 )
 from pricelake.sources.inputs import SCHEMAS
+from tests.random_tables import write_random_tables
 from tests.sql_comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -93,6 +94,18 @@ def empty_tables(spark, data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def random_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("random")
+    write_random_tables(folder, seed=1)
+    return folder
+
+
+@every_query
+def test_random_tables(spark, random_tables, query):
+    assert_matches_sql(query(spark, str(random_tables)), STATEMENTS[query], random_tables)
+
+
 @every_query
 def test_sample_tables(spark, data_root, query):
     data_dir = data_root / "sf0.01"
