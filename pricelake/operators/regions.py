@@ -1,7 +1,7 @@
 """Prices by state and for the whole country.
 
-A large state or a common fuel is no problem here: every figure is an aggregate that combines on
-the map side, so each task sends one row per state, day and fuel.
+A large state or a common fuel is no problem here: sums and extremes combine on the map side, so
+each task sends one row per state, day and fuel.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ def _state_totals(prices: DataFrame) -> DataFrame:
     rows, price = _by_report_date(prices), F.col("retail_price")
     name = F.max("state_name").alias("state_name")
     totals = [
-        F.count("*").alias("cities"),
+        F.count("*").alias("rows"),
         F.sum(price).alias("total"),
         F.sum(price * price).alias("squares"),
         F.min(price).alias("min_price"),
@@ -36,30 +36,50 @@ def _state_totals(prices: DataFrame) -> DataFrame:
     by_name = rows.groupBy(*STATE_KEY, "state_name").agg(*totals)
     return by_name.groupBy(*STATE_KEY).agg(
         name,
-        *[F.sum(column).alias(column) for column in ("cities", "total", "squares")],
+        *[F.sum(column).alias(column) for column in ("rows", "total", "squares")],
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
     )
 
 
-def state_statistics(prices: DataFrame) -> DataFrame:
-    """Mean, range, sample deviation and city count per state, day and fuel, batch or streaming.
+def has_repeated_keys(prices: DataFrame) -> bool:
+    """Whether any city has two rows for one day and fuel.
 
-    Only priced rows count. A city has one row per day and fuel, so rows count cities. A deviation
-    too large for its column is null rather than the end of the run.
+    A series' days are set as bits of 64-day masks, so up to 64 rows shuffle as one; a repeat shows
+    as more rows than bits.
     """
-    cities, total = F.col("cities"), F.col("total")
-    deviation = sample_deviation(cities, total, F.col("squares"))
-    return _state_totals(prices).select(
+    masks = prices.groupBy(*SERIES_KEY, F.shiftright(F.unix_date("applicable_on"), 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr("bit_or(shiftleft(1L, unix_date(applicable_on) & 63))").alias("days"),
+    )
+    return masks.agg(F.count_if(F.col("rows") > F.bit_count("days"))).first()[0] > 0
+
+
+def state_statistics(prices: DataFrame, *, unique_keys: bool = False) -> DataFrame:
+    """Mean, range, sample deviation and distinct cities per state, day and fuel, over priced rows.
+
+    Rows count as cities unless a key repeats, as a distinct count would shuffle every row. Pass
+    `unique_keys` to skip that check where it is known; a stream must. A deviation too large for
+    its column is null rather than the end of the run.
+    """
+    totals, rows, total = _state_totals(prices), F.col("rows"), F.col("total")
+    if unique_keys or not has_repeated_keys(prices):
+        totals = totals.withColumn("cities", rows)
+    else:
+        groups = _by_report_date(prices).groupBy(*STATE_KEY)
+        cities = groups.agg(F.count_distinct("city_id").alias("cities"))
+        totals = totals.join(cities, list(STATE_KEY), "left")
+    deviation = sample_deviation(rows, total, F.col("squares"))
+    return totals.select(
         "state_id",
         "state_name",
         "report_date",
         "fuel_type",
-        F.round(quotient(total, cities), 2).cast(PRICE).alias("avg_price"),
+        F.round(quotient(total, rows), 2).cast(PRICE).alias("avg_price"),
         "min_price",
         "max_price",
         F.round(deviation, 4).try_cast(RATE).alias("price_std_dev"),
-        cities.cast("int").alias("city_count"),
+        F.col("cities").cast("int").alias("city_count"),
     )
 
 

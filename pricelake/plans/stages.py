@@ -111,7 +111,8 @@ def refresh_state_analytics(lake: Lake, written_at: datetime, *, rebuild: bool =
     table = lake.state_analytics
     prices, _, sources = lake.silver.changes_for(None if rebuild else table)
     write = table.replace if rebuild else table.upsert
-    write(state_statistics(prices), written_at, sources=sources)
+    states = state_statistics(prices, unique_keys=lake.silver.has_unique_keys())
+    write(states, written_at, sources=sources)
 
 
 def refresh_trends(lake: Lake, written_at: datetime, as_of: date | None = None) -> None:

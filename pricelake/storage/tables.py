@@ -100,6 +100,10 @@ class KeyedTable:
             return empty_frame(self.spark, schema)
         return reduce(DataFrame.union, (part.select(schema.names) for part in parts))
 
+    def has_unique_keys(self) -> bool:
+        """Whether every row has passed through a merge, as those in adopted files have not."""
+        return all(self.version().folders.values())
+
     def changes_for(self, target: "KeyedTable | None") -> Changes:
         """What was written here since `target` last caught up; without a target, everything."""
         current = self.version()
@@ -157,8 +161,8 @@ class KeyedTable:
     def rewrite(self) -> None:
         """Store all rows afresh in the table's own layout, letting go of any adopted files."""
         current = self.version()
-        order = self.spec.storage_order
-        rows = self.read(version=current).repartitionByRange(*order).sortWithinPartitions(*order)
+        nothing = empty_frame(self.spark, self.spec.schema)
+        rows = merge(self.read(version=current), nothing, self.spec)
         self.commit(Version(current.number + 1, self._write(rows), sources=current.sources))
 
     def unused_folders(self) -> list[str]:

@@ -50,4 +50,5 @@ def track_state_statistics(
     def write_batch(lake: Lake, _: Run, changed: DataFrame) -> None:
         lake.table(RUNNING_STATE_ANALYTICS).upsert(changed)
 
-    return start_stream(state_statistics(prices), lake, "state_statistics", write_batch, every)
+    states = state_statistics(prices, unique_keys=True)
+    return start_stream(states, lake, "state_statistics", write_batch, every)

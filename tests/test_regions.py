@@ -54,6 +54,19 @@ def test_mean_and_deviation_equal_exact_arithmetic(spark):
     ]
 
 
+def test_a_city_that_is_listed_twice_counts_once(spark):
+    rows = [price("a", 0, 1, state_name="N"), price("a", 0, 2), price("b", 0, 6)]
+    states = regions.state_statistics(prices(spark, rows))
+    assert values(states, "avg_price", "city_count") == [(3, 2)]
+
+
+def test_repeated_keys_are_found_on_any_day(spark):
+    rows = [price("a", on, 1) for on in (*range(130), -30_000)]
+    assert not regions.has_repeated_keys(prices(spark, rows))
+    for repeat in (rows[0], rows[52], rows[53], rows[-1]):
+        assert regions.has_repeated_keys(prices(spark, [*rows, repeat]))
+
+
 def test_a_deviation_too_large_for_its_column_is_null(spark):
     states = regions.state_statistics(prices(spark, [price("a", 0, 0), price("b", 0, 99_999_999)]))
     assert values(states, "avg_price", "price_std_dev") == [(money(49_999_999.5), None)]
