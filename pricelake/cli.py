@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on a faulty quote instead of skipping it"},
     "--every": {"help": "keep polling, e.g. '5 minutes' (default: stop once caught up)"},
     "stream": {"choices": STREAMS},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of those listed below"},
     "statement": {"help": "Spark SQL over bronze, silver, state_analytics, run_log, ..."},
 }
 _RUN = ("--lake", "--run-id", "--run-date")
@@ -176,6 +176,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
         command.set_defaults(action=action)
         for argument in accepted:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    catalogue = commands.choices["query"]
+    catalogue.formatter_class = argparse.RawDescriptionHelpFormatter
+    catalogue.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser.parse_args(arguments)
 
 

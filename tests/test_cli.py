@@ -1,6 +1,6 @@
 import pytest
 
-from pricelake.cli import main
+from pricelake.cli import QUERIES, main
 from pricelake.storage.lake import Lake
 from tests.builders import values
 
@@ -35,6 +35,13 @@ def test_a_query_is_written_where_asked(spark, data_root, tmp_path):
     assert spark.read.parquet(output).count() == 12
 
 
+def test_the_help_says_what_every_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "-h"])
+    printed = capsys.readouterr().out
+    assert all(query.__doc__ in printed for query in QUERIES.values())
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--input", "."])
