@@ -154,5 +154,8 @@ def fetch_today(service: PriceService, cities: DataFrame | None = None) -> DataF
 
 
 def tracked_only(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """The history responses that answer a request for one of the listed cities."""
+    """The history responses that answer a request for one of the listed cities.
+
+    If the list is too large to broadcast, adaptive execution splits an endpoint polled all day.
+    """
     return responses.join(history_requests(cities), "endpoint", "left_semi")
