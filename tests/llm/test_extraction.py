@@ -40,7 +40,7 @@ def test_differencing_alone_finds_articles_across_range_borders(spark):
 def test_a_copy_is_passed_over_for_the_next_neighbour():
     page = unmarked("site", "A story long enough to outweigh its surroundings")
     assert text_of(page, page, unmarked("site", "Other")).startswith("A story")
-    assert text_of(page, page).startswith("Welcome")
+    assert text_of(page, page).startswith("Menu")
 
 
 def test_shared_prose_of_an_article_stays_and_its_shared_widgets_go():
