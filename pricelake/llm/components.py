@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.joins import join_summary
 from pricelake.storage.scratch import materialize
 
 
@@ -30,20 +31,20 @@ def _lowest(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour."""
-    moved = edges.join(_lowest(edges, "root"), "root", "left")
+    moved = join_summary(edges, _lowest(edges, "root"), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other lower neighbours, on the lowest of them."""
     hung = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest(edges, "node"), "node")
+    joined = join_summary(edges, _lowest(edges, "node"), "node")
     return joined.select(hung.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that hangs on another has no second edge."""
-    ends = edges.select("node", F.lit(True).alias("hangs")).union(edges.select("root", F.lit(False)))
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, hangs)")
     roles = ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("edges"))
     return roles.where(F.col("hangs") & (F.col("edges") > 1)).count() == 0
 

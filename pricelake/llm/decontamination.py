@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import matches, owners, ranges, to_lists
+from pricelake.llm.joins import without_ids
 from pricelake.llm.suffix_array import STOP, SuffixArray
 from pricelake.llm.texts import ALPHANUMERIC, Words, map_texts, whole_text
 from pricelake.storage.scratch import materialize
@@ -64,13 +65,9 @@ def benchmark_overlap(
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, with all their columns, in which no window of the benchmark occurs.
-
-    Rows without an id count as one document: they all go if one of them is contaminated.
-    """
+    """The rows, with all their columns, that have an id and no window of the benchmark."""
     hit = benchmark_overlap(documents, benchmark, window).where(F.col("n_hit") > 0)
-    hit = materialize(hit.select("doc_id"))
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    return without_ids(documents, hit.select("doc_id"))
 
 
 def _united(spans: Column) -> Column:

@@ -18,11 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import from_lists, mix, offsets_of, ranges, reduce_rows, to_lists
 from pricelake.llm.components import connected_components
+from pricelake.llm.joins import join_summary, with_ids, without_ids
 from pricelake.llm.shingles import shingle_sets
 from pricelake.llm.signature_tree import SignatureTree
 from pricelake.llm.texts import id_and_text, map_texts, slices, texts_of
@@ -61,8 +62,9 @@ def jaccard_components(
 
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    sets = profiles.where(can_link).groupBy(same_set).agg(F.min("doc_id").alias("node"))
-    members = _blocks(profiles.where(can_link), sets, percent)
+    linkable = profiles.where(can_link)
+    sets = materialize(linkable.groupBy(same_set).agg(F.min("doc_id").alias("node")))
+    members = _blocks(linkable, sets, percent)
     roots = _link_blocks(members, documents, width, percent, tile_shingles)
 
     classes = sets.join(roots, "node", "left").select(*same_set, _root().alias("root"))
@@ -77,9 +79,12 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     A repeated row stays once. Rows without words all stay, and rows without an id go.
     """
     components = jaccard_components(documents, width, percent)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.to(documents.schema)
+    rows = components.groupBy("doc_id", "component_id").count()
+    is_first = F.col("doc_id") == F.col("component_id")
+    surplus = materialize(rows.where(~is_first | (F.col("count") > 1)))
+    repeated = with_ids(documents, surplus.where(is_first).select("doc_id"))
+    single = without_ids(documents, surplus.select("doc_id"))
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,7 @@ def _blocks(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     postings = profiles.select(F.col("doc_id").alias("node"), F.explode("prefix").alias("token"))
     tokens = postings.groupBy("token").agg(F.count("*").alias("uses"), F.min("node").alias("block"))
     shared = (
-        postings.join(tokens.where(F.col("uses") > 1), "token")
+        join_summary(postings, tokens.where(F.col("uses") > 1), "token")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "token", "block"))).alias("shared"))
     )
@@ -163,9 +168,19 @@ def _blocks(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "node",
         (F.col("n_shingles") + _SET_WEIGHT).alias("weight"),
     )
-    members = materialize(members)
+    return _without_contained_blocks(materialize(members))
+
+
+def _without_contained_blocks(members: DataFrame) -> DataFrame:
+    """Add `block_weight`, and drop the blocks whose sets all have the same heavier one."""
     totals = members.groupBy("block").agg(F.sum("weight").alias("block_weight"))
-    return materialize(members.join(totals, "block").where(F.col("block_weight") > F.col("weight")))
+    heaviest = F.max(F.struct("block_weight", "block")).over(Window.partitionBy("node"))["block"]
+    members = join_summary(members, totals, "block").where("block_weight > weight")
+    members = materialize(members.withColumn("heaviest", heaviest))
+    low, high = F.min("heaviest"), F.max("heaviest")
+    blocks = members.groupBy("block").agg(((low < high) | (low == F.col("block"))).alias("needed"))
+    needed = join_summary(members, blocks.where("needed"), "block", "left_semi")
+    return materialize(needed.drop("heaviest"))
 
 
 def _link_blocks(
@@ -177,7 +192,7 @@ def _link_blocks(
     only with themselves. That takes linear time and connects a crowd of near copies. The remaining
     pairs are then covered exactly.
     """
-    texts = documents.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    texts = with_ids(documents, members.select("node"))
     sets = map_texts(texts, lambda some: [_set_lists(some, width)], "shingles array<long>")
     sets = materialize(sets.withColumnRenamed("doc_id", "node"))
 
@@ -212,7 +227,7 @@ def _remaining_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     own = F.when(in_core, outer + _part(inner, seed=2)).otherwise(_part(outer, seed=2))
     partners = F.when(in_core, outer).otherwise(outer + inner)
     return (
-        members.join(cores, "block")
+        join_summary(members, cores, "block")
         .where(outer > 0)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.least(own, "other") * (outer + inner) + F.greatest(own, "other"))

@@ -96,9 +96,12 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
     assert [row[:6] for row in sorted(contamination_report(spark, corpus_dir).collect())] == expected
 
 
-def test_only_affected_documents_are_removed(spark):
-    documents = spark.createDataFrame([(1, "the red fox"), (2, "red hen"), (None, None)], DOCUMENTS)
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_only_affected_documents_are_removed(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("pricelake.llm.joins.MAX_BROADCAST_IDS", broadcast_ids)
+    rows = [(1, "the red fox"), (2, "red hen"), (3, None), (None, "no id")]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
     benchmark = spark.createDataFrame([(7, "Red fox.")], ITEMS)
-    assert {row.doc_id for row in decontaminate(documents, benchmark).collect()} == {2, None}
+    assert {row.doc_id for row in decontaminate(documents, benchmark).collect()} == {2, 3}
     assert decontaminate(documents, benchmark.limit(0)).count() == 3
     assert decontaminate(documents.limit(0), benchmark).count() == 0
