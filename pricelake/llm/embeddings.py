@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import from_lists, from_strings, to_lists, to_strings
 from pricelake.llm.components import connected_components, unite
+from pricelake.llm.joins import join_summary
 from pricelake.llm.quantiser import Quantiser
 from pricelake.storage.scratch import materialize
 
@@ -107,8 +108,9 @@ def _search(
     vectors = vectors.drop("vector_key")
     fields = f"{vectors.schema.toDDL()}, lists array<long>, code binary, error float"
     index = materialize(vectors.mapInArrow(partial(_index, quantiser, probes), fields))
-    tiles = _tiles(index, tile_rows).groupBy("scope", "list", "code_part", "query_part")
-    return materialize(tiles.applyInArrow(lambda tile: _link(tile, quantiser, min_cosine), schema))
+    tile = ("scope", "list", "code_part", "query_part")
+    tiles = _tiles(index, tile_rows).repartition(*tile).groupBy(*tile)
+    return materialize(tiles.applyInArrow(lambda rows: _link(rows, quantiser, min_cosine), schema))
 
 
 def _index(
@@ -145,7 +147,7 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
         return F.explode(F.when(only_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        entries.join(grids.where(F.col("code_parts") > 0), ["scope", "list"])
+        join_summary(entries, grids.where(F.col("code_parts") > 0), ["scope", "list"])
         .withColumn("code_part", parts("code_parts", is_code))
         .withColumn("query_part", parts("query_parts", ~is_code))
         .drop("code_parts", "query_parts")

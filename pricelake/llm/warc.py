@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.clock import utc_now
+from pricelake.llm.joins import join_summary
 from pricelake.llm.task_files import locate
 from pricelake.llm.texts import SLICE_BYTES, slices, whole_text
 from pricelake.llm.warc_format import Record, member, records_between
@@ -55,7 +56,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
         .groupBy("content")
         .agg(F.max("page_id").alias("original"))
     )
-    records = pages.join(originals, "content", "left")
+    records = join_summary(pages, originals, "content", "left")
     members = records.mapInArrow(partial(_members, utc_now()), "member binary")
     # Spark's text writer copies bytes as they are, and its commit makes retried tasks harmless. It
     # ends each row with a separator, for which the members' own last byte, a zero, was cut off.
