@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import from_lists, mix, offsets_of, ranges, reduce_rows, to_lists
 from pricelake.llm.components import connected_components
-from pricelake.llm.joins import join_summary, with_ids, without_ids
+from pricelake.llm.joins import join_ids, join_summary, with_ids, without_ids
 from pricelake.llm.shingles import shingle_sets
 from pricelake.llm.signature_tree import SignatureTree
 from pricelake.llm.texts import id_and_text, map_texts, slices, texts_of
@@ -120,7 +120,7 @@ class _Rarity:
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         """Keep enough bits that clashes, which only add candidates, are rare in this corpus."""
-        return hashes.view(np.int64) & ((1 << min(63, self.n_shingles.bit_length() + 4)) - 1)
+        return hashes.view(np.int64) & ((1 << min(63, self.n_shingles.bit_length() + 12)) - 1)
 
 
 def _stripes(counters: np.ndarray) -> pa.RecordBatch:
@@ -197,7 +197,7 @@ def _link_blocks(
     sets = materialize(sets.withColumnRenamed("doc_id", "node"))
 
     def forests(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("block", "tile", "node", "root").join(sets, "node")
+        filled = join_ids(sets, tiles.select("block", "tile", "node", "root"), "node")
         grouped = filled.groupBy("block", "tile")
         return grouped.applyInArrow(lambda tile: _forest(tile, percent), "node long, root long")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from pricelake.storage.scratch import materialize
 
-# So many ids take some 30 MB, and a few times that as a hash table.
-MAX_BROADCAST_IDS = 4_000_000
+# So many integers take some 30 MB, and a few times that as a hash table.
+MAX_BROADCAST_VALUES = 4_000_000
 
 
 def join_summary(
@@ -19,18 +19,22 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def join_ids(wide: DataFrame, ids: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join wide rows to a few integer columns, which are counted first.
+
+    They are broadcast if they are within `MAX_BROADCAST_VALUES`; otherwise both sides are shuffled.
+    """
+    ids = materialize(ids)
+    fits = ids.count() * len(ids.columns) <= MAX_BROADCAST_VALUES
+    joined = wide.join(ids.hint("broadcast" if fits else "merge"), wide[on] == ids[on], how)
+    return joined.drop(ids[on])
+
+
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in the one column of `ids`."""
-    return _lookup(documents, ids, "left_semi")
+    return join_ids(documents, ids.toDF("doc_id"), "doc_id", "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is neither null nor in the one column of `ids`."""
-    return _lookup(documents.dropna(subset="doc_id"), ids, "left_anti")
-
-
-def _lookup(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted, and broadcast if few enough; otherwise both sides are shuffled."""
-    ids = materialize(ids.toDF("id"))
-    strategy = "broadcast" if ids.count() <= MAX_BROADCAST_IDS else "merge"
-    return documents.join(ids.hint(strategy), documents["doc_id"] == ids["id"], how)
+    return join_ids(documents.dropna(subset="doc_id"), ids.toDF("doc_id"), "doc_id", "left_anti")

@@ -98,7 +98,7 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 
 @pytest.mark.parametrize("broadcast_ids", [0, 10])
 def test_only_affected_documents_are_removed(spark, monkeypatch, broadcast_ids):
-    monkeypatch.setattr("pricelake.llm.joins.MAX_BROADCAST_IDS", broadcast_ids)
+    monkeypatch.setattr("pricelake.llm.joins.MAX_BROADCAST_VALUES", broadcast_ids)
     rows = [(1, "the red fox"), (2, "red hen"), (3, None), (None, "no id")]
     documents = spark.createDataFrame(rows, DOCUMENTS)
     benchmark = spark.createDataFrame([(7, "Red fox.")], ITEMS)
