@@ -70,7 +70,8 @@ def feature_importance(model: PriceModel) -> DataFrame:
 def error_on_new_days(model: PriceModel, prices: DataFrame) -> DataFrame:
     """Per day after the model's history and fuel, how far off it is: the sign to train again.
 
-    `bias` is positive where it predicts too much. Both errors are null for a fuel it never saw.
+    `bias` is positive where it predicts too much. Cities and fuels that it never saw count
+    among the prices but not in the errors.
     """
     is_new = F.col("applicable_on") > day_literal(model.encoding.last_day)
     error = F.col("predicted_price") - F.col("retail_price")

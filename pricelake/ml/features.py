@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pricelake.operators.ordering import number_rows
 from pricelake.operators.selection import day_literal, priced
 from pricelake.operators.trends import HORIZON_DAYS
-from pricelake.schemas import PRICE_KEY
+from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
+from pricelake.storage.scratch import materialize
 
 FEATURES = (
     "city_encoded",
@@ -50,12 +51,14 @@ class Encoding:
 
     @classmethod
     def learn(cls, prices: DataFrame) -> "Encoding":
-        """Codes and date range of all rows, priced or not."""
+        """Codes and date range of all rows, priced or not, from one pass over them."""
+        span = F.min("applicable_on").alias("first"), F.max("applicable_on").alias("last")
+        series = materialize(prices.groupBy(*SERIES_KEY).agg(*span))
         cities, fuels, days = side_by_side(
             prices.sparkSession,
-            lambda: label_codes(prices, "city_id", "city_encoded"),
-            lambda: label_codes(prices, "fuel_type", "fuel_encoded"),
-            lambda: prices.agg(F.min("applicable_on"), F.max("applicable_on")).first(),
+            lambda: label_codes(series, "city_id", "city_encoded"),
+            lambda: label_codes(series, "fuel_type", "fuel_encoded"),
+            lambda: series.agg(F.min("first"), F.max("last")).first(),
         )
         return cls(cities, fuels, *days)
 
@@ -92,15 +95,11 @@ class Encoding:
             "days_since_start": F.datediff(day, day_literal(self.first_day)),
         }
 
-    def encode_fuel_and_day(self, prices: DataFrame) -> DataFrame:
-        """Add every feature but the city's code."""
-        coded = prices.join(self.fuels, "fuel_type", "left")
-        return coded.withColumns(self.calendar("applicable_on"))
-
     def encode(self, prices: DataFrame) -> DataFrame:
         """Add the features. A city or fuel that history lacks has no code and is `unseen`."""
-        coded = self.encode_fuel_and_day(prices.join(self.cities, "city_id", "left"))
-        return coded.withColumn("unseen", F.isnull("city_encoded") | F.isnull("fuel_encoded"))
+        coded = prices.join(self.cities, "city_id", "left").join(self.fuels, "fuel_type", "left")
+        unseen = F.isnull("city_encoded") | F.isnull("fuel_encoded")
+        return coded.withColumns({**self.calendar("applicable_on"), "unseen": unseen})
 
     def future_grid(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """Features of every city and fuel, seen together or not, on each day after history ends.

@@ -4,13 +4,11 @@ Trees repeat the levels that they have seen and cannot extend a trend; `project_
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.ml.cells import CELL_KEY
-from pricelake.ml.models import PriceModel, predict_cells
+from pricelake.ml.models import PriceModel
 from pricelake.operators.selection import of_fuels
 from pricelake.operators.trends import HORIZON_DAYS, current_prices
 from pricelake.schemas import SERIES_KEY
@@ -19,34 +17,23 @@ from pricelake.storage.scratch import materialize
 REPORT_FUELS = ("petrol", "diesel")
 
 
-def _forecast_by_bin(model: PriceModel, horizon_days: int) -> DataFrame:
-    """Cities of one bin share their forecast, so the trees are walked for its first city only."""
-    cities, bins = model.encoding.cities, model.city_bins
-    firsts = bins.assign(cities.where(F.col("city_id").isin(*bins.first_cities)))
-    grid = replace(model.encoding, cities=firsts).future_grid(horizon_days)
-    return predict_cells(grid, model.ensemble)
-
-
-def daily_forecast(model: PriceModel, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The predicted price of every fuel in every city on each day after history ends."""
-    cells = _forecast_by_bin(model, horizon_days).select(*CELL_KEY, "predicted_price")
-    binned = replace(model.encoding, cities=model.city_bins.assign(model.encoding.cities))
-    return (
-        binned.future_grid(horizon_days)
-        .join(materialize(cells), list(CELL_KEY), "left")
-        .select(*SERIES_KEY, "forecast_date", "predicted_price")
-    )
+def daily_forecast(
+    model: PriceModel, horizon_days: int = HORIZON_DAYS, fuels: Sequence[str] | None = None
+) -> DataFrame:
+    """The predicted price of all or some `fuels` in every city on each day after history ends."""
+    grid = model.encoding.future_grid(horizon_days)
+    scored = model.predict_encoded(grid if fuels is None else of_fuels(grid, fuels))
+    return scored.select(*SERIES_KEY, "forecast_date", "predicted_price")
 
 
 def mean_forecast(
     model: PriceModel, series: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add `predicted_avg`, the mean of the daily forecast, to rows of city and fuel."""
-    key = ["city_bin", "fuel_type"]
+    key, series = list(SERIES_KEY), materialize(series)
+    grid = model.encoding.future_grid(horizon_days).join(series, key, "left_semi")
     mean = F.avg("predicted_price").alias("predicted_avg")
-    means = materialize(_forecast_by_bin(model, horizon_days).groupBy(key).agg(mean))
-    predicted = model.city_bins.assign(series).join(means, key, "left")
-    return predicted.select(*series.columns, "predicted_avg")
+    return series.join(model.predict_encoded(grid).groupBy(key).agg(mean), key, "left")
 
 
 def with_change(comparison: DataFrame) -> DataFrame:

@@ -1,78 +1,72 @@
-"""The two tree models of a price, trained by MLlib."""
+"""The two tree models of a price, trained by MLlib on the seven features of every row."""
 
 import json
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.ml.cells import (
-    CELL_KEY,
-    COARSE_CITY_BINS,
-    FINE_CITY_BINS,
-    MODEL_INPUTS,
-    CityBins,
-    TrainingSize,
-    checkpoint_cells,
-    to_cells,
-    with_model_inputs,
-    with_vector,
-)
-from pricelake.ml.features import SEED, Encoding
+from pricelake.ml.features import FEATURES, SEED, Encoding
 from pricelake.operators.selection import priced
 from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
-from pricelake.storage.scratch import materialize
+from pricelake.storage.scratch import shared_folder
 
+# The most values of one feature that trees can tell apart. Beyond that MLlib cuts it at quantiles.
+MAX_BINS = 2048
 MIN_BOOSTED_LEAF = 20
 
-_DAY_BINS = 128
 _TREES_PER_PART = 25
-_MAX_LEAVES = 1_000_000
-# From fewer cells MLlib may draw an empty sample, and that tree would predict a price of zero.
-_MIN_CELLS_TO_RESAMPLE = 25
-
-
-def _tree_params(max_depth: int, min_leaf: int, size: TrainingSize) -> dict:
-    return {
-        "labelCol": "mean",
-        "weightCol": "rows",
-        "maxDepth": max_depth,
-        "maxBins": max(_DAY_BINS, size.city_bins),
-        # A cell weighs as much as its rows; half a row of slack absorbs rounding.
-        "minWeightFractionPerNode": min((min_leaf - 0.5) / size.rows, 0.49),
-    }
+# Every level of every tree is a job, so a task needs enough rows to be worth its start.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 50_000, 2_000_000
 
 
 class Forest(NamedTuple):
-    """A random forest whose trees may split on any feature, where a node has `min_split` rows."""
+    """A random forest whose trees resample rows and may split on any feature.
+
+    MLlib limits a split's children rather than its parent, so each needs half of `min_split`.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
     min_split: int = 2
 
-    def estimators(self, size: TrainingSize) -> list[RandomForestRegressor]:
-        """The forest in parts, which are independent and so can be grown side by side.
-
-        MLlib limits a split's children rather than its parent, so each needs half the rows.
-        """
+    def estimators(self, max_bins: int) -> list[RandomForestRegressor]:
+        """The forest in parts, which are independent and so can be grown side by side."""
         return [
             RandomForestRegressor(
                 numTrees=min(_TREES_PER_PART, self.n_trees - first_tree),
+                maxDepth=self.max_depth,
+                minInstancesPerNode=(self.min_split + 1) // 2,
+                maxBins=max_bins,
                 featureSubsetStrategy="all",
-                bootstrap=size.cells >= _MIN_CELLS_TO_RESAMPLE,
                 cacheNodeIds=True,
                 seed=SEED + first_tree,
                 predictionCol=f"trees_from_{first_tree}",
-                **_tree_params(self.max_depth, (self.min_split + 1) // 2, size),
             )
             for first_tree in range(0, self.n_trees, _TREES_PER_PART)
         ]
 
+    def begins_with(self, trees: int) -> bool:
+        """Whether the first parts of this forest are the forest of so many trees."""
+        return trees in (*range(0, self.n_trees, _TREES_PER_PART), self.n_trees)
+
+    @staticmethod
+    def mean_squared_errors(
+        ensemble: PipelineModel, examples: DataFrame, sizes: Sequence[int]
+    ) -> list[float]:
+        """The error of the first trees of a fitted forest, for each number of them."""
+        guesses = [_mean(ensemble.stages[: math.ceil(size / _TREES_PER_PART)]) for size in sizes]
+        errors = [F.avg((F.col("label") - guess) ** 2) for guess in guesses]
+        return list(ensemble.transform(examples).agg(*errors).first())
+
 
 class Boosting(NamedTuple):
     """Gradient-boosted trees under squared error, with at least 20 rows in a leaf.
@@ -84,62 +78,99 @@ class Boosting(NamedTuple):
     max_depth: int = 10
     learning_rate: float = 0.1
 
-    def estimators(self, size: TrainingSize) -> list[GBTRegressor]:
+    def estimators(self, max_bins: int) -> list[GBTRegressor]:
         """One part, since every tree builds on the one before."""
         return [
             GBTRegressor(
                 maxIter=self.n_trees,
+                maxDepth=self.max_depth,
+                minInstancesPerNode=MIN_BOOSTED_LEAF,
+                maxBins=max_bins,
                 # MLlib fits the gradient of the squared error, which is twice the residual.
                 stepSize=self.learning_rate / 2,
                 lossType="squared",
                 # Every pass serialises the lineage, so it pays to keep that short.
                 checkpointInterval=2,
                 seed=SEED,
-                **_tree_params(self.max_depth, MIN_BOOSTED_LEAF, size),
             )
         ]
 
+    def begins_with(self, trees: int) -> bool:
+        """Whether the first rounds of this model are the model of so many trees."""
+        return trees <= self.n_trees
+
+    @staticmethod
+    def mean_squared_errors(
+        ensemble: PipelineModel, examples: DataFrame, sizes: Sequence[int]
+    ) -> list[float]:
+        """The error of the first trees of a fitted model, for each number of them."""
+        errors = ensemble.stages[0].evaluateEachIteration(examples, "squared")
+        return [errors[size - 1] for size in sizes]
+
 
 Setting = Forest | Boosting
 
 
-def affordable_bins(setting: Setting) -> int:
-    """Fine city bins, unless the trees are so deep that only the cells limit their size."""
-    leaves = setting.n_trees * 2**setting.max_depth
-    return FINE_CITY_BINS if leaves <= _MAX_LEAVES else COARSE_CITY_BINS
+def _mean(parts: Sequence[Model]) -> Column:
+    trees = {part.getPredictionCol(): part.getNumTrees for part in parts}
+    return sum(F.col(name) * count for name, count in trees.items()) / sum(trees.values())
+
+
+def _with_vector(encoded: DataFrame) -> DataFrame:
+    """A missing code becomes NaN; callers discard what the trees make of that."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    return assembler.transform(encoded)
+
 
+def to_examples(encoded: DataFrame, base_price: float) -> DataFrame:
+    """MLlib's `features` and `label`, which is the price less `base_price`."""
+    label = F.col("retail_price").cast("double") - base_price
+    return _with_vector(encoded).select("features", label.alias("label"))
 
-def fit_cells(cells: DataFrame, setting: Setting) -> PipelineModel:
-    """Train on cells with their `rows` and `mean`; each stage is one part of the ensemble."""
-    ready, size = checkpoint_cells(cells)
-    fits = [partial(estimator.fit, ready) for estimator in setting.estimators(size)]
-    return PipelineModel(side_by_side(cells.sparkSession, *fits))
 
+class TrainingSet(NamedTuple):
+    """Examples ready for many passes.
 
-def predict_cells(cells: DataFrame, ensemble: PipelineModel) -> DataFrame:
-    """Add `predicted_price`: the mean of the ensemble's parts, weighted by their trees."""
-    trees = {part.getPredictionCol(): part.getNumTrees for part in ensemble.stages}
-    mean = sum(F.col(name) * count for name, count in trees.items()) / sum(trees.values())
-    scored = ensemble.transform(with_vector(cells))
-    return scored.select(*cells.columns, mean.alias("predicted_price"))
+    Labels are centred on the mean, so a tree that happens to draw no rows predicts that, not zero.
+    """
+
+    examples: DataFrame
+    base_price: float
+
+    @classmethod
+    def of(cls, prices: DataFrame, encoding: Encoding) -> "TrainingSet":
+        """All priced rows, in a repeatable order, checkpointed against the loss of executors."""
+        spark, rows = prices.sparkSession, priced(prices)
+        count, mean = rows.agg(F.count("*"), F.avg("retail_price").cast("double")).first()
+        if not count:
+            raise ValueError("there are no priced rows to train on")
+        busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_TASK_ROWS))
+        encoded = encoding.encode(rows).select(*FEATURES, "retail_price")
+        spread = encoded.repartition(max(busy, count // _MAX_TASK_ROWS), *encoded.columns)
+        shared_folder(spark)
+        return cls(to_examples(spread.sortWithinPartitions(encoded.columns), mean).checkpoint(), mean)
+
+    def fit(self, setting: Setting, max_bins: int) -> PipelineModel:
+        """The fitted ensemble, with one stage for each of its parts."""
+        fits = [partial(estimator.fit, self.examples) for estimator in setting.estimators(max_bins)]
+        return PipelineModel(side_by_side(self.examples.sparkSession, *fits))
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted ensemble with the encoding and city bins that it was trained under."""
+    """A fitted ensemble, the encoding that it was trained under, and the price that it adds to."""
 
     ensemble: PipelineModel
     encoding: Encoding
-    city_bins: CityBins
+    base_price: float
 
     @classmethod
     def fit(
-        cls, prices: DataFrame, encoding: Encoding, setting: Setting, city_bins: int | None = None
+        cls, prices: DataFrame, encoding: Encoding, setting: Setting, max_bins: int = MAX_BINS
     ) -> "PriceModel":
-        """Train on all priced rows of `prices`. More `city_bins` tell more cities apart."""
-        bins = CityBins.of(encoding, city_bins or affordable_bins(setting))
-        cells = to_cells(with_model_inputs(priced(prices), encoding, bins))
-        return cls(fit_cells(cells, setting), encoding, bins)
+        """Train on all priced rows of `prices`."""
+        training = TrainingSet.of(prices, encoding)
+        return cls(training.fit(setting, max_bins), encoding, training.base_price)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PriceModel":
@@ -147,7 +178,7 @@ class PriceModel:
         return cls(
             PipelineModel.load(f"{folder}/ensemble"),
             Encoding.load(spark, f"{folder}/encoding"),
-            CityBins(tuple(json.loads(Folder(spark, folder).read_text("city_bins.json")))),
+            json.loads(Folder(spark, folder).read_text("base_price.json")),
         )
 
     @property
@@ -159,18 +190,16 @@ class PriceModel:
         """Keep everything that scoring needs in a new folder."""
         self.ensemble.save(f"{folder}/ensemble")
         self.encoding.save(f"{folder}/encoding")
-        first_cities = json.dumps(self.city_bins.first_cities)
-        Folder(self.spark, folder).write_text("city_bins.json", first_cities)
+        Folder(self.spark, folder).write_text("base_price.json", json.dumps(self.base_price))
 
     def predict(self, prices: DataFrame) -> DataFrame:
-        """Add `predicted_price` to price rows, walking the trees once per cell and not per row.
-
-        It is null for a fuel without a code. A new city is priced like its neighbours by id.
-        """
-        rows = with_model_inputs(prices, self.encoding, self.city_bins)
-        cells = rows.select(*MODEL_INPUTS).where(F.isnotnull("fuel_encoded")).distinct()
-        # Cells are tiny and slow to score, so left alone Spark would give them too few tasks.
-        spread = cells.repartition(self.spark.sparkContext.defaultParallelism, *CELL_KEY)
-        scored = predict_cells(spread, self.ensemble).select(*CELL_KEY, "predicted_price")
-        predicted = rows.join(materialize(scored), list(CELL_KEY), "left")
-        return predicted.select(*prices.columns, "predicted_price")
+        """Add `predicted_price` to price rows; it is null for a city or fuel without a code."""
+        scored = self.predict_encoded(self.encoding.encode(prices))
+        known = F.when(~F.col("unseen"), F.col("predicted_price"))
+        return scored.select(*prices.columns, known.alias("predicted_price"))
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add `predicted_price` to rows that have the seven features."""
+        price = _mean(self.ensemble.stages) + self.base_price
+        scored = self.ensemble.transform(_with_vector(encoded))
+        return scored.select(*encoded.columns, price.alias("predicted_price"))

@@ -1,4 +1,8 @@
-"""Choosing a model's setting by cross-validated R-squared."""
+"""Choosing a model's setting by cross-validated R-squared.
+
+The search fits the very models that it delivers. Settings that differ only in their number of trees
+share one fit per fold, so a grid of 27 takes 45 fits rather than 135.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -7,33 +11,23 @@ from functools import partial
 from itertools import product
 from statistics import fmean
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from pricelake.ml import trials
-from pricelake.ml.cells import (
-    COARSE_CITY_BINS,
-    MODEL_INPUTS,
-    CityBins,
-    mean_price,
-    with_model_inputs,
-)
 from pricelake.ml.features import SEED, Encoding, random_draw
 from pricelake.ml.models import (
-    MIN_BOOSTED_LEAF,
+    MAX_BINS,
     Boosting,
     Forest,
     PriceModel,
     Setting,
-    fit_cells,
-    predict_cells,
+    TrainingSet,
+    to_examples,
 )
 from pricelake.operators.selection import priced
 from pricelake.schemas import DOUBLE, INT, struct_of
-from pricelake.session import ship_with_tasks, side_by_side
-from pricelake.storage.scratch import materialize
+from pricelake.session import MAX_PARALLEL_ACTIONS, side_by_side
 
 FOLDS = 5
 
@@ -41,11 +35,6 @@ FOLDS = 5
 FOREST_GRID = tuple(map(Forest._make, product((50, 100, 200), (5, 10, 20), (2, 5, 10))))
 BOOSTING_GRID = tuple(map(Boosting._make, product((50, 100, 200), (5, 10, 20), (0.01, 0.05, 0.1))))
 
-# The most cells that one trial may hold. Beyond it, every fit is a distributed MLlib job.
-MAX_CELLS_PER_TRIAL = 200_000
-
-Misfits = dict[tuple[int, int], float]
-
 
 @dataclass(frozen=True)
 class Search:
@@ -66,102 +55,14 @@ class Search:
         return self.model.spark.createDataFrame(rows, schema)
 
 
-def fold_cells(binned: DataFrame, folds: int) -> DataFrame:
-    """The cells as each `fold` sees them.
-
-    `rows` and `mean` describe the other folds, to train on; `held_rows`, `held_mean` and
-    `held_squares` describe the fold's own rows, to score on.
-    """
-    price = F.col("retail_price")
-    home = F.floor(random_draw("fold", SEED) * folds).alias("home")
-    totals = binned.groupBy(*MODEL_INPUTS, home).agg(
-        F.count("*").alias("count"),
-        F.sum(price).alias("total"),
-        F.sum(price * price).alias("squares"),
-    )
-    held = F.col("home") == F.col("fold")
-
-    def summed(column: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(column)).otherwise(0))
-
-    return (
-        totals.withColumn("fold", F.explode(F.lit(list(range(folds)))))
-        .groupBy("fold", *MODEL_INPUTS)
-        .agg(
-            summed("count", ~held).alias("rows"),
-            mean_price(summed("total", ~held), summed("count", ~held)).alias("mean"),
-            summed("count", held).alias("held_rows"),
-            mean_price(summed("total", held), summed("count", held)).alias("held_mean"),
-            summed("squares", held).cast("double").alias("held_squares"),
-        )
-    )
-
-
-def _fold_summaries(cells: DataFrame) -> list[Row]:
-    """Each fold with rows to train and to score on: its `cells`, `scatter` and `variation`."""
-    rows, mean, squares = F.col("held_rows"), F.col("held_mean"), F.sum("held_squares")
-    summaries = cells.groupBy("fold").agg(
-        F.count("*").alias("cells"),
-        ((F.sum("rows") > 0) & (F.sum(rows) > 0)).alias("usable"),
-        F.greatest(squares - F.sum(rows * mean**2), F.lit(0.0)).alias("scatter"),
-        (squares - F.try_divide(F.sum(rows * mean) ** 2, F.sum(rows))).alias("variation"),
-    )
-    return summaries.where("usable").collect()
-
-
-def _shared_growths(grid: Sequence[Setting]) -> list[partial]:
-    """The growths of trees that between them yield the predictions of every setting in the grid."""
-    forests, boosted = {}, defaultdict(dict)
-    for number, setting in enumerate(grid):
-        if isinstance(setting, Forest):
-            forests[number] = tuple(setting)
-        else:
-            boosted[setting.max_depth, setting.learning_rate][number] = tuple(setting)
-    growths = [partial(trials.forest_predictions, settings=forests, seed=SEED)] if forests else []
-    return growths + [
-        partial(trials.boosted_predictions, settings=boosted[shape], min_leaf=MIN_BOOSTED_LEAF)
-        for shape in sorted(boosted, reverse=True)
-    ]
-
-
-def _misfits_by_trial(cells: DataFrame, grid: Sequence[Setting], folds: Sequence[int]) -> Misfits:
-    """One task per fold and growth of trees."""
-    ship_with_tasks(trials)
-    plan, inputs = list(product(_shared_growths(grid), folds)), list(MODEL_INPUTS)
-
-    def run_trial(fold: pd.DataFrame) -> pd.DataFrame:
-        grow, fold_number = plan[fold["trial"].iloc[0]]
-        fold = fold.sort_values(inputs)
-        predictions = grow(trials.FoldCells(fold[inputs], fold["rows"], fold["mean"]))
-        return pd.DataFrame(
-            (number, fold_number, (fold["held_rows"] * (fold["held_mean"] - predicted) ** 2).sum())
-            for number, predicted in predictions
-        )
-
-    first_trial = F.array_position(F.lit(list(folds)), F.col("fold")).cast("int") - 1
-    own_trials = F.sequence(first_trial, F.lit(len(plan) - 1), F.lit(len(folds)))
-    results = (
-        cells.where(F.col("fold").isin(folds))
-        .withColumn("trial", F.explode(own_trials))
-        .repartitionById(len(plan), "trial")
-        .groupBy("trial")
-        .applyInPandas(run_trial, "setting int, fold int, misfit double")
-    )
-    return {(row.setting, row.fold): row.misfit for row in results.collect()}
-
-
-def _misfits_by_fit(cells: DataFrame, grid: Sequence[Setting], folds: Sequence[int]) -> Misfits:
-    """One distributed fit per fold and setting."""
-
-    def misfit(number: int, fold: int) -> float:
-        own = cells.where(F.col("fold") == fold)
-        ensemble = fit_cells(own.where(F.col("rows") > 0), grid[number])
-        squares = F.col("held_rows") * F.pow(F.col("held_mean") - F.col("predicted_price"), 2)
-        return predict_cells(own, ensemble).agg(F.sum(squares)).first()[0]
-
-    pairs = list(product(range(len(grid)), folds))
-    fits = [partial(misfit, *pair) for pair in pairs]
-    return dict(zip(pairs, side_by_side(cells.sparkSession, *fits)))
+def shared_fits(grid: Sequence[Setting]) -> dict[Setting, list[int]]:
+    """The settings that must be fitted, each with the numbers of trees that its fit can score."""
+    fits = defaultdict(list)
+    for setting in grid:
+        trees = setting.n_trees
+        alike = (other for other in grid if other._replace(n_trees=trees) == setting)
+        fits[max(other for other in alike if other.begins_with(trees))].append(trees)
+    return dict(fits)
 
 
 def cross_validate(
@@ -169,35 +70,39 @@ def cross_validate(
     encoding: Encoding,
     grid: Sequence[Setting],
     folds: int = FOLDS,
-    city_bins: int = COARSE_CITY_BINS,
-    max_cells_per_trial: int = MAX_CELLS_PER_TRIAL,
+    max_bins: int = MAX_BINS,
 ) -> dict[Setting, float]:
     """Each setting's R-squared on held-out rows, averaged over folds that all settings share.
 
-    A fold's squared error is the scatter of its rows around their cells' means, which no model
-    can explain, plus the misfit between those means and the model's predictions.
+    A fold whose prices do not vary has nothing to explain and scores 0.
     """
-    binned = with_model_inputs(priced(training), encoding, CityBins.of(encoding, city_bins))
-    cells = materialize(fold_cells(binned, folds))
-    summaries = _fold_summaries(cells)
-    if not summaries:
+    rows = priced(training).withColumn("fold", F.floor(random_draw("fold", SEED) * folds))
+    variances = dict(rows.groupBy("fold").agg(F.var_pop("retail_price")).collect())
+    if len(variances) < 2:
         raise ValueError("there are too few priced rows to cross-validate")
 
-    fits_a_task = max(fold.cells for fold in summaries) <= max_cells_per_trial
-    search = _misfits_by_trial if fits_a_task else _misfits_by_fit
-    misfits = search(cells, grid, [fold.fold for fold in summaries])
-    return {
-        setting: fmean(
-            r_squared(fold.scatter + misfits[number, fold.fold], fold.variation)
-            for fold in summaries
-        )
-        for number, setting in enumerate(grid)
-    }
+    scores = defaultdict(list)
+    for fold, variance in sorted(variances.items()):
+        others = TrainingSet.of(rows.where(F.col("fold") != fold), encoding)
+        held_out = to_examples(encoding.encode(rows.where(F.col("fold") == fold)), others.base_price)
+        for setting, error in _errors(others, held_out.checkpoint(), grid, max_bins).items():
+            scores[setting].append(1 - error / variance if variance > 0 else 0.0)
+    return {setting: fmean(scores[setting]) for setting in grid}
+
 
+def _errors(
+    training: TrainingSet, held_out: DataFrame, grid: Sequence[Setting], max_bins: int
+) -> dict[Setting, float]:
+    def errors(setting: Setting, sizes: list[int]) -> dict[Setting, float]:
+        found = setting.mean_squared_errors(training.fit(setting, max_bins), held_out, sizes)
+        return {setting._replace(n_trees=size): error for size, error in zip(sizes, found)}
 
-def r_squared(squared_error: float, variation: float) -> float:
-    """The share of the variation that is explained; 0 where there is none to explain."""
-    return 1 - squared_error / variation if variation > 0 else 0.0
+    fits = shared_fits(grid)
+    # A forest's parts already grow side by side, and deep ones take much memory.
+    at_once = max(1, MAX_PARALLEL_ACTIONS // max(len(each.estimators(max_bins)) for each in fits))
+    actions = [partial(errors, *fit) for fit in fits.items()]
+    results = side_by_side(held_out.sparkSession, *actions, at_once=at_once)
+    return {setting: error for result in results for setting, error in result.items()}
 
 
 def tune(
@@ -205,13 +110,9 @@ def tune(
     encoding: Encoding,
     grid: Sequence[Setting],
     folds: int = FOLDS,
-    search_bins: int = COARSE_CITY_BINS,
+    max_bins: int = MAX_BINS,
 ) -> Search:
-    """Cross-validate `grid` on the training rows, and refit the best setting on all of them.
-
-    The search takes time in proportion to its `search_bins`, so it bins cities more coarsely than
-    the refit does.
-    """
-    scores = cross_validate(training, encoding, grid, folds, search_bins)
+    """Cross-validate `grid` on the training rows, and refit the best setting on all of them."""
+    scores = cross_validate(training, encoding, grid, folds, max_bins)
     best = max(scores, key=scores.get)
-    return Search(scores, best, PriceModel.fit(training, encoding, best))
+    return Search(scores, best, PriceModel.fit(training, encoding, best, max_bins))

@@ -1,4 +1,8 @@
-"""Features, models and forecasts learned from the flat layer."""
+"""Features, models and forecasts learned from the flat layer.
+
+A query that delivers more than it returns writes that to `output_folder`, which must be new, or
+else to scratch space.
+"""
 
 from collections.abc import Sequence
 
@@ -12,6 +16,7 @@ from pricelake.operators.quotes import flatten_quotes
 from pricelake.plans import training
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.sources.inputs import Inputs
+from pricelake.storage.files import Folder
 from pricelake.storage.scratch import scratch_folder
 
 
@@ -24,9 +29,9 @@ def _fitted_prices(prices: DataFrame, setting: Setting) -> DataFrame:
     return _fit(prices, setting).predict(with_split(prices).select(*PRICE_KEY, "split", actual))
 
 
-def _search(prices: DataFrame, grid: Sequence[Setting]) -> DataFrame:
+def _search(prices: DataFrame, grid: Sequence[Setting], output_folder: str | None) -> DataFrame:
     search = tuning.tune(in_split(with_split(prices), "train"), Encoding.learn(prices), grid)
-    search.model.save(scratch_folder(prices.sparkSession, "model"))
+    search.model.save(output_folder or scratch_folder(prices.sparkSession, "model"))
     return search.table()
 
 
@@ -70,20 +75,26 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_prices(Inputs(spark, data_dir).silver, Boosting())
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_random_forest(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """The cross-validated score of 27 forests; the best is refitted and saved."""
-    return _search(Inputs(spark, data_dir).silver, tuning.FOREST_GRID)
+    return _search(Inputs(spark, data_dir).silver, tuning.FOREST_GRID, output_folder)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_trees(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """The cross-validated score of 27 boosted models; the best is refitted and saved."""
-    scores = _search(Inputs(spark, data_dir).silver, tuning.BOOSTING_GRID)
+    scores = _search(Inputs(spark, data_dir).silver, tuning.BOOSTING_GRID, output_folder)
     return scores.withColumn("learning_rate", F.col("learning_rate").cast("decimal(3,2)"))
 
 
-def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """MAE, RMSE and R-squared of both models on the same held-out rows."""
-    folder = scratch_folder(spark, "evaluation")
+    folder = output_folder or scratch_folder(spark, "evaluation")
     return training.compare_models(Inputs(spark, data_dir).silver, folder)["model_scores"]
 
 
@@ -109,13 +120,29 @@ def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_forecast(_fit(Inputs(spark, data_dir).silver, Boosting()))
 
 
+def forecast_chosen_fuels(
+    spark: SparkSession,
+    data_dir: str,
+    fuels: Sequence[str] = ("petrol",),
+    output_folder: str | None = None,
+) -> DataFrame:
+    """Next year's daily prices of chosen fuels, from a stored model that is trained if missing."""
+    folder = output_folder or scratch_folder(spark, "model")
+    if not Folder(spark, folder).exists():
+        _fit(Inputs(spark, data_dir).silver, Boosting()).save(folder)
+    return forecast.daily_forecast(PriceModel.load(spark, folder), fuels=fuels)
+
+
 def forecast_vs_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's mean predicted price against the current one, per city and fuel."""
     prices = Inputs(spark, data_dir).silver
     return forecast.compare_with_current(_fit(prices, Boosting()), prices)
 
 
-def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_forecast(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Run the whole model job; returns its report on the first ten petrol and diesel series."""
-    folder = scratch_folder(spark, "forecast")
-    return training.train_and_forecast(Inputs(spark, data_dir).silver, folder)["report"]
+    folder = output_folder or scratch_folder(spark, "forecast")
+    grids = tuning.FOREST_GRID, tuning.BOOSTING_GRID
+    return training.train_and_forecast(Inputs(spark, data_dir).silver, folder, *grids)["report"]

@@ -44,15 +44,23 @@ def build_session(
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
         spark.conf.set(name, _SQL_DEFAULTS[name])
+    prepare(spark)
     return spark
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def prepare(spark: SparkSession) -> None:
+    """Make the one setting that results depend on: a JSON object may repeat a member's name."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def side_by_side(
+    spark: SparkSession, *actions: Callable[[], T], at_once: int = MAX_PARALLEL_ACTIONS
+) -> list[T]:
     """Run independent Spark actions at once, so that none leaves the cluster idle.
 
     All of them end before this returns, also when one fails. They stay in the caller's job group.
     """
-    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -1,48 +1,133 @@
-"""The full-size models, held to what they should achieve on the sample tables."""
+"""The model queries at full size, on sample tables with about 200 cities."""
 
+from datetime import timedelta
+from math import sqrt
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.ml import evaluation, forecast
-from pricelake.ml.features import Encoding, in_split, with_split
-from pricelake.ml.models import Boosting, Forest, PriceModel
-from pricelake.schemas import SERIES_KEY
-from pricelake.sources.inputs import Inputs
+from pricelake.ml.features import FEATURES
+from pricelake.ml.models import PriceModel
+from pricelake.queries import models
+from pricelake.schemas import PRICE_KEY, SERIES_KEY
+
+KEY, SERIES = list(PRICE_KEY), list(SERIES_KEY)
+FORECAST = "city_id string, fuel_type string, forecast_date date, predicted_price double"
 
 
 @pytest.fixture(scope="module")
-def sample(spark, data_root):
-    return Inputs(spark, str(data_root / "sf0.001")).silver
+def run(spark, data_root):
+    """Run a query and check its columns. Queries that fit the same rows share the fit."""
+    fit, fitted = PriceModel.fit, {}
+
+    def fit_once(prices, encoding, setting):
+        key = prices.agg(F.bit_xor(F.xxhash64(*KEY, "retail_price"))).first()[0], setting
+        if key not in fitted:
+            fitted[key] = fit(prices, encoding, setting)
+        return fitted[key]
+
+    def run(query, columns, **options):
+        result = query(spark, str(data_root / "sf0.01"), **options)
+        assert ", ".join(map(" ".join, result.dtypes)) == columns
+        return result.toArrow().to_pandas()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PriceModel, "fit", fit_once)
+        yield run
 
 
 @pytest.fixture(scope="module")
-def models(sample):
-    training, encoding = in_split(with_split(sample), "train"), Encoding.learn(sample)
-    settings = {"forest": Forest(), "boosted": Boosting()}
-    return {name: PriceModel.fit(training, encoding, each) for name, each in settings.items()}
+def sample(data_root):
+    rows = pd.read_parquet(data_root / "sf0.01" / "silver_prices.parquet")
+    return rows.astype({"retail_price": float}).sort_values("applicable_on")
+
+
+def share_near_the_median(predicted, sample):
+    medians = sample.groupby(SERIES).retail_price.median().reindex(predicted.index).dropna()
+    return ((predicted[medians.index] - medians).abs() <= 0.25 * medians).mean()
+
+
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees"])
+def test_a_fit_clearly_beats_each_fuels_mean_and_is_scored_so(run, sample, tmp_path, name):
+    rows = run(
+        getattr(models, f"fit_{name}"),
+        "city_id string, applicable_on date, fuel_type string, split string, "
+        "actual_price decimal(10,2), predicted_price double",
+    ).astype({"actual_price": float})
+    train, test = (rows[rows.split == split] for split in ("train", "test"))
+    assert len(train) + len(test) == len(rows.drop_duplicates(KEY)) == sample.retail_price.count()
+    assert abs(len(test) - 0.2 * len(rows)) <= 2 * sqrt(len(rows))
+    assert np.isfinite(rows.predicted_price).all()
+    if name == "random_forest":
+        assert rows.predicted_price.between(*train.actual_price.agg(["min", "max"])).all()
+    means = test.fuel_type.map(train.groupby("fuel_type").actual_price.mean())
+    error = (test.predicted_price - test.actual_price).abs().mean()
+    assert error < 0.8 * (means - test.actual_price).abs().mean()
+
+    columns = "model string, test_rows bigint, mae double, rmse double, r2 double"
+    scores = run(models.evaluate_models, columns, output_folder=str(tmp_path / "out"))
+    score = scores.set_index("model").loc[name]
+    assert (score.test_rows, score.mae) == (len(test), round(error, 2))
+    assert score.mae <= score.rmse and score.r2 > 0.95
+    assert len(pd.read_parquet(tmp_path / "out" / "actual_vs_predicted")) == 2 * len(test)
+
+
+def test_the_forecast_covers_next_year_and_stays_near_the_prices_seen(run, sample):
+    rows, last = run(models.forecast_prices, FORECAST), sample.applicable_on.max()
+    size = sample.city_id.nunique() * sample.fuel_type.nunique() * 365
+    assert len(rows) == len(rows.dropna().drop_duplicates([*SERIES, "forecast_date"])) == size
+    assert set(rows.forecast_date) == {last + timedelta(days) for days in range(1, 366)}
+    means = rows.groupby(SERIES).predicted_price.mean()
+    assert share_near_the_median(means, sample) >= 0.8
+
+    compared = run(
+        models.forecast_vs_current,
+        "city_id string, fuel_type string, current_price decimal(10,2), predicted_avg double, "
+        "price_difference double, percent_change double",
+    )
+    compared, current = compared.set_index(SERIES), sample.groupby(SERIES).retail_price.last()
+    np.testing.assert_allclose(
+        compared.sort_index().price_difference, means[current.index] - current, atol=1e-6
+    )
+
+
+def test_other_fuels_are_forecast_from_the_stored_model(run, sample, tmp_path, monkeypatch):
+    folder = str(tmp_path / "model")
+    petrol = run(models.forecast_chosen_fuels, FORECAST, output_folder=folder)
+    monkeypatch.delattr(PriceModel, "fit")
+    lpg = run(models.forecast_chosen_fuels, FORECAST, fuels=["lpg", "LPG?"], output_folder=folder)
+    for fuel, rows in {"petrol": petrol, "lpg": lpg}.items():
+        assert rows.fuel_type.value_counts().to_dict() == {fuel: sample.city_id.nunique() * 365}
+        assert share_near_the_median(rows.groupby(SERIES).predicted_price.mean(), sample) >= 0.8
 
 
-def test_both_models_clearly_beat_each_fuels_mean_on_held_out_rows(sample, models):
-    training, held_out = (in_split(with_split(sample), split) for split in ("train", "test"))
-    means = training.groupBy("fuel_type").agg(F.avg("retail_price").alias("mean"))
-    miss = F.abs(F.col("retail_price") - F.col("mean")).cast("double")
-    (baseline,) = held_out.join(means, "fuel_type").agg(F.avg(miss)).first()
+def test_the_fuel_explains_the_most(run):
+    columns = "feature string, split_count bigint, gain_share double, row_no int"
+    shares = run(models.feature_importance, columns).set_index("feature").gain_share
+    assert sorted(shares.index) == sorted(FEATURES)
+    assert (shares.idxmax(), shares.sum()) == ("fuel_encoded", pytest.approx(1))
 
-    scores = evaluation.error_scores(evaluation.actual_vs_predicted(models, held_out)).collect()
-    assert [row.test_rows for row in scores] == [held_out.count()] * 2
-    for row in scores:
-        assert row.mae < 0.8 * baseline
-        assert row.r2 > 0.95
 
+def test_the_backtest_errs_by_less_than_a_fifth(run, sample):
+    columns = "fuel_type string, test_rows bigint, baseline_mae double, model_mae double"
+    found = run(models.forecast_backtest, columns).set_index("fuel_type").sort_index()
 
-def test_most_forecasts_stay_near_the_prices_seen(sample, models):
-    medians = sample.groupBy(*SERIES_KEY).agg(F.median("retail_price").alias("median")).dropna()
-    near = F.abs(F.col("predicted_avg") - F.col("median")) <= 0.25 * F.col("median")
-    forecasts = forecast.mean_forecast(models["boosted"], medians)
-    (share,) = forecasts.agg(F.avg(near.cast("int"))).first()
-    assert share >= 0.8
+    priced = sample.dropna(subset="retail_price")
+    is_recent = priced.applicable_on > sample.applicable_on.max() - timedelta(14)
+    carried = priced[~is_recent].groupby(SERIES).retail_price.last().rename("carried")
+    scored = priced[is_recent].join(carried, SERIES, "inner")
+    fuels = scored.assign(miss=(scored.retail_price - scored.carried).abs()).groupby("fuel_type")
+    assert found.test_rows.to_dict() == fuels.size().to_dict()
+    np.testing.assert_allclose(found.baseline_mae, fuels.miss.mean())
+    shares = (found.model_mae / fuels.retail_price.mean())[found.test_rows >= 500]
+    assert len(shares) >= 3 and (shares < 0.2).all()
 
 
-def test_the_fuel_explains_the_most(models):
-    importance = evaluation.feature_importance(models["boosted"])
-    assert importance.orderBy(F.desc("gain_share")).first().feature == "fuel_encoded"
+def test_new_prices_are_scored_by_day_and_fuel(run, sample):
+    columns = "applicable_on date, fuel_type string, price_count bigint, mae double, bias double"
+    rows = run(models.score_new_prices, columns).dropna()
+    assert (rows.applicable_on > sample.applicable_on.max()).all()
+    assert (rows.bias.abs() <= rows.mae + 1e-9).all()
+    assert rows[rows.fuel_type == "petrol"].mae.median() < 10

@@ -1,18 +1,14 @@
 import random
+from statistics import fmean
 
-import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricelake.ml import evaluation, forecast, trials
-from pricelake.ml.cells import MODEL_INPUTS, CityBins, to_cells, with_vector
-from pricelake.ml.features import FEATURES, Encoding, in_split, with_split
+from pricelake.ml import evaluation, forecast, tuning
+from pricelake.ml.features import FEATURES, SEED, Encoding, in_split, random_draw, with_split
 from pricelake.ml.models import Boosting, Forest, PriceModel
-from pricelake.ml.tuning import BOOSTING_GRID, FOREST_GRID, cross_validate, tune
-from pricelake.plans import training
+from pricelake.queries import models
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
-from pricelake.sources.inputs import Inputs
 from tests.builders import day, money, price, prices, values
 
 LEVELS = {"petrol": 103.49, "diesel": 89.88, "lpg": 772.50, "cng": 75.00}
@@ -39,45 +35,35 @@ def encoding(history):
 
 @pytest.fixture(scope="module")
 def boosted(history, encoding):
-    return PriceModel.fit(in_split(with_split(history), "train"), encoding, SMALL_BOOSTING, 5)
+    return PriceModel.fit(in_split(with_split(history), "train"), encoding, SMALL_BOOSTING)
 
 
 def predictions(scored):
     return [row[-1] for row in values(scored, *PRICE_KEY, "predicted_price")]
 
 
-@pytest.mark.parametrize("bins", [1, 7, 32, 255])
-def test_city_bins_are_even_ranges_of_the_codes(spark, bins):
-    cities = ["", "A", "a ", 'é"', "￿", "𝔵", *map(str, range(94))]
-    encoding = Encoding.learn(prices(spark, [price(city, 0, 1) for city in cities]))
-    binned = CityBins.of(encoding, bins).assign(encoding.cities)
-    assigned = [number for _, number in values(binned, "city_encoded", "city_bin")]
-    sizes = np.bincount(assigned)
-    assert assigned == sorted(assigned)
-    assert len(sizes) == min(bins, len(cities))
-    assert sizes.max() - sizes.min() <= 1
-
-
-def test_training_on_cells_equals_training_on_rows(history, encoding, boosted):
-    rows = in_split(with_split(history), "train")
-    binned = boosted.city_bins.assign(encoding.encode(rows))
-    plain = GBTRegressor(
-        labelCol="retail_price",
-        predictionCol="predicted_price",
-        maxIter=SMALL_BOOSTING.n_trees,
-        maxDepth=SMALL_BOOSTING.max_depth,
-        stepSize=SMALL_BOOSTING.learning_rate / 2,
-        minInstancesPerNode=20,
-    ).fit(with_vector(binned))
-    assert to_cells(binned).count() < rows.count()
-    expected = predictions(plain.transform(with_vector(binned)))
-    assert predictions(boosted.predict(rows)) == pytest.approx(expected)
+@pytest.fixture
+def data_dir(history, tmp_path, monkeypatch):
+    """The history as an input folder, with grids small enough for a test."""
+    monkeypatch.setattr(tuning, "FOREST_GRID", [Forest(5, 1), Forest(5, 8)])
+    monkeypatch.setattr(tuning, "BOOSTING_GRID", [Boosting(1, 1), Boosting(1, 6), Boosting(3, 6)])
+    history.write.parquet(str(tmp_path / "silver_prices.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("setting", [Forest(5, 20), Boosting(2)])
+def test_one_dear_city_among_many_is_told_from_its_neighbours(spark, setting):
+    rows = [price(f"{c:03}", on, 200 if c == 301 else 100) for c in range(600) for on in range(25)]
+    table = prices(spark, rows)
+    model = PriceModel.fit(table, Encoding.learn(table), setting)
+    neighbours = prices(spark, [price(str(city), 0, None) for city in (300, 301, 302)])
+    assert predictions(model.predict(neighbours)) == pytest.approx([100, 200, 100], abs=1)
 
 
 def test_held_out_prices_do_not_reach_the_model(history, encoding, boosted):
     spoiled = F.when(F.col("split") == "train", F.col("retail_price")).otherwise(0)
     rows = with_split(with_split(history).withColumn("retail_price", spoiled).repartition(3))
-    again = PriceModel.fit(in_split(rows, "train"), encoding, SMALL_BOOSTING, 5)
+    again = PriceModel.fit(in_split(rows, "train"), encoding, SMALL_BOOSTING)
     assert predictions(again.predict(history)) == predictions(boosted.predict(history))
 
 
@@ -104,60 +90,42 @@ def test_a_single_price_is_its_own_prediction(spark):
     assert set(values(importance, "split_count", "gain_share")) == {(0, 0)}
 
 
-def test_trials_score_boosting_as_distributed_fits_do(history, encoding):
-    grid = [Boosting(2, 3, 0.1), Boosting(6, 3, 0.1), Boosting(4, 6, 0.3), Forest(25, 6, 2)]
-    by_trial = cross_validate(history, encoding, grid, folds=2)
-    by_fit = cross_validate(history, encoding, grid, folds=2, max_cells_per_trial=0)
-    for setting in grid:
-        # Two forests draw different samples, so they agree only roughly.
-        tolerance = 0.2 if isinstance(setting, Forest) else 1e-6
-        assert 1 - by_trial[setting] == pytest.approx(1 - by_fit[setting], rel=tolerance)
-
-
-def plain_tree(inputs, weight, target, depth, min_split):
-    """Predictions of a tree grown by trying every cut, node by node."""
-
-    def squared_error(part):
-        return weight[part] @ (target[part] - np.average(target[part], weights=weight[part])) ** 2
-
-    predicted = np.full(len(target), np.average(target, weights=weight))
-    cuts = [column <= value for column in inputs.T for value in np.unique(column)]
-    cuts = [left for left in cuts if weight[left].any() and weight[~left].any()]
-    if depth and cuts and weight.sum() >= min_split:
-        left = min(cuts, key=lambda left: round(squared_error(left) + squared_error(~left), 7))
-        for part in (left, ~left):
-            predicted[part] = plain_tree(
-                inputs[part], weight[part], target[part], depth - 1, min_split
-            )
-    return predicted
-
-
-def test_trees_cut_from_the_largest_equal_trees_grown_to_size(history, encoding):
-    binned = CityBins.of(encoding, 3).assign(encoding.encode(with_split(history)))
-    table = to_cells(binned.where("days_since_start < 8")).orderBy(*MODEL_INPUTS).toPandas()
-    inputs = table[list(MODEL_INPUTS)]
-    cells = trials.FoldCells(inputs, table["rows"], table["mean"])
-    weight = cells.rows * np.random.default_rng(1).poisson(size=len(table))
-    settings = dict(enumerate((1, depth, limit) for depth in (2, 5, 20) for limit in (2, 10)))
-
-    cut = dict(trials.forest_predictions(cells, settings, seed=1))
-    for number, (_, depth, limit) in settings.items():
-        expected = plain_tree(inputs.to_numpy(), weight, cells.mean, depth, limit)
-        assert cut[number][weight > 0] == pytest.approx(expected[weight > 0])
-
-
-def test_the_best_setting_is_refitted(history, encoding):
-    search = tune(history, encoding, [Forest(3, 1, 2), Forest(30, 6, 2), Forest(30, 6, 900)])
-    assert values(search.table().where("is_best"), *Forest._fields) == [(30, 6, 2)]
-    assert sum(part.getNumTrees for part in search.model.ensemble.stages) == 30
-
-
-@pytest.mark.parametrize("grid", [FOREST_GRID, BOOSTING_GRID], ids=["forest", "boosting"])
-def test_the_full_grids_explain_the_sample_prices(spark, data_root, grid):
-    sample = Inputs(spark, str(data_root / "sf0.001")).silver
-    scores = cross_validate(sample, Encoding.learn(sample), grid)
-    assert len(scores) == 27
-    assert all(0.95 < score <= 1 for score in scores.values())
+@pytest.mark.parametrize("grid", [[Forest(25, 3), Forest(50, 3)], [Boosting(2, 3), Boosting(4, 3)]])
+def test_the_first_trees_of_a_shared_fit_score_like_a_model_of_that_size(history, encoding, grid):
+    def r_squared(held_out):
+        model = PriceModel.fit(history.where(~held_out), encoding, grid[0])
+        error = F.avg((F.col("retail_price") - F.col("predicted_price")) ** 2)
+        scored = model.predict(history.where(held_out))
+        return scored.agg(1 - error / F.var_pop("retail_price")).first()[0]
+
+    first_fold = random_draw("fold", SEED) < 0.5
+    scores = tuning.cross_validate(history, encoding, grid, folds=2)
+    expected = fmean(map(r_squared, (first_fold, ~first_fold)))
+    assert 1 - scores[grid[0]] == pytest.approx(1 - expected)
+    assert scores[grid[0]] != scores[grid[1]]
+
+
+def test_the_full_grids_take_nine_fits_a_fold():
+    for grid in (tuning.FOREST_GRID, tuning.BOOSTING_GRID):
+        assert list(tuning.shared_fits(grid).values()) == [[50, 100, 200]] * 9
+    assert len(tuning.shared_fits([Forest(30), Forest(50)])) == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "third"),
+    [
+        (models.tune_random_forest, ("min_split", "int")),
+        (models.tune_boosted_trees, ("learning_rate", "decimal(3,2)")),
+    ],
+)
+def test_the_one_best_setting_is_refitted_and_delivered(spark, data_dir, query, third):
+    scores = query(spark, data_dir, f"{data_dir}/best")
+    sizes = [("n_trees", "int"), ("max_depth", "int")]
+    assert scores.dtypes == [*sizes, third, ("mean_r2", "double"), ("is_best", "boolean")]
+    best, *others = scores.orderBy(F.desc("mean_r2")).collect()
+    assert best.is_best and best.max_depth > 1 and not any(row.is_best for row in others)
+    (trees,) = PriceModel.load(spark, f"{data_dir}/best").ensemble.stages
+    assert (trees.getNumTrees, trees.getMaxDepth()) == best[:2]
 
 
 def test_scores_of_hand_checked_pairs(spark):
@@ -179,12 +147,12 @@ def test_importance_counts_every_split_and_puts_the_fuel_first_by_gain(boosted):
 
 
 def test_only_days_after_the_history_count_as_new(spark):
-    known = prices(spark, [price("a", on, 10) for on in range(3)])
+    known = prices(spark, [price(city, on, 10) for city in "ab" for on in range(3)])
     model = PriceModel.fit(known, Encoding.learn(known), Forest(2))
     later = [price("a", 2, 99), price("a", 3, 14), price("b", 3, 8), price("c", 3, None)]
-    later.append(price("a", 3, 1, "biogas"))
+    later += [price("a", 3, 1, "biogas"), price("new", 3, 500)]
     errors = evaluation.error_on_new_days(model, prices(spark, later))
-    assert values(errors) == [(day(3), "biogas", 1, None, None), (day(3), "petrol", 2, 3, -1)]
+    assert values(errors) == [(day(3), "biogas", 1, None, None), (day(3), "petrol", 3, 3, -1)]
 
 
 def test_the_backtest_scores_only_series_with_a_past(spark):
@@ -223,13 +191,15 @@ def test_the_report_signs_and_rounds_changes(spark):
     assert [row[-2:] for row in report] == [case[2:] for case in cases]
 
 
-def test_the_model_job_delivers_every_report(history, tmp_path):
-    forests, boostings = [Forest(5, 2), Forest(5, 8)], [Boosting(2, 2), Boosting(8, 6)]
-    reports = training.train_and_forecast(history, str(tmp_path / "out"), forests, boostings)
-
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {*reports, "model"}
-    # Knowing only the fuel would be off by 5 on average.
-    assert reports["model_scores"].where("mae < 2 AND r2 > 0.999").count() == 2
-    report = reports["report"].collect()
+def test_the_model_job_delivers_every_report(spark, data_dir, tmp_path):
+    report = models.train_and_forecast(spark, data_dir, str(tmp_path / "out")).collect()
     assert len(report) == 10
     assert all(abs(row.predicted_avg / float(row.current_price) - 1) < 0.05 for row in report)
+
+    delivered = """actual_vs_predicted boosted_trees_search daily_forecast feature_importance
+        forecast_vs_current model model_scores price_distribution price_statistics profile
+        random_forest_search report"""
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == delivered.split()
+    # Knowing only the fuel would be off by 5 on average.
+    scores = spark.read.parquet(str(tmp_path / "out" / "model_scores"))
+    assert scores.where("mae < 2 AND r2 > 0.999").count() == 2
