@@ -10,21 +10,42 @@ ANY_OBJECT = "map<string, variant>"
 _DIGITS = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 _PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
 _EXPONENT_NUMBER = rf"\A *{_DIGITS}[eE][+-]?[0-9]+ *\z"
+# From the end of the last match, skip strings and punctuation up to a number that is a value.
+_NEXT_NUMERAL = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    rf"({_DIGITS}(?:[eE][+-]?[0-9]+)?)(?=\s*+[,\]}}])"
+)
+# Two of the code points that Unicode keeps out of interchanged text for such uses.
+_NUMERAL_MARK = "\ufdd0\ufdef"
+_MARKED_NUMERAL = rf'"{_NUMERAL_MARK}([-+.0-9eE]++)"|\A{_NUMERAL_MARK}'
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def shield_numerals(text: Column) -> Column:
+    """JSON text with each number as a marked string, so that parsing cannot round or respell it.
+
+    Text that was not valid JSON stays invalid.
+    """
+    return F.regexp_replace(text, _NEXT_NUMERAL, f'$1"{_NUMERAL_MARK}$2"')
+
+
+def restore_numerals(text: Column) -> Column:
+    """A member or the JSON text of a shielded value, with its numbers as they were written."""
+    restored = F.regexp_replace(text, _MARKED_NUMERAL, "$1")
+    return F.when(text.contains(_NUMERAL_MARK), restored).otherwise(text)
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
     """Add column `name`: `text` read as the struct or map type `layout`.
 
     The column is null unless the text is exactly one JSON object. A member of the wrong type is
-    null and spares its siblings, and of a repeated name the last counts, for which the session's
-    variant parser is told to allow repeats.
+    null and spares its siblings, and of a repeated name the last counts if the session has passed
+    through `session.prepare`.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second is the text's own hash: the hash is found in its
     place only if the text held one value and nothing else.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal

@@ -8,10 +8,15 @@ A response body looks like this, and each element of `history` is an item:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.json_values import to_iso_date, with_json_object
+from pricelake.functions.json_values import (
+    restore_numerals,
+    shield_numerals,
+    to_iso_date,
+    with_json_object,
+)
 from pricelake.operators.merge import exceeds
 from pricelake.schemas import DOCUMENT_KEY, PLACE, PLACE_DETAILS, PLACE_LENGTHS
 
@@ -28,30 +33,27 @@ _HISTORY_BODY = f"struct<{_PLACE_FIELDS}, history: array<variant>>"
 WHOLE_RESPONSE = -1
 
 
-def with_outcome(responses: DataFrame, layout: str = "struct<>") -> DataFrame:
-    """Add each response's `outcome` (ok, http_error or bad_body) and, if ok, its `payload`."""
+def with_outcome(responses: DataFrame, layout: str | None = None) -> DataFrame:
+    """Add each response's `outcome`: ok, http_error or bad_body.
+
+    If it is ok, `payload` has the members that `layout` names, with their numerals shielded.
+    """
     answered = F.col("http_status") < 400
-    parsed = with_json_object(responses, "payload", F.when(answered, F.col("body")), layout)
+    bodies = responses.withColumn("payload", F.when(answered, F.col("body")))
+    if layout:
+        bodies = bodies.withColumn("payload", shield_numerals(F.col("payload")))
+    parsed = with_json_object(bodies, "payload", F.col("payload"), layout or "struct<>")
     return parsed.withColumn(
         "outcome",
         F.when(F.isnotnull("payload"), "ok").when(answered, "bad_body").otherwise("http_error"),
     )
 
 
-def _item_texts(body: Column) -> Column:
-    """The items of a good body as text, close to how they were delivered.
-
-    This reader passes fractions through doubles. For a body with more digits than those hold it
-    gives null, and the items are written out from their exact parsed form instead.
-    """
-    texts = F.from_json(body, "history array<string>")["history"]
-    return F.when(~body.rlike("[0-9.]{17}"), texts)
-
-
 def parse_items(responses: DataFrame) -> DataFrame:
     """One row per item, and one per failed response; copies of a response count once.
 
-    `item` is the parsed document and `raw_data` its text; `delivery` sorts in delivery order.
+    `item` is the parsed document, its numerals shielded, and `raw_data` its text with every number
+    as it was delivered. `delivery` sorts in delivery order.
     `reason` is null for an item that can be loaded. Otherwise it says why not, and `raw_text` has
     the item, or the body of a failed response, whose `item_index` is -1.
     """
@@ -63,9 +65,11 @@ def parse_items(responses: DataFrame) -> DataFrame:
         "fetched_at",
         F.when(failed, F.col("outcome")).alias("failure"),
         F.when(failed, F.col("body")).alias("failed_body"),
-        *[F.col("payload")[member].alias(name) for name, member in _PLACE_MEMBERS.items()],
+        *[
+            restore_numerals(F.col("payload")[member]).alias(name)
+            for name, member in _PLACE_MEMBERS.items()
+        ],
         F.col("payload.history").alias("history"),
-        F.when(~failed, _item_texts(F.col("body"))).alias("texts"),
     )
     items = (
         headers.select("*", F.posexplode_outer("history").alias("position", "item"))
@@ -83,7 +87,8 @@ def parse_items(responses: DataFrame) -> DataFrame:
         .when(exceeds(PLACE_LENGTHS), "too_long")
         .when(F.isnull("applicable_on"), "bad_date")
     )
-    raw_text = F.when(F.isnotnull("reason"), F.coalesce(F.to_json("item"), "failed_body"))
+    raw_data = restore_numerals(F.to_json("item"))
+    raw_text = F.when(F.isnotnull("reason"), F.coalesce(raw_data, "failed_body"))
     return items.withColumn("reason", reason).select(
         "response_id",
         "item_index",
@@ -91,7 +96,7 @@ def parse_items(responses: DataFrame) -> DataFrame:
         *PLACE,
         "applicable_on",
         "item",
-        F.coalesce(F.get("texts", "position"), F.to_json("item")).alias("raw_data"),
+        raw_data.alias("raw_data"),
         F.struct("fetched_at", "response_id", "item_index").alias("delivery"),
         "reason",
         raw_text.alias("raw_text"),

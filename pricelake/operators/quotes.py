@@ -6,7 +6,12 @@ Fuel names are open-ended: every member of a document's `fuel` object is a quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.json_values import to_price, with_json_object
+from pricelake.functions.json_values import (
+    restore_numerals,
+    shield_numerals,
+    to_price,
+    with_json_object,
+)
 from pricelake.operators.items import accepted, parse_items, resolve_deliveries
 from pricelake.operators.merge import exceeds
 from pricelake.schemas import (
@@ -31,19 +36,18 @@ _QUOTE_FIELDS = ", ".join(f"{member}: string" for member in _QUOTE_MEMBERS.value
 _QUOTES_BY_FUEL = f"map<string, struct<{_QUOTE_FIELDS}>>"
 
 
-def with_fuel(bronze: DataFrame) -> DataFrame:
-    """Add `fuel`, that member of `raw_data` as a variant; it is null only if there is none."""
-    parsed = with_json_object(bronze, "fuel", F.col("raw_data"), "struct<fuel: variant>")
+def with_fuel(bronze: DataFrame, text: str = "raw_data") -> DataFrame:
+    """Add `fuel`, that member of the column `text` as a variant; null only if there is none."""
+    parsed = with_json_object(bronze, "fuel", F.col(text), "struct<fuel: variant>")
     return parsed.withColumn("fuel", F.col("fuel.fuel"))
 
 
 def _explode_quotes(documents: DataFrame, raw_text: Column) -> DataFrame:
-    listed = documents.withColumns(
-        {
-            "_has_fuel": F.isnotnull("fuel"),
-            "_quotes": F.try_variant_get("fuel", "$", _QUOTES_BY_FUEL),
-        }
-    )
+    def as_written(_: Column, quote: Column) -> Column:
+        return F.struct(*[restore_numerals(quote[m]).alias(m) for m in _QUOTE_MEMBERS.values()])
+
+    by_fuel = F.transform_values(F.try_variant_get("fuel", "$", _QUOTES_BY_FUEL), as_written)
+    listed = documents.withColumns({"_has_fuel": F.isnotnull("fuel"), "_quotes": by_fuel})
     # Filtering after an outer explode keeps the optimizer from copying the parse into a filter.
     quotes = listed.select("*", F.explode_outer("_quotes").alias("fuel_type", "_quote")).where(
         F.isnotnull("fuel_type") | (F.col("_has_fuel") & F.isnull("_quotes"))
@@ -70,14 +74,15 @@ def parse_quotes(bronze: DataFrame) -> DataFrame:
     `reason` is null for a quote that can be loaded. Otherwise it says why not, and `raw_text` has
     the whole document. The bronze row's other columns are carried along.
     """
-    return _explode_quotes(with_fuel(bronze), F.col("raw_data")).drop("raw_data")
+    documents = with_fuel(bronze.withColumn("fuel", shield_numerals(F.col("raw_data"))), "fuel")
+    return _explode_quotes(documents, F.col("raw_data")).drop("raw_data")
 
 
 def parse_delivered_quotes(responses: DataFrame) -> DataFrame:
     """Like `parse_quotes`, for every loadable item of the responses and with its `delivery`."""
     items = accepted(parse_items(responses)).drop("endpoint", "raw_data")
     documents = items.withColumn("fuel", F.try_variant_get("item", "$.fuel", "variant"))
-    return _explode_quotes(documents, F.to_json("item")).drop("item")
+    return _explode_quotes(documents, restore_numerals(F.to_json("item"))).drop("item")
 
 
 def flatten_quotes(bronze: DataFrame) -> DataFrame:

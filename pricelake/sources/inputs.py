@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake import schemas
+from pricelake.session import prepare
 from pricelake.storage.files import Folder
 
 SCHEMAS = {
@@ -24,6 +25,9 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        prepare(self.spark)
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -70,6 +74,12 @@ class Inputs:
         """An existing flat layer: one row per city, day and fuel."""
         return self.read("silver_prices")
 
+    @property
+    def numbered_silver(self) -> DataFrame:
+        """The flat layer with each row's serial `id`, which decides between repeats of a key."""
+        reader = self.spark.read.schema(f"id bigint, {schemas.SILVER_EXPORT.toDDL()}")
+        return reader.parquet(self.path("silver_prices"))
+
     @property
     def run_log(self) -> DataFrame:
         """Audit rows of earlier runs."""

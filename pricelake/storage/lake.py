@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from pricelake import schemas
+from pricelake.session import prepare
 from pricelake.storage.scratch import scratch_folder
 from pricelake.storage.tables import KeyedTable, LogTable
 
@@ -11,6 +12,7 @@ class Lake:
     """Raw documents (bronze), flat prices (silver), aggregates (gold) and the records of runs."""
 
     def __init__(self, spark: SparkSession, root: str):
+        prepare(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = self.table(schemas.BRONZE)

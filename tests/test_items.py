@@ -7,6 +7,7 @@ from pricelake.operators.items import (
     rejected,
     with_outcome,
 )
+from pricelake.operators.quotes import parse_delivered_quotes, parse_quotes
 from tests.builders import day, item, response, responses, values
 
 # Made up for the test: bodies that are corrupted on purpose.
@@ -26,6 +27,9 @@ BROKEN_BODIES = [
     "{a: 1}",
     '{"a": NaN}',
     '{"a": 01}',
+    '{"a": 1.}',
+    '{"a": 1 2}',
+    "{1: 2}",
     '{"a": "tab\there"}',
     '{"a": 1} // note',
     "[]",
@@ -38,8 +42,9 @@ WHOLE_BODIES = ["{}", ' \r\n\t{"a": 1}\n', '{"a": 1, "a": 2}', '{"a": "\\u20b9 ]
 def test_only_one_complete_json_object_is_a_good_body(spark):
     bodies = BROKEN_BODIES + WHOLE_BODIES
     answers = responses(spark, [response(n, body=body) for n, body in enumerate(bodies)])
-    outcomes = dict(values(with_outcome(answers), "body", "outcome"))
-    assert outcomes == dict.fromkeys(BROKEN_BODIES, "bad_body") | dict.fromkeys(WHOLE_BODIES, "ok")
+    expected = dict.fromkeys(BROKEN_BODIES, "bad_body") | dict.fromkeys(WHOLE_BODIES, "ok")
+    for layout in (None, "struct<a: string>"):
+        assert dict(values(with_outcome(answers, layout), "body", "outcome")) == expected
 
 
 def test_failed_responses_are_listed_once_with_their_body(spark):
@@ -99,13 +104,26 @@ def test_texts_and_unknown_members_are_kept(spark):
 
 
 def test_numbers_keep_all_their_digits(spark):
-    numbers = ["0.0", "12345678901234567890123", "1.00499999999999999999"]
+    numbers = ["0.0", "12345678901234567890123", "1.00499999999999999999", "-0", "9" * 60]
+    numbers += ["1e400", "1E-400", "100.499999999999999999e-2"]
     texts = [f'{{"applicableOn":"2024-01-01","n":{number}}}' for number in numbers]
     bodies = [f'{{"cityId": "a", "stateId": "b", "history": [{text}]}}' for text in texts]
     items = parse_items(responses(spark, [response(n, body=body) for n, body in enumerate(bodies)]))
     assert values(items, "response_id", "raw_data") == list(enumerate(texts))
 
 
+def test_numbers_in_text_members_and_prices_are_read_as_written(spark):
+    quote = '{"retailPrice": 100.499999999999999999e-2, "currency": 1.0, "retailUnit": "\\" 1,"}'
+    element = f'{{"applicableOn": "2024-01-01", "fuel": {{"lpg": {quote}}}}}'
+    padding = json.dumps(["\n"] * 50_000)
+    body = f'{{"x": {padding}, "cityId": 1e2, "stateId": [1.50], "history": [{element}]}}'
+    answers = responses(spark, [response(1, body=body)])
+    stored = accepted(parse_items(answers)).drop("item")
+    for quotes in (parse_delivered_quotes(answers), parse_quotes(stored)):
+        found = values(quotes, "city_id", "state_id", "retail_price", "currency", "retail_unit")
+        assert found == [("1e2", "[1.50]", 1, "1.0", '" 1,')]
+
+
 def test_delivery_order_is_time_then_response_then_position(spark):
     answers = [
         response(9, item(0, petrol=1), at=0, cityName=None),
