@@ -14,7 +14,7 @@ from pricelake.plans.training import train_and_forecast
 from pricelake.queries import analytics, ingest, loads, models, monitoring, streams
 from pricelake.session import build_session
 from pricelake.sources.inputs import Inputs
-from pricelake.sources.service import LiveService, tracked_only
+from pricelake.sources.service import LiveService
 from pricelake.storage.lake import Lake
 from pricelake.streaming import layers, monitors
 
@@ -38,6 +38,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--reports": {"required": True, "help": "new folder for the job's reports"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--keep": {"help": "folder for the model or reports that a model query also delivers"},
     "--run-id": {"help": "give the id of a stopped run to resume it (default: a new run)"},
     "--run-date": {"type": date.fromisoformat, "help": "end of the trends (default: newest day)"},
     "--live": {"action": "store_true", "help": "ask the price service instead of saved answers"},
@@ -56,6 +57,10 @@ def _run(options: Options) -> Run:
     return Run(options.run_id or Run().run_id, options.run_date)
 
 
+def _service(spark: SparkSession, options: Options) -> LiveService | None:
+    return LiveService.from_environment(spark) if options.live else None
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -65,8 +70,7 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Load the tracked cities' prices through all layers."""
-    run = _run(options)
-    service = LiveService.from_environment(spark) if options.live else None
+    run, service = _run(options), _service(spark, options)
     paths = options.input, options.lake
     daily.run_daily(spark, *paths, run.run_id, run.run_date, service=service, strict=options.strict)
 
@@ -95,9 +99,8 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 
 def _bronze(spark: SparkSession, options: Options) -> None:
     """Run the bronze stage alone."""
-    inputs = Inputs(spark, options.input)
-    responses = tracked_only(inputs.history_responses, inputs.tracked_cities)
-    stages.load_bronze(Lake(spark, options.lake), _run(options), responses)
+    lake, inputs = Lake(spark, options.lake), Inputs(spark, options.input)
+    daily.extract_tracked(lake, _run(options), inputs, _service(spark, options))
 
 
 def _silver(spark: SparkSession, options: Options) -> None:
@@ -117,6 +120,13 @@ def _metrics(spark: SparkSession, options: Options) -> None:
     stages.publish_sizes(lake, run)
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold the layers' patches and adopted files into fresh files."""
+    lake = Lake(spark, options.lake)
+    for table in (lake.bronze, lake.silver, lake.state_analytics):
+        table.rewrite()
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep tables current as input files arrive."""
     table, start = STREAMS[options.stream]
@@ -140,7 +150,8 @@ def _forecast(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(QUERIES[options.query](spark, options.input), options.output)
+    folder = {"output_folder": options.keep} if options.keep else {}
+    _deliver(QUERIES[options.query](spark, options.input, **folder), options.output)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
@@ -155,14 +166,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str
     "first-load": (_first_load, ["--input", *_RUN]),
     "replay": (_replay, ["--input", "--lake"]),
     "rebuild": (_rebuild, _RUN),
-    "bronze": (_bronze, ["--input", *_RUN]),
+    "bronze": (_bronze, ["--input", *_RUN, "--live"]),
     "silver": (_silver, [*_RUN, "--strict"]),
     "gold": (_gold, _RUN),
     "metrics": (_metrics, _RUN),
+    "compact": (_compact, ["--lake"]),
     "stream": (_stream, ["stream", "--input", "--lake", "--every"]),
     "showcase": (_showcase, ["--lake", "--reports"]),
     "forecast": (_forecast, ["--lake", "--reports"]),
-    "query": (_query, ["query", "--input", "--output"]),
+    "query": (_query, ["query", "--input", "--output", "--keep"]),
     "sql": (_sql, ["statement", "--lake", "--output"]),
 }
 
@@ -179,7 +191,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
     catalogue = commands.choices["query"]
     catalogue.formatter_class = argparse.RawDescriptionHelpFormatter
     catalogue.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
-    return parser.parse_args(arguments)
+    options = parser.parse_args(arguments)
+    if getattr(options, "keep", None):
+        if "output_folder" not in inspect.signature(QUERIES[options.query]).parameters:
+            parser.error(f"{options.query} delivers nothing to keep")
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -52,23 +52,31 @@ def conform(rows: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame
     return _refuse(fit_schema(stamped, spec.schema, defaults), F.coalesce(*problems), spec)
 
 
+def has_repeated_keys(rows: DataFrame, spec: TableSpec) -> bool:
+    """Whether two rows share a key, which must have a day in it.
+
+    Days are set as bits of 64-day masks, so up to 64 rows shuffle as one; a repeat shows as more
+    rows than bits.
+    """
+    day, *others = spec.storage_order
+    masks = rows.groupBy(*others, F.shiftright(F.unix_date(day), 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"bit_or(shiftleft(1L, unix_date({day}) & 63))").alias("days"),
+    )
+    return masks.agg(F.count_if(F.col("rows") > F.bit_count("days"))).first()[0] > 0
+
+
 def merge(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Upsert `incoming` into `stored`: insert new keys, update shared ones, delete nothing.
 
     A shared key changes only the columns that the table's `on_conflict` names, and an incoming
     null is a value like any other. A key that comes in twice fails the write.
-
-    The sides are paired by an aggregate rather than a join, so that a table split by day can be
-    partitioned by ranges of day and key. That one shuffle spreads a large day over many tasks and
-    leaves the rows in the order in which they are written; a join would need a second.
     """
     key = spec.storage_order
     others = [name for name in spec.schema.names if name not in key]
     both = stored.select(*key, F.struct(*others).alias("stored")).unionByName(
         incoming.select(*key, F.struct(*others).alias("incoming")), allowMissingColumns=True
     )
-    if spec.day_column:
-        both = both.repartitionByRange(*key)
     paired = both.groupBy(*key).agg(
         F.max("stored").alias("stored"),
         F.max("incoming").alias("incoming"),

@@ -19,11 +19,15 @@ def _by_report_date(prices: DataFrame) -> DataFrame:
     return priced(prices).withColumnRenamed("applicable_on", "report_date")
 
 
-def _state_totals(prices: DataFrame) -> DataFrame:
+def _state_totals(prices: DataFrame, unique_keys: bool) -> DataFrame:
     rows, price = _by_report_date(prices), F.col("retail_price")
+    repeats = Window.partitionBy("city_id", *STATE_KEY).orderBy("city_id")
+    is_first = F.lit(True) if unique_keys else F.row_number().over(repeats) == 1
+    rows = rows.withColumn("is_first", is_first)
     name = F.max("state_name").alias("state_name")
     totals = [
         F.count("*").alias("rows"),
+        F.count_if("is_first").alias("cities"),
         F.sum(price).alias("total"),
         F.sum(price * price).alias("squares"),
         F.min(price).alias("min_price"),
@@ -36,39 +40,20 @@ def _state_totals(prices: DataFrame) -> DataFrame:
     by_name = rows.groupBy(*STATE_KEY, "state_name").agg(*totals)
     return by_name.groupBy(*STATE_KEY).agg(
         name,
-        *[F.sum(column).alias(column) for column in ("rows", "total", "squares")],
+        *[F.sum(column).alias(column) for column in ("rows", "cities", "total", "squares")],
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
     )
 
 
-def has_repeated_keys(prices: DataFrame) -> bool:
-    """Whether any city has two rows for one day and fuel.
-
-    A series' days are set as bits of 64-day masks, so up to 64 rows shuffle as one; a repeat shows
-    as more rows than bits.
-    """
-    masks = prices.groupBy(*SERIES_KEY, F.shiftright(F.unix_date("applicable_on"), 6)).agg(
-        F.count("*").alias("rows"),
-        F.expr("bit_or(shiftleft(1L, unix_date(applicable_on) & 63))").alias("days"),
-    )
-    return masks.agg(F.count_if(F.col("rows") > F.bit_count("days"))).first()[0] > 0
-
-
 def state_statistics(prices: DataFrame, *, unique_keys: bool = False) -> DataFrame:
     """Mean, range, sample deviation and distinct cities per state, day and fuel, over priced rows.
 
-    Rows count as cities unless a key repeats, as a distinct count would shuffle every row. Pass
-    `unique_keys` to skip that check where it is known; a stream must. A deviation too large for
-    its column is null rather than the end of the run.
+    Telling cities apart shuffles every row. Where no key can repeat, pass `unique_keys` to count
+    rows instead; a stream must. A deviation too large for its column is null rather than the end
+    of the run.
     """
-    totals, rows, total = _state_totals(prices), F.col("rows"), F.col("total")
-    if unique_keys or not has_repeated_keys(prices):
-        totals = totals.withColumn("cities", rows)
-    else:
-        groups = _by_report_date(prices).groupBy(*STATE_KEY)
-        cities = groups.agg(F.count_distinct("city_id").alias("cities"))
-        totals = totals.join(cities, list(STATE_KEY), "left")
+    totals, rows, total = _state_totals(prices, unique_keys), F.col("rows"), F.col("total")
     deviation = sample_deviation(rows, total, F.col("squares"))
     return totals.select(
         "state_id",

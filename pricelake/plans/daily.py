@@ -1,7 +1,9 @@
 """Whole loads: the daily run, the first load, catching up day by day, and rebuilding."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,15 @@ from pricelake.functions.clock import time_literal
 from pricelake.operators.run_log import MAX_ATTEMPTS
 from pricelake.operators.selection import distinct_days
 from pricelake.plans.runs import Run, resume
-from pricelake.plans.stages import load_bronze, load_gold, load_silver, publish_metrics
+from pricelake.plans.stages import (
+    fetch_to_bronze,
+    load_bronze,
+    load_gold,
+    load_silver,
+    publish_metrics,
+)
 from pricelake.sources.inputs import Inputs
-from pricelake.sources.service import PriceService, city_list, history_requests, tracked_only
+from pricelake.sources.service import PriceService, city_list, tracked_only
 from pricelake.storage.lake import Lake
 from pricelake.storage.tables import KeyedTable, Version
 
@@ -22,7 +30,7 @@ ADOPTABLE = ("bronze_prices", "silver_prices", "etl_run_log")
 def adopt(lake: Lake, inputs: Inputs, *tables: str) -> Lake:
     """Start the lake's tables from the named input tables; those that exist stay as they are.
 
-    Bronze and silver are not copied: a day moves into the lake when it is first written.
+    Bronze and silver are not copied: they are read where they lie, and only changes are written.
     """
     if "bronze_prices" in tables:
         lake.bronze.create(adopt=inputs.path("bronze_prices"))
@@ -46,8 +54,14 @@ def load_delivery(
     A stage that fails stops the run. Calling again with the same run goes on from that stage, up
     to `max_attempts` times in all.
     """
+    _run_stages(lake, run, partial(load_bronze, lake, run, responses), strict, max_attempts)
+
+
+def _run_stages(
+    lake: Lake, run: Run, bronze: Callable[[], object], strict: bool, max_attempts: int
+) -> None:
     stages = {
-        "bronze": lambda: load_bronze(lake, run, responses),
+        "bronze": bronze,
         "silver": lambda: load_silver(lake, run, strict=strict),
         "gold": lambda: load_gold(lake, run),
     }
@@ -55,6 +69,15 @@ def load_delivery(
     publish_metrics(lake, run)
 
 
+def extract_tracked(lake: Lake, run: Run, inputs: Inputs, service: PriceService | None) -> None:
+    """The bronze stage for the tracked cities: from `service`, or else from saved responses."""
+    cities = inputs.tracked_cities if inputs.has("tracked_cities") else city_list(lake.spark)
+    if service is None:
+        load_bronze(lake, run, tracked_only(inputs.history_responses, cities))
+    else:
+        fetch_to_bronze(lake, run, service, cities)
+
+
 def run_daily(
     spark: SparkSession,
     input_folder: str,
@@ -73,14 +96,8 @@ def run_daily(
     """
     inputs, lake, run = Inputs(spark, input_folder), Lake(spark, lake_root), Run(run_id, run_date)
     adopt(lake, inputs, *filter(inputs.has, ["bronze_prices", "silver_prices"]))
-    cities = inputs.tracked_cities if inputs.has("tracked_cities") else city_list(spark)
-    if service is None:
-        responses = inputs.history_responses
-    else:
-        if not lake.responses.has(run.entry):
-            lake.responses.append(service.responses(history_requests(cities)), run.entry)
-        responses = lake.responses.read(run.entry)
-    load_delivery(lake, run, tracked_only(responses, cities), strict=strict)
+    bronze = partial(extract_tracked, lake, run, inputs, service)
+    _run_stages(lake, run, bronze, strict, MAX_ATTEMPTS)
     return lake
 
 

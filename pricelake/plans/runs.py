@@ -91,12 +91,6 @@ def _log_attempt(lake: Lake, run: Run, layer: str, attempt: Attempt, error: str
     lake.run_log.append(one_row.withColumns(row), f"{run.entry}/{layer}-{number}")
 
 
-def first_started_at(lake: Lake, run: Run, layer: str) -> datetime | None:
-    """When the run first tried a stage, if it has."""
-    first = lake.run_log.read(f"{run.entry}/{layer}-1").first()
-    return first and first.start_time
-
-
 def resume(
     lake: Lake,
     run: Run,

@@ -14,10 +14,11 @@ from pricelake.operators.quotes import latest_quotes, parse_delivered_quotes, pa
 from pricelake.operators.regions import national_figures, state_statistics
 from pricelake.operators.selection import day_literal, on_latest_day
 from pricelake.operators.trends import price_trends
-from pricelake.plans.runs import Attempt, Run, audited, first_started_at
+from pricelake.plans.runs import Attempt, Run, audited
 from pricelake.session import side_by_side
+from pricelake.sources.service import PriceService, city_list, history_requests, tracked_only
 from pricelake.storage.lake import Lake
-from pricelake.storage.scratch import cached
+from pricelake.storage.scratch import cached, materialize
 from pricelake.storage.tables import LogTable
 
 DATA_SOURCE = "price_service"
@@ -43,44 +44,78 @@ def _tally(checked: DataFrame, attempt: Attempt) -> list[date]:
     return list(rows_by_day)
 
 
-def load_bronze(lake: Lake, run: Run, responses: DataFrame) -> Attempt:
-    """Upsert the items of `responses` into bronze, and quarantine what cannot be loaded."""
-    with (
-        audited(lake, run, "bronze") as attempt,
-        cached(parse_items(responses).drop("item")) as items,
-    ):
+def _land(lake: Lake, run: Run, responses: DataFrame, attempt: Attempt) -> None:
+    with cached(parse_items(responses).drop("item")) as items:
         days = _tally(items, attempt)
         if attempt.rejected:
             quarantine(lake.item_rejects, run, items)
         lake.bronze.upsert(latest_documents(accepted(items)), attempt.started_at, days=days)
+
+
+def load_bronze(lake: Lake, run: Run, responses: DataFrame) -> Attempt:
+    """Upsert the items of `responses` into bronze, and quarantine what cannot be loaded."""
+    with audited(lake, run, "bronze") as attempt:
+        _land(lake, run, responses, attempt)
+    return attempt
+
+
+def fetch_to_bronze(
+    lake: Lake,
+    run: Run,
+    service: PriceService,
+    cities: DataFrame | None = None,
+    default_cities: DataFrame | None = None,
+) -> Attempt:
+    """Ask the service for the cities' histories and load them, all within the audited stage.
+
+    An absent or empty list means `default_cities`, or else six large ones. The answers, failed ones
+    too, are kept in the lake, so a retry does not ask again.
+    """
+    with audited(lake, run, "bronze") as attempt:
+        if not lake.responses.has(run.entry):
+            if cities is None or cities.isEmpty():
+                cities = city_list(lake.spark) if default_cities is None else default_cities
+            answers = service.responses(history_requests(cities))
+            lake.responses.append(tracked_only(answers, cities), run.entry)
+        _land(lake, run, lake.responses.read(run.entry), attempt)
     return attempt
 
 
-def _screen_quotes(
-    lake: Lake, run: Run, quotes: DataFrame, attempt: Attempt, strict: bool = False
-) -> list[date]:
+def _screen_quotes(lake: Lake, run: Run, quotes: DataFrame, attempt: Attempt) -> list[date]:
     days = _tally(quotes, attempt)
     if attempt.rejected:
         quarantine(lake.quote_rejects, run, quotes)
-        if strict:
-            raise FaultyDocuments(f"{attempt.rejected} faults, listed in quote_rejects")
     return days
 
 
+def _stored_quotes(lake: Lake, documents: DataFrame) -> DataFrame:
+    documents = documents.drop("first_delivery")
+    return parse_quotes(documents if lake.bronze.has_unique_keys() else one_per_day(documents))
+
+
+def _refuse_faults(lake: Lake, run: Run, attempt: Attempt) -> None:
+    with cached(rejected(_stored_quotes(lake, lake.bronze.read()))) as faults:
+        _screen_quotes(lake, run, faults, attempt)
+    if attempt.rejected:
+        raise FaultyDocuments(f"{attempt.rejected} faults, listed in quote_rejects")
+
+
 def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = False) -> Attempt:
     """Flatten bronze into silver; a stored row takes only the new price and change.
 
-    Only documents that were written since the last load are parsed, as the others would change
-    nothing. With `strict`, one faulty quote fails the stage and silver stays as it was. With
-    `rebuild`, all of bronze is read and replaces silver.
+    Only documents that were written since the last load are flattened, as the others would change
+    nothing. With `strict`, one faulty quote anywhere in bronze fails the stage and silver stays as
+    it was. With `rebuild`, all of bronze is read and replaces silver.
     """
     with audited(lake, run, "silver") as attempt:
-        documents, since, sources = lake.bronze.changes_for(None if rebuild else lake.silver)
+        if strict:
+            _refuse_faults(lake, run, attempt)
+        target = None if rebuild else lake.silver
+        documents, since, sources = lake.bronze.changes_for(target, run.entry)
         if since:
             documents = documents.where(F.col("ingestion_timestamp") >= time_literal(since))
-        # The shuffle by key also spreads the parsing, which would crowd into a few days' files.
-        with cached(parse_quotes(one_per_day(documents.drop("first_delivery")))) as quotes:
-            days = _screen_quotes(lake, run, quotes, attempt, strict)
+        with cached(_stored_quotes(lake, documents)) as quotes:
+            days = _screen_quotes(lake, run, quotes, attempt)
             if rebuild:
                 lake.silver.replace(accepted(quotes), attempt.started_at, sources=sources)
             else:
@@ -103,13 +138,19 @@ def load_silver_from_responses(lake: Lake, run: Run, responses: DataFrame) -> At
     return attempt
 
 
-def refresh_state_analytics(lake: Lake, written_at: datetime, *, rebuild: bool = False) -> None:
-    """Upsert the statistics of the days that silver has written since the last refresh.
+def refresh_state_analytics(
+    lake: Lake, run: Run, written_at: datetime, *, rebuild: bool = False
+) -> None:
+    """Upsert the statistics of the groups in which silver has written since the last refresh.
 
     A published row is never withdrawn: a group that has lost all its prices keeps its numbers.
     """
     table = lake.state_analytics
-    prices, _, sources = lake.silver.changes_for(None if rebuild else table)
+    prices, since, sources = lake.silver.changes_for(None if rebuild else table, run.entry)
+    if since:
+        group = ["state_id", "applicable_on", "fuel_type"]
+        written = prices.where(F.col("processed_timestamp") >= time_literal(since))
+        prices = prices.join(materialize(written.select(group).distinct()), group, "left_semi")
     write = table.replace if rebuild else table.upsert
     states = state_statistics(prices, unique_keys=lake.silver.has_unique_keys())
     write(states, written_at, sources=sources)
@@ -127,16 +168,15 @@ def load_gold(lake: Lake, run: Run, *, rebuild: bool = False) -> Attempt:
     with audited(lake, run, "gold") as attempt:
         side_by_side(
             lake.spark,
-            lambda: refresh_state_analytics(lake, attempt.started_at, rebuild=rebuild),
+            lambda: refresh_state_analytics(lake, run, attempt.started_at, rebuild=rebuild),
             lambda: refresh_trends(lake, attempt.started_at, run.run_date),
         )
-        # An earlier attempt may have stored one table before it failed on the other.
-        since = time_literal(first_started_at(lake, run, "gold") or attempt.started_at)
         states, trends = (
-            table.read().select("computed_timestamp")
+            table.last_written().select("computed_timestamp")
             for table in (lake.state_analytics, lake.price_trends)
         )
-        attempt.processed = states.union(trends).where(F.col("computed_timestamp") >= since).count()
+        is_new = F.col("computed_timestamp") == time_literal(attempt.started_at)
+        attempt.processed = states.union(trends).where(is_new).count()
     return attempt
 
 

@@ -126,7 +126,7 @@ def merged_bronze(responses: str) -> str:
     )"""
 
 
-def merged_silver(new_rows: str) -> str:
+def merged_silver(new_rows: str, stored: str = "silver_prices") -> str:
     """The stored flat layer after the rows are upserted, as a subquery."""
     return f"""(
     SELECT city_id, {_from_stored("city_name", "state_id", "state_name")}, applicable_on, fuel_type,
@@ -135,7 +135,7 @@ def merged_silver(new_rows: str) -> str:
         {_from_stored("change_interval", "retail_unit", "currency")},
         CASE WHEN old.city_id IS NULL THEN 'inserted'
              WHEN new.city_id IS NULL THEN 'kept' ELSE 'updated' END AS action
-    FROM silver_prices AS old
+    FROM {stored} AS old
     FULL JOIN {new_rows} AS new USING (city_id, applicable_on, fuel_type)
     )"""
 

@@ -1,6 +1,8 @@
 """Stages and whole loads, each run in a new lake and read back from what it stored."""
 
 from contextlib import suppress
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,12 @@ from pricelake.functions.clock import utc_now
 from pricelake.operators.merge import upsert_action
 from pricelake.operators.metrics import published_figures
 from pricelake.operators.regions import latest_state_statistics, state_statistics
-from pricelake.operators.selection import recent_priced
+from pricelake.operators.selection import day_literal, recent_priced
 from pricelake.plans import daily, stages
 from pricelake.plans.runs import Run
 from pricelake.schemas import PLACE, PRICE_COLUMNS, SERIES_KEY, STATE_COLUMNS
 from pricelake.sources.inputs import Inputs
-from pricelake.sources.service import tracked_only
+from pricelake.sources.service import LiveService, SavedAnswers, city_list, tracked_only
 from pricelake.storage.lake import Lake
 from pricelake.storage.scratch import scratch_folder
 
@@ -34,6 +36,47 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.state_analytics.read().select(*STATE_COLUMNS)
 
 
+def second_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch a lake up, then load only the newest day's responses; returns that run's counts."""
+    lake = _lake_with(spark, data_dir, "bronze_prices", "silver_prices")
+    responses, fetched_on = _tracked_responses(spark, data_dir), F.col("fetched_at").cast("date")
+    (today,) = Inputs(spark, data_dir).history_responses.agg(F.max(fetched_on)).first()
+    first, second = Run(run_date=today and today - timedelta(days=1)), Run(run_date=today)
+    daily.load_delivery(lake, first, responses.where(fetched_on < day_literal(today)))
+    daily.load_delivery(lake, second, responses.where(fetched_on == day_literal(today)))
+
+    layers = [
+        ("bronze", lake.bronze, F.lit(None)),
+        ("silver", lake.silver, F.sum("retail_price")),
+        ("gold", lake.state_analytics, F.sum("avg_price")),
+    ]
+    sizes = [
+        table.read().select(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("stored_rows"),
+            total.cast("decimal(20,2)").alias("price_sum"),
+        )
+        for layer, table, total in layers
+    ]
+    audit = lake.run_log.read(second.entry).select("layer", "records_processed")
+    return audit.join(reduce(DataFrame.union, sizes), "layer")
+
+
+def live_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the live bronze stage without a key, then with saved answers; returns both attempts."""
+    inputs, lake, run = Inputs(spark, data_dir), _lake_with(spark, data_dir, "bronze_prices"), Run()
+    lists = city_list(spark, []), inputs.tracked_cities
+    with suppress(ValueError):
+        stages.fetch_to_bronze(lake, run, LiveService(spark, base_url="", access_key=""), *lists)
+    sizes = [lake.bronze.read().count()]
+    stages.fetch_to_bronze(lake, run, SavedAnswers(inputs.history_responses), *lists)
+    sizes.append(lake.bronze.read().count())
+
+    bronze_rows = F.element_at(F.lit(sizes), F.col("attempt")).cast("long").alias("bronze_rows")
+    attempts = lake.run_log.read(run.entry)
+    return attempts.select("attempt", "status", "records_processed", bronze_rows, "error_message")
+
+
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the tracked cities' responses into bronze; returns it with each row's source."""
     lake = _lake_with(spark, data_dir, "bronze_prices")
@@ -69,7 +112,7 @@ def publish_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the layers' sizes as a run's metrics, and return those."""
     lake = _lake_with(spark, data_dir, "bronze_prices", "silver_prices")
-    stages.refresh_state_analytics(lake, utc_now())
+    stages.refresh_state_analytics(lake, Run(), utc_now())
     stages.publish_sizes(lake, Run())
     return lake.metrics.read().select("metric", "value")
 
@@ -115,9 +158,10 @@ def strict_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_state_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry bronze's corrections into a published state table; returns it with each row's fate."""
     lake = _lake_with(spark, data_dir, "bronze_prices", "silver_prices")
-    lake.state_analytics.upsert(state_statistics(lake.silver.read()))
+    statistics = partial(state_statistics, unique_keys=lake.silver.has_unique_keys())
+    lake.state_analytics.upsert(statistics(lake.silver.read()))
     corrected_at = stages.load_silver(lake, Run()).started_at
-    lake.state_analytics.upsert(state_statistics(lake.silver.read()), corrected_at)
+    lake.state_analytics.upsert(statistics(lake.silver.read()), corrected_at)
     action = upsert_action("computed_timestamp", corrected_at)
     return lake.state_analytics.read().select(*STATE_COLUMNS, action.alias("action"))
 

@@ -110,3 +110,58 @@ STATES_FROM_BRONZE = f"FROM {sql.state_table(sql.BRONZE_QUOTES)}"
 RECENT_PRICED = f"""
 SELECT {sql.PRICE_COLUMNS}, processed_timestamp FROM {sql.recent_priced("silver_prices")}
 """
+
+COUNTS_OF_SECOND_RUN = f"""
+WITH answers AS MATERIALIZED (
+    SELECT *, fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM history_responses) AS is_new
+    FROM {sql.TRACKED_RESPONSES}
+),
+first_silver AS MATERIALIZED
+    {sql.merged_silver(sql.valid(sql.quotes(sql.merged_bronze("(FROM answers WHERE NOT is_new)"))))},
+bronze AS MATERIALIZED {sql.merged_bronze("answers")},
+quotes AS MATERIALIZED {sql.valid(sql.quotes("bronze"))},
+new_quotes AS (FROM quotes SEMI JOIN (FROM answers WHERE is_new) USING (response_id)),
+silver AS MATERIALIZED {sql.merged_silver("quotes", "first_silver")},
+states AS {sql.state_table("silver")},
+gold AS (
+    FROM states UNION ALL
+    FROM {sql.state_table("first_silver")} ANTI JOIN states USING (state_id, report_date, fuel_type)
+),
+touched AS (
+    SELECT state_id, applicable_on AS report_date, fuel_type
+    FROM silver SEMI JOIN new_quotes USING (city_id, applicable_on, fuel_type)
+),
+trends AS (
+    SELECT city_id, fuel_type FROM silver
+    WHERE applicable_on >= (SELECT max(fetched_at)::DATE FROM history_responses) - 30
+    GROUP BY city_id, fuel_type
+    HAVING count(retail_price) >= 5
+)
+SELECT 'bronze' AS layer,
+    (SELECT count(*) FROM {sql.valid(sql.items("(FROM answers WHERE is_new)"))})
+        AS records_processed,
+    count(*) AS stored_rows, NULL::DECIMAL(20, 2) AS price_sum
+FROM bronze
+UNION ALL
+SELECT 'silver', (SELECT count(*) FROM new_quotes), count(*), sum(retail_price)::DECIMAL(20, 2)
+FROM silver
+UNION ALL
+SELECT 'gold',
+    (SELECT count(*) FROM states SEMI JOIN touched USING (state_id, report_date, fuel_type))
+        + (SELECT count(*) FROM trends),
+    count(*), sum(avg_price)::DECIMAL(20, 2)
+FROM gold
+"""
+
+_NEWEST_ANSWERS = f"""(
+FROM {sql.TRACKED_RESPONSES}
+QUALIFY row_number() OVER (PARTITION BY endpoint ORDER BY fetched_at DESC, response_id DESC) = 1
+)"""
+
+COUNTS_OF_LIVE_ATTEMPTS = f"""
+SELECT 1 AS attempt, 'failed' AS status, 0 AS records_processed, count(*) AS bronze_rows
+FROM bronze_prices
+UNION ALL
+SELECT 2, 'success', (SELECT count(*) FROM {sql.valid(sql.items(_NEWEST_ANSWERS))}), count(*)
+FROM {sql.merged_bronze(_NEWEST_ANSWERS)}
+"""

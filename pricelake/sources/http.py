@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -16,7 +17,18 @@ _ANSWERS_PER_BATCH = 100
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
-    """Status and body of a GET. A service that stalls or trickles past `timeout` is given up on."""
+    """Status and body of a GET, which is given up on `timeout` seconds after it began.
+
+    A socket's timeout starts afresh with every read, so the waiting is done apart from the reading.
+    """
+    pool = ThreadPoolExecutor(1)
+    try:
+        return pool.submit(_download, url, headers, timeout).result(timeout)
+    finally:
+        pool.shutdown(wait=False)
+
+
+def _download(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
     deadline = time.monotonic() + timeout
     request = Request(url)
     for name, value in headers.items():

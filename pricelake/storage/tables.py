@@ -3,25 +3,33 @@
 Files are never changed or removed. A write puts its rows in new folders and only then makes them
 visible with one rename, so a job that dies at any point leaves the table as it was, and a
 DataFrame read earlier keeps seeing the rows that it started with. A table has one writer at a time.
+
+An upsert writes only the rows that it delivers. Where their day is stored already, they become a
+patch beside it, which hides the older rows of the same keys when the day is read.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.functions.clock import utc_now
-from pricelake.operators.merge import conform, fit_schema, merge
+from pricelake.operators.merge import conform, fit_schema, has_repeated_keys, merge
 from pricelake.operators.selection import distinct_days, on_days
 from pricelake.schemas import TableSpec
+from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
 
+# A day with so many patches is written afresh by its next upsert, which keeps reads cheap.
+MAX_PATCHES = 16
+
 _WHOLE_TABLE = "all"
 
 
@@ -30,19 +38,31 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return fit_schema(spark.range(0).drop("id"), schema).limit(0)
 
 
+class CatchUp(NamedTuple):
+    """A run's step from one version of an upstream table to a later one."""
+
+    run: str
+    start: int
+    end: int
+
+
 @dataclass(frozen=True)
 class Version:
     """The contents of a keyed table after one write.
 
     `folders` maps each day, or the whole of a table without days, to the folder with its rows, or
-    to None while they are still in the `adopted` files. `sources` holds the version of each
-    upstream table that the rows reflect, and `written_at` the stamp of the rows last written.
+    to None while they are still in the `adopted` files, which alone may have `repeated_keys`.
+    `patches` lists each day's later writes. `sources` holds the last step taken for each upstream
+    table. The write stamped its rows `written_at`, and changed the days in `written`.
     """
 
     number: int = 0
     folders: dict[str, str | None] = field(default_factory=dict)
+    patches: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
-    sources: dict[str, int] = field(default_factory=dict)
+    repeated_keys: bool = False
+    sources: dict[str, CatchUp] = field(default_factory=dict)
+    written: dict[str, str] = field(default_factory=dict)
     written_at: str | None = None
 
     @property
@@ -60,11 +80,11 @@ class Changes(NamedTuple):
 
     rows: DataFrame
     since: datetime | None
-    sources: dict[str, int]
+    sources: dict[str, CatchUp]
 
 
 class KeyedTable:
-    """A table with a unique key. If it is split by day, an upsert rewrites only its own days."""
+    """A table with a unique key. If it is split by day, an upsert reads only its own days."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -82,45 +102,42 @@ class KeyedTable:
         self, days: Collection[date] | None = None, version: Version | None = None
     ) -> DataFrame:
         """All rows, or those of some days. A table that does not exist yet reads as empty."""
-        version, schema = version or self.version(), self.spec.schema
-        folders = version.folders
-        if days is not None:
-            folders = {day: folders[day] for day in map(str, days) if day in folders}
-        own = [f"{self.folder.path}/{name}" for name in folders.values() if name]
-        adopted_days = [date.fromisoformat(day) for day, name in folders.items() if not name]
+        version = version or self.version()
+        names = version.folders.keys() if days is None else version.folders.keys() & map(str, days)
+        patched = {day for day in names if version.patches.get(day)}
+        rows = self._unpatched(names - patched, version)
+        return rows.union(self._patched(patched, version)) if patched else rows
 
-        parts = []
-        if own:
-            reader = self._reader().option("basePath", f"{self.folder.path}/data")
-            parts.append(reader.parquet(*own))
-        if adopted_days:
-            adopted = self._reader().parquet(version.adopted)
-            parts.append(adopted.where(on_days(self.spec.day_column, adopted_days)))
-        if not parts:
-            return empty_frame(self.spark, schema)
-        return reduce(DataFrame.union, (part.select(schema.names) for part in parts))
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write as stored, with all rows of the days that it folded."""
+        return self.read(version=Version(folders=self.version().written))
 
     def has_unique_keys(self) -> bool:
-        """Whether every row has passed through a merge, as those in adopted files have not."""
-        return all(self.version().folders.values())
+        """Whether no key repeats. Adopted files are checked once, and a merge keeps it so."""
+        return not self.version().repeated_keys
 
-    def changes_for(self, target: "KeyedTable | None") -> Changes:
-        """What was written here since `target` last caught up; without a target, everything."""
-        current = self.version()
-        seen = self.version(target.version().sources.get(self.spec.name, 0) if target else 0)
-        changed = current.folders.items() - seen.folders.items()
-        since = None
-        if seen.number:
-            stamps = (self.version(n + 1).written_at for n in range(seen.number, current.number))
-            since = min((datetime.fromisoformat(stamp) for stamp in stamps if stamp), default=None)
-        rows = self.read([date.fromisoformat(day) for day, _ in changed], current)
-        return Changes(rows, since, {self.spec.name: current.number})
+    def changes_for(self, target: "KeyedTable | None", run: str) -> Changes:
+        """What was written here since `target` last caught up; without a target, everything.
+
+        A `run` that stopped after its commit is given the same changes again, and so counts them.
+        """
+        current, last = self.version(), CatchUp(run, 0, 0)
+        if target:
+            last = CatchUp(*target.version().sources.get(self.spec.name, last))
+        seen = last.start if last.run == run else last.end
+        sources = {self.spec.name: CatchUp(run, seen, current.number)}
+        if not seen:
+            return Changes(self.read(version=current), None, sources)
+        writes = [self.version(number + 1) for number in range(seen, current.number)]
+        days = {date.fromisoformat(day) for write in writes for day in write.written}
+        stamps = [datetime.fromisoformat(write.written_at) for write in writes if write.written]
+        return Changes(self.read(days, current), min(stamps, default=None), sources)
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists, empty or holding the Parquet files at `adopt`.
 
         Adopted files are taken on trust and read where they lie. They are never written to, and
-        must not change until all their days have been written here, or `rewrite` has run.
+        must not change until `rewrite` has run.
         """
         if adopt and not self.spec.day_column:
             raise ValueError(f"{self.spec.name} is not split by day; load it with replace()")
@@ -129,8 +146,14 @@ class KeyedTable:
             return
         if adopt:
             path = Folder(self.spark, adopt).path
-            days = distinct_days(self._reader().parquet(path), self.spec.day_column)
-            self.commit(Version(1, dict.fromkeys(map(str, days)), adopted=path))
+            rows = self._reader().parquet(path)
+            days, repeats = side_by_side(
+                self.spark,
+                lambda: distinct_days(rows, self.spec.day_column),
+                lambda: has_repeated_keys(rows, self.spec),
+            )
+            folders = dict.fromkeys(map(str, days))
+            self.commit(Version(1, folders, adopted=path, repeated_keys=repeats))
         else:
             self.commit(Version(1))
 
@@ -140,7 +163,7 @@ class KeyedTable:
         written_at: datetime | None = None,
         *,
         days: Collection[date] | None = None,
-        sources: Mapping[str, int] | None = None,
+        sources: Mapping[str, CatchUp] | None = None,
     ) -> None:
         """Merge `rows` in by key. Passing the `days` that they cover saves a pass over them."""
         if self.spec.day_column and days is None:
@@ -152,25 +175,27 @@ class KeyedTable:
         rows: DataFrame,
         written_at: datetime | None = None,
         *,
-        sources: Mapping[str, int] | None = None,
+        sources: Mapping[str, CatchUp] | None = None,
     ) -> None:
         """Make `rows` the whole table; no rows empty it."""
         emptied = Version(self._latest_number())
         self._merge_into(emptied, rows, written_at or utc_now(), None, sources or {})
 
     def rewrite(self) -> None:
-        """Store all rows afresh in the table's own layout, letting go of any adopted files."""
+        """Store all rows afresh, folding in all patches and letting go of any adopted files."""
         current = self.version()
         nothing = empty_frame(self.spark, self.spec.schema)
         rows = merge(self.read(version=current), nothing, self.spec)
-        self.commit(Version(current.number + 1, self._write(rows), sources=current.sources))
+        number = current.number + 1
+        self.commit(Version(number, self._write(rows, number), sources=current.sources))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes, which may be expired once no job is using them."""
         written = self.folder.subfolders("data")
         if self.spec.day_column:
             written = [day for write in written for day in self.folder.subfolders(write)]
-        unused = set(written) - set(self.version().folders.values())
+        current = self.version()
+        unused = set(written).difference(current.folders.values(), *current.patches.values())
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def commit(self, version: Version) -> None:
@@ -180,6 +205,30 @@ class KeyedTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.spec.schema)
 
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        reader = self._reader().option("basePath", f"{self.folder.path}/data")
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(names)))
+
+    def _unpatched(self, days: Collection[str], version: Version) -> DataFrame:
+        parts = []
+        if own := [version.folders[day] for day in days if version.folders[day]]:
+            parts.append(self._scan(own))
+        if foreign := [date.fromisoformat(day) for day in sorted(days) if not version.folders[day]]:
+            adopted = self._reader().parquet(version.adopted)
+            parts.append(adopted.where(on_days(self.spec.day_column, foreign)))
+        if not parts:
+            return empty_frame(self.spark, self.spec.schema)
+        return reduce(DataFrame.union, (part.select(self.spec.schema.names) for part in parts))
+
+    def _patched(self, days: Collection[str], version: Version) -> DataFrame:
+        key, columns = list(self.spec.key), self.spec.schema.names
+        patches = self._scan([name for day in days for name in version.patches[day]])
+        untouched = self._unpatched(days, version).join(patches, key, "left_anti")
+        if any(len(version.patches[day]) > 1 for day in days):
+            newest = F.max_by(F.struct(*columns), "write_id").alias("newest")
+            patches = patches.groupBy(key).agg(newest).select("newest.*")
+        return untouched.select(columns).union(patches.select(columns))
+
     def _latest_number(self) -> int:
         """Versions count up without gaps, so a few probes find the last without listing them."""
         number, step = 0, 1
@@ -196,25 +245,50 @@ class KeyedTable:
         rows: DataFrame,
         written_at: datetime,
         days: Collection[date] | None,
-        sources: Mapping[str, int],
+        sources: Mapping[str, CatchUp],
     ) -> None:
-        incoming = conform(rows, self.spec, written_at)
-        written = self._write(merge(self.read(days, base), incoming, self.spec))
+        incoming, key = conform(rows, self.spec, written_at), list(self.spec.key)
+        stored = base.folders.keys() if days is None else base.folders.keys() & map(str, days)
+        to_patch = {day for day in stored if len(base.patches.get(day, ())) < MAX_PATCHES}
+
+        def rows_of(names: Collection[str]) -> DataFrame:
+            folders = {day: base.folders[day] for day in names}
+            return self.read(version=replace(base, folders=folders))
+
+        affected = rows_of(stored - to_patch)
+        if to_patch:
+            affected = affected.unionByName(rows_of(to_patch).join(incoming, key, "left_semi"))
+        written = self._write(merge(affected, incoming, self.spec), base.number + 1)
         if days is not None and not written.keys() <= set(map(str, days)):
             raise ValueError(f"rows for {self.spec.name} lie outside the days given")
+
+        folders, patches = dict(base.folders), dict(base.patches)
+        for day, name in written.items():
+            if day in to_patch:
+                patches[day] = [*patches.get(day, ()), name]
+            else:
+                folders[day] = name
+                patches.pop(day, None)
         self.commit(
-            Version(
+            replace(
+                base,
                 number=base.number + 1,
-                folders={**base.folders, **written},
-                adopted=base.adopted,
+                folders=folders,
+                patches=patches,
                 sources={**base.sources, **sources},
+                written=written,
                 written_at=written_at.isoformat(),
             )
         )
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to folders that no version names yet, and return those by day."""
-        name, day_column = f"data/write_id=w{uuid.uuid4().hex}", self.spec.day_column
+    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
+        """Write rows to folders that no version names yet, and return those by day.
+
+        A `write_id` sorts by version. Small days share a task, and a large one is split.
+        """
+        name, day_column = f"data/write_id=w{number:010d}-{uuid.uuid4().hex}", self.spec.day_column
+        if day_column:
+            rows = rows.hint("rebalance", day_column).sortWithinPartitions(self.spec.storage_order)
         rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=day_column)
         if not day_column:
             return {_WHOLE_TABLE: name}

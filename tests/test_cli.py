@@ -22,6 +22,7 @@ def test_the_stages_one_by_one_equal_the_daily_job(spark, data_root, tmp_path):
 def test_a_loaded_lake_can_be_inspected(spark, data_root, tmp_path, capsys):
     lake = ["--lake", str(tmp_path / "a lake")]
     main(["first-load", "--input", str(data_root / "sf0.001"), *lake])
+    main(["compact", *lake])
     main(["showcase", *lake, "--reports", str(tmp_path / "reports")])
     main(["sql", "SELECT concat('stages: ', count(*)) FROM run_log", *lake])
     printed = capsys.readouterr().out
@@ -45,3 +46,8 @@ def test_the_help_says_what_every_query_does(capsys):
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--input", "."])
+
+
+def test_only_queries_with_deliverables_take_a_folder_for_them():
+    with pytest.raises(SystemExit):
+        main(["query", "silver_preview", "--input", ".", "--keep", "models"])

@@ -8,7 +8,7 @@ from pricelake.plans import daily, stages
 from pricelake.plans.runs import RetriesExhausted, Run
 from pricelake.queries import ingest, loads, loads_sql
 from pricelake.schemas import PRICE_COLUMNS, STATE_COLUMNS
-from pricelake.sources.service import DEFAULT_CITIES, LiveService
+from pricelake.sources.service import DEFAULT_CITIES, LiveService, city_list
 from pricelake.storage.lake import Lake
 from tests.builders import (
     day,
@@ -76,8 +76,8 @@ def test_corrections_apply_but_nothing_published_is_withdrawn(lake):
     petrol = lake.state_analytics.read().where("fuel_type = 'petrol'")
     assert values(petrol, "report_date", "avg_price")[:2] == [(day(0), 100), (day(1), 50)]
     assert values(lake.price_trends.read(), "fuel_type") == [("diesel",)]
-    # The second run worked on its two days only.
-    assert [records for *_, records in audit_trail(lake)[3:]] == [2, 2, 3 + 1]
+    # The second run worked on its two prices only, of whose groups one is still priced.
+    assert [records for *_, records in audit_trail(lake)[3:]] == [2, 2, 1 + 1]
     assert lake.metrics.read().select("run_name").distinct().count() == 2
 
 
@@ -87,6 +87,7 @@ def test_silver_parses_only_the_documents_written_since_its_last_load(spark, lak
         answer = response(number, item(0, lpg=1), city=city)
         stages.load_bronze(lake, Run(), responses(spark, [answer]))
     assert stages.load_silver(lake, Run()).processed == 2
+    lake.bronze.rewrite()
     assert stages.load_silver(lake, Run()).processed == 0
     assert lake.silver.read().count() == 12
 
@@ -150,6 +151,38 @@ def test_a_strict_load_is_all_or_nothing_and_is_retried_at_most_twice(lake):
     assert lake.silver.read().count() == 11
 
 
+def test_a_strict_load_sees_the_faults_that_a_lenient_one_skipped(spark, lake):
+    stages.load_bronze(lake, Run(), responses(spark, [response(1, item(0, petrol="N/A", lpg=1))]))
+    stages.load_silver(lake, Run())
+    with pytest.raises(stages.FaultyDocuments, match="1 faults"):
+        stages.load_silver(lake, Run(), strict=True)
+
+
+def test_a_stage_killed_between_commit_and_audit_row_logs_its_true_count(spark, lake, monkeypatch):
+    run = Run()
+    stages.load_bronze(lake, run, responses(spark, [WEEK]))
+    for stage in (stages.load_silver, stages.load_gold):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(lake.run_log, "append", fail)
+            stage(lake, run)
+        stage(lake, run)
+    assert audit_trail(lake)[1:] == [("silver", 1, "success", 10), ("gold", 1, "success", 12)]
+
+
+def test_a_failed_fetch_is_audited_and_stops_the_run(spark, lake, tmp_path):
+    with pytest.raises(ValueError, match="access key"):
+        daily.run_daily(spark, str(tmp_path), lake.root, "live", service=LiveService(spark, "", ""))
+    assert audit_trail(lake) == [("bronze", 1, "failed", 0)]
+
+
+def test_live_attempts_on_the_sample_tables_count_what_sql_counts(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    first, second = values(loads.live_bronze_load(spark, str(data_dir)))
+    _, expected = run_sql(loads_sql.COUNTS_OF_LIVE_ATTEMPTS, data_dir)
+    assert [first[:-1], second[:-1]] == sorted(expected)
+    assert "access key" in first[-1] and second[-1] is None
+
+
 def test_a_failure_to_publish_does_not_fail_the_run(lake, monkeypatch, caplog):
     monkeypatch.setattr(lake.metrics, "append", fail)
     load(lake, WEEK)
@@ -181,7 +214,8 @@ def test_a_rebuild_keeps_only_what_bronze_holds(spark, lake):
     assert (lake.price_trends.read().count(), lake.bronze.version()) == (2, bronze)
 
 
-def test_a_live_run_keeps_its_answers_and_does_not_ask_again(spark, tmp_path):
+def test_a_live_run_with_an_empty_list_asks_the_default_cities_once(spark, tmp_path):
+    city_list(spark, []).write.parquet(str(tmp_path / "tracked_cities.parquet"))
     history = [item(0, petrol=1)]
 
     def transport(url, headers, timeout):

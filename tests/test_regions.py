@@ -3,7 +3,8 @@ import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
 from pricelake.operators import previews, regions
-from pricelake.schemas import STATE_MEASURES
+from pricelake.operators.merge import has_repeated_keys
+from pricelake.schemas import SILVER, STATE_MEASURES
 from tests.builders import day, money, price, prices, values
 
 
@@ -62,9 +63,9 @@ def test_a_city_that_is_listed_twice_counts_once(spark):
 
 def test_repeated_keys_are_found_on_any_day(spark):
     rows = [price("a", on, 1) for on in (*range(130), -30_000)]
-    assert not regions.has_repeated_keys(prices(spark, rows))
+    assert not has_repeated_keys(prices(spark, rows), SILVER)
     for repeat in (rows[0], rows[52], rows[53], rows[-1]):
-        assert regions.has_repeated_keys(prices(spark, [*rows, repeat]))
+        assert has_repeated_keys(prices(spark, [*rows, repeat]), SILVER)
 
 
 def test_a_deviation_too_large_for_its_column_is_null(spark):

@@ -46,7 +46,7 @@ def configure(spark):
 )
 def test_json_is_parsed_once_and_in_the_jvm(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") + plan.count("from_json") == 1
     assert "Python" not in plan
 
 
@@ -68,6 +68,17 @@ def test_nothing_is_broadcast_beyond_the_threshold(plan_of, configure, query):
     assert "Cartesian" not in plan
 
 
+def test_state_statistics_start_no_job_and_scan_the_prices_once(spark, plan_of):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "only builds a plan")
+    try:
+        plan = plan_of(analytics.state_analytics)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+    assert plan.count("ReadSchema") == 1
+
+
 def test_the_trend_window_reaches_the_scan_and_ranks_are_cut_before_the_shuffle(plan_of):
     plan = plan_of(analytics.top_price_movers)
     assert "GreaterThanOrEqual(applicable_on," in plan

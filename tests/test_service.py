@@ -1,5 +1,6 @@
 import io
 import json
+import time
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
@@ -62,7 +63,7 @@ def test_live_use_needs_a_key_and_never_shows_it(spark, monkeypatch):
     monkeypatch.setenv("PRICE_SERVICE_URL", URL)
     monkeypatch.delenv("PRICE_SERVICE_KEY", raising=False)
     with pytest.raises(ValueError, match="access key"):
-        LiveService.from_environment(spark)
+        fetch_history(LiveService.from_environment(spark))
     assert KEY not in repr(LiveService(spark, URL, KEY))
 
 
@@ -109,3 +110,15 @@ def test_an_answer_that_trickles_in_is_given_up_on(monkeypatch):
     monkeypatch.setattr(http, "time", SimpleNamespace(monotonic=iter([0, 31]).__next__))
     with pytest.raises(TimeoutError):
         http.http_get(URL, {}, 30)
+
+
+def test_a_late_stall_gets_only_the_time_that_is_left(monkeypatch):
+    class Stalls(FakeAnswer):
+        def read1(self):
+            time.sleep(3)
+
+    monkeypatch.setattr(http, "urlopen", lambda request, timeout: Stalls())
+    began = time.monotonic()
+    with pytest.raises(TimeoutError):
+        http.http_get(URL, {}, 0.2)
+    assert time.monotonic() - began < 2

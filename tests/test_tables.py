@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -45,8 +46,30 @@ def test_upsert_writes_only_its_days_and_leaves_every_file(spark, lake):
     assert files.items() <= after.items()
     assert [path.parts[-2] for path in after.keys() - files] == [f"applicable_on={day(1)}"]
     assert values(snapshot, "retail_price") == [(1,), (1,), (1,)]
-    (unused,) = lake.silver.unused_folders()
-    assert str(day(1)) in unused
+    assert lake.silver.unused_folders() == []
+    lake.silver.rewrite()
+    assert len(lake.silver.unused_folders()) == 4
+
+
+def test_a_correction_on_each_old_day_writes_just_those_rows(spark, lake):
+    rows = [price(str(city), on, 1) for city in range(50) for on in range(20)]
+    lake.silver.upsert(prices(spark, rows))
+    files = parquet_files(lake.root)
+    lake.silver.upsert(prices(spark, [price(str(on), on, 2) for on in range(20)]))
+
+    added = parquet_files(lake.root).keys() - files
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 20
+    assert values(lake.silver.read().groupBy("retail_price").count()) == [(1, 980), (2, 20)]
+
+
+def test_the_newest_patch_counts_and_many_are_folded_in(spark, lake, monkeypatch):
+    monkeypatch.setattr("pricelake.storage.tables.MAX_PATCHES", 2)
+    lake.silver.upsert(prices(spark, [price("a", 0, 9, city_name="First"), price("b", 0, 9)]))
+    for amount, patches in [(5, 1), (None, 2), (7, 0), (1, 1)]:
+        lake.silver.upsert(prices(spark, [price("a", 0, amount)]))
+        stored = values(lake.silver.read(), "city_id", "city_name", "retail_price")
+        assert stored == [("a", "First", amount), ("b", None, 9)]
+        assert sum(map(len, lake.silver.version().patches.values())) == patches
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark, lake):
@@ -107,7 +130,7 @@ def test_replacing_with_nothing_empties_the_table(spark, lake):
     assert lake.silver.read().count() == 0
 
 
-def test_adopted_files_are_read_in_place_until_their_day_is_written(spark, lake, tmp_path):
+def test_adopted_files_are_read_in_place_until_they_are_rewritten(spark, lake, tmp_path):
     export = str(tmp_path / "export")
     prices(spark, [price("a", 0, 1), price("b", 0, 2), price("a", 1, 3)]).write.parquet(export)
     files = parquet_files(export)
