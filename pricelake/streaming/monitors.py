@@ -6,24 +6,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.items import accepted, resolve_deliveries, with_outcome
 from pricelake.operators.quotes import parse_delivered_quotes
-from pricelake.operators.selection import recent_priced
 from pricelake.operators.trends import current_prices
 from pricelake.plans.runs import Run
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.storage.lake import Lake
 from pricelake.storage.scratch import cached, materialize
-from pricelake.storage.tables import KeyedTable
 from pricelake.streaming.sink import start_stream
 
 
-def _board_rows(quotes: KeyedTable, series: DataFrame) -> DataFrame:
-    """The current price of each series. Only the few without a recent one need all of history."""
-    key, version = list(SERIES_KEY), quotes.version()
-    history = quotes.read(version=version)
-    recent = recent_priced(history, version.last_day).join(series, key, "left_semi")
-    settled = materialize(current_prices(recent))
-    unsettled = materialize(series.join(settled, key, "left_anti"))
-    return settled.unionByName(current_prices(history.join(unsettled, key, "left_semi")))
+def board_changes(board: DataFrame, touched: DataFrame) -> DataFrame:
+    """The board rows that the prices now holding on `touched` days replace.
+
+    Where the board's own price is `withdrawn` and no later one came, the row is not yet the answer.
+    """
+    shown = board.select(*SERIES_KEY, F.col("price_date").alias("shown_date"))
+    day, has_price = F.col("applicable_on"), F.isnotnull("retail_price")
+    return (
+        touched.join(shown, list(SERIES_KEY), "left")
+        .where(F.isnull("shown_date") | (day >= F.col("shown_date")))
+        .where(F.isnull("shown_date") | (day == F.col("shown_date")) | has_price)
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.max_by("retail_price", F.when(has_price, day)).alias("current_price"),
+            F.max(F.when(has_price, day)).alias("price_date"),
+            F.bool_and(F.isnotnull("shown_date") & ~has_price).alias("withdrawn"),
+        )
+    )
+
+
+def _refresh_board(lake: Lake) -> None:
+    changes = materialize(board_changes(lake.price_board.read(), lake.board_quotes.last_written()))
+    rows, withdrawn = changes.where("NOT withdrawn").drop("withdrawn"), changes.where("withdrawn")
+    if not withdrawn.isEmpty():
+        history = lake.board_quotes.read().join(withdrawn, list(SERIES_KEY), "left_semi")
+        rows = rows.unionByName(current_prices(history))
+    lake.price_board.upsert(rows)
 
 
 def track_current_prices(
@@ -32,15 +49,14 @@ def track_current_prices(
     """Keep `price_board`, the latest price of every city and fuel, current from responses.
 
     A withdrawn price uncovers an earlier day's, however far back, so the price that holds for
-    each day is kept in a narrow table of its own. Only the series in a batch are looked up again.
+    each day is kept in a narrow table of its own. It is searched only after a withdrawal.
     """
 
     def write_batch(lake: Lake, _: Run, batch: DataFrame) -> None:
         quotes = accepted(parse_delivered_quotes(batch))
         with cached(resolve_deliveries(quotes, PRICE_KEY, [], ["retail_price"])) as delivered:
             lake.board_quotes.upsert(delivered)
-            series = delivered.select(*SERIES_KEY).distinct()
-            lake.price_board.upsert(_board_rows(lake.board_quotes, series))
+        _refresh_board(lake)
 
     return start_stream(responses, lake, "price_board", write_batch, every)
 

@@ -107,3 +107,13 @@ def test_the_board_follows_corrections_and_withdrawals(spark, lake, deliver):
         deliver(monitors.track_current_prices, "history_responses", responses(spark, [answer]))
         board = lake.price_board.read()
         assert values(board, "price_date", "current_price") == [expected]
+
+
+def test_a_batch_without_withdrawals_searches_no_history(spark, lake, deliver, monkeypatch):
+    monkeypatch.delattr(monitors, "current_prices")
+    first = response(1, item(0, petrol=1, lpg=1, cng=1), item(1, petrol=2, lpg=2, cng=2))
+    second = response(2, item(0, petrol=None), item(1, lpg=3, cng=None), item(2, petrol=None, cng=4))
+    for answer in (first, second):
+        deliver(monitors.track_current_prices, "history_responses", responses(spark, [answer]))
+    board = values(lake.price_board.read(), "fuel_type", "price_date", "current_price")
+    assert board == [("cng", day(2), 4), ("lpg", day(1), 3), ("petrol", day(1), 2)]
