@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import distribution, previews, profiling, regions, trends
+from pricelake.operators import distribution, previews, profiling, regions, series, trends
 from pricelake.operators.selection import of_fuels
 from pricelake.plans.showcase import inspect_layers
 from pricelake.sources.inputs import Inputs
@@ -66,6 +66,16 @@ def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return petrol.select("city_id", "city_name", "applicable_on", "fuel_type", "retail_price")
 
 
+def daily_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price in force for every city, fuel and day, carried over gaps."""
+    return series.price_calendar(Inputs(spark, data_dir).numbered_silver)
+
+
+def moving_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' mean and deviation over the 30 days before each of its prices, and that day."""
+    return series.moving_statistics(Inputs(spark, data_dir).numbered_silver)
+
+
 def fuel_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time mean, lowest and highest price of each fuel."""
     return profiling.fuel_statistics(Inputs(spark, data_dir).silver)

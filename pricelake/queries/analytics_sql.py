@@ -177,3 +177,29 @@ FROM bronze_prices
 UNION ALL SELECT 'Silver', count(*), 'Typed prices, one per city, day and fuel' FROM silver_prices
 UNION ALL SELECT 'Gold', count(*), 'Price statistics, one per state, day and fuel' FROM {_STATES}
 """
+
+_DAILY_PRICES = f"""(
+FROM {sql.PRICED} QUALIFY id = max(id) OVER (PARTITION BY city_id, applicable_on, fuel_type)
+)"""
+
+PRICE_CALENDAR = f"""
+WITH days AS (
+    SELECT city_id, fuel_type, min(applicable_on) + unnest(range(
+        (SELECT max(applicable_on) FROM silver_prices) - min(applicable_on) + 1
+    ))::INT AS applicable_on
+    FROM {sql.PRICED}
+    GROUP BY city_id, fuel_type
+)
+SELECT city_id, fuel_type, days.applicable_on AS calendar_date, state_id, retail_price,
+    prices.applicable_on AS price_date, (calendar_date - price_date)::INT AS days_carried
+FROM days ASOF JOIN {_DAILY_PRICES} AS prices USING (city_id, fuel_type, applicable_on)
+"""
+
+MOVING_STATISTICS = f"""
+SELECT city_id, today.applicable_on, fuel_type, today.retail_price, count(*)::INT AS days_count,
+    {sql.exact_mean("past.retail_price")} AS moving_avg,
+    round(stddev_samp(past.retail_price)::DECIMAL(24, 10), 4)::DECIMAL(13, 4) AS moving_std_dev
+FROM {_DAILY_PRICES} AS today JOIN {_DAILY_PRICES} AS past USING (city_id, fuel_type)
+WHERE today.applicable_on - past.applicable_on BETWEEN 0 AND 30
+GROUP BY city_id, today.applicable_on, fuel_type, today.retail_price
+"""

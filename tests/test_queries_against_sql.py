@@ -28,6 +28,7 @@ STATEMENTS = {
     ingest.bronze_rejects: ingest_sql.REJECTED_ITEMS,
     ingest.silver_rejects: ingest_sql.REJECTED_QUOTES,
     loads.daily_etl_run: loads_sql.STATES_AFTER_DAILY_RUN,
+    loads.second_daily_run: loads_sql.COUNTS_OF_SECOND_RUN,
     loads.extract_to_bronze: loads_sql.MERGED_BRONZE,
     loads.transform_to_silver: loads_sql.MERGED_SILVER,
     loads.aggregate_to_gold: analytics_sql.STATE_STATISTICS,
@@ -50,6 +51,8 @@ STATEMENTS = {
     analytics.top_price_movers: analytics_sql.TOP_MOVERS,
     analytics.current_prices: analytics_sql.CURRENT_PRICES,
     analytics.price_series: analytics_sql.PETROL_SERIES,
+    analytics.daily_price_calendar: analytics_sql.PRICE_CALENDAR,
+    analytics.moving_price_stats: analytics_sql.MOVING_STATISTICS,
     analytics.fuel_price_stats: analytics_sql.FUEL_STATISTICS,
     analytics.dataset_profile: analytics_sql.PROFILE,
     analytics.describe_prices: analytics_sql.AMOUNT_SUMMARIES,
