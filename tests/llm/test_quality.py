@@ -60,10 +60,12 @@ def test_held_out_labels_are_met_and_never_learned_from(spark, corpus_dir, tmp_p
     assert (judged.predicted == judged.quality).mean() > 0.97
 
 
-def test_the_score_weighs_lines_by_their_length(classifier):
-    scores, lines = classifier.score_texts(pa.array([f"{GOOD_LINE}\n\n{BAD_LINE}"]))
+def test_the_score_weighs_lines_by_their_length(spark, corpus_dir, classifier):
+    items = read_table(spark, corpus_dir, "benchmark").orderBy("item_id").take(3)
+    prose = " ".join(word for item in items for word in item.text.split())
+    scores, lines = classifier.score_texts(pa.array([f"{prose}\n\n{BAD_LINE}"]))
     good, bad = lines[0].as_py()
-    lengths = [len(line.replace(" ", "")) for line in (GOOD_LINE, BAD_LINE)]
+    lengths = [len(line.replace(" ", "")) for line in (prose, BAD_LINE)]
     assert good > 0.5 > bad
     assert scores[0] == pytest.approx(np.average([good, bad], weights=lengths))
 
