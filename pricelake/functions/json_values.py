@@ -12,12 +12,11 @@ _PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
 _EXPONENT_NUMBER = rf"\A *{_DIGITS}[eE][+-]?[0-9]+ *\z"
 # From the end of the last match, skip strings and punctuation up to a number that is a value.
 _NEXT_NUMERAL = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"0-9-]+)*+)'
     rf"({_DIGITS}(?:[eE][+-]?[0-9]+)?)(?=\s*+[,\]}}])"
 )
 # Two of the code points that Unicode keeps out of interchanged text for such uses.
-_NUMERAL_MARK = "\ufdd0\ufdef"
-_MARKED_NUMERAL = rf'"{_NUMERAL_MARK}([-+.0-9eE]++)"|\A{_NUMERAL_MARK}'
+_OPENS, _CLOSES = "\ufdd0", "\ufdef"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,13 +25,13 @@ def shield_numerals(text: Column) -> Column:
 
     Text that was not valid JSON stays invalid.
     """
-    return F.regexp_replace(text, _NEXT_NUMERAL, f'$1"{_NUMERAL_MARK}$2"')
+    return F.regexp_replace(text, _NEXT_NUMERAL, f'$1"{_OPENS}$2{_CLOSES}"')
 
 
 def restore_numerals(text: Column) -> Column:
     """A member or the JSON text of a shielded value, with its numbers as they were written."""
-    restored = F.regexp_replace(text, _MARKED_NUMERAL, "$1")
-    return F.when(text.contains(_NUMERAL_MARK), restored).otherwise(text)
+    unquoted = F.replace(F.replace(text, F.lit(f'"{_OPENS}')), F.lit(f'{_CLOSES}"'))
+    return F.btrim(unquoted, F.lit(_OPENS + _CLOSES))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
