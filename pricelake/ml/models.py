@@ -20,12 +20,12 @@ from pricelake.storage.files import Folder
 from pricelake.storage.scratch import shared_folder
 
 # The most values of one feature that trees can tell apart. Beyond that MLlib cuts it at quantiles.
-MAX_BINS = 2048
+MAX_BINS = 1024
 MIN_BOOSTED_LEAF = 20
 
 _TREES_PER_PART = 25
 # Every level of every tree is a job, so a task needs enough rows to be worth its start.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 50_000, 2_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
 
 
 class Forest(NamedTuple):
