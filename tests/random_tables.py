@@ -80,4 +80,6 @@ def write_random_tables(folder, seed):
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+        if name == "silver_prices":
+            table = table.append_column("id", pa.array(range(len(rows))))
         pq.write_table(table, folder / f"{name}.parquet")
