@@ -185,7 +185,7 @@ def _chunks(rows: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that squares stay finite."""
+    """Equally long vectors as doubles, each scaled by a power of two to keep squares finite."""
     vectors = from_lists(rows["embedding"])[0].reshape(len(rows), -1).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 

@@ -48,7 +48,7 @@ class Grammar:
         return cls(n_terminals, np.concatenate(rules), lengths[n_terminals:], sequence)
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from `start` to `stop`. Only the symbols that reach into that range are opened."""
+        """The ids from `start` to `stop`. Only symbols that reach into that range are opened."""
         sizes = np.append(np.ones(self.n_terminals, np.int64), self.lengths)
         begins = offsets_of(sizes[self.sequence])
         stop = int(begins[-1] if stop is None else min(stop, begins[-1]))

@@ -32,9 +32,9 @@ _ENDED_BY = {
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related search
-    share sidebar social sponsor sponsored subscribe widget""".split()
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related search share sidebar social sponsor sponsored subscribe widget""".split()
 )
 # Words that make a class name describe a wrapper instead, as in "has-sidebar".
 _WRAPPER_WORDS = {"has", "layout", "no", "with", "without"}

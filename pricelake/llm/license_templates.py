@@ -29,8 +29,14 @@ _NAMES = {
     "CC0-1.0": ("{CC0} 1.0",),
     "CC-BY-4.0": ("{CC BY 4}.0", "a Creative Commons {Attribution 4}.0 International License"),
     "CC-BY-SA-4.0": ("{CC BY-SA 4}.0", "a Creative Commons {Attribution-ShareAlike 4}.0 License"),
-    "CC-BY-ND-4.0": ("{CC BY-ND 4}.0", "a Creative Commons {Attribution-NoDerivatives 4}.0 License"),
-    "CC-BY-NC-4.0": ("{CC BY-NC 4}.0", "a Creative Commons {Attribution-NonCommercial 4}.0 License"),
+    "CC-BY-ND-4.0": (
+        "{CC BY-ND 4}.0",
+        "a Creative Commons {Attribution-NoDerivatives 4}.0 License",
+    ),
+    "CC-BY-NC-4.0": (
+        "{CC BY-NC 4}.0",
+        "a Creative Commons {Attribution-NonCommercial 4}.0 License",
+    ),
     "CC-BY-NC-SA-4.0": ("{CC BY-NC-SA 4}.0",),
     "CC-BY-NC-ND-4.0": ("{CC BY-NC-ND 4}.0",),
 }

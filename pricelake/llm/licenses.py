@@ -101,7 +101,7 @@ class _TemplateIndex:
         for text, template, lowest, highest in self._candidates(words):
             own = hashes[words.offsets[text] : words.offsets[text + 1]]
             found[text] += self._alignments(template, own, lowest, highest)
-        return [[self._report(each, words, text) if each else [] for text, each in enumerate(found)]]
+        return [[each and self._report(each, words, text) for text, each in enumerate(found)]]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Each text, template and run of close diagonals on which enough fingerprints agree."""

@@ -260,5 +260,6 @@ def _fields(message: bytes) -> dict[int, list]:
 def _varint(message: bytes, position: int) -> tuple[int, int]:
     value, shift = 0, 0
     while message[position] >= 0x80:
-        value, shift, position = value | (message[position] & 0x7F) << shift, shift + 7, position + 1
+        value |= (message[position] & 0x7F) << shift
+        shift, position = shift + 7, position + 1
     return value | message[position] << shift, position + 1

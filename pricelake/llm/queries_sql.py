@@ -5,10 +5,12 @@ _LOWER_TEXT = """translate(coalesce(text, ''),
 
 JACCARD_COMPONENTS = rf"""
 WITH RECURSIVE
-words AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 sets AS MATERIALIZED (
     SELECT doc_id, list_distinct(
-        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, least(len(w) + 1, 2)))]
+        [array_to_string(w[i:i + 4], ' ')
+         FOR i IN range(1, greatest(len(w) - 3, least(len(w) + 1, 2)))]
     ) AS shingles
     FROM words),
 members AS MATERIALIZED (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),

@@ -69,7 +69,7 @@ class SignatureTree:
     def components(self, labels: np.ndarray, percent: int) -> np.ndarray:
         """The least label that each set reaches by links of at least `percent` Jaccard similarity.
 
-        Sets with equal labels count as linked already. Every link is checked on the sets themselves.
+        Sets with equal labels count as linked already. Every link is checked exactly.
         """
         labels = labels[self._order]
         for left, right in self._candidates(labels, percent):

@@ -129,7 +129,7 @@ class KernelSvm:
         costs: np.ndarray,
         landmarks: pa.StringArray,
     ) -> "KernelSvm":
-        """Minimise the squared hinge loss, weighted by `costs`, on the words' Nyström coordinates."""
+        """Minimise the squared hinge loss, weighted by `costs`, in Nyström coordinates."""
         strengths, axes = np.linalg.eigh(kernel(landmarks, landmarks))
         whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
         points = np.pad(kernel(words, landmarks) @ whitening, ((0, 0), (0, 1)), constant_values=1)

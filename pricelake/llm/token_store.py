@@ -55,7 +55,8 @@ class Shard(NamedTuple):
         terminals, rules, lengths, sequence = vars(self.grammar).values()
         width = 2 if terminals + len(rules) <= 1 << 16 else 4
         counts = (len(self.doc_ids), len(rules), len(sequence))
-        arrays = zip((self.doc_ids, self.n_tokens, lengths, rules, sequence), _layout(width, *counts))
+        parts = (self.doc_ids, self.n_tokens, lengths, rules, sequence)
+        arrays = zip(parts, _layout(width, *counts))
         body = (array.astype(dtype).tobytes() for array, (dtype, _) in arrays)
         return b"".join([struct.pack(_HEADER, _MAGIC, width, terminals, *counts), *body])
 
@@ -122,7 +123,7 @@ class TokenStore:
         placed.write.parquet(f"{self.folder.path}/shards")
 
     def shards(self) -> DataFrame:
-        """Per shard: `file`, `offset` and `length` in bytes, `first_doc`, `start` and `n_tokens`."""
+        """Per shard: `file`, `offset` and `length` in bytes, `first_doc`, `start`, `n_tokens`."""
         return self.spark.read.parquet(f"{self.folder.path}/shards")
 
     def read(self, with_ids: bool = True) -> DataFrame:
@@ -172,7 +173,7 @@ def _write_file(
         for shard in _shards(batches, definition, end_id, shard_tokens):
             place = {"file": name, "offset": file.tell(), "length": file.write(shard.to_bytes())}
             n_tokens = int(shard.n_tokens.sum())
-            rows.append({**place, "first_doc": shard.doc_ids[0], "start": start, "n_tokens": n_tokens})
+            rows.append(dict(place, first_doc=shard.doc_ids[0], start=start, n_tokens=n_tokens))
             start += n_tokens
     if rows:
         yield pa.RecordBatch.from_pylist(rows)

@@ -22,8 +22,11 @@ from pricelake.llm.warc_format import Record, member, records_between
 from pricelake.storage.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BUFFER_BYTES = 1 << 20
 
 # The reader's columns that hold a header as it stands.
@@ -89,7 +92,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     are null if that response is not among the records.
     """
     payload = ["payload_bytes", "payload_digest"]
-    index = materialize(records.select("record_id", "record_type", "refers_to", "page_id", *payload))
+    headers = ["record_id", "record_type", "refers_to", "page_id"]
+    index = materialize(records.select(*headers, *payload))
     responses = index.where(F.col("record_type") == "response")
     targets = responses.select("record_id", F.col("page_id").alias("refers_to"), *payload)
     revisits = (
@@ -114,7 +118,7 @@ def _members(date: datetime, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for batch in slices(batches, "payload"):
         members = (_page_member(stamp, **page) for page in batch.to_pylist())
         # A member ends with its size, whose last byte is zero below 16 MiB, as is an empty one's.
-        ending_in_zero = (each + gzip.compress(b"", mtime=0) if each[-1] else each for each in members)
+        ending_in_zero = (each + _EMPTY_MEMBER if each[-1] else each for each in members)
         yield pa.record_batch({"member": [each[:-1] for each in ending_in_zero]})
 
 

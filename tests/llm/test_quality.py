@@ -40,7 +40,8 @@ def test_forward_backward_equals_enumeration():
 
 def test_neighbours_decide_an_item_without_evidence():
     states = np.repeat(np.arange(200) % 2, 10)
-    crf = ChainCrf.fit((2.0 * states - 1)[:, None] * (np.arange(2000) % 2)[:, None], states, np.arange(0, 2001, 20))
+    evidence = (2.0 * states - 1) * (np.arange(2000) % 2)
+    crf = ChainCrf.fit(evidence[:, None], states, np.arange(0, 2001, 20))
     good = crf.posterior(np.array([[1.0], [0], [1], [-1], [0], [-1]]), np.array([0, 3, 6]))[0]
     assert good[1] > 0.9 and good[4] < 0.1
 
