@@ -118,8 +118,8 @@ def _mean(parts: Sequence[Model]) -> Column:
 
 def _with_vector(encoded: DataFrame) -> DataFrame:
     """A missing code becomes NaN; callers discard what the trees make of that."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    return assembler.transform(encoded)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return assembler.setHandleInvalid("keep").transform(encoded)
 
 
 def to_examples(encoded: DataFrame, base_price: float) -> DataFrame:
@@ -148,7 +148,8 @@ class TrainingSet(NamedTuple):
         encoded = encoding.encode(rows).select(*FEATURES, "retail_price")
         spread = encoded.repartition(max(busy, count // _MAX_TASK_ROWS), *encoded.columns)
         shared_folder(spark)
-        return cls(to_examples(spread.sortWithinPartitions(encoded.columns), mean).checkpoint(), mean)
+        ordered = spread.sortWithinPartitions(encoded.columns)
+        return cls(to_examples(ordered, mean).checkpoint(), mean)
 
     def fit(self, setting: Setting, max_bins: int) -> PipelineModel:
         """The fitted ensemble, with one stage for each of its parts."""

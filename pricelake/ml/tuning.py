@@ -84,7 +84,8 @@ def cross_validate(
     scores = defaultdict(list)
     for fold, variance in sorted(variances.items()):
         others = TrainingSet.of(rows.where(F.col("fold") != fold), encoding)
-        held_out = to_examples(encoding.encode(rows.where(F.col("fold") == fold)), others.base_price)
+        own = encoding.encode(rows.where(F.col("fold") == fold))
+        held_out = to_examples(own, others.base_price)
         for setting, error in _errors(others, held_out.checkpoint(), grid, max_bins).items():
             scores[setting].append(1 - error / variance if variance > 0 else 0.0)
     return {setting: fmean(scores[setting]) for setting in grid}
