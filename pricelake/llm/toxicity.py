@@ -4,6 +4,9 @@ One insult makes a sentence toxic and one such sentence a document, however long
 sentence's margin is that of its worst word, and training is multiple-instance learning (Andrews et
 al., 2003). All sentences of a clean document are labelled clean. Which sentences of a toxic one are
 toxic is first guessed from counts, and then decided again by each machine for the next.
+
+A long clean text may hold a word that resembles an insult by chance. Where the labels show this,
+the score also learns to weigh how many words are on the toxic side, and how densely they stand.
 """
 
 from dataclasses import dataclass
@@ -25,20 +28,22 @@ _COST = 10.0
 _WORDS_PER_PASS = 1500
 _MAX_INSULTS = 1000
 _DISGUISES_PER_INSULT = 4
+# By column of `_evidence`: those that a score needs at least, and the ridge penalties.
+_WORST_ONLY = np.array([1, 1, 0, 0])
+_PENALTIES = np.array([0, 0, 1, 1])
 # Larger slices repeat more of their words, each of which is scored once.
 _SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores texts from 0 to 1 by a logistic function of their worst sentence's margin.
+    """Scores texts from 0 to 1 by a logistic function of their margins, above all the worst.
 
     A null or empty text, or one without letters, gets the least score that any text can get.
     """
 
     svm: KernelSvm
-    slope: float
-    intercept: float
+    weights: np.ndarray
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score`, the number of `toxic_sentences` and the `worst_word`."""
@@ -56,10 +61,9 @@ class ToxicityClassifier:
         vocabulary, words, offsets, by_text = Sentences.of(texts)
         of_word = self.svm.margins(vocabulary)[words]
         of_sentence = reduce_rows(np.maximum, of_word, offsets)
-        of_text = reduce_rows(np.maximum, of_sentence, by_text, empty=self.svm.bias)
         worst = argmax_rows(of_word, offsets[by_text])
         return (
-            sigmoid(self.slope * of_text + self.intercept),
+            sigmoid(_evidence(of_word, offsets[by_text], self.svm.bias) @ self.weights),
             reduce_rows(np.add, of_sentence > 0, by_text, dtype=np.int64),
             vocabulary.take(pa.array(np.append(words, 0)[worst], mask=worst < 0)),
         )
@@ -84,17 +88,21 @@ def train_toxicity_classifier(
     training = _Training(sentences, toxic)
     svm = KernelSvm(pa.array([], pa.string()), np.zeros(0), bias=-1.0)
     if not training.is_suspect.any():
-        return ToxicityClassifier(svm, slope=10.0, intercept=0.0)
+        return ToxicityClassifier(svm, np.array([0.0, 10.0, 0.0, 0.0]))
 
     margins = training.first_guess()
     for _ in range(_PASSES):
         svm = training.fit(margins, landmarks)
         margins = svm.margins(sentences.vocabulary)
-    worst = reduce_rows(np.maximum, margins[sentences.words], training.by_text, svm.bias)
+    evidence = _evidence(margins[sentences.words], training.by_text, svm.bias)
     # Disguised insults count as toxic texts too, or the score would learn to excuse them.
-    disguised = training.random.choice(svm.margins(training.positives), toxic.sum())
-    labels = np.append(toxic, np.ones(len(disguised), bool))
-    return ToxicityClassifier(svm, *_calibrate(np.append(worst, disguised), labels))
+    disguised = evidence[toxic]
+    disguised[:, 1] = training.random.choice(svm.margins(training.positives), toxic.sum())
+    points, sides = np.vstack([evidence, disguised]), np.append(toxic, toxic[toxic])
+    # One insult is enough, unless counting them explains more of the labels.
+    choices = _calibrate(points * _WORST_ONLY, sides), _calibrate(points, sides)
+    mistakes = [np.sum((evidence @ weights > 0) != toxic) for weights in choices]
+    return ToxicityClassifier(svm, choices[np.argmin(mistakes)])
 
 
 class _Training:
@@ -169,14 +177,26 @@ def _is_original(texts: pa.StringArray) -> np.ndarray:
     return 2 * reduce_rows(np.add, is_new, offsets, dtype=np.int64) >= np.diff(offsets)
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The slope and intercept that turn margins into probabilities (Platt, 1999)."""
+def _evidence(margins: np.ndarray, offsets: np.ndarray, least: float) -> np.ndarray:
+    """Per text: 1, the worst margin, and logarithms of the positive ones' sum and of its rate."""
+    worst = reduce_rows(np.maximum, margins, offsets, empty=least)
+    total = reduce_rows(np.add, np.maximum(margins, 0), offsets)
+    per_thousand = 1000 * total / np.maximum(np.diff(offsets), 1)
+    return np.stack([np.ones(len(worst)), worst, np.log1p(total), np.log1p(per_thousand)], 1)
+
+
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The weights that turn evidence into probabilities (Platt, 1999).
+
+    More insults must never lower a score, so a column that would weigh against them is left out.
+    """
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    points = np.stack([margins, np.ones(len(margins))], 1)
 
-    def objective(line: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = points @ line
-        loss = np.sum(np.logaddexp(0, logits) - targets * logits)
-        return loss, (sigmoid(logits) - targets) @ points
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = evidence @ weights
+        loss = np.sum(np.logaddexp(0, logits) - targets * logits) + _PENALTIES @ weights**2 / 2
+        return loss, (sigmoid(logits) - targets) @ evidence + _PENALTIES * weights
 
-    return minimise(objective, 2)
+    weights = minimise(objective, len(_PENALTIES))
+    usable = np.append(True, weights[1:] >= 0)
+    return weights if usable.all() else _calibrate(evidence * usable, toxic)

@@ -65,6 +65,20 @@ def test_disguised_insults_are_caught_in_a_long_text(classifier, insult):
     assert sentences.tolist() == [1, 0]
 
 
+def test_a_stray_insult_is_excused_where_the_labels_excuse_it(spark):
+    rng = random.Random(2)
+
+    def text(n_insults):
+        words = rng.choices(HARMLESS, k=200) + rng.choices(INSULTS, k=n_insults)
+        return " ".join(rng.sample(words, len(words)))
+
+    counts = [8, 6, 1, 0, 0] * 60
+    labels = spark.createDataFrame([(i, int(n > 1)) for i, n in enumerate(counts)], LABELS)
+    classifier = train_toxicity_classifier(documents_of(spark, list(map(text, counts))), labels)
+    scores = classifier.score_texts(pa.array(map(text, (0, 1, 6, 40))))[0]
+    assert (np.diff(scores) > 0).all() and scores[1] < 0.7 <= scores[2]
+
+
 def test_sentences_end_with_marks_and_lines():
     vocabulary, words, offsets, by_text = Sentences.of(pa.array(["Ab, É1. c\nd", "", "e " + "x" * 40]))
     spelled = vocabulary.take(words).to_pylist()
