@@ -27,3 +27,30 @@ SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(other) AS component_i
 FROM sets JOIN reach USING (doc_id)
 GROUP BY doc_id
 """
+
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP = f"""
+WITH
+texts AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS w, least(len(w), 10) AS n
+    FROM benchmark),
+windows AS MATERIALIZED (
+    SELECT item_id, n,
+        unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS passage
+    FROM items WHERE n > 0),
+passages AS (
+    SELECT doc_id, n, unnest(range(1, len(w) - n + 2)) AS start,
+        unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS passage
+    FROM texts, (SELECT DISTINCT n FROM windows)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + n)) AS place
+    FROM passages JOIN windows USING (n, passage)),
+found AS (
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list_distinct(list(item_id))) AS ids
+    FROM hits GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN found USING (doc_id)
+"""

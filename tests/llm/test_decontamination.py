@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from pricelake.llm.decontamination import _Block, benchmark_overlap, decontaminate
 from pricelake.llm.queries import contamination_report
+from pricelake.llm.queries_sql import BENCHMARK_OVERLAP
 from pricelake.llm.suffix_array import STOP, SuffixArray
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
@@ -96,6 +98,15 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
     assert [row[:6] for row in sorted(contamination_report(spark, corpus_dir).collect())] == expected
 
 
+def test_the_report_equals_its_sql(spark, corpus_dir):
+    database = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
+    expected = database.sql(BENCHMARK_OVERLAP)
+    found = contamination_report(spark, corpus_dir).select(expected.columns)
+    assert sorted(found.collect()) == sorted(expected.fetchall())
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 10])
 def test_only_affected_documents_are_removed(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr("pricelake.llm.joins.MAX_BROADCAST_VALUES", broadcast_ids)
