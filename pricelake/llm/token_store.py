@@ -94,17 +94,21 @@ class TokenStore:
         end_id: int,
         shard_tokens: int = 1 << 18,
         file_documents: int = 50_000,
+        file_bytes: int = 256 << 20,
     ) -> None:
         """Store the ids of (`doc_id`, `text`) in order of `doc_id`, each text ended by `end_id`.
 
-        A shard has about `shard_tokens` ids, and a file and its task about `file_documents`. A null
-        or empty text is just the end id. Rows with one id are all stored, ordered by their text.
-        Rows without an id have no place in the order and are left out. The folder must be new.
+        A shard has about `shard_tokens` ids. There are enough files, each written by one task, that
+        the average one stays within `file_documents` and within `file_bytes` of text.
+
+        A null or empty text is just the end id. Rows with one id are all stored, ordered by their
+        text. Rows without an id cannot be ordered and are left out. The folder must be new.
         """
         if self.folder.exists():
             raise FileExistsError(self.folder.path)
         documents = id_and_text(documents).where(F.col("doc_id").isNotNull())
-        n_files = max(1, math.ceil(documents.count() / file_documents))
+        count, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        n_files = math.ceil(max(1, count / file_documents, (size or 0) / file_bytes))
         ordered = documents.repartitionByRange(n_files, "doc_id")
         ordered = ordered.sortWithinPartitions("doc_id", "text")
         definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -78,6 +78,14 @@ def test_odd_rows_over_several_files_and_shards(spark, tmp_path, tokenizer_file)
         store.write(documents, tokenizer_file, 2)
 
 
+def test_a_few_long_texts_are_spread_over_files(spark, tmp_path, tokenizer_file):
+    rows = [(doc_id, "again " * 1000) for doc_id in range(6)]
+    store = TokenStore(spark, str(tmp_path / "store"))
+    store.write(spark.createDataFrame(rows, DOCUMENTS), tokenizer_file, 2, file_bytes=12_000)
+    assert store.shards().select("file").distinct().count() == 3
+    assert sorted(store.read().collect()) == list(brute_force(rows, tokenizer_file))
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path, tokenizer_file):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(spark.createDataFrame([], DOCUMENTS), tokenizer_file, 2)
