@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.money import rounded_mean
+from pricelake.functions.money import quotient
 from pricelake.operators.selection import LOOKBACK_DAYS, day_literal, latest_day, recent_priced
 from pricelake.schemas import PRICE, RATE, SERIES_KEY
 
@@ -24,32 +24,53 @@ def current_prices(prices: DataFrame) -> DataFrame:
 
 
 def _recent_series(
-    prices: DataFrame, as_of: date | None, lookback_days: int, min_points: int
+    prices: DataFrame, as_of: date | None, lookback_days: int, min_points: int, *names: str
 ) -> DataFrame:
     """One aggregate row per series with enough recent prices; callers' plans prune what is unused.
 
     The least-squares slope per day is `rise / run`. Both are exact, with days counted from `as_of`.
+    Each of the text columns `names` gets its greatest value.
     """
     as_of = as_of or latest_day(prices)
-    price, count = F.col("retail_price"), F.count("*")
+    price = F.col("retail_price")
     day = F.datediff("applicable_on", day_literal(as_of)).cast("long")
-    days, total = F.sum(day), F.sum(price)
-    moment = F.sum(day.cast("decimal(7,0)") * price)
-    return (
+    # The maximum of a text makes Spark sort its input. Grouping by the texts first keeps the pass
+    # over the prices a hash aggregate, and leaves about one row per series to sort.
+    by_names = (
         recent_priced(prices, as_of, lookback_days)
-        .groupBy(*SERIES_KEY)
+        .groupBy(*SERIES_KEY, *names)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(day).alias("days"),
+            F.sum(day * day).alias("squares"),
+            F.sum(price).alias("total"),
+            F.sum(day.cast("decimal(7,0)") * price).alias("moment"),
+            F.count("price_change").alias("changes"),
+            F.sum("price_change").alias("change"),
+            F.min(price).alias("lowest"),
+            F.max(price).alias("highest"),
+            F.min("applicable_on").alias("first_day"),
+            F.max("applicable_on").alias("last_day"),
+            F.min_by(price, "applicable_on").alias("first_price"),
+            F.max_by(price, "applicable_on").alias("last_price"),
+        )
+    )
+    count, days = F.sum("rows"), F.sum("days")
+    total, moment = (F.sum(name).cast("decimal(24,2)") for name in ("total", "moment"))
+    mean_change = F.round(quotient(F.sum("change"), F.sum("changes")), 4)
+    return (
+        by_names.groupBy(*SERIES_KEY)
         .agg(
-            F.max("city_name").alias("city_name"),
-            F.max("state_id").alias("state_id"),
-            F.min("applicable_on").alias("trend_start_date"),
-            F.max("applicable_on").alias("trend_end_date"),
+            *[F.max(name).alias(name) for name in names],
+            F.min("first_day").alias("trend_start_date"),
+            F.max("last_day").alias("trend_end_date"),
             count.cast("int").alias("days_count"),
-            rounded_mean("price_change", 4).try_cast(RATE).alias("avg_daily_change"),
-            (F.max(price) - F.min(price)).try_cast(PRICE).alias("total_change"),
-            F.min_by(price, "applicable_on").alias("start_price"),
-            F.max_by(price, "applicable_on").alias("end_price"),
+            mean_change.try_cast(RATE).alias("avg_daily_change"),
+            (F.max("highest") - F.min("lowest")).try_cast(PRICE).alias("total_change"),
+            F.min_by("first_price", "first_day").alias("start_price"),
+            F.max_by("last_price", "last_day").alias("end_price"),
             (count * moment - days * total).cast("decimal(22,2)").alias("rise"),
-            (count * F.sum(day * day) - days * days).alias("run"),
+            (count * F.sum("squares") - days * days).alias("run"),
             (days / count).alias("mean_day"),
             (total.cast("double") / count).alias("mean_price"),
         )
@@ -74,7 +95,7 @@ def price_trends(
     minus the lowest price, not the last minus the first. A figure too large for its column is null.
     """
     per_second = F.try_divide("rise", F.col("run") * SECONDS_PER_DAY)
-    return _recent_series(prices, as_of, lookback_days, min_points).select(
+    return _recent_series(prices, as_of, lookback_days, min_points, "city_name", "state_id").select(
         "city_id",
         "city_name",
         "state_id",
@@ -113,7 +134,7 @@ def top_movers(prices: DataFrame, as_of: date | None = None, per_group: int = 5)
 
     Spark applies the rank limit in every task before the shuffle, so a large state is no hot group.
     """
-    moves = _recent_series(prices, as_of, LOOKBACK_DAYS, MIN_POINTS).withColumn(
+    moves = _recent_series(prices, as_of, LOOKBACK_DAYS, MIN_POINTS, "state_id").withColumn(
         "net_change", F.col("end_price") - F.col("start_price")
     )
     by_size = Window.partitionBy("state_id", "fuel_type").orderBy(

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -86,6 +87,12 @@ def test_the_trend_window_reaches_the_scan_and_ranks_are_cut_before_the_shuffle(
     assert "row_number(), 5, Partial" in plan
 
 
+@pytest.mark.parametrize("query", [analytics.price_trends, analytics.top_price_movers])
+def test_trends_reduce_the_prices_before_any_sort(plan_of, query):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(query), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
 def test_rows_are_numbered_across_many_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5000).select((F.col("id") % 3 == 0).alias("hot"), F.hash("id").alias("tie"))
