@@ -71,11 +71,11 @@ def _sweep(emissions: np.ndarray, moves: np.ndarray, places: np.ndarray) -> np.n
     The running products of the 2 x 2 step matrices double their reach in each pass, so even a
     chain of a million items takes twenty passes.
     """
-    products = np.where(places[:, None, None] > 0, moves, 1) * emissions[:, None, :]
+    products = np.ascontiguousarray(np.where(places > 0, moves[:, :, None], 1) * emissions.T)
     reach, items = 1, np.flatnonzero(places)
     while len(items):
-        longer = products[items - reach] @ products[items]
-        products[items] = longer / longer.sum((1, 2), keepdims=True)
+        longer = np.einsum("abi,bci->aci", products.take(items - reach, 2), products.take(items, 2))
+        products[:, :, items] = longer / longer.sum((0, 1))
         reach *= 2
         items = items[places[items] >= reach]
-    return products[:, 0] / products[:, 0].sum(1, keepdims=True)
+    return (products[0] / products[0].sum(0)).T
