@@ -18,6 +18,8 @@ _PROSE_MARKS = b".,;:?'\"()-"
 _SHORT_WORD_BYTES = 3
 # The memory that a line's features take in training, in terms of bytes of text.
 _LINE_COST = 100
+# The mean number of lines in a run that is moved to another training text.
+_RUN_LINES = 3
 
 _LETTER, _CAPITAL, _DIGIT, _PROSE_MARK, _SYMBOL, _UNCOUNTED = range(6)
 
@@ -57,7 +59,7 @@ class QualityClassifier:
     def score_texts(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's length-weighted mean of its lines' marginals, and those marginals."""
         lines = _Lines.of(texts)
-        good = self.crf.posterior(lines.features, lines.offsets)[0].clip(0, 1)
+        good = self.crf.posterior(lines.features(), lines.offsets)[0].clip(0, 1)
         total = reduce_rows(np.add, lines.lengths, lines.offsets, empty=1)
         score = reduce_rows(np.add, good * lines.lengths, lines.offsets) / total
         return score, to_lists(good, lines.offsets)
@@ -68,23 +70,34 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn from a sample of at most `max_documents` labelled texts and `max_bytes`.
 
-    `labels` has `doc_id` and `label`, 1 for good. Every line inherits its document's label. Without
-    any labelled text, each line is good with probability one half.
+    `labels` has `doc_id` and `label`, 1 for good. Every line inherits its document's label. No such
+    text ever turns from good to bad, so the field learns from texts spliced together from runs of
+    their lines. Without any labelled text, each line is good with probability one half.
     """
     size = F.octet_length("text") + _LINE_COST * F.regexp_count("text", F.lit("\n"))
     sample = labelled_sample(documents, labels, max_documents, size, max_bytes)
-    parts = [_Lines.of(texts_of(batch)) for batch in slices(sample.to_batches())]
-    parts = parts or [_Lines.of(pa.array([], pa.string()))]
-    counts = np.concatenate([np.diff(part.offsets) for part in parts])
-    features = np.concatenate([part.features for part in parts])
-    states = np.repeat(sample["label"].to_numpy(), counts)
-    return QualityClassifier(ChainCrf.fit(features, states, offsets_of(counts)))
+    return QualityClassifier(_fit(sample))
+
+
+def _fit(sample: pa.Table) -> ChainCrf:
+    lines = _Lines.joined([_Lines.of(texts_of(batch)) for batch in slices(sample.to_batches())])
+    states = np.repeat(sample["label"].to_numpy(), np.diff(lines.offsets))
+    order = _shuffled_runs(lines.offsets)
+    return ChainCrf.fit(lines.reordered(order).features(), states[order], lines.offsets)
+
+
+def _shuffled_runs(offsets: np.ndarray) -> np.ndarray:
+    """A repeatable order of all lines in which only short runs of each text stay together."""
+    random, count = np.random.default_rng(0), offsets[-1]
+    starts_run = changes(owners(offsets)) | (random.random(count) < 1 / _RUN_LINES)
+    return np.argsort(random.permutation(count)[np.cumsum(starts_run) - 1], kind="stable")
 
 
 class _Lines(NamedTuple):
-    """The lines of some texts: features, characters other than white space, offsets by text."""
+    """The lines of some texts: form, words, characters other than white space, offsets by text."""
 
-    features: np.ndarray
+    form: np.ndarray
+    n_words: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
 
@@ -102,13 +115,25 @@ class _Lines(NamedTuple):
         lengths = np.diff(by_byte) - uncounted
 
         shares = [count / lengths for count in counts] + _word_shares(words, by_word, offsets)
-        own = np.sqrt(np.stack([np.ones(len(lengths)), *shares], 1))
-        # A share says more the longer the line is.
-        weighted = own * np.log1p(np.diff(by_word))[:, None] / 2
+        form = np.sqrt(np.stack([np.ones(len(lengths)), *shares], 1))
+        return cls(form, np.diff(by_word), lengths, offsets)
+
+    @classmethod
+    def joined(cls, parts: list["_Lines"]) -> "_Lines":
+        *columns, offsets = zip(cls.of(pa.array([], pa.string())), *parts)
+        counts = np.concatenate([np.diff(each) for each in offsets])
+        return cls(*map(np.concatenate, columns), offsets_of(counts))
+
+    def reordered(self, order: np.ndarray) -> "_Lines":
+        return _Lines(self.form[order], self.n_words[order], self.lengths[order], self.offsets)
+
+    def features(self) -> np.ndarray:
+        """Each line's form and that of its neighbours; a share says more the longer the line is."""
+        weighted = self.form * np.log1p(self.n_words)[:, None] / 2
         before, after = np.roll(weighted, 1, 0), np.roll(weighted, -1, 0)
-        is_first = changes(owners(offsets))
+        is_first = changes(owners(self.offsets))
         before[is_first], after[np.roll(is_first, -1)] = 0, 0
-        return cls(np.hstack([own, weighted, before / 4, after / 4]), lengths, offsets)
+        return np.hstack([self.form, weighted, before / 4, after / 4])
 
 
 def _count(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -71,6 +71,16 @@ def test_the_score_weighs_lines_by_their_length(spark, corpus_dir, classifier):
     assert scores[0] == pytest.approx(np.average([good, bad], weights=lengths))
 
 
+def test_good_and_bad_lines_are_told_apart_within_one_text(spark, corpus_dir, classifier):
+    labels = read_table(spark, corpus_dir, "labels").where("crc32(string(doc_id)) % 5 = 0")
+    unseen = read_table(spark, corpus_dir, "documents").join(labels.where("quality = 1"), "doc_id")
+    lines = {line for row in unseen.collect() for line in row.text.split("\n")}
+    prose = sorted(line for line in lines if len(line.split()) >= 20)
+    _, scores = classifier.score_texts(pa.array([f"{BAD_LINE}\n{p}\n{BAD_LINE}!" for p in prose]))
+    is_good = np.array(scores.to_pylist()) > 0.5
+    assert is_good[:, 1].mean() > 0.9 and not is_good[:, ::2].any()
+
+
 def test_odd_texts_get_scores(spark, classifier):
     texts = [*ODD_TEXTS, f"{GOOD_LINE}\n" * 20_000, GOOD_LINE, GOOD_LINE, BAD_LINE]
     documents = with_clashing_columns(documents_of(spark, texts), "score", "label")
