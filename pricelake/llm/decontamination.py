@@ -43,25 +43,27 @@ def benchmark_overlap(
     The benchmark is sent to the tasks in blocks of about `block_bytes`, one pass each.
 
     Null texts have no words, and items without words match nothing. An item without an id hits
-    words but is not listed. A document's id must stand for one text; repeated rows give one row,
-    as do all rows without an id.
+    words but is not listed. A document's id must stand for one text; repeated rows give one row.
+    Rows without an id are told apart by a hash of their texts.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     fields = f"n_words long, spans array<{_SPAN}>, item_ids array<string>, longest_match long"
+    stand_in = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("stand_in")
     passes = [
-        materialize(map_texts(documents, block.search, fields, _SHARD_BYTES))
+        materialize(map_texts(documents, block.search, fields, _SHARD_BYTES, [stand_in]))
         for block in _blocks(benchmark, window, block_bytes)
     ]
-    found = reduce(DataFrame.union, passes).groupBy("doc_id")
+    # Sets hold one entry per pass, however often a row is repeated.
+    found = reduce(DataFrame.union, passes).groupBy("doc_id", "stand_in")
     found = found.agg(
         F.max("n_words").alias("n_words"),
-        _united(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        _united(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.max("longest_match").alias("longest_match"),
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
-    return found.withColumn("n_hit", n_hit)
+    return found.withColumn("n_hit", n_hit).drop("stand_in")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

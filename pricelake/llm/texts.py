@@ -65,16 +65,22 @@ def map_texts(
     compute: Callable[[pa.StringArray], Sequence],
     fields: str,
     max_bytes: int = SLICE_BYTES,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per document, without a shuffle: `doc_id` and the `fields` that `compute` returns."""
-    schema = StructType.fromDDL(f"doc_id long, {fields}")
+    """One row per document, without a shuffle: `doc_id` and the `fields` that `compute` returns.
+
+    Any expressions over `doc_id` and `text` that are given as `beside` stand between the two.
+    """
+    rows = id_and_text(documents).select("*", *beside)
+    schema = StructType.fromDDL(f"{rows.drop('text').schema.toNullable().toDDL()}, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=max_bytes):
-            yield pa.record_batch([batch["doc_id"], *compute(texts_of(batch))], arrow_schema)
+            kept = batch.drop_columns("text").columns
+            yield pa.record_batch([*kept, *compute(texts_of(batch))], arrow_schema)
 
-    return id_and_text(documents).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def filter_texts(

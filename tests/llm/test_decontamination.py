@@ -87,6 +87,18 @@ def test_a_benchmark_in_blocks_with_odd_rows(spark):
     assert found == [(*row, len(row[1])) for row in brute_force(texts, items)]
 
 
+def test_texts_without_an_id_are_reported_apart(spark):
+    rows = [(None, "the red fox"), (None, "red fox and a hen"), (None, None), (1, "red fox")] * 50
+    benchmark = spark.createDataFrame([(7, "Red fox.")], ITEMS)
+    found = benchmark_overlap(spark.createDataFrame(rows, DOCUMENTS), benchmark).orderBy("n_words")
+    assert [(r.doc_id, r.n_words, covered(r.spans)) for r in found.collect()] == [
+        (None, 0, set()),
+        (1, 2, {0, 1}),
+        (None, 3, {1, 2}),
+        (None, 5, {0, 1}),
+    ]
+
+
 def test_the_report_equals_brute_force(spark, corpus_dir):
     documents = pq.read_table(f"{corpus_dir}/documents.parquet").sort_by("doc_id").to_pydict()
     items = zip(*pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pydict().values())
