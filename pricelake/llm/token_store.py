@@ -98,8 +98,8 @@ class TokenStore:
     ) -> None:
         """Store the ids of (`doc_id`, `text`) in order of `doc_id`, each text ended by `end_id`.
 
-        A shard has about `shard_tokens` ids. There are enough files, each written by one task, that
-        the average one stays within `file_documents` and within `file_bytes` of text.
+        A shard has about `shard_tokens` ids. Each file is written by one task, and holds up to
+        about `file_documents` and `file_bytes` of text, also where long texts have close ids.
 
         A null or empty text is just the end id. Rows with one id are all stored, ordered by their
         text. Rows without an id cannot be ordered and are left out. The folder must be new.
@@ -107,10 +107,7 @@ class TokenStore:
         if self.folder.exists():
             raise FileExistsError(self.folder.path)
         documents = id_and_text(documents).where(F.col("doc_id").isNotNull())
-        count, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        n_files = math.ceil(max(1, count / file_documents, (size or 0) / file_bytes))
-        ordered = documents.repartitionByRange(n_files, "doc_id")
-        ordered = ordered.sortWithinPartitions("doc_id", "text")
+        ordered = _in_even_ranges(documents, file_documents, file_bytes)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         write = partial(_write_file, self.folder.path, definition, end_id, shard_tokens)
         fields = "file string, offset long, length long, first_doc long, start long, n_tokens long"
@@ -147,6 +144,19 @@ class TokenStore:
         return _spread(self.shards().where(touched)).mapInArrow(read, "start long, ids array<int>")
 
 
+def _in_even_ranges(documents: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """The documents sorted into ranges of ids that are even by size.
+
+    Spark evens out ranges by rows, so a long text brings rows with a null text as ballast.
+    """
+    weight = F.greatest(F.lit(1), F.ceil(F.octet_length("text") / max_bytes * max_documents))
+    (total,) = documents.agg(F.sum(weight)).first()
+    ballast = F.array_repeat(F.lit(None).cast("string"), (weight - 1).cast("int"))
+    rows = documents.select("doc_id", F.explode(F.concat(F.array("text"), ballast)).alias("text"))
+    ranged = rows.repartitionByRange(math.ceil((total or 1) / max_documents), "doc_id")
+    return ranged.sortWithinPartitions("doc_id", "text")
+
+
 def _spread(shards: DataFrame) -> DataFrame:
     return shards.repartition(max(1, math.ceil(shards.count() / _SHARDS_PER_READER)))
 
@@ -155,7 +165,7 @@ def _shards(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int
 ) -> Iterator[Shard]:
     encoder = WordCachingEncoder(definition)
-    for batch in slices(batches, max_bytes=_SLICE_BYTES):
+    for batch in slices((batch.drop_null() for batch in batches), max_bytes=_SLICE_BYTES):
         ids, offsets = encoder.encode(texts_of(batch))
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         even_cuts = np.linspace(0, len(ids), math.ceil(len(ids) / shard_tokens) + 1)

@@ -86,6 +86,16 @@ def test_a_few_long_texts_are_spread_over_files(spark, tmp_path, tokenizer_file)
     assert sorted(store.read().collect()) == list(brute_force(rows, tokenizer_file))
 
 
+def test_long_texts_with_close_ids_do_not_share_one_file(spark, tmp_path, tokenizer_file):
+    rows = [(doc_id, "again " * (2000 if doc_id < 20 else 1)) for doc_id in range(1000)]
+    store = TokenStore(spark, str(tmp_path / "store"))
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    store.write(documents, tokenizer_file, 2, file_documents=1000, file_bytes=48_000)
+    files = store.shards().groupBy("file").sum("n_tokens").collect()
+    assert max(n_tokens for _, n_tokens in files) < 2 * 48_000 / len("again ")
+    assert sorted(store.read().collect()) == list(brute_force(rows, tokenizer_file))
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path, tokenizer_file):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(spark.createDataFrame([], DOCUMENTS), tokenizer_file, 2)
