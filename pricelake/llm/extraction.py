@@ -6,6 +6,7 @@ however large one host is, and each task walks through its range with three page
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from os.path import commonprefix
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.alignment import common_subsequence
-from pricelake.llm.html_lines import OUTSIDE, Line, page_lines
+from pricelake.llm.html_lines import IN_ARTICLE, OUTSIDE, Line, page_lines
 from pricelake.llm.texts import SLICE_BYTES, slices, whole_text
 
 _HOST_AND_PATH = r"(?s)^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
@@ -62,9 +63,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_lines(lines: list[Line], neighbours: Iterable[list[Line]]) -> tuple[list[str], int]:
     """A page's article, and how many lines the first neighbour that is no copy took from it."""
-    content = [not (line.place.is_furniture or line.place.is_header) for line in lines]
-    landmark = max((line.place.landmark for line, ok in zip(lines, content) if ok), default=OUTSIDE)
-    possible = {n for n, line in enumerate(lines) if content[n] and line.place.landmark == landmark}
+    content = {n: line for n, line in enumerate(lines) if line.place.is_content}
+    landmark = _story_landmark(content.values())
+    possible = {n for n, line in content.items() if line.place.landmark == landmark}
     certain = {n for n in possible if landmark != OUTSIDE and lines[n].place.is_prose}
 
     def sizes(numbers: set[int]) -> list[int]:
@@ -79,6 +80,15 @@ def main_lines(lines: list[Line], neighbours: Iterable[list[Line]]) -> tuple[lis
     return [lines[number].text for number in sorted(possible - deleted)], len(deleted)
 
 
+def _story_landmark(content: Iterable[Line]) -> int:
+    """The innermost landmark, unless `main` has more prose of its own than its teasers have text."""
+    sizes = Counter()
+    for text, place in content:
+        if place.landmark != OUTSIDE:
+            sizes[place.landmark] += len(text) * (place.is_prose or place.landmark == IN_ARTICLE)
+    return max(sizes, key=lambda landmark: (sizes[landmark], landmark), default=OUTSIDE)
+
+
 def _shared(lines: list[Line], others: list[Line]) -> set[int]:
     numbers = {line.text: number for number, line in enumerate(others)}
     candidates = [n for n, line in enumerate(lines) if line.text in numbers]

@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 # HTML elements by how they bear on the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _SECTIONS = set(
     """address article body br center details div dl fieldset figure hgroup hr html legend main ol
@@ -38,6 +39,8 @@ _FURNITURE_WORDS = set(
 )
 # Words that make a class name describe a wrapper instead, as in "has-sidebar".
 _WRAPPER_WORDS = {"has", "layout", "no", "with", "without"}
+# Words that do so only together, in the name of the box that holds both columns.
+_BOTH_COLUMNS = {"content", "sidebar", "wrap"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -51,8 +54,14 @@ class Place(NamedTuple):
     is_prose: bool = False
     is_furniture: bool = False
     is_header: bool = False
+    is_form: bool = False
     is_unread: bool = False
 
+    @property
+    def is_content(self) -> bool:
+        """Whether text here can belong to the article."""
+        return not (self.is_furniture or self.is_header or self.is_form)
+
 
 class Line(NamedTuple):
     """A block's text, with character references decoded and white space made single spaces."""
@@ -71,22 +80,32 @@ def page_lines(html: str) -> list[Line]:
     return reader.lines
 
 
+def _named_furniture(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The furniture that an element's names speak of. A heading's id only repeats its words."""
+    keys, marks = ("class", "role") if tag in _HEADINGS else ("class", "id", "role"), set()
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
+        words = {word.lower() for word in _NAME_WORDS.findall(name)}
+        if not (words & _WRAPPER_WORDS or words >= _BOTH_COLUMNS):
+            marks |= words & _FURNITURE_WORDS
+    return marks - {"header"} if tag in _HEADINGS else marks
+
+
 def _inside(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
     role = attributes.get("role")
     own = IN_ARTICLE if "article" in (tag, role) else IN_MAIN if "main" in (tag, role) else OUTSIDE
     marks = {tag} & _FURNITURE
     if own == OUTSIDE and tag not in ("html", "body") or outer.landmark == IN_ARTICLE:
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-            words = {word.lower() for word in _NAME_WORDS.findall(name)}
-            marks |= words & _FURNITURE_WORDS if not words & _WRAPPER_WORDS else set()
+        marks |= _named_furniture(tag, attributes)
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     # An article's headline belongs to it, also when it stands in the article's header.
     is_headline = tag == "h1" and outer.landmark == IN_ARTICLE
     return Place(
         max(outer.landmark, own),
         outer.is_prose or tag in _PROSE,
-        outer.is_furniture and own != IN_MAIN or bool(marks - {"header"}),
+        outer.is_furniture and own != IN_MAIN or bool(marks - {"header", "form"}),
         (outer.is_header or "header" in marks) and not is_headline,
+        # Some sites wrap the whole page in a form.
+        outer.is_form and own <= outer.landmark or "form" in marks,
         outer.is_unread or tag in _UNREAD or bool(hidden),
     )
 
@@ -113,7 +132,11 @@ class _Reader(HTMLParser):
         if tag == "p" and self._depths[tag]:
             self._close_paragraph()
         if tag not in _VOID:
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs))))
+            attributes = dict(attrs)
+            if tag == "span" and (self._depths["pre"] or self._depths["code"]):
+                # In highlighted code, a class such as "comment" names a kind of token.
+                attributes.pop("class", None)
+            self._open.append((tag, _inside(self._open[-1][1], tag, attributes)))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

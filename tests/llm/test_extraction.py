@@ -68,6 +68,28 @@ def test_markup_alone(page, expected):
     assert text_of(page).removesuffix("<p") == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=page><nav>m</nav><article><p>The story</p><form>Reply</form></article>Log in</form>",
+        "<div class=content-sidebar-wrap><article>The story</article><p class=sidebar>s</div>",
+        "<main><p>The story</p><div><article>Teaser</article></div></main>",
+        "<main><div>Filed under a long list of topics</div><article>The story</article></main>",
+        "<p>The story</p><div class=sidebar-content><article>A much longer teaser</article></div>",
+    ],
+    ids=["form", "columns", "teaser", "short story", "sidebar"],
+)
+def test_the_story_is_found_whatever_holds_it(page):
+    assert text_of(page) == "The story"
+
+
+def test_headings_and_code_are_not_mistaken_for_furniture():
+    page = """<article><h2 id=related-work>Related work</h2><h3 class=section-header>Part</h3>
+        <pre>x = 1 <span class="token comment"># one</span></pre>
+        <h2 class=comments-title>3 replies</h2><p class=comment>First!</article>"""
+    assert text_of(page) == "Related work Part x = 1 # one"
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_the_common_subsequence_is_a_longest_one(seed):
     rng = np.random.default_rng(seed)
