@@ -4,6 +4,7 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +102,13 @@ class Encoding:
         unseen = F.isnull("city_encoded") | F.isnull("fuel_encoded")
         return coded.withColumns({**self.calendar("applicable_on"), "unseen": unseen})
 
+    def grid_tasks(self, horizon_days: int) -> int:
+        """How many tasks should share the rows of every city and fuel on so many days."""
+        return max(
+            self.cities.sparkSession.sparkContext.defaultParallelism,
+            self.cities.count() * self.fuels.count() * horizon_days // _GRID_ROWS_PER_TASK,
+        )
+
     def future_grid(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """Features of every city and fuel, seen together or not, on each day after history ends.
 
@@ -108,12 +116,8 @@ class Encoding:
         enough tasks first, and each task unfolds its own.
         """
         fuel_count = self.fuels.count()
-        tasks = max(
-            self.cities.sparkSession.sparkContext.defaultParallelism,
-            self.cities.count() * fuel_count * horizon_days // _GRID_ROWS_PER_TASK,
-        )
         series = (
-            self.cities.repartition(tasks, "city_encoded")
+            self.cities.repartition(self.grid_tasks(horizon_days), "city_encoded")
             .withColumn("fuel_encoded", F.explode(F.sequence(F.lit(0), F.lit(fuel_count - 1))))
             .join(self.fuels, "fuel_encoded")
         )
@@ -125,6 +129,12 @@ class Encoding:
         )
 
 
+def with_vector(encoded: DataFrame) -> DataFrame:
+    """Add MLlib's `features`. A missing code becomes NaN; callers discard what trees make of it."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return assembler.setHandleInvalid("keep").transform(encoded)
+
+
 def random_draw(purpose: str, seed: int) -> Column:
     """A number in [0, 1) that depends only on a row's key, never on its partition or position."""
     return F.pmod(F.xxhash64(F.lit(f"{purpose}-{seed}"), *PRICE_KEY), F.lit(2**30)) / 2**30

@@ -3,29 +3,30 @@
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.ml.features import FEATURES, SEED, Encoding
+from pricelake.ml.cells import Cells, bin_centre, training_tasks, worth_pooling
+from pricelake.ml.features import FEATURES, SEED, Encoding, with_vector
 from pricelake.operators.selection import priced
 from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
-from pricelake.storage.scratch import shared_folder
+from pricelake.storage.scratch import materialize, scratch_folder, shared_folder
 
-# The most values of one feature that trees can tell apart. Beyond that MLlib cuts it at quantiles.
+# The most values of one feature that trees can tell apart. Beyond that it is cut into ranges.
 MAX_BINS = 1024
 MIN_BOOSTED_LEAF = 20
 
 _TREES_PER_PART = 25
-# Every level of every tree is a job, so a task needs enough rows to be worth its start.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
+# Keeps a range of cities that no tree cuts from becoming a hot key.
+_CITIES_PER_STAND_IN = 4096
 
 
 class Forest(NamedTuple):
@@ -54,6 +55,11 @@ class Forest(NamedTuple):
             for first_tree in range(0, self.n_trees, _TREES_PER_PART)
         ]
 
+    @staticmethod
+    def fit_cells(cells: Cells, parts: Sequence[RandomForestRegressor]) -> list[Model]:
+        """The parts, fitted to pooled rows."""
+        return cells.bag(parts)
+
     def begins_with(self, trees: int) -> bool:
         """Whether the first parts of this forest are the forest of so many trees."""
         return trees in (*range(0, self.n_trees, _TREES_PER_PART), self.n_trees)
@@ -95,6 +101,11 @@ class Boosting(NamedTuple):
             )
         ]
 
+    @staticmethod
+    def fit_cells(cells: Cells, parts: Sequence[GBTRegressor]) -> list[Model]:
+        """The one part, fitted to pooled rows."""
+        return list(map(cells.boost, parts))
+
     def begins_with(self, trees: int) -> bool:
         """Whether the first rounds of this model are the model of so many trees."""
         return trees <= self.n_trees
@@ -116,16 +127,10 @@ def _mean(parts: Sequence[Model]) -> Column:
     return sum(F.col(name) * count for name, count in trees.items()) / sum(trees.values())
 
 
-def _with_vector(encoded: DataFrame) -> DataFrame:
-    """A missing code becomes NaN; callers discard what the trees make of that."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.setHandleInvalid("keep").transform(encoded)
-
-
 def to_examples(encoded: DataFrame, base_price: float) -> DataFrame:
     """MLlib's `features` and `label`, which is the price less `base_price`."""
     label = F.col("retail_price").cast("double") - base_price
-    return _with_vector(encoded).select("features", label.alias("label"))
+    return with_vector(encoded).select("features", label.alias("label"))
 
 
 class TrainingSet(NamedTuple):
@@ -134,26 +139,37 @@ class TrainingSet(NamedTuple):
     Labels are centred on the mean, so a tree that happens to draw no rows predicts that, not zero.
     """
 
-    examples: DataFrame
+    examples: DataFrame | Cells
     base_price: float
+    max_bins: int
 
     @classmethod
-    def of(cls, prices: DataFrame, encoding: Encoding) -> "TrainingSet":
-        """All priced rows, in a repeatable order, checkpointed against the loss of executors."""
+    def of(cls, prices: DataFrame, encoding: Encoding, max_bins: int = MAX_BINS) -> "TrainingSet":
+        """All priced rows, in a repeatable order, checkpointed against the loss of executors.
+
+        Where many cities share each of the `max_bins`, the rows are pooled into cells instead.
+        """
         spark, rows = prices.sparkSession, priced(prices)
-        count, mean = rows.agg(F.count("*"), F.avg("retail_price").cast("double")).first()
+        count, mean, cities = rows.agg(
+            F.count("*"), F.avg("retail_price").cast("double"), F.count_distinct("city_id")
+        ).first()
         if not count:
             raise ValueError("there are no priced rows to train on")
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_TASK_ROWS))
         encoded = encoding.encode(rows).select(*FEATURES, "retail_price")
-        spread = encoded.repartition(max(busy, count // _MAX_TASK_ROWS), *encoded.columns)
         shared_folder(spark)
-        ordered = spread.sortWithinPartitions(encoded.columns)
-        return cls(to_examples(ordered, mean).checkpoint(), mean)
-
-    def fit(self, setting: Setting, max_bins: int) -> PipelineModel:
+        if worth_pooling(cities, max_bins):
+            centre = bin_centre(encoding.cities.count(), max_bins)
+            return cls(Cells.of(encoded, centre, count, mean), mean, max_bins)
+        tasks = training_tasks(count, spark.sparkContext.defaultParallelism)
+        ordered = encoded.repartition(tasks, *encoded.columns).sortWithinPartitions(encoded.columns)
+        return cls(to_examples(ordered, mean).checkpoint(), mean, max_bins)
+
+    def fit(self, setting: Setting) -> PipelineModel:
         """The fitted ensemble, with one stage for each of its parts."""
-        fits = [partial(estimator.fit, self.examples) for estimator in setting.estimators(max_bins)]
+        parts = setting.estimators(self.max_bins)
+        if isinstance(self.examples, Cells):
+            return PipelineModel(setting.fit_cells(self.examples, parts))
+        fits = [partial(part.fit, self.examples) for part in parts]
         return PipelineModel(side_by_side(self.examples.sparkSession, *fits))
 
 
@@ -170,8 +186,8 @@ class PriceModel:
         cls, prices: DataFrame, encoding: Encoding, setting: Setting, max_bins: int = MAX_BINS
     ) -> "PriceModel":
         """Train on all priced rows of `prices`."""
-        training = TrainingSet.of(prices, encoding)
-        return cls(training.fit(setting, max_bins), encoding, training.base_price)
+        training = TrainingSet.of(prices, encoding, max_bins)
+        return cls(training.fit(setting), encoding, training.base_price)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PriceModel":
@@ -193,14 +209,48 @@ class PriceModel:
         self.encoding.save(f"{folder}/encoding")
         Folder(self.spark, folder).write_text("base_price.json", json.dumps(self.base_price))
 
+    @cached_property
+    def splits(self) -> DataFrame:
+        """The inner nodes of all trees, from the node table that MLlib saves."""
+        folder = scratch_folder(self.spark, "trees")
+        self.ensemble.save(folder)
+        nodes = self.spark.read.parquet(f"{folder}/stages/*/data").select("nodeData.*")
+        return nodes.where(F.col("leftChild") >= 0)
+
+    @cached_property
+    def stand_ins(self) -> Encoding:
+        """The encoding in which neighbouring cities that no tree separates share their first code.
+
+        That code takes the same way through every tree as a city's own, so one prediction serves
+        them all. With few cities there is little to share, and this is the encoding itself.
+        """
+        if not worth_pooling(self.encoding.cities.count(), self.ensemble.stages[0].getMaxBins()):
+            return self.encoding
+        by_city = self.splits.where(F.col("split.featureIndex") == FEATURES.index("city_encoded"))
+        cuts = by_city.select(F.floor(F.col("split.leftCategoriesOrThreshold")[0]) + 1).distinct()
+        starts = sorted({0, *(row[0] for row in cuts.collect())})
+        ranges = Bucketizer(
+            splits=[-math.inf, *starts, math.inf], inputCol="city_encoded", outputCol="range"
+        )
+        code, start = F.col("city_encoded"), F.element_at(F.lit(starts), F.col("range").cast("int"))
+        shared = F.greatest(start, code - code % _CITIES_PER_STAND_IN).alias("city_encoded")
+        cities = ranges.transform(self.encoding.cities).select("city_id", shared)
+        return replace(self.encoding, cities=materialize(cities))
+
     def predict(self, prices: DataFrame) -> DataFrame:
         """Add `predicted_price` to price rows; it is null for a city or fuel without a code."""
-        scored = self.predict_encoded(self.encoding.encode(prices))
+        encoded = self.stand_ins.encode(prices)
+        if self.stand_ins is self.encoding:
+            scored = self.predict_encoded(encoded)
+        else:
+            key = ["city_encoded", "fuel_encoded", "days_since_start"]
+            distinct = self.predict_encoded(encoded.select(*FEATURES).distinct())
+            scored = encoded.join(materialize(distinct.select(*key, "predicted_price")), key, "left")
         known = F.when(~F.col("unseen"), F.col("predicted_price"))
         return scored.select(*prices.columns, known.alias("predicted_price"))
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add `predicted_price` to rows that have the seven features."""
         price = _mean(self.ensemble.stages) + self.base_price
-        scored = self.ensemble.transform(_with_vector(encoded))
+        scored = self.ensemble.transform(with_vector(encoded))
         return scored.select(*encoded.columns, price.alias("predicted_price"))

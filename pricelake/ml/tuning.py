@@ -83,7 +83,7 @@ def cross_validate(
 
     scores = defaultdict(list)
     for fold, variance in sorted(variances.items()):
-        others = TrainingSet.of(rows.where(F.col("fold") != fold), encoding)
+        others = TrainingSet.of(rows.where(F.col("fold") != fold), encoding, max_bins)
         own = encoding.encode(rows.where(F.col("fold") == fold))
         held_out = to_examples(own, others.base_price)
         for setting, error in _errors(others, held_out.checkpoint(), grid, max_bins).items():
@@ -95,7 +95,7 @@ def _errors(
     training: TrainingSet, held_out: DataFrame, grid: Sequence[Setting], max_bins: int
 ) -> dict[Setting, float]:
     def errors(setting: Setting, sizes: list[int]) -> dict[Setting, float]:
-        found = setting.mean_squared_errors(training.fit(setting, max_bins), held_out, sizes)
+        found = setting.mean_squared_errors(training.fit(setting), held_out, sizes)
         return {setting._replace(n_trees=size): error for size, error in zip(sizes, found)}
 
     fits = shared_fits(grid)
