@@ -11,7 +11,6 @@ from pricelake.ml.models import Boosting, PriceModel, Setting
 from pricelake.operators.selection import day_literal, priced
 from pricelake.operators.trends import current_prices
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
-from pricelake.storage.scratch import scratch_folder
 
 BACKTEST_DAYS = 14
 
@@ -44,14 +43,9 @@ def feature_importance(model: PriceModel) -> DataFrame:
     MLlib's own importances give every tree the same weight, so late trees that fit noise would
     count as much as the first. These come from the node table of the saved model instead.
     """
-    spark, folder = model.spark, scratch_folder(model.spark, "trees")
-    model.ensemble.save(folder)
-    nodes = spark.read.parquet(f"{folder}/stages/*/data").select("nodeData.*")
-    node_rows = F.col("impurityStats")[0]
-    splits = (
-        nodes.where(F.col("leftChild") >= 0)
-        .groupBy(F.col("split.featureIndex").alias("position"))
-        .agg(F.count("*").alias("split_count"), F.sum(F.col("gain") * node_rows).alias("gain"))
+    spark, node_rows = model.spark, F.col("impurityStats")[0]
+    splits = model.splits.groupBy(F.col("split.featureIndex").alias("position")).agg(
+        F.count("*").alias("split_count"), F.sum(F.col("gain") * node_rows).alias("gain")
     )
     features = spark.tvf.posexplode(F.lit(list(FEATURES))).toDF("position", "feature")
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy()))

@@ -71,6 +71,14 @@ def own_predictions(model, rows):
     return values(model.predict_encoded(model.encoding.encode(rows)), *PRICE_KEY, "predicted_price")
 
 
+def test_importance_counts_the_rows_behind_the_cells(pooled, row_by_row):
+    found, expected = (
+        values(evaluation.feature_importance(model).where("feature LIKE '%encoded'"), "gain_share")
+        for model in (pooled, row_by_row)
+    )
+    assert sum(found, ()) == pytest.approx(sum(expected, ()))
+
+
 def test_rows_are_scored_once_per_cell_as_under_their_own_code(history, pooled, sizes_given_to):
     expected, sizes = own_predictions(pooled, history), sizes_given_to(PipelineModel, "transform")
     assert values(pooled.predict(history), *PRICE_KEY, "predicted_price") == expected
