@@ -79,6 +79,20 @@ def test_importance_counts_the_rows_behind_the_cells(pooled, row_by_row):
     assert sum(found, ()) == pytest.approx(sum(expected, ()))
 
 
+def test_a_forest_resamples_rows_and_grows_on_cells(history, encoding, sizes_given_to):
+    draws = TrainingSet.of(history, encoding, BINS).examples.resampled([1, 2]).collect()
+    assert sum(row.rows_1 for row in draws) == pytest.approx(history.count(), rel=0.15)
+    assert sum(row.rows_1 == 0 for row in draws) < 0.05 * CELLS
+    assert sum(row.rows_1 != row.rows_2 for row in draws) > 0.7 * CELLS
+
+    sizes = sizes_given_to(Estimator, "fit")
+    model = PriceModel.fit(history, encoding, Forest(3, 8), BINS)
+    assert len(sizes) == 3 and max(sizes) <= CELLS
+    assert [(part.getNumTrees, part.getMaxDepth()) for part in model.ensemble.stages] == [(3, 8)]
+    error = F.abs(F.col("predicted_price") - F.col("retail_price"))
+    assert model.predict(history).agg(F.avg(error)).first()[0] < 3.5
+
+
 def test_rows_are_scored_once_per_cell_as_under_their_own_code(history, pooled, sizes_given_to):
     expected, sizes = own_predictions(pooled, history), sizes_given_to(PipelineModel, "transform")
     assert values(pooled.predict(history), *PRICE_KEY, "predicted_price") == expected
