@@ -71,6 +71,11 @@ def own_predictions(model, rows):
     return values(model.predict_encoded(model.encoding.encode(rows)), *PRICE_KEY, "predicted_price")
 
 
+def test_boosting_on_cells_gives_the_model_of_the_rows(history, pooled, row_by_row):
+    found, expected = (own_predictions(model, history) for model in (pooled, row_by_row))
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], abs=1e-6)
+
+
 def test_importance_counts_the_rows_behind_the_cells(pooled, row_by_row):
     found, expected = (
         values(evaluation.feature_importance(model).where("feature LIKE '%encoded'"), "gain_share")
