@@ -98,6 +98,12 @@ def test_a_forest_resamples_rows_and_grows_on_cells(history, encoding, sizes_giv
     assert model.predict(history).agg(F.avg(error)).first()[0] < 3.5
 
 
+def test_boosting_passes_over_cells_rather_than_rows(history, encoding, sizes_given_to):
+    sizes = sizes_given_to(Estimator, "fit")
+    PriceModel.fit(history, encoding, Boosting(1, 1), BINS)
+    assert sizes == [CELLS]
+
+
 def test_rows_are_scored_once_per_cell_as_under_their_own_code(history, pooled, sizes_given_to):
     expected, sizes = own_predictions(pooled, history), sizes_given_to(PipelineModel, "transform")
     assert values(pooled.predict(history), *PRICE_KEY, "predicted_price") == expected
