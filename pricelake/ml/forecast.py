@@ -4,6 +4,7 @@ Trees repeat the levels that they have seen and cannot extend a trend; `project_
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,23 @@ from pricelake.storage.scratch import materialize
 REPORT_FUELS = ("petrol", "diesel")
 
 
+def _shared_grid(model: PriceModel, horizon_days: int) -> DataFrame:
+    """The future grid with one entry for all the cities that share a stand-in."""
+    codes = model.stand_ins.cities.select("city_encoded").distinct()
+    return replace(model.stand_ins, cities=codes).future_grid(horizon_days)
+
+
 def daily_forecast(
     model: PriceModel, horizon_days: int = HORIZON_DAYS, fuels: Sequence[str] | None = None
 ) -> DataFrame:
     """The predicted price of all or some `fuels` in every city on each day after history ends."""
-    grid = model.encoding.future_grid(horizon_days)
+    grid = _shared_grid(model, horizon_days)
     scored = model.predict_encoded(grid if fuels is None else of_fuels(grid, fuels))
-    return scored.select(*SERIES_KEY, "forecast_date", "predicted_price")
+    # The join multiplies its rows, so its tasks are sized by what comes out.
+    tasks = model.encoding.grid_tasks(horizon_days)
+    cities = model.stand_ins.cities.repartition(tasks, "city_encoded")
+    by_city = scored.repartition(tasks, "city_encoded").join(cities, "city_encoded")
+    return by_city.select(*SERIES_KEY, "forecast_date", "predicted_price")
 
 
 def mean_forecast(

@@ -108,3 +108,12 @@ def test_rows_are_scored_once_per_cell_as_under_their_own_code(history, pooled,
     expected, sizes = own_predictions(pooled, history), sizes_given_to(PipelineModel, "transform")
     assert values(pooled.predict(history), *PRICE_KEY, "predicted_price") == expected
     assert max(sizes) <= CELLS
+
+
+def test_a_stored_model_shares_the_forecast_of_a_fuel(spark, pooled, tmp_path, sizes_given_to):
+    pooled.save(str(tmp_path / "model"))
+    stored = PriceModel.load(spark, str(tmp_path / "model"))
+    sizes = sizes_given_to(PipelineModel, "transform")
+    rows = forecast.daily_forecast(stored, 3, ["lpg"]).dropna()
+    assert values(rows.groupBy("fuel_type").count()) == [("lpg", CITIES * 3)]
+    assert max(sizes) <= BINS * 3
