@@ -117,3 +117,11 @@ def test_a_stored_model_shares_the_forecast_of_a_fuel(spark, pooled, tmp_path, s
     rows = forecast.daily_forecast(stored, 3, ["lpg"]).dropna()
     assert values(rows.groupBy("fuel_type").count()) == [("lpg", CITIES * 3)]
     assert max(sizes) <= BINS * 3
+
+
+def test_a_shared_forecast_is_each_citys_own(encoding, pooled, sizes_given_to):
+    own = pooled.predict_encoded(encoding.future_grid(DAYS))
+    sizes = sizes_given_to(PipelineModel, "transform")
+    shared = forecast.daily_forecast(pooled, DAYS)
+    assert values(shared) == values(own, *shared.columns)
+    assert max(sizes) <= CELLS
