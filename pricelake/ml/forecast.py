@@ -41,10 +41,12 @@ def mean_forecast(
     model: PriceModel, series: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add `predicted_avg`, the mean of the daily forecast, to rows of city and fuel."""
-    key, series = list(SERIES_KEY), materialize(series)
-    grid = model.encoding.future_grid(horizon_days).join(series, key, "left_semi")
+    key = ["city_encoded", "fuel_type"]
+    coded = materialize(series.join(model.stand_ins.cities, "city_id", "left"))
+    grid = _shared_grid(model, horizon_days).join(coded, key, "left_semi")
     mean = F.avg("predicted_price").alias("predicted_avg")
-    return series.join(model.predict_encoded(grid).groupBy(key).agg(mean), key, "left")
+    means = coded.join(model.predict_encoded(grid).groupBy(key).agg(mean), key, "left")
+    return means.select(*SERIES_KEY, *series.drop(*SERIES_KEY).columns, "predicted_avg")
 
 
 def with_change(comparison: DataFrame) -> DataFrame:

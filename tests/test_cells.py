@@ -125,3 +125,12 @@ def test_a_shared_forecast_is_each_citys_own(encoding, pooled, sizes_given_to):
     shared = forecast.daily_forecast(pooled, DAYS)
     assert values(shared) == values(own, *shared.columns)
     assert max(sizes) <= CELLS
+
+
+def test_a_shared_mean_forecast_is_each_citys_own(history, encoding, pooled, sizes_given_to):
+    own = pooled.predict_encoded(encoding.future_grid(DAYS)).groupBy(*SERIES_KEY)
+    sizes = sizes_given_to(PipelineModel, "transform")
+    found = values(forecast.compare_with_current(pooled, history, DAYS), *SERIES_KEY, "predicted_avg")
+    expected = {row[:2]: row[2] for row in values(own.avg("predicted_price"))}
+    assert {row[:2]: row[2] for row in found} == pytest.approx(expected)
+    assert max(sizes) <= CELLS
