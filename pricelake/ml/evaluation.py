@@ -11,6 +11,7 @@ from pricelake.ml.models import Boosting, PriceModel, Setting
 from pricelake.operators.selection import day_literal, priced
 from pricelake.operators.trends import current_prices
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
+from pricelake.storage.scratch import materialize
 
 BACKTEST_DAYS = 14
 
@@ -69,8 +70,9 @@ def error_on_new_days(model: PriceModel, prices: DataFrame) -> DataFrame:
     """
     is_new = F.col("applicable_on") > day_literal(model.encoding.last_day)
     error = F.col("predicted_price") - F.col("retail_price")
+    new_prices = materialize(priced(prices).where(is_new).select(*PRICE_KEY, "retail_price"))
     return (
-        model.predict(priced(prices).where(is_new))
+        model.predict(new_prices)
         .groupBy("applicable_on", "fuel_type")
         .agg(
             F.count("*").alias("price_count"),

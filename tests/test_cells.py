@@ -134,3 +134,15 @@ def test_a_shared_mean_forecast_is_each_citys_own(history, encoding, pooled, siz
     expected = {row[:2]: row[2] for row in values(own.avg("predicted_price"))}
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected)
     assert max(sizes) <= CELLS
+
+
+def test_new_prices_share_predictions_and_unseen_ones_count(spark, pooled, sizes_given_to):
+    rows = [price(f"{city:02}", DAYS, 100) for city in range(CITIES + 1)]
+    later = prices(spark, [*rows, price("00", DAYS, 1, "biogas")])
+    misses = [row[-1] - 100 for row in own_predictions(pooled, prices(spark, rows[:-1]))]
+    sizes = sizes_given_to(PipelineModel, "transform")
+    assert values(evaluation.error_on_new_days(pooled, later).drop("mae")) == [
+        (day(DAYS), "biogas", 1, None),
+        (day(DAYS), "petrol", CITIES + 1, pytest.approx(sum(misses) / CITIES)),
+    ]
+    assert max(sizes) <= BINS + 2
