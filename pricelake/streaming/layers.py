@@ -12,13 +12,14 @@ from pricelake.plans import stages
 from pricelake.plans.runs import Run, resume
 from pricelake.schemas import RUNNING_STATE_ANALYTICS
 from pricelake.storage.lake import Lake
-from pricelake.streaming.sink import start_stream
+from pricelake.streaming.sink import start_stream, widen_shuffles
 
 
 def ingest_bronze(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Land a stream of responses in bronze."""
 
     def write_batch(lake: Lake, run: Run, batch: DataFrame) -> None:
+        widen_shuffles(batch)
         resume(lake, run, {"bronze": lambda: stages.load_bronze(lake, run, batch)}, None)
 
     return start_stream(responses, lake, "bronze_ingest", write_batch, every)
@@ -28,6 +29,7 @@ def refresh_layers(responses: DataFrame, lake: Lake, every: str | None = None) -
     """Fold a stream of responses into every layer, with audit rows and metrics for each batch."""
 
     def write_batch(lake: Lake, run: Run, batch: DataFrame) -> None:
+        widen_shuffles(batch)
         steps = {
             "bronze": lambda: stages.load_bronze(lake, run, batch),
             "silver": lambda: stages.load_silver_from_responses(lake, run, batch),

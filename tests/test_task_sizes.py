@@ -64,3 +64,12 @@ def test_cities_that_share_a_mask_keep_their_own_rows(spark, lake, monkeypatch):
     lake.silver.upsert(prices(spark, [price("1", 0, 2)]))
     assert values(lake.silver.read(), "city_id", "retail_price") == [("0", 1), ("1", 2), ("2", 1)]
     assert lake.silver.last_written().count() == 1
+
+
+def test_a_batch_of_responses_leaves_adopted_rows_unshuffled(spark, lake, tmp_path, shuffled):
+    grid(spark, 100, 2).write.parquet(str(tmp_path / "export"))
+    lake.silver.create(adopt=str(tmp_path / "export"))
+    batch = responses(spark, [response(1, item(0, petrol=5), item(1, petrol=5), city="7")])
+    stages.load_silver_from_responses(lake, Run(), batch)
+    assert values(lake.silver.read().groupBy("retail_price").count()) == [(1, 198), (5, 2)]
+    assert max(shuffled) == 2
