@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.items import accepted, resolve_deliveries, with_outcome
+from pricelake.operators.items import accepted, resolve_deliveries, spread_responses, with_outcome
 from pricelake.operators.quotes import parse_delivered_quotes
 from pricelake.operators.trends import current_prices
 from pricelake.plans.runs import Run
 from pricelake.schemas import PRICE_KEY, SERIES_KEY
 from pricelake.storage.lake import Lake
 from pricelake.storage.scratch import cached, materialize
-from pricelake.streaming.sink import start_stream
+from pricelake.streaming.sink import start_stream, widen_shuffles
 
 
 def board_changes(board: DataFrame, touched: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def track_current_prices(
     """
 
     def write_batch(lake: Lake, _: Run, batch: DataFrame) -> None:
-        quotes = accepted(parse_delivered_quotes(batch))
+        widen_shuffles(batch)
+        quotes = accepted(parse_delivered_quotes(spread_responses(batch)))
         with cached(resolve_deliveries(quotes, PRICE_KEY, [], ["retail_price"])) as delivered:
             lake.board_quotes.upsert(delivered)
         _refresh_board(lake)

@@ -73,3 +73,20 @@ def test_a_batch_of_responses_leaves_adopted_rows_unshuffled(spark, lake, tmp_pa
     stages.load_silver_from_responses(lake, Run(), batch)
     assert values(lake.silver.read().groupBy("retail_price").count()) == [(1, 198), (5, 2)]
     assert max(shuffled) == 2
+
+
+def test_the_board_splits_a_large_file_of_responses(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(items, "RESPONSES_PER_TASK", 5)
+    parse, sizes = monitors.parse_delivered_quotes, []
+
+    def measuring(batch):
+        sizes.append(largest_task(batch))
+        return parse(batch)
+
+    monkeypatch.setattr(monitors, "parse_delivered_quotes", measuring)
+    inbox = Inputs(spark, str(tmp_path / "inbox"))
+    answers = [response(n, item(0, petrol=n), city=str(n)) for n in range(60)]
+    responses(spark, answers).coalesce(1).write.parquet(inbox.path("history_responses"))
+    monitors.track_current_prices(inbox.stream("history_responses"), lake).awaitTermination()
+    assert values(lake.price_board.read(), "current_price") == [(n,) for n in range(60)]
+    assert max(sizes) <= 15
