@@ -90,3 +90,11 @@ def test_the_board_splits_a_large_file_of_responses(spark, lake, tmp_path, monke
     monitors.track_current_prices(inbox.stream("history_responses"), lake).awaitTermination()
     assert values(lake.price_board.read(), "current_price") == [(n,) for n in range(60)]
     assert max(sizes) <= 15
+
+
+def test_a_large_day_is_rewritten_by_bounded_tasks(spark, lake, tmp_path, small_tasks):
+    grid(spark, 1500, 1).write.parquet(str(tmp_path / "export"))
+    lake.silver.create(adopt=str(tmp_path / "export"))
+    lake.silver.rewrite()
+    sizes = file_sizes(lake.silver)
+    assert sum(sizes) == 1500 and max(sizes) <= 1.5 * TASK_ROWS
