@@ -98,3 +98,11 @@ def test_a_large_day_is_rewritten_by_bounded_tasks(spark, lake, tmp_path, small_
     lake.silver.rewrite()
     sizes = file_sizes(lake.silver)
     assert sum(sizes) == 1500 and max(sizes) <= 1.5 * TASK_ROWS
+
+
+def test_quotes_are_merged_by_bounded_tasks(spark, lake, small_tasks):
+    answers = [response(n, item(0, petrol=1, lpg=2), city=str(n)) for n in range(300)]
+    stages.load_bronze(lake, Run(), responses(spark, answers))
+    stages.load_silver(lake, Run())
+    sizes = file_sizes(lake.silver)
+    assert sum(sizes) == 600 and max(sizes) <= 1.5 * TASK_ROWS
