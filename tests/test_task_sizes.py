@@ -106,3 +106,12 @@ def test_quotes_are_merged_by_bounded_tasks(spark, lake, small_tasks):
     stages.load_silver(lake, Run())
     sizes = file_sizes(lake.silver)
     assert sum(sizes) == 600 and max(sizes) <= 1.5 * TASK_ROWS
+
+
+def test_trends_resolve_no_patches_from_before_their_window(spark, lake, shuffled):
+    lake.silver.upsert(prices(spark, [price("a", on, 1) for on in (0, 10, 37, 38, 39, 40)]))
+    lake.silver.upsert(prices(spark, [price("a", 0, 2)]))
+    shuffled.clear()
+    stages.refresh_trends(lake, minute(0))
+    assert values(lake.price_trends.read(), "trend_start_date", "days_count") == [(day(10), 5)]
+    assert shuffled == []
