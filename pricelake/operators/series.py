@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.money import quotient, sample_deviation
 from pricelake.operators.selection import LOOKBACK_DAYS, day_literal, latest_day, priced
+from pricelake.operators.spreading import spread
 from pricelake.schemas import PRICE, PRICE_KEY, SERIES_KEY
 
 
 def _daily_prices(prices: DataFrame) -> DataFrame:
     """The priced rows with their series' `next_day`; of repeats, that with the greatest `id`."""
-    in_order = Window.partitionBy(*SERIES_KEY).orderBy("applicable_on", "id")
-    rows = priced(prices).withColumn("next_day", F.lead("applicable_on").over(in_order))
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("day", "id")
+    days = spread(priced(prices), *SERIES_KEY).withColumn("day", F.unix_date("applicable_on"))
+    rows = days.withColumn("next_day", F.lead("applicable_on").over(in_order))
     return rows.where(~F.col("next_day").eqNullSafe(F.col("applicable_on")))
 
 
@@ -53,7 +55,7 @@ def moving_statistics(prices: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     price = F.col("retail_price")
     sums = {"rows": F.count("*"), "total": F.sum(price), "squares": F.sum(price * price)}
     rows, total, squares = map(F.col, sums)
-    windows = _daily_prices(prices).withColumn("day", F.unix_date("applicable_on"))
+    windows = _daily_prices(prices)
     deviation = F.round(sample_deviation(rows, total, squares), 4)
     return windows.withColumns({name: in_window(each) for name, each in sums.items()}).select(
         *PRICE_KEY,

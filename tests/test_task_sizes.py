@@ -115,3 +115,8 @@ def test_trends_resolve_no_patches_from_before_their_window(spark, lake, shuffle
     stages.refresh_trends(lake, minute(0))
     assert values(lake.price_trends.read(), "trend_start_date", "days_count") == [(day(10), 5)]
     assert shuffled == []
+
+
+def test_series_are_sorted_by_bounded_tasks(spark, small_tasks):
+    moving = series.moving_statistics(grid(spark, 1000, 2).withColumn("id", F.lit(0)))
+    assert largest_task(moving) <= 1.5 * TASK_ROWS
