@@ -117,6 +117,14 @@ def test_trends_resolve_no_patches_from_before_their_window(spark, lake, shuffle
     assert shuffled == []
 
 
+def test_state_statistics_shuffle_only_the_corrected_prices(spark, lake, shuffled):
+    lake.silver.upsert(grid(spark, 100, 1))
+    lake.silver.upsert(prices(spark, [price("7", 0, 101)]))
+    stages.refresh_state_analytics(lake, Run(), minute(0))
+    assert values(lake.state_analytics.read(), "avg_price", "city_count") == [(2, 100)]
+    assert max(shuffled) == 1
+
+
 def test_series_are_sorted_by_bounded_tasks(spark, small_tasks):
     moving = series.moving_statistics(grid(spark, 1000, 2).withColumn("id", F.lit(0)))
     assert largest_task(moving) <= 1.5 * TASK_ROWS
