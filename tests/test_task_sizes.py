@@ -66,6 +66,16 @@ def test_cities_that_share_a_mask_keep_their_own_rows(spark, lake, monkeypatch):
     assert lake.silver.last_written().count() == 1
 
 
+def test_changes_are_found_in_the_new_files_alone(spark, lake):
+    lake.silver.upsert(grid(spark, 20, 2))
+    stages.refresh_state_analytics(lake, Run(), minute(0))
+    for amount in (2, 3):
+        lake.silver.upsert(prices(spark, [price("7", 1, amount)]))
+    changes = lake.silver.changes_for(lake.state_analytics, "next")
+    assert values(changes.written, "city_id", "retail_price") == [("7", 3)]
+    assert changes.rows.count() == 20
+
+
 def test_a_batch_of_responses_leaves_adopted_rows_unshuffled(spark, lake, tmp_path, shuffled):
     grid(spark, 100, 2).write.parquet(str(tmp_path / "export"))
     lake.silver.create(adopt=str(tmp_path / "export"))
