@@ -85,6 +85,14 @@ def test_a_batch_of_responses_leaves_adopted_rows_unshuffled(spark, lake, tmp_pa
     assert max(shuffled) == 2
 
 
+def test_a_merge_by_day_shuffles_and_sorts_once(spark, capsys):
+    rows = merge.conform(grid(spark, 5, 2), schemas.SILVER, minute(0))
+    merged = merge.merge(rows, rows, schemas.SILVER, {day(0): 10**6, day(1): 10**6})
+    merged.sortWithinPartitions(schemas.SILVER.storage_order).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+
 def test_the_board_splits_a_large_file_of_responses(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(items, "RESPONSES_PER_TASK", 5)
     parse, sizes = monitors.parse_delivered_quotes, []
