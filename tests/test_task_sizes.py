@@ -110,6 +110,13 @@ def test_the_board_splits_a_large_file_of_responses(spark, lake, tmp_path, monke
     assert max(sizes) <= 15
 
 
+def test_a_delivery_is_written_by_bounded_tasks(spark, lake, small_tasks):
+    answers = [response(n, item(0, petrol=1), city=str(n)) for n in range(600)]
+    stages.load_bronze(lake, Run(), responses(spark, answers))
+    sizes = file_sizes(lake.bronze)
+    assert sum(sizes) == 600 and max(sizes) <= 1.5 * TASK_ROWS
+
+
 def test_a_large_day_is_rewritten_by_bounded_tasks(spark, lake, tmp_path, small_tasks):
     grid(spark, 1500, 1).write.parquet(str(tmp_path / "export"))
     lake.silver.create(adopt=str(tmp_path / "export"))
