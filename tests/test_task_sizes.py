@@ -153,3 +153,10 @@ def test_state_statistics_shuffle_only_the_corrected_prices(spark, lake, shuffle
 def test_series_are_sorted_by_bounded_tasks(spark, small_tasks):
     moving = series.moving_statistics(grid(spark, 1000, 2).withColumn("id", F.lit(0)))
     assert largest_task(moving) <= 1.5 * TASK_ROWS
+
+
+def test_a_first_write_splits_a_large_day_and_keeps_small_ones_whole(spark, lake, small_tasks):
+    small_days = prices(spark, [price("a", on, 1) for on in range(1, 6)])
+    lake.silver.upsert(grid(spark, 700, 1).union(small_days))
+    sizes = file_sizes(lake.silver)
+    assert (sum(sizes), sizes.count(1)) == (705, 5) and max(sizes) <= 1.5 * TASK_ROWS
