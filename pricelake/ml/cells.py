@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, islice
+from itertools import islice
 
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -22,16 +22,17 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.ml import draws
 from pricelake.ml.features import FEATURES, with_vector
 from pricelake.operators.spreading import task_count
-from pricelake.session import MAX_PARALLEL_ACTIONS, side_by_side
+from pricelake.session import MAX_PARALLEL_ACTIONS, ship_with_tasks, side_by_side
 from pricelake.storage.scratch import materialize
 
 _MIN_CITIES_PER_BIN = 3
 # Every level of every tree is a job, so a task needs enough rows to be worth its start.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
-# The chances that resampling draws a row at most 0, 1, 2, ... times; the last is 1 to ten places.
-_DRAW_CHANCES = tuple(accumulate(1 / (math.e * math.factorial(times)) for times in range(13)))
+
+ship_with_tasks(draws)
 
 
 def worth_pooling(cities: int, max_bins: int) -> bool:
@@ -53,14 +54,6 @@ def bin_centre(cities: int, max_bins: int) -> Column:
     return ((number + 0.5) * cities - 0.5) / max_bins
 
 
-def _times_drawn(uniform_long: str) -> str:
-    cases = (
-        f"WHEN {uniform_long} < {int((chance - 0.5) * 2**64)}L THEN {times}"
-        for times, chance in enumerate(_DRAW_CHANCES)
-    )
-    return f"CASE {' '.join(cases)} ELSE {len(_DRAW_CHANCES)} END"
-
-
 def _by_weight(leaf_rows: int, all_rows: int) -> dict[str, object]:
     """The parameters that hold a leaf to `leaf_rows` rows rather than cells."""
     if all_rows < 2 * leaf_rows:
@@ -107,16 +100,17 @@ class Cells:
         tasks = training_tasks(cells.count(), cells.sparkSession.sparkContext.defaultParallelism)
         ordered = cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
         weighted = part.copy().setParams(**_by_weight(part.getMinInstancesPerNode(), self.count))
-        return weighted.fit(self._examples(ordered, "rows", "cents").checkpoint())
+        return weighted.fit(self._examples(with_vector(ordered), "rows", "cents").checkpoint())
 
     def bag(self, parts: Sequence[RandomForestRegressor]) -> list[RandomForestRegressionModel]:
         """Fit the parts of a forest. Each tree resamples the rows, and only then are they pooled.
 
         MLlib's own resampling would draw whole cells, so it is given one tree's weights at a time.
+        It reads them three times a tree, so the cells are stored with their vectors assembled.
         """
         spark = self.rows.sparkSession
         seeds = {part.getSeed() + tree: part for part in parts for tree in range(part.getNumTrees())}
-        cells = materialize(self.resampled(list(seeds)))
+        cells = materialize(with_vector(self.resampled(list(seeds))))
         size, *drawn = cells.agg(F.count("*"), *[F.sum(f"rows_{seed}") for seed in seeds]).first()
         cores = spark.sparkContext.defaultParallelism / min(len(seeds), MAX_PARALLEL_ACTIONS)
         cells = cells.coalesce(training_tasks(size, math.ceil(2 * cores)))
@@ -139,21 +133,18 @@ class Cells:
         The narrow rows are shuffled first, as partial sums for all seeds would be far wider.
         """
         tasks = task_count(self.rows.sparkSession, self.count)
-        lots = [f"xxhash64(lot, {seed}) AS lot_{seed}" for seed in seeds]
-        draws = [f"{_times_drawn(f'lot_{seed}')} AS times_{seed}" for seed in seeds]
-        sums = [f"sum(times_{seed}) AS rows_{seed}" for seed in seeds]
-        sums += [f"sum(times_{seed} * cents) AS cents_{seed}" for seed in seeds]
+        sums = [f"{total}_{seed} long" for seed in seeds for total in ("rows", "cents")]
+        schema = ", ".join([*map(" ".join, self.rows.select(*FEATURES).dtypes), *sums])
         return (
-            self.rows.repartition(tasks, *FEATURES)
-            .selectExpr(*FEATURES, "cents", *lots)
-            .selectExpr(*FEATURES, "cents", *draws)
-            .groupBy(*FEATURES)
-            .agg(*map(F.expr, sums))
+            self.rows.withColumn("lot", F.xxhash64("lot"))
+            .repartition(tasks, *FEATURES)
+            .sortWithinPartitions(*FEATURES)
+            .mapInArrow(partial(draws.cell_totals, cell=FEATURES, seeds=seeds), schema)
         )
 
     def _examples(self, cells: DataFrame, rows: str, cents: str) -> DataFrame:
         label = F.col(cents) / F.col(rows) / 100 - self.base_price
-        return with_vector(cells.select(*FEATURES, rows, cents).where(F.col(rows) > 0)).select(
+        return cells.where(F.col(rows) > 0).select(
             "features", label.alias("label"), F.col(rows).cast("double").alias("weight")
         )
 
