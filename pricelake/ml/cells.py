@@ -31,6 +31,8 @@ from pricelake.storage.scratch import materialize
 _MIN_CITIES_PER_BIN = 3
 # Every level of every tree is a job, so a task needs enough rows to be worth its start.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
+# A task also fills and sends a histogram of all bins for every node, whatever its number of cells.
+_MIN_TASK_CELLS = 100_000
 
 ship_with_tasks(draws)
 
@@ -40,9 +42,9 @@ def worth_pooling(cities: int, max_bins: int) -> bool:
     return cities >= _MIN_CITIES_PER_BIN * max_bins
 
 
-def training_tasks(examples: int, cores: int) -> int:
-    """How many tasks should share each pass over so many examples."""
-    return max(1, min(cores, math.ceil(examples / _MIN_TASK_ROWS)), examples // _MAX_TASK_ROWS)
+def training_tasks(examples: int, cores: int, least: int = _MIN_TASK_ROWS) -> int:
+    """How many tasks should share each pass over so many examples, if one is worth `least`."""
+    return max(1, min(cores, math.ceil(examples / least)), examples // _MAX_TASK_ROWS)
 
 
 def bin_centre(cities: int, max_bins: int) -> Column:
@@ -94,11 +96,17 @@ class Cells:
         return cls(rows, count, base_price)
 
     def boost(self, part: GBTRegressor) -> GBTRegressionModel:
-        """Fit boosted trees to all rows."""
+        """Fit boosted trees to all rows.
+
+        Each task takes a range of cities, so its histograms are empty for most nodes and bins.
+        """
         totals = F.count("*").alias("rows"), F.sum("cents").alias("cents")
-        cells = materialize(self.rows.groupBy(*FEATURES).agg(*totals))
-        tasks = training_tasks(cells.count(), cells.sparkSession.sparkContext.defaultParallelism)
-        ordered = cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+        cells, city = materialize(self.rows.groupBy(*FEATURES).agg(*totals)), F.col("city_encoded")
+        size, end = cells.agg(F.count("*"), F.max(city) + 1).first()
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        tasks = training_tasks(size, cores, _MIN_TASK_CELLS)
+        ranges = cells.repartitionById(tasks, (city * tasks / end).cast("int"))
+        ordered = ranges.sortWithinPartitions(*FEATURES)
         weighted = part.copy().setParams(**_by_weight(part.getMinInstancesPerNode(), self.count))
         return weighted.fit(self._examples(with_vector(ordered), "rows", "cents").checkpoint())
 

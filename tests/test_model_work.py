@@ -38,3 +38,13 @@ def test_a_forest_assembles_its_vectors_once(history, encoding, monkeypatch):
     monkeypatch.setattr(cells, "with_vector", lambda rows: calls.append(1) or assemble(rows))
     models.PriceModel.fit(history, encoding, models.Forest(3, 1), BINS)
     assert len(calls) == 1
+
+
+def test_each_boosting_task_takes_its_own_range_of_cities(history, encoding, monkeypatch):
+    monkeypatch.setattr(cells, "_MAX_TASK_ROWS", 10)
+    monkeypatch.setattr(Estimator, "fit", lambda _, examples: examples)
+    pooled = models.TrainingSet.of(history, encoding, BINS).examples
+    examples = pooled.boost(*models.Boosting().estimators(BINS))
+    placed = examples.select("features", F.spark_partition_id()).collect()
+    bins = sorted({(features[0], task) for features, task in placed})
+    assert [task for _, task in bins] == [0, 0, 1, 1, 2, 2, 3, 3]
