@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelake.ml.cells import Cells, bin_centre, training_tasks, worth_pooling
 from pricelake.ml.features import FEATURES, SEED, Encoding, with_vector
 from pricelake.operators.selection import priced
+from pricelake.operators.spreading import task_count
 from pricelake.session import side_by_side
 from pricelake.storage.files import Folder
 from pricelake.storage.scratch import materialize, scratch_folder, shared_folder
@@ -27,6 +28,8 @@ MIN_BOOSTED_LEAF = 20
 _TREES_PER_PART = 25
 # Keeps a range of cities that no tree cuts from becoming a hot key.
 _CITIES_PER_STAND_IN = 4096
+# Up to so many shared predictions are sent to every task, so that the prices need no shuffle.
+_MAX_BROADCAST_PREDICTIONS = 2_000_000
 
 
 class Forest(NamedTuple):
@@ -243,9 +246,7 @@ class PriceModel:
         if self.stand_ins is self.encoding:
             scored = self.predict_encoded(encoded)
         else:
-            key = ["city_encoded", "fuel_encoded", "days_since_start"]
-            distinct = self.predict_encoded(encoded.select(*FEATURES).distinct())
-            scored = encoded.join(materialize(distinct.select(*key, "predicted_price")), key, "left")
+            scored = self._predict_shared(encoded)
         known = F.when(~F.col("unseen"), F.col("predicted_price"))
         return scored.select(*prices.columns, known.alias("predicted_price"))
 
@@ -254,3 +255,16 @@ class PriceModel:
         price = _mean(self.ensemble.stages) + self.base_price
         scored = self.ensemble.transform(with_vector(encoded))
         return scored.select(*encoded.columns, price.alias("predicted_price"))
+
+    def _predict_shared(self, encoded: DataFrame) -> DataFrame:
+        """Like `predict_encoded`, but equal features go through the trees only once."""
+        key = ["city_encoded", "fuel_encoded", "days_since_start"]
+        distinct = materialize(encoded.select(*FEATURES).distinct())
+        count = distinct.count()
+        # In order, neighbours take the same ways through the trees, which then stay in the cache.
+        dealt = distinct.repartition(task_count(self.spark, count), *key[:2])
+        scored = self.predict_encoded(dealt.sortWithinPartitions(key))
+        shared = materialize(scored.select(*key, "predicted_price"))
+        if count <= _MAX_BROADCAST_PREDICTIONS:
+            shared = F.broadcast(shared)
+        return encoded.join(shared, key, "left")

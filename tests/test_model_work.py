@@ -48,3 +48,20 @@ def test_each_boosting_task_takes_its_own_range_of_cities(history, encoding, mon
     placed = examples.select("features", F.spark_partition_id()).collect()
     bins = sorted({(features[0], task) for features, task in placed})
     assert [task for _, task in bins] == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
+def test_few_shared_predictions_go_to_the_prices(spark, history, encoding, monkeypatch, capsys):
+    model = models.PriceModel.fit(history, encoding, models.Boosting(1, 3), BINS)
+
+    def scored():
+        rows = model.predict(history)
+        rows.explain()
+        return values(rows), "BroadcastHashJoin [city_encoded" in capsys.readouterr().out
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        rows, is_broadcast = scored()
+        monkeypatch.setattr(models, "_MAX_BROADCAST_PREDICTIONS", 1, raising=False)
+        assert is_broadcast and scored() == (rows, False)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
