@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -30,6 +31,7 @@ _TREES_PER_PART = 25
 _CITIES_PER_STAND_IN = 4096
 # Up to so many shared predictions are sent to every task, so that the prices need no shuffle.
 _MAX_BROADCAST_PREDICTIONS = 2_000_000
+_DESCRIBED_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
 class Forest(NamedTuple):
@@ -130,6 +132,17 @@ def _mean(parts: Sequence[Model]) -> Column:
     return sum(F.col(name) * count for name, count in trees.items()) / sum(trees.values())
 
 
+def _thresholds(ensemble: PipelineModel, feature: str) -> set[float]:
+    """The values at which any tree splits `feature`, from one tree's description at a time."""
+    found, wanted = set(), str(FEATURES.index(feature))
+    for tree in (tree for part in ensemble.stages for tree in part.trees):
+        splits = _DESCRIBED_SPLIT.findall(tree.toDebugString)
+        if len(splits) != tree.numNodes // 2:
+            raise ValueError("a tree has splits that are not described as thresholds")
+        found.update(float(value) for index, value in splits if index == wanted)
+    return found
+
+
 def to_examples(encoded: DataFrame, base_price: float) -> DataFrame:
     """MLlib's `features` and `label`, which is the price less `base_price`."""
     label = F.col("retail_price").cast("double") - base_price
@@ -229,13 +242,13 @@ class PriceModel:
         """
         if not worth_pooling(self.encoding.cities.count(), self.ensemble.stages[0].getMaxBins()):
             return self.encoding
-        by_city = self.splits.where(F.col("split.featureIndex") == FEATURES.index("city_encoded"))
-        cuts = by_city.select(F.floor(F.col("split.leftCategoriesOrThreshold")[0]) + 1).distinct()
-        starts = sorted({0, *(row[0] for row in cuts.collect())})
+        cuts = _thresholds(self.ensemble, "city_encoded")
+        starts = sorted({0, *(math.floor(cut) + 1 for cut in cuts)})
         ranges = Bucketizer(
             splits=[-math.inf, *starts, math.inf], inputCol="city_encoded", outputCol="range"
         )
-        code, start = F.col("city_encoded"), F.element_at(F.lit(starts), F.col("range").cast("int"))
+        listed = F.expr(f"array({', '.join(map(str, starts))})")
+        code, start = F.col("city_encoded"), F.element_at(listed, F.col("range").cast("int"))
         shared = F.greatest(start, code - code % _CITIES_PER_STAND_IN).alias("city_encoded")
         cities = ranges.transform(self.encoding.cities).select("city_id", shared)
         return replace(self.encoding, cities=materialize(cities))

@@ -4,10 +4,10 @@ import math
 from itertools import accumulate
 
 import pytest
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import functions as F
 
-from pricelake.ml import cells, models
+from pricelake.ml import cells, forecast, models
 from pricelake.ml.features import FEATURES, Encoding
 from tests.builders import price, prices, values
 
@@ -65,3 +65,11 @@ def test_few_shared_predictions_go_to_the_prices(spark, history, encoding, monke
         assert is_broadcast and scored() == (rows, False)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("setting", [models.Boosting(2, 3), models.Forest(2, 3)])
+def test_a_forecast_does_not_write_the_trees_out(history, encoding, monkeypatch, setting):
+    model = models.PriceModel.fit(history, encoding, setting, BINS)
+    monkeypatch.setattr(PipelineModel, "write", lambda _: pytest.fail("the trees were written"))
+    shared = forecast.daily_forecast(model, 2)
+    assert values(shared) == values(model.predict_encoded(encoding.future_grid(2)), *shared.columns)
