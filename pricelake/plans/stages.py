daily_etl_restart: commit a finished silver write on restart

Symptom: After a stop just before silver's commit, the restart parsed every document, merged and wrote every price a second time.
Evidence: The event log shows 13 stages repeated with the same input: 861,312 rows read, 22 MB shuffled and 184,277 rows written again.
Fix: The silver stage records its finished write and counts before committing. A retry of the same run commits that write if bronze and silver are unchanged and the files are whole; otherwise it does the stage again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2722 -> 2134 s, shuffle 8.22 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 14.03 -> 8.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 782 -> 782 MB; at 6 GB of input CPU 13686 -> 10678 s, shuffle 56.56 -> 38.14 GB, spill 7.11 -> 5.03 GB, read 84.35 -> 51.10 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 1783 -> 1783 MB; with hot keys, at 1 GB of input CPU 2863 -> 2318 s, shuffle 9.82 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 13.98 -> 8.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 782 -> 782 MB.

@@ -130,12 +130,18 @@ def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = F
     Only documents that were written since the last load are flattened, as the others would change
     nothing. With `strict`, one faulty quote anywhere in bronze fails the stage and silver stays as
     it was. With `rebuild`, all of bronze is read and replaces silver.
+
+    If the run's last attempt wrote its upsert and stopped at the commit, and neither layer has
+    changed since, only the commit is left to do.
     """
     with audited(lake, run, "silver") as attempt:
         if strict:
             _refuse_faults(lake, run, attempt)
         target = None if rebuild else lake.silver
         _, documents, since, sources, size = lake.bronze.changes_for(target, run.entry)
+        if not rebuild and (counts := lake.silver.commit_prepared(sources)):
+            attempt.processed, attempt.rejected = counts["processed"], counts["rejected"]
+            return attempt
         if since:
             documents = documents.where(F.col("ingestion_timestamp") >= time_literal(since))
         with cached(_stored_quotes(lake, documents, size)) as quotes:
@@ -143,7 +149,10 @@ def load_silver(lake: Lake, run: Run, *, strict: bool = False, rebuild: bool = F
             if rebuild:
                 lake.silver.replace(accepted(quotes), attempt.started_at, sources=sources)
             else:
-                lake.silver.upsert(accepted(quotes), attempt.started_at, days=days, sources=sources)
+                counts = {"processed": attempt.processed, "rejected": attempt.rejected}
+                lake.silver.upsert(
+                    accepted(quotes), attempt.started_at, days=days, sources=sources, counts=counts
+                )
     return attempt
 
 

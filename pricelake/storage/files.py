@@ -31,6 +31,10 @@ class Folder:
         folders = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return [f"{name}/{folder}" for folder in sorted(folders)]
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files below `name`, which need not exist."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._fs.open(self._child(name))

@@ -15,6 +15,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -119,6 +120,14 @@ class Changes(NamedTuple):
     size: int | None
 
 
+class Prepared(NamedTuple):
+    """A write that lacks only its commit, with the size of its files and its writer's counts."""
+
+    version: Version
+    file_bytes: int
+    counts: dict[str, int]
+
+
 class KeyedTable:
     """A table with a unique key. If it is split by day, an upsert reads only its own days."""
 
@@ -219,12 +228,28 @@ class KeyedTable:
         *,
         days: Collection[date] | None = None,
         sources: Mapping[str, CatchUp] | None = None,
+        counts: Mapping[str, int] | None = None,
     ) -> None:
         """Merge `rows` in by key.
 
         Passing the `days` that they cover, mapped to about how many rows each has, saves a pass.
+        With `counts`, the write is recorded before its commit, so `commit_prepared` can finish it.
         """
-        self._merge_into(self.version(), rows, written_at or utc_now(), days, sources or {})
+        self._merge_into(self.version(), rows, written_at or utc_now(), days, sources or {}, counts)
+
+    def commit_prepared(self, sources: Mapping[str, CatchUp]) -> dict[str, int] | None:
+        """Finish an upsert of the same `sources` that stopped at its commit, and return its counts.
+
+        Returns None, and does nothing, unless the table is as that upsert found it and all the
+        files that it wrote are still there. The rows keep the stamp that they were written with.
+        """
+        current = self.version()
+        wanted = {name: list(step) for name, step in {**current.sources, **sources}.items()}
+        for version, file_bytes, counts in self._prepared(current.number + 1):
+            if version.sources == wanted and self._written_bytes(version) == file_bytes:
+                self.commit(version)
+                return counts
+        return None
 
     def replace(
         self,
@@ -247,12 +272,17 @@ class KeyedTable:
         self.commit(_with_sizes(Version(number, written, sources=current.sources), written, sizes))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier or failed writes, which may be expired once no job is using them."""
+        """Folders of earlier or failed writes, which may be expired once no job is using them.
+
+        A write that can still be committed is listed only when another has taken its place.
+        """
         written = self.folder.subfolders("data")
         if self.spec.day_column:
             written = [day for write in written for day in self.folder.subfolders(write)]
         current = self.version()
         unused = set(written).difference(current.folders.values(), *current.patches.values())
+        for prepared in self._prepared(current.number + 1):
+            unused.difference_update(prepared.version.written.values())
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def commit(self, version: Version) -> None:
@@ -327,6 +357,7 @@ class KeyedTable:
         written_at: datetime,
         days: Collection[date] | None,
         sources: Mapping[str, CatchUp],
+        counts: Mapping[str, int] | None = None,
     ) -> None:
         sizes = Counter(days) if isinstance(days, Mapping) else self._day_sizes(rows)
         days = sizes if days is None else days
@@ -378,7 +409,25 @@ class KeyedTable:
             written=written,
             written_at=written_at.isoformat(),
         )
-        self.commit(_with_sizes(version, written, sizes))
+        version = _with_sizes(version, written, sizes)
+        if counts:
+            self._prepare(version, counts)
+        self.commit(version)
+
+    def _prepare(self, version: Version, counts: Mapping[str, int]) -> None:
+        name = _prepared_file(version.number, len(self._prepared(version.number)))
+        size = self._written_bytes(version)
+        record = {"version": asdict(version), "file_bytes": size, "counts": dict(counts)}
+        self.folder.write_text(name, json.dumps(record, indent=1))
+
+    def _prepared(self, number: int) -> list[Prepared]:
+        """The writes that were made ready to become version `number`."""
+        names = takewhile(self.folder.exists, (_prepared_file(number, n) for n in count()))
+        records = [json.loads(self.folder.read_text(name)) for name in names]
+        return [Prepared(Version(**record.pop("version")), **record) for record in records]
+
+    def _written_bytes(self, version: Version) -> int:
+        return sum(map(self.folder.bytes_in, version.written.values()))
 
     def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
         """Write rows to folders that no version names yet, and return those by day.
@@ -409,6 +458,10 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _prepared_file(number: int, attempt: int) -> str:
+    return f"prepared/{number:010d}-{attempt}.json"
+
+
 def _declare(folder: Folder, schema: StructType) -> None:
     """Leave a table's layout beside its data, for tools that read it without this library."""
     if not folder.exists("schema.json"):

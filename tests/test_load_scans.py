@@ -6,9 +6,21 @@ from pathlib import Path
 import pytest
 
 from pricelake.operators.trends import price_trends
-from pricelake.plans import stages
+from pricelake.plans import daily, stages
 from pricelake.plans.runs import Run
-from tests.builders import day, document, documents, item, minute, price, prices, values
+from tests.builders import (
+    day,
+    document,
+    documents,
+    item,
+    minute,
+    price,
+    prices,
+    response,
+    responses,
+    values,
+)
+from tests.test_loads import fail
 
 
 @pytest.fixture
@@ -88,3 +100,62 @@ def test_a_table_without_recorded_sizes_is_counted(spark, silver):
     silver.upsert(prices(spark, [price("a", 5, 4)]))
     assert silver.rows_in_files([day(5)], silver.version()) == 3 + 2 + 1 + 1
     assert values(silver.read([day(5)]), "city_id", "retail_price") == [("a", 4), ("b", 2)]
+
+
+def test_a_restart_commits_the_finished_write_without_parsing_again(spark, lake, monkeypatch):
+    parse, parsed = stages.parse_quotes, []
+    monkeypatch.setattr(stages, "parse_quotes", lambda rows: parsed.append(rows) or parse(rows))
+    # Made up for the test: a price that is no number, in a response that comes twice.
+    answer = response(1, item(0, petrol=1, cng=None, lpg="dear"))
+    daily.drill_restart(lake, Run(), responses(spark, [answer, answer]))
+
+    assert (len(parsed), len(lake.silver.folder.subfolders("data"))) == (1, 1)
+    attempts = lake.run_log.read().where("layer = 'silver'")
+    assert values(attempts, "status", "records_processed", "records_failed") == [
+        ("failed", 0, 1),
+        ("success", 2, 1),
+    ]
+    assert values(lake.silver.read(), "fuel_type", "retail_price") == [("cng", None), ("petrol", 1)]
+    assert values(lake.quote_rejects.read(), "fuel_type") == [("lpg",)]
+
+
+def test_a_restart_without_any_rows_succeeds(spark, lake):
+    daily.drill_restart(lake, Run(), responses(spark, []))
+    assert values(lake.run_log.read(), "status", "records_processed") == [
+        ("failed", 0),
+        *[("success", 0)] * 3,
+    ]
+
+
+@pytest.fixture
+def stopped_run(spark, lake, monkeypatch):
+    """A run whose silver stage wrote city a's price and stopped at the commit."""
+    run = Run()
+    lake.bronze.upsert(documents(spark, [document("a", 0, item(0, petrol=1))]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake.silver, "commit", fail)
+        stages.load_silver(lake, run)
+    assert lake.silver.read().count() == 0
+    return run
+
+
+def test_a_restart_sees_documents_that_came_after_the_stop(spark, lake, stopped_run):
+    lake.bronze.upsert(documents(spark, [document("a", 0, item(0, petrol=2, lpg=3))]))
+    assert stages.load_silver(lake, stopped_run).processed == 2
+    assert values(lake.silver.read(), "retail_price") == [(2,), (3,)]
+
+
+def test_a_restart_keeps_prices_that_came_after_the_stop(spark, lake, stopped_run):
+    assert lake.silver.unused_folders() == []
+    lake.silver.upsert(prices(spark, [price("b", 0, 2)]))
+    assert len(lake.silver.unused_folders()) == 1
+    stages.load_silver(lake, stopped_run)
+    assert values(lake.silver.read(), "city_id", "retail_price") == [("a", 1), ("b", 2)]
+
+
+def test_a_restart_writes_again_if_files_were_lost(lake, stopped_run):
+    (written,) = Path(lake.root, "silver").rglob("*.parquet")
+    # Made up for the test: a file that lost its contents between the attempts.
+    written.write_bytes(b"")
+    assert stages.load_silver(lake, stopped_run).processed == 1
+    assert values(lake.silver.read(), "retail_price") == [(1,)]
