@@ -12,6 +12,7 @@ from pricelake.plans import stages
 from pricelake.plans.runs import Run, resume
 from pricelake.schemas import RUNNING_STATE_ANALYTICS
 from pricelake.storage.lake import Lake
+from pricelake.storage.scratch import cached_on_disk
 from pricelake.streaming.sink import start_stream, widen_shuffles
 
 
@@ -29,13 +30,15 @@ def refresh_layers(responses: DataFrame, lake: Lake, every: str | None = None) -
     """Fold a stream of responses into every layer, with audit rows and metrics for each batch."""
 
     def write_batch(lake: Lake, run: Run, batch: DataFrame) -> None:
-        widen_shuffles(batch)
+        parsed = stages.parse_responses(batch, tasks=widen_shuffles(batch))
         steps = {
-            "bronze": lambda: stages.load_bronze(lake, run, batch),
-            "silver": lambda: stages.load_silver_from_responses(lake, run, batch),
+            "bronze": lambda: stages.load_bronze(lake, run, parsed),
+            "silver": lambda: stages.load_silver_from_responses(lake, run, parsed),
             "gold": lambda: stages.load_gold(lake, run),
         }
-        resume(lake, run, steps, max_attempts=None)
+        # Bronze and silver share one parse. A batch may be large, so its items wait on disk.
+        with cached_on_disk(parsed.items):
+            resume(lake, run, steps, max_attempts=None)
         stages.publish_metrics(lake, run)
 
     return start_stream(responses, lake, "layer_refresh", write_batch, every)

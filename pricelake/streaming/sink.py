@@ -5,17 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.items import RESPONSES_PER_TASK
-from pricelake.operators.spreading import task_count
+from pricelake.operators.items import response_tasks
 from pricelake.plans.runs import Run
 from pricelake.storage.lake import Lake
 
 
-def widen_shuffles(responses: DataFrame) -> None:
-    """Give a large batch's shuffles enough partitions. This changes only the stream's own session."""
+def widen_shuffles(responses: DataFrame) -> int:
+    """Give a large batch's shuffles enough partitions, and return its number of parsing tasks.
+
+    This changes only the stream's own session.
+    """
     spark, setting = responses.sparkSession, "spark.sql.shuffle.partitions"
-    tasks = task_count(spark, responses.count(), RESPONSES_PER_TASK)
+    tasks = response_tasks(responses)
     spark.conf.set(setting, max(tasks, int(spark.conf.get(setting))))
+    return tasks
 
 
 def start_stream(

@@ -4,10 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelake.operators import items
 from pricelake.operators.trends import price_trends
 from pricelake.plans import daily, stages
 from pricelake.plans.runs import Run
+from pricelake.sources.inputs import Inputs
+from pricelake.streaming import layers
 from tests.builders import (
     day,
     document,
@@ -159,3 +163,42 @@ def test_a_restart_writes_again_if_files_were_lost(lake, stopped_run):
     written.write_bytes(b"")
     assert stages.load_silver(lake, stopped_run).processed == 1
     assert values(lake.silver.read(), "retail_price") == [(1,)]
+
+
+@pytest.fixture
+def stream_batch(spark, lake, tmp_path):
+    def stream_batch(answers):
+        inbox = Inputs(spark, str(tmp_path / "inbox"))
+        responses(spark, answers).write.parquet(inbox.path("history_responses"))
+        layers.refresh_layers(inbox.stream("history_responses"), lake).awaitTermination()
+
+    return stream_batch
+
+
+def test_a_batch_is_parsed_once_for_bronze_and_silver(spark, lake, stream_batch, monkeypatch):
+    bodies, shield = spark.sparkContext.accumulator(0), items.shield_numerals
+    counted = F.udf(lambda body: bodies.add(1) or body).asNondeterministic()
+    monkeypatch.setattr(items, "shield_numerals", lambda body: shield(counted(body)))
+    # Made up for the test: a price that is no number, an item without a date and failed answers.
+    early = response(1, item(0, petrol=1, lpg=2, cng=3), {"fuel": {}})
+    late = response(2, item(0, petrol=None, lpg="dear"))
+    faulty = [response(3, status=None, body=None), response(4, item(0, petrol=4), cityId=None)]
+    stream_batch([early, late, late, *faulty])
+
+    assert bodies.value == 4
+    assert values(lake.bronze.read(), "last_delivery.response_id") == [(2,)]
+    assert values(lake.silver.read(), "fuel_type", "retail_price") == [
+        ("cng", 3),
+        ("lpg", 2),
+        ("petrol", None),
+    ]
+    assert values(lake.run_log.read(), "layer", "records_processed", "records_failed") == [
+        ("bronze", 2, 3),
+        ("gold", 2, 0),
+        ("silver", 4, 1),
+    ]
+
+
+def test_an_empty_batch_is_audited(lake, stream_batch):
+    stream_batch([])
+    assert values(lake.run_log.read(), "status", "records_processed") == [("success", 0)] * 3
